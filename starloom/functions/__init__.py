@@ -1 +1,4 @@
-"""Column expressions. Each takes column names or SQL expressions and compiles to native Spark code."""
+"""Scalar functions. Each takes column names or SQL expressions and returns a Spark SQL expression.
+
+They fit ``selectExpr``, ``where`` and stored rules alike, and all compile to native Spark code.
+"""

@@ -1,66 +1,73 @@
-"""Date keys, calendar attributes and date text. Nothing here depends on the session's time zone."""
+"""Date keys, calendar attributes and date text. Nothing here depends on the session's time zone or locale."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from datetime import date
 
 # The end date that the payroll source gives a period that is still open.
 OPEN_END = "DATE '9999-01-01'"
 
+_MONTH_NAMES = "January February March April May June July August September October November December"
+_DAY_NAMES = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday"
+
 _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _TIME = rf"[T ]{_HOUR_MINUTE}(?::[0-5]\d(?:\.\d+)?)?(?:Z|[+-]{_HOUR_MINUTE})?"
-_DATE_TEXT = rf"\A(?!0000)(?:\d{{8}}|\d{{4}}-\d\d-\d\d(?:{_TIME})?)\z"
+_DATE_TEXT = rf"\A(?!0000)(\d{{8}}(?=\z)|\d{{4}}-\d\d-\d\d)(?:{_TIME})?\z"
 _JSON_WRAPPER = r'\A\{\s*"\$date"\s*:\s*"([^"]*)"\s*\}\z'
-_DAY_PARTS = r"\A(\d{4})-?(\d\d)-?(\d\d).*"
 
 
-def date_key(day: str) -> Column:
+def date_key(day: str) -> str:
     """A date or timestamp as the integer YYYYMMDD."""
-    return F.expr(f"year({day}) * 10000 + month({day}) * 100 + day({day})")
+    return f"(year({day}) * 10000 + month({day}) * 100 + day({day}))"
 
 
-def day_of_key(key: str) -> Column:
+def day_of_key(key: str) -> str:
     """The date that an integer YYYYMMDD stands for."""
-    return F.expr(f"make_date(int({key} div 10000), int({key} div 100 % 100), {key} % 100)")
+    return f"make_date(int({key} div 10000), int({key} div 100 % 100), {key} % 100)"
 
 
-def month_key(day: str) -> Column:
+def month_key(day: str) -> str:
     """The month of a date or timestamp as the integer YYYYMM."""
-    return F.expr(f"year({day}) * 100 + month({day})")
+    return f"(year({day}) * 100 + month({day}))"
 
 
-def month_of_key(key: str) -> Column:
-    """The YYYYMM of an integer YYYYMMDD."""
-    return F.expr(f"int({key} div 100)")
+def year_and_month(key: str) -> list[str]:
+    """The columns ``year`` and ``month`` of an integer YYYYMMDD."""
+    return [f"int({key} div 10000) AS year", f"int({key} div 100 % 100) AS month"]
 
 
-def year_and_month(key: str) -> list[Column]:
-    """The columns ``year`` and ``month`` of an integer YYYYMM."""
-    return [F.expr(f"int({key} div 100) AS year"), F.expr(f"{key} % 100 AS month")]
+def month_name(month: str) -> str:
+    """The English name of a month number, in full."""
+    return f"element_at(split('{_MONTH_NAMES}', ' '), {month})"
 
 
-def month_name(month: str) -> Column:
-    """The English name of a month number, in full."""
-    return F.expr(f"date_format(make_date(2000, {month}, 15), 'MMMM')")
+def day_name(day: str) -> str:
+    """The English name of a date's weekday, in full."""
+    return f"element_at(split('{_DAY_NAMES}', ' '), weekday({day}) + 1)"
 
 
-def sunday_week(day: str) -> Column:
+def sunday_week(day: str) -> str:
     """The week of the year, where the first Sunday opens week 1 and earlier days are week 0."""
-    return F.expr(f"int((dayofyear({day}) + 7 - dayofweek({day})) div 7)")
+    return f"int((dayofyear({day}) + 7 - dayofweek({day})) div 7)"
+
+
+def midnight(day: date) -> str:
+    """The zoneless timestamp at which a day begins."""
+    return f"TIMESTAMP_NTZ '{day.isoformat()}'"
 
 
-def seconds_between(start: str, end: str) -> Column:
+def seconds_between(start: str, end: str) -> str:
     """Whole seconds from one zoneless timestamp to another, cut toward zero."""
-    return F.expr(f"CAST({end} - {start} AS bigint)")
+    return f"CAST({end} - {start} AS bigint)"
 
 
-def read_date_text(text: str) -> Column:
+def read_date_text(text: str) -> str:
     """The day that a date text names, or null if it is unreadable.
 
     Readable are YYYYMMDD and YYYY-MM-DD, the latter with an optional ISO time and offset, either of them
     possibly wrapped as ``{"$date": "..."}``. The day is taken as written: going through a timestamp would
     let the offset shift it, and Spark's own cast would accept fragments such as ``2020-02``.
     """
-    bare = F.regexp_replace(F.expr(text), _JSON_WRAPPER, "$1")
-    return F.when(bare.rlike(_DATE_TEXT), F.regexp_replace(bare, _DAY_PARTS, "$1-$2-$3").try_cast("date"))
+    bare = f"regexp_replace({text}, r'{_JSON_WRAPPER}', '$1')"
+    day = f"regexp_extract({bare}, r'{_DATE_TEXT}', 1)"
+    return rf"try_cast(regexp_replace({day}, r'(\d{{4}})(\d\d)(\d\d)', '$1-$2-$3') AS date)"

@@ -4,11 +4,6 @@ from __future__ import annotations
 
 from enum import Enum
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-MONEY = "decimal(18,2)"
-
 
 class Discount(Enum):
     """The three readings of an order line's discount that the marts use.
@@ -29,11 +24,11 @@ class Discount(Enum):
 NET_REVENUE = Discount.FRACTION.revenue
 
 
-def cents(amount: str) -> Column:
-    """An exact amount in cents, halves away from zero; null counts as 0."""
-    return F.expr(f"CAST(coalesce({amount}, 0) AS {MONEY})")
+def cents_or_null(amount: str) -> str:
+    """An exact amount in cents, halves away from zero."""
+    return f"CAST({amount} AS decimal(18,2))"
 
 
-def total_cents(amount: str) -> Column:
-    """The aggregate that sums exact amounts and gives cents; 0 if there is no amount."""
-    return cents(f"sum({amount})")
+def cents(amount: str) -> str:
+    """An exact amount in cents, halves away from zero; null counts as 0."""
+    return cents_or_null(f"coalesce({amount}, 0)")

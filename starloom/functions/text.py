@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Mapping
 
 # The well-formed UTF-8 sequences of two, three and four bytes (Unicode standard, table 3-7).
 _MULTI_BYTE_SEQUENCE = "|".join(
@@ -19,37 +18,42 @@ _MULTI_BYTE_SEQUENCE = "|".join(
 )
 
 
-def folded(text: str) -> Column:
+def folded(text: str) -> str:
     """The form in which codes and names are compared: lower case, without trailing blanks."""
-    return F.expr(f"lower(rtrim({text}))")
+    return f"lower(rtrim({text}))"
 
 
-def valid_text(data: str) -> Column:
+def valid_text(data: str) -> str:
     """Bytes read as UTF-8, dropping every byte that is not part of a well-formed sequence.
 
     Latin-1 maps each byte to one character, which lets a regular expression work on bytes. Repairing the
     text and then removing the replacement characters would also remove those that the data really holds.
     """
-    as_bytes = F.decode(F.expr(data), "ISO-8859-1")
-    kept = F.regexp_replace(as_bytes, rf"({_MULTI_BYTE_SEQUENCE})|[\x80-\xFF]", "$1")
-    return F.encode(kept, "ISO-8859-1").cast("string")
+    kept = rf"regexp_replace(decode({data}, 'ISO-8859-1'), r'({_MULTI_BYTE_SEQUENCE})|[\x80-\xFF]', '$1')"
+    return f"string(IF(is_valid_utf8(string({data})), {data}, encode({kept}, 'ISO-8859-1')))"
 
 
-def full_name(first: str, last: str) -> Column:
+def full_name(first: str, last: str) -> str:
     """The names that are present, joined by a blank; null if neither is."""
-    return F.expr(f"CASE WHEN coalesce({first}, {last}) IS NOT NULL THEN concat_ws(' ', {first}, {last}) END")
+    return f"CASE WHEN coalesce({first}, {last}) IS NOT NULL THEN concat_ws(' ', {first}, {last}) END"
 
 
-def split_name(name: str) -> tuple[Column, Column]:
+def split_name(name: str) -> tuple[str, str]:
     """The parts before and after the first blank. A null name counts as empty; no blank, no second part."""
     parts = f"split(coalesce({name}, ''), ' ', 2)"
-    return F.expr(f"get({parts}, 0)"), F.expr(f"get({parts}, 1)")
+    return f"get({parts}, 0)", f"get({parts}, 1)"
 
 
 def email_shape(email: str, min_local_length: int = 0) -> str:
-    """The SQL condition that an address has an '@' with a '.' somewhere after it; null for a null address."""
+    """Whether an address has an '@' with a '.' somewhere after it; null for a null address."""
     at_sign = f"locate('@', {email}, {min_local_length + 1})"
-    return f"({at_sign} > 0 AND locate('.', {email}, {at_sign}) > 0)"
+    return f"({at_sign} > 0 AND locate('.', {email}, coalesce({at_sign}, 1)) > 0)"
+
+
+def labels_where(conditions: Mapping[str, str]) -> str:
+    """The array of the labels whose condition is true."""
+    labels = (f"IF({condition}, array('{label}'), array())" for label, condition in conditions.items())
+    return f"concat({', '.join(labels)})"
 
 
 def quoted(name: str) -> str:

@@ -8,7 +8,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -21,18 +20,23 @@ def stack_labelled(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return stack(frame.select(F.lit(label).alias(column), "*") for label, frame in frames.items())
 
 
-def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """``table_name`` and ``row_count`` of each table, empty ones included."""
-    counts = {name: rows.selectExpr("count(*) AS row_count") for name, rows in tables.items()}
-    return stack_labelled("table_name", counts)
-
-
-def literal_rows(spark: SparkSession, records: list[dict], schema: StructType) -> DataFrame:
+def literal_rows(spark: SparkSession, records: list[dict], ddl: str) -> DataFrame:
     """A frame of a few log or registry records, built in the JVM so that no Python worker has to start."""
     document = F.lit(json.dumps(records, default=str))
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(document, ArrayType(schema))))
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(document, f"array<struct<{ddl}>>")))
+
+
+def summarize(rows: DataFrame, by: Iterable[str], **aggregates: str) -> DataFrame:
+    """Group by the columns ``by`` and compute the named SQL aggregates."""
+    return rows.groupBy(*by).agg(*(F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()))
+
 
+def row_counts(tables: Mapping[str, DataFrame], **aggregates: str) -> DataFrame:
+    """``table_name`` and ``row_count`` of each table, empty ones included, from a single grouping.
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty frame that the optimizer knows to be empty."""
-    return literal_rows(spark, [], schema).limit(0)
+    Further SQL ``aggregates`` need the tables to have the same columns.
+    """
+    kept = [F.expr("1 AS counted"), *(["*"] if aggregates else [])]
+    counted = [rows.select(F.lit(name).alias("table_name"), *kept) for name, rows in tables.items()]
+    listed = literal_rows(counted[0].sparkSession, [{"table_name": name} for name in tables], "table_name string")
+    return summarize(stack([*counted, listed]), ["table_name"], row_count="count(counted)", **aggregates)

@@ -5,25 +5,35 @@ from __future__ import annotations
 import math
 from itertools import accumulate
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from starloom.operators.lookups import lookup
+from starloom.operators.frames import summarize
 
-ROWS_PER_RANGE = 250_000
+# Ranges are not made smaller than this; a small table is not worth a second pass.
+MIN_ROWS_PER_RANGE = 50_000
 
 
-def _with_ranges(rows: DataFrame, position: str, row_count: int, rows_per_range: int) -> tuple[DataFrame, int]:
-    """Add ``_range``, which cuts the rows into runs of about equal size along a numeric expression."""
+def _range_cuts(rows: DataFrame, position: str, weight: str, min_rows_per_range: int) -> list[int]:
+    """Positions that cut the rows into runs of about equal size, at most one run per shuffle partition."""
     spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    wanted = min(math.ceil(row_count / rows_per_range), tasks)
-    placed = rows.withColumn("_position", F.expr(f"double({position})"))
-    cuts = placed.approxQuantile("_position", [index / wanted for index in range(1, wanted)], 0.05 / wanted)
-    splits = sorted({-math.inf, 0.0, *cuts, math.inf}) if not cuts else sorted({-math.inf, *cuts, math.inf})
-    ranged = Bucketizer(splits=splits, inputCol="_position", outputCol="_range").transform(placed)
-    return ranged.withColumn("_range", F.expr("int(_range)")).drop("_position"), len(splits) - 1
+    tasks = max(2, int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    shares = ", ".join(f"{index / tasks}D" for index in range(tasks))
+    size, quantiles = rows.selectExpr(
+        f"coalesce(sum({weight}), 0)", f"percentile_approx({position}, array({shares}), {10 * tasks})"
+    ).first()
+    ranges = min(tasks, math.ceil(size / min_rows_per_range))
+    return sorted({quantiles[index * tasks // ranges] for index in range(1, ranges)})
+
+
+def _bigint_array(values: list[int]) -> str:
+    return f"CAST(array({', '.join(f'{value}L' for value in values)}) AS array<bigint>)"
+
+
+def _range_of(position: str, cuts: list[int]) -> str:
+    """The SQL for the number of cuts at or below a position, found by bisection."""
+    steps = ", ".join(str(2**power) for power in reversed(range(max(1, len(cuts).bit_length()))))
+    passed = f"get({_bigint_array(cuts)}, _found + _step - 1) <= {position}"
+    return f"aggregate(array({steps}), 0, (_found, _step) -> IF({passed}, _found + _step, _found))"
 
 
 def with_sequence(
@@ -32,38 +42,25 @@ def with_sequence(
     order_by: list[str],
     first: int = 1,
     weight: str = "1",
-    rows_per_range: int = ROWS_PER_RANGE,
+    min_rows_per_range: int = MIN_ROWS_PER_RANGE,
 ) -> DataFrame:
-    """Number the rows from ``first``, without gaps, in the order of ``order_by``.
+    """Number the rows from ``first``, without gaps, in the order of the columns ``order_by``.
 
-    The first ordering expression must be numeric, never null and close to unique. Its quantiles cut the rows
-    into ranges, at most one per shuffle partition; each range is numbered by one task, starting after the
-    rows of the ranges before it. The cuts and offsets are constants in the plan, so a task that is run again
-    hands out the same keys. A row with a ``weight`` of n takes n numbers and gets the first of them.
+    The first of these columns must be an integer, never null and close to unique. Its quantiles cut the rows
+    into ranges; each range is numbered by one task, starting after the rows of the ranges before it. The cuts
+    and offsets are constants in the plan, so a task that is run again hands out the same keys. A row with a
+    ``weight`` of n takes n numbers and gets the first of them.
 
-    ``rows`` is evaluated up to four times, for few columns; materialize it first if it is costly.
+    ``rows`` is evaluated up to three times, twice for that one column only; materialize it if it is costly.
     """
-    row_count, numbers = rows.selectExpr("count(*)", f"coalesce(sum({weight}), 0)").first()
-    if numbers <= rows_per_range or row_count == 1:
-        ranged = rows.repartition(1).withColumn("_range", F.spark_partition_id())
-        start = F.lit(first).cast("bigint")
-    else:
-        ranged, range_count = _with_ranges(rows, order_by[0], numbers, rows_per_range)
-        sizes = dict(ranged.groupBy("_range").agg(F.expr(f"sum({weight})")).collect())
-        offsets = accumulate((sizes.get(index, 0) for index in range(range_count)), initial=first)
-        ranged = ranged.repartitionById(range_count, "_range")
-        start = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[_range]")
-
-    in_range = Window.partitionBy("_range").orderBy(*map(F.expr, order_by))
-    before = F.sum(F.expr(weight)).over(in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return ranged.select((start + before - F.expr(weight)).alias(key), *rows.columns)
-
+    cuts = _range_cuts(rows, order_by[0], weight, min_rows_per_range)
+    ranged = rows.selectExpr("*", f"{_range_of(order_by[0], cuts)} AS _range")
+    sizes = dict(summarize(ranged, ["_range"], size=f"sum({weight})").collect()) if cuts else {}
+    starts = list(accumulate((sizes.get(index, 0) for index in range(len(cuts))), initial=first))
 
-def with_stable_keys(members: DataFrame, stored: DataFrame, key: str, member_id: str, next_key: int) -> DataFrame:
-    """Key the members: those in ``stored`` keep their key, the others count on from ``next_key`` by id."""
-    keyed = lookup(members, stored.select(member_id, key), member_id, "inner")
-    newcomers = lookup(members, stored.select(member_id), member_id, "left_anti")
-    return keyed.unionByName(with_sequence(newcomers, key, [member_id], first=next_key))
+    so_far = f"sum({weight}) OVER (PARTITION BY _range ORDER BY {', '.join(order_by)} ROWS UNBOUNDED PRECEDING)"
+    number = f"{_bigint_array(starts)}[_range] + {so_far} - {weight} AS {key}"
+    return ranged.repartitionById(len(starts), "_range").selectExpr(number, "* EXCEPT (_range)")
 
 
 def with_row_ids(rows: DataFrame, key: str, order_by: list[str]) -> DataFrame:
@@ -71,4 +68,4 @@ def with_row_ids(rows: DataFrame, key: str, order_by: list[str]) -> DataFrame:
 
     Sorting each partition first makes a task that is run again hand out the same keys.
     """
-    return rows.sortWithinPartitions(*order_by).withColumn(key, F.expr("monotonically_increasing_id() + 1"))
+    return rows.sortWithinPartitions(*order_by).selectExpr(f"monotonically_increasing_id() + 1 AS {key}", "*")

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from typing import NamedTuple
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.frames import stack
-
 
 def lookup(rows: DataFrame, members: DataFrame, key: str | list[str], how: str = "left") -> DataFrame:
     """Join ``rows``, where one key may hold most rows, to ``members``, which have few rows per key.
@@ -34,9 +31,7 @@ def keep_unknown(rows: DataFrame, column: str, members: DataFrame, member_id: st
     return lookup(rows, members.selectExpr(f"{member_id} AS {column}"), column, "left_anti")
 
 
-def flag_unknown(
-    rows: DataFrame, flag: str, column: str, members: DataFrame, member_id: str = "id"
-) -> DataFrame:
+def flag_unknown(rows: DataFrame, flag: str, column: str, members: DataFrame, member_id: str = "id") -> DataFrame:
     """All rows, with ``flag`` true where ``column`` is null or names no member. Member ids must be unique."""
     found = members.selectExpr(f"{member_id} AS {column}", f"false AS {flag}")
     return lookup(rows, found, column).withColumn(flag, F.expr(f"coalesce({flag}, true)"))
@@ -48,19 +43,10 @@ def null_if_unknown(rows: DataFrame, column: str, members: DataFrame, member_id:
     return flagged.withColumn(column, F.expr(f"IF(_unknown, NULL, {column})")).drop("_unknown")
 
 
-class ForeignKey(NamedTuple):
-    """A key column that a fact shares with a dimension."""
-
-    label: str
-    fact: DataFrame
-    dimension: DataFrame
-    column: str
-
-
-def dangling_keys(foreign_keys: Iterable[ForeignKey]) -> DataFrame:
-    """``label`` and ``key`` of every key that a fact uses and its dimension lacks, null included."""
-    checks = []
-    for label, fact, dimension, column in foreign_keys:
-        missing = keep_unknown(fact.select(column), column, dimension, column)
-        checks.append(missing.select(F.lit(label).alias("label"), F.expr(f"bigint({column}) AS key")))
-    return stack(checks).distinct()
+def dangling_keys(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> dict[str, int]:
+    """For each key column, the number of fact rows whose key its dimension lacks; sound columns are left out."""
+    checked = fact.select(*dimensions)
+    for column, dimension in dimensions.items():
+        checked = flag_unknown(checked, f"no_{column}", column, dimension, column)
+    counts = checked.selectExpr(*(f"count_if(no_{column})" for column in dimensions)).first()
+    return {column: count for column, count in zip(dimensions, counts) if count}

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Joins carry no broadcast hints for data that grows. Adaptive execution picks the strategy from measured
 # sizes, and splits a hot partition even where that costs a further shuffle. With few partitions, a key that
@@ -28,15 +31,22 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
 
 def open_session(app_name: str) -> SparkSession:
     """The session of a command-line run. Master and resources come from ``spark-submit``."""
-    builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
-    return apply_defaults(builder.getOrCreate())
+    settings = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+    return apply_defaults(SparkSession.builder.appName(app_name).config(map=settings).getOrCreate())
 
 
-def isolated_session(spark: SparkSession) -> SparkSession:
-    """A sibling session with the same settings but temporary views of its own."""
+def isolated_session(spark: SparkSession, views: Mapping[str, DataFrame]) -> SparkSession:
+    """A sibling session with the same settings and only the given views, leaving the caller's views alone."""
     sibling = spark.newSession()
     inherited = sibling.conf.getAll
     for key, value in spark.conf.getAll.items():
         if inherited.get(key) != value and sibling.conf.isModifiable(key):
             sibling.conf.set(key, value)
+    for name, rows in views.items():
+        in_session(sibling, rows).createTempView(name)
     return sibling
+
+
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """A frame of another session as one of ``spark``. A union belongs to the session of its first part."""
+    return spark.range(0).select(*(F.lit(None).alias(name) for name in rows.columns)).where("false").union(rows)

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, DateType, DecimalType, StructField, TimestampNTZType, TimestampType
 
 from starloom.functions.text import quoted, valid_text
@@ -30,16 +29,16 @@ def document_store(spark: SparkSession, root: str | None = None) -> TableStore:
     return TableStore(spark, root, "json", _JSON_OPTIONS)
 
 
-def _document_value(field: StructField, keep_time_of_day: bool) -> Column:
+def _document_value(field: StructField, keep_time_of_day: bool) -> str:
     name = quoted(field.name)
     if isinstance(field.dataType, BinaryType):
         return valid_text(name)
     if isinstance(field.dataType, DecimalType):
-        return F.expr(f"double({name})")
+        return f"double({name})"
     is_timestamp = isinstance(field.dataType, (TimestampNTZType, TimestampType))
     if isinstance(field.dataType, DateType) or (is_timestamp and not keep_time_of_day):
-        return F.expr(f"CAST(date({name}) AS timestamp_ntz)")
-    return F.expr(name)
+        return f"CAST(date({name}) AS timestamp_ntz)"
+    return name
 
 
 def as_documents(rows: DataFrame, keep_time_of_day: bool) -> DataFrame:
@@ -48,7 +47,8 @@ def as_documents(rows: DataFrame, keep_time_of_day: bool) -> DataFrame:
     Decimals become doubles, bytes become text and dates become timestamps at midnight. Timestamps are cut to
     midnight too, unless ``keep_time_of_day``.
     """
-    return rows.select(*(_document_value(field, keep_time_of_day).alias(field.name) for field in rows.schema))
+    values = (f"{_document_value(field, keep_time_of_day)} AS {quoted(field.name)}" for field in rows.schema)
+    return rows.selectExpr(*values)
 
 
 def collection_for(name: str, documents: DataFrame) -> Table:
@@ -64,14 +64,14 @@ class CopiedSystem(Mapping):
         self.system = system
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self.snapshot.table_names():
+        if name not in self.snapshot.table_names() and not self.system.may_lack(name):
             raise KeyError(f"{self.snapshot.store.root} holds no collection {name!r}")
         if name not in self.system.table_names:
             return self.snapshot.read(self.snapshot.table(name))
         types = self.system.column_types(name)
         ddl = ", ".join(f"{column} {_STORED_AS.get(kind, kind)}" for column, kind in types.items())
-        days = {column: F.expr(f"date({column})") for column, kind in types.items() if kind == "date"}
-        return self.snapshot.read(Table(name, ddl)).withColumns(days)
+        values = (f"date({column}) AS {column}" if kind == "date" else column for column, kind in types.items())
+        return self.snapshot.read(Table(name, ddl)).selectExpr(*values)
 
     def __iter__(self) -> Iterator[str]:
         return iter(self.snapshot.table_names())

@@ -73,13 +73,16 @@ class ExtractedSystem(Mapping):
             return self.extracts.collection(collection.file, name).select(*collection.columns)
         if name not in self.system.own_files and name in self.found_collections:
             return self.extracts.collection(self.system.open_file, name)
+        if name not in self.system.own_files:
+            raise KeyError(f"the {self.system.label} source has no table {name!r}")
         return self.extracts.file(name)
 
     def __contains__(self, name: object) -> bool:
         return name in list(self)
 
     def __iter__(self) -> Iterator[str]:
-        return iter(dict.fromkeys([*self.system.table_names, *self.found_collections]))
+        required = [name for name in self.system.table_names if not self.system.may_lack(name)]
+        return iter(dict.fromkeys([*required, *self.found_collections]))
 
     def __len__(self) -> int:
         return len(list(iter(self)))

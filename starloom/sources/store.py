@@ -1,16 +1,16 @@
 """A folder of tables whose changes are published together or not at all.
 
 A load writes a dozen tables, and a reader must never see half of them. Spark's overwrite cannot promise that:
-it empties a folder before it knows whether the new write will succeed. So every write here goes to a new
-folder, and a small numbered listing names the folders that make up each table. Adding the next listing
-publishes all of a job's writes at once::
+it empties a folder before it knows whether the new write will succeed. So every write here is an ordinary
+Spark write to a new folder, and a small numbered listing names the folders that make up each table. Adding the
+next listing publishes all of a job's writes at once::
 
     _listings/000000000007.json
     dim_customer/5f0c.../part-00000...
 
 A table consists of named slices, such as one per source system or per month, which can be replaced one by
 one. Nothing is ever deleted; :meth:`TableStore.unlisted_folders` tells a retention job what may go.
-One application at a time should write to a store.
+One job at a time writes to a store.
 """
 
 from __future__ import annotations
@@ -23,33 +23,31 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from starloom.operators.frames import no_rows
-from starloom.runtime.errors import ConcurrentChange
+from starloom.runtime.errors import ConcurrentChange, LoadRefused
 from starloom.runtime.files import Files
 from starloom.runtime.scratch import scratch_folder
 from starloom.sources.table import Table
 
 _WHOLE = "all"
 _LISTINGS = "_listings"
-_PUBLISHING = threading.Lock()
-
-
-def slice_name(table: Table):
-    """The name of the slice that holds a row of a sliced table."""
-    return F.expr(f"coalesce(string({table.slice_by}), 'none')")
 
 
 class Snapshot:
-    """The tables of a store at one moment. Frames read from it stay valid after later changes."""
+    """The tables of a store as last published. Frames read from it stay valid after later changes.
+
+    ``marks`` holds small values that are published with the tables, such as the last batch applied.
+    """
 
-    def __init__(self, store: TableStore, listing: dict):
+    def __init__(self, store: TableStore):
         self.spark = store.spark
         self.store = store
-        self._tables: dict[str, dict] = dict(listing["tables"])
-        self.marks: dict[str, Any] = dict(listing["marks"])
+        name = store.files.last_name(f"{_LISTINGS}/*.json")
+        listing = json.loads(store.files.read_text(f"{_LISTINGS}/{name}")) if name else {}
+        self.version: int = listing.get("version", 0)
+        self.marks: dict[str, Any] = listing.get("marks", {})
+        self._tables: dict[str, dict] = listing.get("tables", {})
 
     def table_names(self) -> list[str]:
         return sorted(self._tables)
@@ -63,83 +61,87 @@ class Snapshot:
         """The folder of each slice; empty for a table that was never written."""
         return dict(self._tables.get(table.name, {}).get("slices", {}))
 
+    def require(self, table: Table) -> None:
+        """Refuse to go on without a table, for jobs to which a wrong path would look like an empty business."""
+        if table.name not in self._tables:
+            raise LoadRefused(f"{self.store.root} holds no table {table.name}")
+
     def read(self, table: Table, slices: Iterable[str] | None = None) -> DataFrame:
         """The table, or some of its slices, with the declared schema. What was never written is empty."""
         stored = self.slices(table)
         names = stored if slices is None else stored.keys() & set(slices)
         if not names:
-            return no_rows(self.spark, table.schema)
-        reader = self.spark.read.format(self.store.file_format).schema(table.schema)
+            return table.empty(self.spark)
+        reader = self.spark.read.format(self.store.file_format).schema(table.ddl)
         return reader.load(sorted(f"{self.store.root}/{stored[name]}" for name in names))
 
 
-class Transaction(Snapshot):
-    """A snapshot that can be written to, from several threads, and that sees its own writes.
+class Draft(Snapshot):
+    """A snapshot that can be written to, from several threads, and that sees its own writes."""
 
-    ``marks`` holds small values, such as the last batch applied, that are published with the tables.
-    """
-
-    def __init__(self, store: TableStore, listing: dict):
-        super().__init__(store, listing)
-        self._base = listing
+    def __init__(self, store: TableStore):
+        super().__init__(store)
         self._lock = threading.Lock()
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the whole table and return it as stored."""
-        written = self._write_sliced(table, rows) if table.slice_by else {_WHOLE: self._write(table, rows)}
-        self._list(table, written, dropped=self.slices(table))
-        return self.read(table)
+        if table.slice_by:
+            self.replace_slices(table, self.slices(table), rows)
+            return self.read(table)
+        return self.replace_slice(table, _WHOLE, rows, dropping=self.slices(table))
 
-    def replace_slice(self, table: Table, name: str, rows: DataFrame) -> DataFrame:
-        """Replace one named slice, also by no rows, and return it as stored."""
-        self._list(table, {name: self._write(table, rows)})
+    def replace_slice(self, table: Table, name: str, rows: DataFrame, dropping: Iterable[str] = ()) -> DataFrame:
+        """Replace one named slice, also by no rows, and return it as stored. The slices in ``dropping`` go."""
+        folder = self._new_folder(table)
+        self._writer(table.conform(rows)).save(f"{self.store.root}/{folder}")
+        self._list(table, {name: folder}, dropping)
         return self.read(table, [name])
 
     def replace_slices(self, table: Table, names: Iterable[str], rows: DataFrame) -> None:
-        """Replace some slices of a sliced table. Those that get no rows disappear."""
-        self._list(table, self._write_sliced(table, rows), dropped=names)
+        """Replace some slices of a table that has ``slice_by``. Those that get no rows disappear."""
+        names, folder = set(names), self._new_folder(table)
+        # Rebalancing gathers a slice into few files, yet spreads one that is too large for a task.
+        sliced = table.conform(rows).selectExpr("*", f"{table.slice_name} AS slice").hint("rebalance", "slice")
+        self._writer(sliced).partitionBy("slice").save(f"{self.store.root}/{folder}")
+        found = self.store.files.names(f"{folder}/slice=*")
+        written = {name.removeprefix("slice="): f"{folder}/{name}" for name in found}
+        if strays := (written.keys() & self.slices(table).keys()) - names:
+            raise ValueError(f"rows fall in slices of {table.name} that were to be kept: {sorted(strays)}")
+        self._list(table, written, names)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows and return them as stored."""
         return self.replace_slice(table, uuid.uuid4().hex, rows)
 
-    def _new_folder(self, table: Table) -> str:
-        return f"{re.sub(r'[^A-Za-z0-9]+', '_', table.name).strip('_') or 'table'}/{uuid.uuid4().hex}"
+    def frozen(self) -> Snapshot:
+        """The tables as they stand in the draft now, unaffected by its later writes."""
+        frozen = Snapshot(self.store)
+        with self._lock:
+            frozen._tables = dict(self._tables)
+        return frozen
 
-    def _writer(self, rows: DataFrame):
-        return rows.write.format(self.store.file_format).options(**self.store.write_options)
+    def clear(self, table: Table) -> None:
+        """Leave the table without rows."""
+        self._list(table, {}, self.slices(table))
 
-    def _write(self, table: Table, rows: DataFrame) -> str:
-        folder = self._new_folder(table)
-        self._writer(table.conform(rows)).save(f"{self.store.root}/{folder}")
-        return folder
+    def _new_folder(self, table: Table) -> str:
+        return f"{re.sub(r'[^A-Za-z0-9]+', '_', table.name).strip('_')[:100] or 'table'}/{uuid.uuid4().hex}"
 
-    def _write_sliced(self, table: Table, rows: DataFrame) -> dict[str, str]:
-        folder = self._new_folder(table)
-        sliced = table.conform(rows).withColumn("slice", slice_name(table))
-        # Rebalancing gathers a slice into few files, yet spreads one that is too large for a task.
-        self._writer(sliced.hint("rebalance", "slice")).partitionBy("slice").save(f"{self.store.root}/{folder}")
-        names = self.store.files.names(f"{folder}/slice=*")
-        return {name.removeprefix("slice="): f"{folder}/{name}" for name in names}
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format(self.store.file_format).options(**self.store.write_options)
 
-    def _list(self, table: Table, written: Mapping[str, str], dropped: Iterable[str] = ()) -> None:
+    def _list(self, table: Table, written: Mapping[str, str], dropped: Iterable[str]) -> None:
         dropped = set(dropped)
         with self._lock:
             kept = {name: folder for name, folder in self.slices(table).items() if name not in dropped}
-            ddl = " ".join(table.ddl.split())
-            self._tables[table.name] = {"ddl": ddl, "slice_by": table.slice_by, "slices": {**kept, **written}}
-
-    def _applied_to(self, latest: dict) -> dict:
-        """The latest listing with this transaction's changes, unless another job changed the same entries."""
-        listing = {}
-        for section, entries in (("tables", self._tables), ("marks", self.marks)):
-            base = self._base[section]
-            changed = {name: entry for name, entry in entries.items() if entry != base.get(name)}
-            clashes = [name for name in changed if latest[section].get(name) != base.get(name)]
-            if clashes:
-                raise ConcurrentChange(f"{', '.join(clashes)} changed in {self.store.root} in the meantime")
-            listing[section] = {**latest[section], **changed}
-        return listing
+            self._tables[table.name] = {"ddl": table.ddl, "slice_by": table.slice_by, "slices": {**kept, **written}}
+
+    def _publish(self) -> None:
+        listing = {"version": self.version + 1, "marks": self.marks, "tables": self._tables}
+        try:
+            self.store.files.create_text(f"{_LISTINGS}/{self.version + 1:012d}.json", json.dumps(listing))
+        except FileExistsError as error:
+            raise ConcurrentChange(f"another job published to {self.store.root} in the meantime") from error
 
 
 class TableStore:
@@ -159,39 +161,30 @@ class TableStore:
         # The listing tells which folders are complete, so they need no marker file.
         self.write_options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false", **(write_options or {})}
 
-    def _latest(self) -> tuple[int, dict]:
-        name = self.files.last_name(f"{_LISTINGS}/*.json")
-        if name is None:
-            return 0, {"tables": {}, "marks": {}}
-        return int(name.removesuffix(".json")), json.loads(self.files.read_text(f"{_LISTINGS}/{name}"))
-
     def snapshot(self) -> Snapshot:
-        return Snapshot(self, self._latest()[1])
+        return Snapshot(self)
 
     def read(self, table: Table, slices: Iterable[str] | None = None) -> DataFrame:
         """The table as last published."""
         return self.snapshot().read(table, slices)
 
     @contextmanager
-    def transaction(self) -> Iterator[Transaction]:
+    def draft(self) -> Iterator[Draft]:
         """Publish the block's writes together when it ends. An error publishes none of them."""
-        transaction = Transaction(self, self._latest()[1])
-        yield transaction
-        with _PUBLISHING:
-            number, latest = self._latest()
-            listing = transaction._applied_to(latest)
-            if listing != latest:
-                self.files.create_text(f"{_LISTINGS}/{number + 1:012d}.json", json.dumps(listing))
+        draft = Draft(self)
+        yield draft
+        draft._publish()
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace and publish a single table, and return it as stored."""
-        with self.transaction() as transaction:
-            return transaction.replace(table, rows)
+        with self.draft() as draft:
+            return draft.replace(table, rows)
 
     def unlisted_folders(self) -> list[str]:
         """Folders of replaced tables and failed jobs, and those of any job that is still running."""
-        entries = self._latest()[1]["tables"].values()
-        listed = {"/".join(folder.split("/")[:2]) for entry in entries for folder in entry["slices"].values()}
+        snapshot = self.snapshot()
+        slices = [snapshot.slices(snapshot.table(name)).values() for name in snapshot.table_names()]
+        listed = {"/".join(folder.split("/")[:2]) for folders in slices for folder in folders}
         tables = self.files.names("[A-Za-z0-9]*")
         found = (f"{table}/{name}" for table in tables for name in self.files.names(f"{table}/{'[0-9a-f]' * 32}"))
         return [f"{self.root}/{folder}" for folder in found if folder not in listed]

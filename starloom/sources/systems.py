@@ -112,6 +112,10 @@ class System:
     def table_names(self) -> list[str]:
         return [*self.own_files, *self.collections]
 
+    def may_lack(self, name: str) -> bool:
+        """Whether a declared table exists only as long as it has rows, as those in the open file do."""
+        return name in self.collections and self.collections[name].file == self.open_file
+
     def column_types(self, name: str) -> dict[str, str]:
         """The declared columns of one of the system's tables."""
         collection = self.collections.get(name)

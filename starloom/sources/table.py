@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starloom.functions.text import quoted
@@ -13,10 +13,10 @@ from starloom.functions.text import quoted
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and its columns in DDL form.
+    """A table's name and its columns in DDL form. A table that has a key declares it first.
 
-    ``slice_by`` is an SQL expression with few values, such as a month. A table that has one is stored in one
-    slice per value, and an update rewrites only the slices that it touches.
+    ``slice_by`` is an SQL expression with few, short values, such as a month. A table that has one is stored in
+    one slice per value, and an update rewrites only the slices that it touches.
     """
 
     name: str
@@ -31,6 +31,15 @@ class Table:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    @property
+    def key(self) -> str:
+        return self.ddl.split()[0]
+
+    @property
+    def slice_name(self) -> str:
+        """The SQL for the name of the slice that holds a row."""
+        return f"coalesce(string({self.slice_by}), 'none')"
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly the declared columns and types. Absent columns are null; a null in a required one fails."""
         present = set(rows.columns)
@@ -42,3 +51,8 @@ class Table:
                 value = f"coalesce({value}, raise_error('{self.name}.{field.name} must not be null'))"
             expressions.append(f"{value} AS {name}")
         return rows.selectExpr(*expressions)
+
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """The table without rows, in a form that the optimizer knows to be empty."""
+        nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in self.schema)
+        return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")

@@ -7,10 +7,10 @@ the shuffle.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_key
 from starloom.functions.text import folded
+from starloom.operators.frames import summarize
 from starloom.operators.lookups import keep_known, lookup, null_if_unknown
 from starloom.sources.systems import Source
 
@@ -25,61 +25,51 @@ def payments_once(payments: DataFrame, *columns: str) -> DataFrame:
 def paid_per_rental(payments: DataFrame) -> DataFrame:
     """``amount``, the sum of the payments, for each ``rental_id`` that has any; null if none has an amount."""
     paid = payments_once(payments.where("rental_id IS NOT NULL"), "rental_id", "amount")
-    return paid.groupBy("rental_id").agg(F.sum("amount").alias("amount"))
+    return summarize(paid, ["rental_id"], amount="sum(amount)")
 
 
-def flat_addresses(shop: Source, how: str = "left") -> DataFrame:
-    """The addresses by ``address_id``, with the names of their ``city`` and ``country``.
-
-    An outer lookup leaves an unknown place null; ``how="inner"`` drops its addresses.
-    """
+def places(shop: Source, how: str = "left") -> DataFrame:
+    """The names of each ``city`` and its ``country``, by ``city_id``. ``how="inner"`` needs a known country."""
     countries = shop["country"].selectExpr("id AS country_id", "name AS country")
-    cities = lookup(shop["city"].selectExpr("id AS city_id", "name AS city", "country_id"), countries, "country_id", how)
-    return lookup(shop["address"].withColumnRenamed("id", "address_id"), cities, "city_id", how)
+    return shop["city"].selectExpr("id AS city_id", "name AS city", "country_id").join(countries, "country_id", how)
 
 
-def flat_stores(shop: Source, how: str = "left") -> DataFrame:
-    """The stores by ``store_id``, with the columns of :func:`flat_addresses`."""
-    return lookup(shop["store"].withColumnRenamed("id", "store_id"), flat_addresses(shop, how), "address_id", how)
+def flat_addresses(shop: Source, how: str = "left") -> DataFrame:
+    """The addresses by ``address_id``, with their :func:`places`. ``how="inner"`` needs a known place."""
+    return lookup(shop["address"].withColumnRenamed("id", "address_id"), places(shop, how), "city_id", how)
 
 
 def current_orders(headers: DataFrame) -> DataFrame:
     """Each order's version in force, the one with the highest ``doc_id``."""
-    columns = [column for column in headers.columns if column != "order_id"]
-    return headers.groupBy("order_id").agg(*(F.expr(f"max_by({name}, doc_id) AS {name}") for name in columns))
+    latest = {column: f"max_by({column}, doc_id)" for column in ("customer_code", "employee_id", "order_date")}
+    return summarize(headers, ["order_id"], **latest)
 
 
 def dated_orders(headers: DataFrame) -> DataFrame:
-    """The current orders that have a date, with ``order_date_key``, ``year`` and ``month``."""
+    """The current orders that have a date, with ``employee_id``, ``date_key``, ``year`` and ``month``."""
     dated = current_orders(headers).where("order_date IS NOT NULL")
-    return dated.select(
+    return dated.selectExpr(
         "order_id",
         "employee_id",
-        date_key("order_date").alias("order_date_key"),
-        F.year("order_date").alias("year"),
-        F.month("order_date").alias("month"),
+        f"{date_key('order_date')} AS date_key",
+        "year(order_date) AS year",
+        "month(order_date) AS month",
     )
 
 
 def dated_lines(orders: Source) -> DataFrame:
     """The order lines whose current header has a date, with the columns of :func:`dated_orders`."""
-    lines = orders["order_detail"].select("order_id", "product_id", *LINE_MEASURES)
-    return lookup(lines, dated_orders(orders["order_header"]), "order_id", "inner")
+    return lookup(orders["order_detail"], dated_orders(orders["order_header"]), "order_id", "inner")
 
 
-def order_totals(lines: DataFrame, **aggregates: str) -> DataFrame:
-    """The named SQL aggregates over the lines of each order.
+def dated_order_totals(orders: Source, **aggregates: str) -> DataFrame:
+    """The :func:`dated_orders` that have lines, with the named SQL aggregates over those lines.
 
-    Figures that need no product start here: the lines are combined before any shuffle, and the totals are
+    Figures that need no product start here: the lines are combined before any shuffle, and their totals are
     partitioned like the current orders that they are joined to.
     """
-    totals = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
-    return lines.groupBy("order_id").agg(*totals)
-
-
-def dated_order_totals(orders: Source, **aggregates: str) -> DataFrame:
-    """The :func:`order_totals` of the :func:`dated_orders` that have lines."""
-    return order_totals(orders["order_detail"], **aggregates).join(dated_orders(orders["order_header"]), "order_id")
+    totals = summarize(orders["order_detail"], ["order_id"], **aggregates)
+    return totals.join(dated_orders(orders["order_header"]), "order_id")
 
 
 def catalogue(orders: Source) -> DataFrame:
@@ -88,35 +78,33 @@ def catalogue(orders: Source) -> DataFrame:
     return null_if_unknown(products, "category_id", orders["product_category"])
 
 
-def code_owners(members: DataFrame, code: str, member_id: str, *columns: str) -> DataFrame:
-    """For each folded ``code``, the given columns of the member with the lowest id that has it."""
-    owners = [F.expr(f"min_by({column}, {member_id}) AS {column}") for column in columns]
-    return members.where(f"{code} IS NOT NULL").groupBy(folded(code).alias("code")).agg(*owners)
+def code_owners(
+    members: DataFrame, result: str, code: str = "code", member_id: str = "id", value: str = "id"
+) -> DataFrame:
+    """For each folded ``code``, the ``value`` of the member with the lowest id that has it, named ``result``."""
+    coded = members.selectExpr(f"{folded(code)} AS code", f"{member_id} AS id", f"{value} AS value")
+    return summarize(coded.where("code IS NOT NULL"), ["code"], **{result: "min_by(value, id)"})
 
 
 def lookup_code(rows: DataFrame, code: str, owners: DataFrame, how: str = "left") -> DataFrame:
-    """Add the columns of the :func:`code_owners` whose code equals the rows', case and trailing blanks aside."""
-    return lookup(rows.withColumn("code", folded(code)), owners, "code", how).drop("code")
+    """Add the column of the :func:`code_owners` whose code equals the rows', case and trailing blanks aside."""
+    return lookup(rows.selectExpr("*", f"{folded(code)} AS code"), owners, "code", how).drop("code")
 
 
-def customer_ids_by_code(orders: Source) -> DataFrame:
-    """The ``customer_id`` that each customer code of an order header stands for."""
-    return code_owners(orders["customer"].selectExpr("id AS customer_id", "code"), "code", "customer_id", "customer_id")
+def with_departments(payroll: Source, collection: str) -> DataFrame:
+    """A collection's periods. Assignments and manager terms need a known department, and get its id."""
+    periods = payroll[collection]
+    if "dept_no" not in periods.columns:
+        return periods
+    return lookup_code(periods, "dept_no", code_owners(payroll["department"], "department_id"), "inner")
 
 
 def staffed_periods(payroll: Source, collection: str) -> DataFrame:
-    """A collection's periods of known employees.
-
-    Assignments and manager terms also need a known department, and get its ``department_id``.
-    """
-    periods = keep_known(payroll[collection], "emp_no", payroll["employee"], "emp_no")
-    if "dept_no" not in periods.columns:
-        return periods
-    departments = payroll["department"].selectExpr("id AS department_id", "code")
-    return lookup_code(periods, "dept_no", code_owners(departments, "code", "department_id", "department_id"), "inner")
+    """The periods of :func:`with_departments` that belong to known employees."""
+    return keep_known(with_departments(payroll, collection), "emp_no", payroll["employee"], "emp_no")
 
 
 def dated_salaries(payroll: Source) -> DataFrame:
-    """The salaries of known employees that have a start, as ``valid_from_key`` and ``amount``."""
+    """The salaries of known employees that have a start, as ``date_key`` and ``amount``."""
     salaries = staffed_periods(payroll, "salary").where("from_date IS NOT NULL")
-    return salaries.select("emp_no", date_key("from_date").alias("valid_from_key"), "amount")
+    return salaries.selectExpr(f"{date_key('from_date')} AS date_key", "amount")

@@ -1,4 +1 @@
-"""Scalar functions. Each takes column names or SQL expressions and returns a Spark SQL expression.
-
-They fit ``selectExpr``, ``where`` and stored rules alike, and all compile to native Spark code.
-"""
+"""Scalar and aggregate functions. Each builds a native Spark expression; none runs Python on the executors."""

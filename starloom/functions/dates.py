@@ -4,8 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from starloom.functions.columns import ColumnOrName, as_column, quotient
+
 # The end date that the payroll source gives a period that is still open.
-OPEN_END = "DATE '9999-01-01'"
+OPEN_END = date(9999, 1, 1)
 
 _MONTH_NAMES = "January February March April May June July August September October November December"
 _DAY_NAMES = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday"
@@ -16,58 +21,68 @@ _DATE_TEXT = rf"\A(?!0000)(\d{{8}}(?=\z)|\d{{4}}-\d\d-\d\d)(?:{_TIME})?\z"
 _JSON_WRAPPER = r'\A\{\s*"\$date"\s*:\s*"([^"]*)"\s*\}\z'
 
 
-def date_key(day: str) -> str:
+def date_key(day: ColumnOrName) -> Column:
     """A date or timestamp as the integer YYYYMMDD."""
-    return f"(year({day}) * 10000 + month({day}) * 100 + day({day}))"
+    return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
+
+
+def year_and_month(day: ColumnOrName) -> list[Column]:
+    """The columns ``year`` and ``month`` of a date or timestamp."""
+    return [F.year(day).alias("year"), F.month(day).alias("month")]
 
 
-def day_of_key(key: str) -> str:
+def year_and_month_of_key(key: ColumnOrName) -> list[Column]:
+    """The columns ``year`` and ``month`` of an integer YYYYMMDD."""
+    return [quotient(key, 10000).cast("int").alias("year"), (quotient(key, 100) % 100).cast("int").alias("month")]
+
+
+def day_of_key(key: ColumnOrName) -> Column:
     """The date that an integer YYYYMMDD stands for."""
-    return f"make_date(int({key} div 10000), int({key} div 100 % 100), {key} % 100)"
+    return F.make_date(*year_and_month_of_key(key), as_column(key) % 100)
 
 
-def month_key(day: str) -> str:
-    """The month of a date or timestamp as the integer YYYYMM."""
-    return f"(year({day}) * 100 + month({day}))"
+def month_number(year: Column | int, month: Column | int) -> Column | int:
+    """A month counted from January of the year 0, so that consecutive months differ by one."""
+    return year * 12 + month - 1
 
 
-def year_and_month(key: str) -> list[str]:
-    """The columns ``year`` and ``month`` of an integer YYYYMMDD."""
-    return [f"int({key} div 10000) AS year", f"int({key} div 100 % 100) AS month"]
+def year_and_month_of_number(number: ColumnOrName) -> list[Column]:
+    """The columns ``year`` and ``month`` of a :func:`month_number`."""
+    return [quotient(number, 12).cast("int").alias("year"), (as_column(number) % 12 + 1).alias("month")]
 
 
-def month_name(month: str) -> str:
-    """The English name of a month number, in full."""
-    return f"element_at(split('{_MONTH_NAMES}', ' '), {month})"
+def month_name(month: ColumnOrName) -> Column:
+    """The English name of a month from 1 to 12, in full."""
+    return F.element_at(F.split(F.lit(_MONTH_NAMES), " "), as_column(month))
 
 
-def day_name(day: str) -> str:
+def day_name(day: ColumnOrName) -> Column:
     """The English name of a date's weekday, in full."""
-    return f"element_at(split('{_DAY_NAMES}', ' '), weekday({day}) + 1)"
+    return F.get(F.split(F.lit(_DAY_NAMES), " "), F.weekday(day))
 
 
-def sunday_week(day: str) -> str:
+def sunday_week(day: ColumnOrName) -> Column:
     """The week of the year, where the first Sunday opens week 1 and earlier days are week 0."""
-    return f"int((dayofyear({day}) + 7 - dayofweek({day})) div 7)"
+    return quotient(F.dayofyear(day) + 7 - F.dayofweek(day), 7).cast("int")
 
 
-def midnight(day: date) -> str:
+def midnight(day: date) -> Column:
     """The zoneless timestamp at which a day begins."""
-    return f"TIMESTAMP_NTZ '{day.isoformat()}'"
+    return F.lit(day.isoformat()).cast("timestamp_ntz")
 
 
-def seconds_between(start: str, end: str) -> str:
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Whole seconds from one zoneless timestamp to another, cut toward zero."""
-    return f"CAST({end} - {start} AS bigint)"
+    return (as_column(end) - as_column(start)).cast("bigint")
 
 
-def read_date_text(text: str) -> str:
+def read_date_text(text: ColumnOrName) -> Column:
     """The day that a date text names, or null if it is unreadable.
 
     Readable are YYYYMMDD and YYYY-MM-DD, the latter with an optional ISO time and offset, either of them
     possibly wrapped as ``{"$date": "..."}``. The day is taken as written: going through a timestamp would
     let the offset shift it, and Spark's own cast would accept fragments such as ``2020-02``.
     """
-    bare = f"regexp_replace({text}, r'{_JSON_WRAPPER}', '$1')"
-    day = f"regexp_extract({bare}, r'{_DATE_TEXT}', 1)"
-    return rf"try_cast(regexp_replace({day}, r'(\d{{4}})(\d\d)(\d\d)', '$1-$2-$3') AS date)"
+    unwrapped = F.regexp_replace(text, _JSON_WRAPPER, "$1")
+    day = F.regexp_extract(unwrapped, _DATE_TEXT, 1)
+    return F.regexp_replace(day, r"(\d{4})(\d\d)(\d\d)", "$1-$2-$3").try_cast("date")

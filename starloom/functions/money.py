@@ -4,31 +4,42 @@ from __future__ import annotations
 
 from enum import Enum
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from starloom.functions.columns import ColumnOrName, as_column
+
 
 class Discount(Enum):
-    """The three readings of an order line's discount that the marts use.
+    """The three readings of an order line's discount that the marts use."""
 
-    Each gives the SQL for a line's revenue and for what the line gave away.
-    """
+    FRACTION = "fraction"
+    AMOUNT = "amount"
+    IGNORED = "ignored"
 
-    FRACTION = ("unit_price * quantity * (1 - discount)", "unit_price * quantity * discount")
-    AMOUNT = ("unit_price * quantity - discount", "discount")
-    IGNORED = ("unit_price * quantity", "discount")
 
-    def __init__(self, revenue: str, given: str):
-        self.revenue = revenue
-        self.given = given
+def line_revenue(discount: Discount = Discount.FRACTION) -> Column:
+    """What an order line earns; null if one of the values that this reading needs is null."""
+    gross = F.col("unit_price") * F.col("quantity")
+    if discount is Discount.FRACTION:
+        return gross * (1 - F.col("discount"))
+    if discount is Discount.AMOUNT:
+        return gross - F.col("discount")
+    return gross
 
 
-# What a line earns wherever no other reading is asked for.
-NET_REVENUE = Discount.FRACTION.revenue
+def line_discount(discount: Discount) -> Column:
+    """What an order line gave away: its share of the line's value, or else the discount as delivered."""
+    if discount is Discount.FRACTION:
+        return line_revenue(Discount.IGNORED) * F.col("discount")
+    return F.col("discount")
 
 
-def cents_or_null(amount: str) -> str:
-    """An exact amount in cents, halves away from zero."""
-    return f"CAST({amount} AS decimal(18,2))"
+def cents_or_null(amount: ColumnOrName) -> Column:
+    """An exact amount rounded to cents, halves away from zero."""
+    return as_column(amount).cast("decimal(18,2)")
 
 
-def cents(amount: str) -> str:
-    """An exact amount in cents, halves away from zero; null counts as 0."""
-    return cents_or_null(f"coalesce({amount}, 0)")
+def cents(amount: ColumnOrName) -> Column:
+    """An exact amount rounded to cents, halves away from zero; null counts as 0."""
+    return cents_or_null(F.zeroifnull(amount))

@@ -2,20 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from starloom.functions.columns import ColumnOrName
+
 # 2**14 registers take at most 16 KB and give a standard error of 0.8%.
 PRECISION_BITS = 14
 
 
-def distinct_sketch(value: str) -> str:
+def distinct_sketch(value: ColumnOrName) -> Column:
     """The aggregate that sketches the non-null values. They are hashed first, or empty text would be skipped."""
-    return f"hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), {PRECISION_BITS})"
-
-
-def merged(sketch: str) -> str:
-    """The aggregate that merges sketches into that of all their values."""
-    return f"hll_union_agg({sketch})"
-
-
-def estimate(sketch: str) -> str:
-    """The estimated number of distinct values in a sketch."""
-    return f"hll_sketch_estimate({sketch})"
+    return F.hll_sketch_agg(F.when(F.isnotnull(value), F.xxhash64(value)), PRECISION_BITS)

@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from starloom.functions.columns import ColumnOrName, as_column
+
+# An '@' with a '.' somewhere after it, without and with something before it. Neither pattern can backtrack.
+EMAIL_SHAPE = "^[^@]*+@[^.]*+[.]"
+PERSONAL_EMAIL_SHAPE = "(?s)^.[^@]*+@[^.]*+[.]"
 
 # The well-formed UTF-8 sequences of two, three and four bytes (Unicode standard, table 3-7).
 _MULTI_BYTE_SEQUENCE = "|".join(
@@ -18,44 +25,33 @@ _MULTI_BYTE_SEQUENCE = "|".join(
 )
 
 
-def folded(text: str) -> str:
+def folded(text: ColumnOrName) -> Column:
     """The form in which codes and names are compared: lower case, without trailing blanks."""
-    return f"lower(rtrim({text}))"
+    return F.lower(F.rtrim(text))
 
 
-def valid_text(data: str) -> str:
+def valid_text(data: ColumnOrName) -> Column:
     """Bytes read as UTF-8, dropping every byte that is not part of a well-formed sequence.
 
     Latin-1 maps each byte to one character, which lets a regular expression work on bytes. Repairing the
     text and then removing the replacement characters would also remove those that the data really holds.
     """
-    kept = rf"regexp_replace(decode({data}, 'ISO-8859-1'), r'({_MULTI_BYTE_SEQUENCE})|[\x80-\xFF]', '$1')"
-    return f"string(IF(is_valid_utf8(string({data})), {data}, encode({kept}, 'ISO-8859-1')))"
-
-
-def full_name(first: str, last: str) -> str:
-    """The names that are present, joined by a blank; null if neither is."""
-    return f"CASE WHEN coalesce({first}, {last}) IS NOT NULL THEN concat_ws(' ', {first}, {last}) END"
+    unchecked = as_column(data).cast("string")
+    kept = F.regexp_replace(F.decode(data, "ISO-8859-1"), rf"({_MULTI_BYTE_SEQUENCE})|[\x80-\xFF]", "$1")
+    return F.when(F.is_valid_utf8(unchecked), unchecked).otherwise(F.encode(kept, "ISO-8859-1").cast("string"))
 
 
-def split_name(name: str) -> tuple[str, str]:
-    """The parts before and after the first blank. A null name counts as empty; no blank, no second part."""
-    parts = f"split(coalesce({name}, ''), ' ', 2)"
-    return f"get({parts}, 0)", f"get({parts}, 1)"
-
-
-def email_shape(email: str, min_local_length: int = 0) -> str:
-    """Whether an address has an '@' with a '.' somewhere after it; null for a null address."""
-    at_sign = f"locate('@', {email}, {min_local_length + 1})"
-    return f"({at_sign} > 0 AND locate('.', {email}, coalesce({at_sign}, 1)) > 0)"
+def prefixed(prefix: str, number: ColumnOrName) -> Column:
+    """An id as text behind a prefix, such as ``CUST:17``."""
+    return F.concat(F.lit(prefix), as_column(number).cast("string"))
 
 
-def labels_where(conditions: Mapping[str, str]) -> str:
-    """The array of the labels whose condition is true."""
-    labels = (f"IF({condition}, array('{label}'), array())" for label, condition in conditions.items())
-    return f"concat({', '.join(labels)})"
+def full_name(first: ColumnOrName, last: ColumnOrName) -> Column:
+    """The names that are present, joined by a blank; null if neither is."""
+    return F.when(F.coalesce(first, last).isNotNull(), F.concat_ws(" ", first, last))
 
 
-def quoted(name: str) -> str:
-    """A column or table name as a Spark SQL identifier."""
-    return "`" + name.replace("`", "``") + "`"
+def split_name(name: ColumnOrName) -> tuple[Column, Column]:
+    """The parts before and after the first blank. A null name counts as empty; no blank, no second part."""
+    parts = F.split(F.coalesce(name, F.lit("")), " ", 2)
+    return F.get(parts, 0), F.get(parts, 1)

@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starloom.functions.money import NET_REVENUE, cents
-from starloom.functions.text import labels_where
+from starloom.functions.columns import any_of, labels_where
+from starloom.functions.money import cents, line_revenue
 from starloom.governance.runs import Run, RunLog
-from starloom.operators.frames import summarize
-from starloom.quality.findings import BROKEN_SALES_RULES, flagged_sales
+from starloom.quality.findings import broken_sales_rules, flagged_sales
 from starloom.runtime.concurrency import together
 from starloom.runtime.scratch import materialize
 from starloom.sources.extracts import Extracts
 from starloom.sources.store import TableStore
 from starloom.sources.systems import Source
 from starloom.sources.table import Table
-from starloom.sources.views import LINE_MEASURES
 
 VALIDATED_SALES = Table(
     "validated_sales_monthly",
@@ -30,12 +29,23 @@ SALES_QUARANTINE = Table(
 
 
 def checked_sales(orders: Source) -> DataFrame:
-    """The sales lines with their ``broken_rules``, stored so that what is published is exactly what was checked."""
-    verdict = [f"{labels_where(BROKEN_SALES_RULES)} AS broken_rules", "size(broken_rules) > 0 AS is_bad"]
-    lines = flagged_sales(orders).selectExpr("order_id", "product_id", "year", "month", *LINE_MEASURES, *verdict)
+    """The flagged sales lines with ``is_bad``, stored so that what is published is exactly what was checked."""
+    lines = flagged_sales(orders).withColumn("is_bad", any_of(broken_sales_rules().values()))
     return materialize(lines, "checked-sales")
 
 
+def _publish(store: TableStore, lines: DataFrame, run_id: int) -> None:
+    bad = lines.where("is_bad").withColumns({"run_id": F.lit(run_id), "broken_rules": labels_where(broken_sales_rules())})
+    mart = (
+        lines.where("NOT is_bad")
+        .groupBy("product_id", "year", "month")
+        .agg(F.count("*").alias("line_count"), cents(F.sum(line_revenue())).alias("total_revenue"))
+        .withColumn("published_by_run", F.lit(run_id))
+    )
+    with store.draft() as draft:
+        together(store.spark, lambda: draft.replace(SALES_QUARANTINE, bad), lambda: draft.replace(VALIDATED_SALES, mart))
+
+
 def publish_if_valid(store: TableStore, lines: DataFrame, quarantine: bool) -> Run:
     """Publish the mart of :func:`checked_sales` in a logged run.
 
@@ -43,23 +53,12 @@ def publish_if_valid(store: TableStore, lines: DataFrame, quarantine: bool) -> R
     run, and the published mart stays as it is.
     """
     with RunLog(store).run("Gated_Sales_Mart") as run:
-        good, run.records_rejected = lines.selectExpr("count_if(NOT is_bad)", "count_if(is_bad)").first()
+        checked, run.records_rejected = lines.agg(F.count("*"), F.count_if("is_bad")).first()
         if run.records_rejected and not quarantine:
-            run.fail(f"Nothing was published: {run.records_rejected} lines break critical rules.")
-            return run
-        bad = lines.where("is_bad").selectExpr("*", f"{run.run_id} AS run_id")
-        mart = summarize(
-            lines.where("NOT is_bad"),
-            ["product_id", "year", "month"],
-            line_count="count(*)",
-            total_revenue=cents(f"sum({NET_REVENUE})"),
-            published_by_run=str(run.run_id),
-        )
-        with store.draft() as draft:
-            together(
-                store.spark, lambda: draft.replace(SALES_QUARANTINE, bad), lambda: draft.replace(VALIDATED_SALES, mart)
-            )
-        run.records_processed = good
+            run.abort(f"Nothing was published: {run.records_rejected} lines break critical rules.")
+        else:
+            _publish(store, lines, run.run_id)
+            run.records_processed = checked - run.records_rejected
     return run
 
 

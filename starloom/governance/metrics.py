@@ -5,14 +5,18 @@ The log may repeat events, deliver them out of order, and lack a run's start or
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from starloom.functions.dates import seconds_between
+from starloom.functions.columns import named, sums_of, total
+from starloom.functions.dates import month_number, seconds_between, year_and_month
 from starloom.functions.text import folded
-from starloom.governance.runs import FAILED, RUNNING, SUCCESS
-from starloom.operators.frames import summarize
+from starloom.governance.runs import FAILED, RUNNING, SUCCESS, RunLog
+from starloom.operators.frames import union_labelled
 from starloom.operators.lookups import lookup
 from starloom.operators.quantiles import with_middle
+from starloom.quality.runner import VALIDATION_RESULTS
+from starloom.quality.standard import CRITICAL
 from starloom.sources.extracts import Extracts
 from starloom.sources.store import TableStore
 from starloom.sources.table import Table
@@ -24,130 +28,152 @@ RUN_SUMMARY = Table(
     critical_failures bigint NOT NULL, rule_errors bigint NOT NULL""",
 )
 
-_TOTAL_FAILED = "sum(greatest(records_failed, 0))"
 
+def store_events(store: TableStore) -> DataFrame:
+    """The store's own runs and rule results as an event log, so that the same figures can be had for them."""
+    runs = RunLog(store).runs()
+    ended_at = F.timestamp_add("SECOND", "duration_seconds", "started_at").alias("event_time")
+    events = {
+        "start": runs.selectExpr("run_id", "started_at AS event_time", "job_name"),
+        "result": store.read(VALIDATION_RESULTS).selectExpr(
+            "run_id", "validated_at AS event_time", "rule_id", "records_checked", "records_failed"
+        ),
+        "finish": runs.where(F.col("status") != RUNNING).select("run_id", ended_at, "records_processed", "error_text"),
+    }
+    return union_labelled("event_type", events).withColumn("event_id", F.xxhash64("run_id", "event_type", "rule_id"))
+
+
+def _runs(events: DataFrame, **aggregates: Column) -> DataFrame:
+    """One row per run, from its earliest start and its latest finish, with further aggregates over its events."""
+
+    def event(event_type: str, *columns: str) -> Column:
+        return F.when(F.col("event_type") == event_type, F.struct("event_time", "event_id", *columns))
 
-def _runs(events: DataFrame, **aggregates: str) -> DataFrame:
-    """One row per run, from its earliest start and its latest finish, with further SQL aggregates over its events."""
-    start = "struct(event_time, event_id, job_name)"
-    finish = "struct(event_time, event_id, crashed, records_processed)"
-    runs = summarize(
-        events,
-        ["run_id"],
-        start=f"min(IF(event_type = 'start', {start}, NULL))",
-        finish=f"max(IF(event_type = 'finish', {finish}, NULL))",
-        **aggregates,
+    runs = events.groupBy("run_id").agg(
+        F.min(event("start", "job_name")).alias("start"),
+        F.max(event("finish", "crashed", "records_processed")).alias("finish"),
+        *named(**aggregates),
     )
-    return runs.selectExpr(
+    return runs.select(
         "run_id",
         "start.job_name",
-        "start.event_time AS started_at",
+        F.col("start.event_time").alias("started_at"),
         "finish.crashed",
         "finish.records_processed",
-        f"{seconds_between('start.event_time', 'finish.event_time')} AS duration_seconds",
+        seconds_between("start.event_time", "finish.event_time").alias("duration_seconds"),
         *aggregates,
     )
 
 
 def _without_error_texts(events: DataFrame) -> DataFrame:
-    return events.selectExpr("* EXCEPT (error_text)", "error_text IS NOT NULL AS crashed")
+    """The events with the flag ``crashed`` in place of error texts, which can be too long to shuffle."""
+    return events.withColumn("crashed", F.isnotnull("error_text")).drop("error_text")
 
 
 def _executions(events: DataFrame, *columns: str) -> DataFrame:
     """The 'result' events, once each; a missing failure count is 0."""
-    results = events.where("event_type = 'result'")
-    failed = "coalesce(records_failed, 0) AS records_failed"
-    return results.selectExpr("event_id", "event_time", "rule_id", failed, *columns).distinct()
+    results = events.where("event_type = 'result'").fillna({"records_failed": 0})
+    return results.select("event_id", "event_time", "rule_id", "records_failed", *columns).distinct()
 
 
 def run_summary(events: DataFrame, rules: DataFrame) -> DataFrame:
     """Each run's status, duration and totals. A crash or any failure of a critical rule fails a finished run."""
-    severities = rules.selectExpr("id AS rule_id", "lower(severity) = 'critical' AS is_critical")
+    severities = rules.select("id", F.lower("severity") == CRITICAL.lower()).toDF("rule_id", "is_critical")
     once = _without_error_texts(events).drop("records_checked").distinct()
-    failed = "IF(event_type = 'result', records_failed, NULL)"
+    failed = F.when(F.col("event_type") == "result", F.col("records_failed"))
+    rejected = F.when(failed > 0, failed)
     runs = _runs(
         lookup(once, severities, "rule_id"),
-        records_rejected=f"sum(greatest({failed}, 0))",
-        critical_failures=f"sum(IF(is_critical, greatest({failed}, 0), 0))",
-        rule_errors=f"count_if({failed} < 0)",
+        records_rejected=total(rejected),
+        critical_failures=total(F.when(F.col("is_critical"), rejected)),
+        rule_errors=F.count_if(failed < 0),
     )
-    status = f"""CASE WHEN crashed IS NULL THEN '{RUNNING}'
-                      WHEN crashed OR critical_failures > 0 THEN '{FAILED}'
-                      ELSE '{SUCCESS}' END AS status"""
-    return runs.selectExpr("*", status)
-
-
-def etl_run_summary(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Write and return the current record of every logged run."""
-    extracts = Extracts(spark, folder)
-    return TableStore(spark, target).replace(RUN_SUMMARY, run_summary(extracts.file("run_log"), extracts.rules()))
+    has_failed = F.col("crashed") | (F.col("critical_failures") > 0)
+    return runs.withColumn("status", F.when(F.isnull("crashed"), RUNNING).when(has_failed, FAILED).otherwise(SUCCESS))
 
 
-def etl_job_health(spark: SparkSession, folder: str) -> DataFrame:
+def job_health(events: DataFrame) -> DataFrame:
     """Per job and month: the runs that started, never finished or crashed, and how long the others took."""
-    events = Extracts(spark, folder).file("run_log").where("event_type IN ('start', 'finish')")
-    started = _runs(_without_error_texts(events)).where("started_at IS NOT NULL")
-    runs = started.selectExpr(
-        "job_name",
-        "year(started_at) AS year",
-        "month(started_at) AS month",
-        "crashed",
-        "IF(NOT crashed, duration_seconds, NULL) AS seconds",
+    runs = _runs(_without_error_texts(events.where("event_type IN ('start', 'finish')")))
+    seconds = F.when(~F.col("crashed"), F.col("duration_seconds")).alias("seconds")
+    histogram = (
+        runs.where("started_at IS NOT NULL")
+        .groupBy("job_name", *year_and_month("started_at"), seconds)
+        .agg(
+            F.count("*").alias("runs"),
+            F.count_if(F.isnull("crashed")).alias("unfinished"),
+            F.count_if("crashed").alias("crashed"),
+        )
     )
     group = ["job_name", "year", "month"]
-    counts = {"runs": "count(*)", "unfinished": "count_if(crashed IS NULL)", "crashed": "count_if(crashed)"}
-    return summarize(
-        with_middle(summarize(runs, [*group, "seconds"], **counts), group, "seconds", "runs"),
-        group,
-        **{name: f"sum({name})" for name in counts},
-        median_seconds="avg(middle)",
-        max_seconds="max(seconds)",
+    return (
+        with_middle(histogram, group, "seconds", "runs")
+        .groupBy(*group)
+        .agg(
+            *sums_of("runs", "unfinished", "crashed"),
+            F.avg("middle").alias("median_seconds"),
+            F.max("seconds").alias("max_seconds"),
+        )
     )
 
 
 def rule_scorecard(events: DataFrame, rules: DataFrame) -> DataFrame:
     """Every registered rule with its executions, failures, errors, pass rate and latest count."""
-    rated = "FILTER (WHERE records_checked > 0 AND records_failed >= 0)"
-    counts = {
-        "executions": "count(*)",
-        "failed_executions": "count_if(records_failed > 0)",
-        "errors": "count_if(records_failed < 0)",
-        "total_failed": _TOTAL_FAILED,
-    }
-    scores = summarize(
-        _executions(events, "records_checked"),
-        ["rule_id"],
-        **counts,
-        pass_rate=f"1 - sum(records_failed) {rated} / sum(records_checked) {rated}",
-        last_failed="max(struct(event_time, event_id, records_failed)).records_failed",
+    failed, checked = F.col("records_failed"), F.col("records_checked")
+    is_rated = (checked > 0) & (failed >= 0)
+    scores = (
+        _executions(events, "records_checked")
+        .groupBy("rule_id")
+        .agg(
+            F.count("*").alias("executions"),
+            F.count_if(failed > 0).alias("failed_executions"),
+            F.count_if(failed < 0).alias("errors"),
+            F.sum(F.when(failed > 0, failed)).alias("total_failed"),
+            (1 - F.sum(F.when(is_rated, failed)) / F.sum(F.when(is_rated, checked))).alias("pass_rate"),
+            F.max_by(failed, F.struct("event_time", "event_id")).alias("last_failed"),
+        )
     )
     scored = rules.selectExpr("id AS rule_id", "name AS rule_name").join(scores, "rule_id", "left")
-    zeros = (f"coalesce({name}, 0) AS {name}" for name in counts)
-    return scored.selectExpr("rule_id", "rule_name", *zeros, "pass_rate", "last_failed")
+    return scored.fillna(0, ["executions", "failed_executions", "errors", "total_failed"])
+
+
+def quality_trend(events: DataFrame, rules: DataFrame) -> DataFrame:
+    """Monthly rule executions and failures by category and severity, with the change from the month before."""
+    kind = ["rule_category", "severity"]
+    kinds = rules.select("id", *map(folded, kind)).toDF("rule_id", *kind)
+    failed = F.col("records_failed")
+    month_before = Window.partitionBy(*kind).orderBy(month_number(F.col("year"), F.col("month"))).rangeBetween(-1, -1)
+    return (
+        lookup(_executions(events, "run_id"), kinds, "rule_id")
+        .groupBy(*year_and_month("event_time"), *kind)
+        .agg(
+            F.count("*").alias("executions"),
+            F.count_distinct(F.when(failed > 0, F.col("run_id"))).alias("runs_affected"),
+            F.count_if(failed < 0).alias("errors"),
+            total(F.when(failed > 0, failed)).alias("total_failed"),
+        )
+        .withColumn("failed_change", F.col("total_failed") - F.max("total_failed").over(month_before))
+    )
+
+
+def etl_run_summary(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write and return the current record of every run in the delivered log."""
+    extracts = Extracts(spark, folder)
+    return TableStore(spark, target).replace(RUN_SUMMARY, run_summary(extracts.file("run_log"), extracts.rules()))
+
+
+def etl_job_health(spark: SparkSession, folder: str) -> DataFrame:
+    """Crashes, unfinished runs and durations per job and month, over the delivered log."""
+    return job_health(Extracts(spark, folder).file("run_log"))
 
 
 def metrics_by_rule(spark: SparkSession, folder: str) -> DataFrame:
-    """The :func:`rule_scorecard` over all logged runs."""
+    """The scorecard of every registered rule, over the delivered log."""
     extracts = Extracts(spark, folder)
     return rule_scorecard(extracts.file("run_log"), extracts.rules())
 
 
 def metrics_trend(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly rule executions and failures by category and severity, with the change from the month before."""
+    """Monthly data-quality figures by rule category and severity, over the delivered log."""
     extracts = Extracts(spark, folder)
-    kinds = extracts.rules().selectExpr(
-        "id AS rule_id", f"{folded('rule_category')} AS rule_category", f"{folded('severity')} AS severity"
-    )
-    executions = lookup(_executions(extracts.file("run_log"), "run_id"), kinds, "rule_id")
-    months = summarize(
-        executions.selectExpr("*", "year(event_time) AS year", "month(event_time) AS month"),
-        ["year", "month", "rule_category", "severity"],
-        executions="count(*)",
-        runs_affected="count(DISTINCT IF(records_failed > 0, run_id, NULL))",
-        errors="count_if(records_failed < 0)",
-        total_failed=_TOTAL_FAILED,
-    )
-    month_before = (
-        "PARTITION BY rule_category, severity ORDER BY year * 12 + month RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
-    )
-    return months.selectExpr("*", f"total_failed - max(total_failed) OVER ({month_before}) AS failed_change")
+    return quality_trend(extracts.file("run_log"), extracts.rules())

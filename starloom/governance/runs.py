@@ -15,8 +15,9 @@ from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from starloom.operators.frames import literal_rows, summarize
+from starloom.operators.frames import literal_rows
 from starloom.runtime.errors import describe
 from starloom.sources.store import TableStore
 from starloom.sources.table import Table
@@ -28,7 +29,7 @@ RUNNING, SUCCESS, FAILED = "Running", "Success", "Failed"
 ETL_RUNS = Table(
     "etl_runs",
     """run_id bigint, job_name string, started_at timestamp_ntz, status string, duration_seconds int,
-    records_processed bigint, records_rejected bigint, notes string""",
+    records_processed bigint, records_rejected bigint, notes string, error_text string""",
 )
 
 
@@ -48,10 +49,17 @@ class Run:
     records_processed: int = 0
     records_rejected: int = 0
     notes: str | None = None
+    error_text: str | None = None
 
     def fail(self, notes: str) -> None:
+        """The job did its work, but the outcome is not good enough."""
         self.status, self.notes = FAILED, notes
 
+    def abort(self, error_text: str) -> None:
+        """The job did not do its work."""
+        self.fail(error_text)
+        self.error_text = error_text
+
 
 class RunLog:
     """The runs of the jobs that write to ``store``."""
@@ -72,7 +80,7 @@ class RunLog:
         try:
             yield run
         except BaseException as error:
-            run.fail(f"Unhandled ETL error: {describe(error)}")
+            run.abort(f"Unhandled ETL error: {describe(error)}")
             raise
         finally:
             run.status = SUCCESS if run.status == RUNNING else run.status
@@ -94,8 +102,8 @@ class RunLog:
             return ETL_RUNS.empty(self.spark)
         folder = f"{self.files.root}/{ETL_RUNS.name}"
         records = self.spark.read.schema(ETL_RUNS.ddl).json(folder, pathGlobFilter="*.json")
-        current = f"max_by(struct({', '.join(ETL_RUNS.columns)}), status <> '{RUNNING}')"
-        return summarize(records, ["run_id"], record=current).select("record.*")
+        closed_or_else_opened = F.max_by(F.struct(*ETL_RUNS.columns), F.col("status") != RUNNING)
+        return records.groupBy("run_id").agg(closed_or_else_opened.alias("record")).select("record.*")
 
     def _record(self, run: Run, step: str) -> None:
         self.files.create_text(f"{ETL_RUNS.name}/{run.run_id:012d}-{step}.json", json.dumps(asdict(run), default=str))

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.functions.money import Discount
 from starloom.governance.runs import Run, RunLog, utc_now
 from starloom.marts.refresh import Progress, refresh_marts
-from starloom.quality.runner import record_results, register_standard_rules, run_rules
+from starloom.quality.registry import VALIDATION_RULES, register_standard_rules
+from starloom.quality.runner import record_results, run_rules
 from starloom.sources.extracts import Extracts
 from starloom.sources.store import Draft, TableStore
 from starloom.sources.systems import ORDERS, PAYROLL, SYSTEMS, Source, System
 from starloom.warehouse.loads import load_extracts, load_warehouse
-from starloom.warehouse.tables import ALL_TABLES
+from starloom.warehouse.tables import ALL_TABLES, DIM_DATE
 
 # The name under which governed runs are logged, and the notes with which validated runs close.
 GOVERNED_JOB = "DataMart_ETL_With_Governance"
@@ -38,15 +39,16 @@ def validate(run: Run, draft: Draft, registry: DataFrame, tables: Mapping[str, D
 
 def validate_warehouse(run: Run, draft: Draft) -> DataFrame:
     """Execute the store's own registry, which holds at least the standard rules, on all tables of the store."""
-    registry = register_standard_rules(draft)
-    tables = {table.name: table for table in (*map(draft.table, draft.table_names()), *ALL_TABLES)}
-    return validate(run, draft, registry, {name: draft.read(table) for name, table in tables.items()})
+    register_standard_rules(draft)
+    not_loaded = {table.name: draft.read(table) for table in ALL_TABLES if table.name not in draft.table_names()}
+    return validate(run, draft, draft.read(VALIDATION_RULES), {**not_loaded, **draft.read_all()})
 
 
-def check_warehouse(store: TableStore) -> DataFrame:
-    """:func:`validate_warehouse` as a logged run of its own."""
+def check_warehouse(store: TableStore) -> tuple[Run, DataFrame]:
+    """:func:`validate_warehouse` as a logged run of its own. Returns the closed run and its results."""
     with RunLog(store).run("Warehouse_Validation") as run, store.draft() as draft:
-        return validate_warehouse(run, draft)
+        draft.require(DIM_DATE)
+        return run, validate_warehouse(run, draft)
 
 
 def governed_refresh(
@@ -72,12 +74,17 @@ def governed_refresh(
     return run
 
 
+def governed_refresh_from_extracts(extracts: Extracts, store: TableStore) -> Run:
+    """A governed refresh that loads orders and payroll first, and checks the extracts by their own rules."""
+    sources = {ORDERS: extracts.orders, PAYROLL: extracts.payroll}
+    return governed_refresh(store, sources, (extracts.rules(), extracts.all_files()))
+
+
 def governed_mart_run(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """A governed refresh from the extracts, under the rules delivered with them. Returns the closed run."""
-    extracts, store = Extracts(spark, folder), TableStore(spark, target)
-    sources = {ORDERS: extracts.orders, PAYROLL: extracts.payroll}
-    governed_refresh(store, sources, (extracts.rules(), extracts.all_files()))
-    return RunLog(store).latest_row().drop("started_at")
+    store = TableStore(spark, target)
+    governed_refresh_from_extracts(Extracts(spark, folder), store)
+    return RunLog(store).latest_row().drop("started_at", "error_text")
 
 
 def stored_rule_runner(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -92,4 +99,5 @@ def warehouse_rule_suite(spark: SparkSession, folder: str, target: str | None =
     """Load all three systems, check the warehouse against the standard rules, and return the failure counts."""
     store = TableStore(spark, target)
     load_extracts(Extracts(spark, folder), store, *SYSTEMS.values())
-    return check_warehouse(store).select("rule_name", "severity", "records_failed")
+    _, results = check_warehouse(store)
+    return results.select("rule_name", "severity", "records_failed")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.functions.dates import midnight
 from starloom.sources.store import Draft, Snapshot
@@ -15,12 +16,13 @@ LATE_FROM = date(2024, 7, 1)
 
 def split_at(rows: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
     """The rows delivered before ``day``, and the others."""
-    return rows.where(f"loaded_at < {midnight(day)}"), rows.where(f"loaded_at >= {midnight(day)}")
+    is_early = F.col("loaded_at") < midnight(day)
+    return rows.where(is_early), rows.where(~is_early)
 
 
 def by_year(rows: DataFrame) -> dict[int, DataFrame]:
     """The rows delivered in each calendar year, in rising order."""
-    years = sorted(year for (year,) in rows.selectExpr("year(loaded_at)").distinct().collect())
+    years = sorted(year for (year,) in rows.select(F.year("loaded_at")).distinct().collect())
     deliveries = {}
     for year in reversed(years):
         rows, deliveries[year] = split_at(rows, date(year, 1, 1))

@@ -2,67 +2,82 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starloom.functions.dates import month_key
+from starloom.functions.columns import ColumnOrName
 from starloom.incremental.deliveries import by_year, claim, last_applied
-from starloom.operators.frames import stack, summarize
 from starloom.operators.merge import merge_into
 from starloom.sources.extracts import Extracts
-from starloom.sources.store import Draft, TableStore
+from starloom.sources.store import Draft, Snapshot, TableStore
 from starloom.sources.table import Table
+from starloom.sources.views import version_in_force
 
 CURRENT_ORDERS = Table(
     "current_orders",
     """order_id bigint NOT NULL, doc_id bigint NOT NULL, customer_code string, employee_id bigint,
     order_date timestamp_ntz, first_loaded_at timestamp_ntz NOT NULL""",
-    slice_by=month_key("first_loaded_at"),
+    slice_by="year(first_loaded_at) * 100 + month(first_loaded_at)",
 )
 
 
+def _as_versions(headers: DataFrame) -> DataFrame:
+    return headers.withColumnRenamed("loaded_at", "first_loaded_at")
+
+
 def _in_force(versions: DataFrame) -> DataFrame:
-    latest = {column: f"max_by({column}, doc_id)" for column in ("customer_code", "employee_id", "order_date")}
-    return summarize(versions, ["order_id"], **latest, doc_id="max(doc_id)", first_loaded_at="min(first_loaded_at)")
+    return versions.groupBy("order_id").agg(
+        F.max("doc_id").alias("doc_id"), *version_in_force(), F.min("first_loaded_at").alias("first_loaded_at")
+    )
 
 
 def merge_headers(draft: Draft, headers: DataFrame) -> None:
     """Merge headers into the current orders. The highest ``doc_id`` wins, in whatever order or how often they come."""
-    versions = headers.withColumnRenamed("loaded_at", "first_loaded_at")
-    merge_into(draft, CURRENT_ORDERS, versions, _in_force, find_by="order_id")
+    merge_into(draft, CURRENT_ORDERS, _as_versions(headers), _in_force, find_by="order_id")
 
 
-def move_orders(draft: Draft, headers: DataFrame, *grouping: str) -> DataFrame:
-    """Merge the headers, and tell how their orders moved between the groups that the SQL ``grouping`` defines.
+def order_moves(stored: Snapshot, headers: DataFrame, *grouping: ColumnOrName) -> DataFrame:
+    """How merging the headers will move their orders between the groups of ``grouping``.
 
-    An order gets a row with ``sign`` -1 for the group that it left, if any, and with 1 for the one it entered.
+    An order gets a row with ``sign`` -1 for the group that it leaves, if any, and with 1 for the one it enters.
+    The stored orders are first narrowed to the delivered ones, so a small delivery does not have them shuffled.
     """
-    before = draft.slices(CURRENT_ORDERS)
-    earlier = draft.frozen()
-    merge_headers(draft, headers)
-    after = draft.slices(CURRENT_ORDERS)
-    rewritten = [name for name in {*before, *after} if before.get(name) != after.get(name)]
-
-    versions = stack(
-        stored.read(CURRENT_ORDERS, rewritten).selectExpr("order_id", *grouping, f"{sign} AS sign")
-        for stored, sign in ((earlier, -1), (draft, 1))
+    delivered = _in_force(_as_versions(headers))
+    superseded = stored.read(CURRENT_ORDERS).join(delivered, "order_id", "left_semi")
+    new = delivered.select("order_id", "doc_id", F.struct(*grouping)).toDF("order_id", "new_doc", "entered")
+    old = superseded.select("order_id", "doc_id", F.struct(*grouping)).toDF("order_id", "old_doc", "vacated")
+    return (
+        new.join(old, "order_id", "left")
+        .where("old_doc IS NULL OR (new_doc > old_doc AND entered <> vacated)")
+        .selectExpr("order_id", "stack(2, entered, 1, vacated, -1) AS (place, sign)")
+        .where("place IS NOT NULL")
+        .select("order_id", "place.*", "sign")
     )
-    return summarize(versions, versions.columns[:-1], sign="int(sum(sign))").where("sign <> 0")
+
+
+def merge_deliveries(store: TableStore, deliveries: Mapping[int, DataFrame]) -> None:
+    """Merge numbered deliveries of headers in rising order, publishing each, and skip those of an earlier run.
+
+    The last delivery that the earlier run saw may have grown since, so that one is merged again. What the table
+    already has of it changes nothing.
+    """
+    resume_from = last_applied(store.snapshot(), CURRENT_ORDERS.name)
+    for number in sorted(deliveries):
+        if resume_from is None or number >= resume_from:
+            with store.draft() as draft:
+                claim(draft, CURRENT_ORDERS.name, number)
+                merge_headers(draft, deliveries[number])
 
 
 def order_header_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Merge the headers into the current orders, one year's deliveries at a time, and return the table.
 
-    A run that was stopped resumes after the last year that it published. That year, or the latest one in a first
-    run, may have been incomplete, so it is merged once more; what the table already has of it changes nothing.
+    The oldest year is merged in a sitting of its own. The second sitting resumes from what that one has stored.
     """
     store = TableStore(spark, target)
     deliveries = by_year(Extracts(spark, folder).orders["order_header"])
-    open_year = last_applied(store.snapshot(), CURRENT_ORDERS.name) or max(deliveries, default=None)
-    for year, headers in deliveries.items():
-        with store.draft() as draft:
-            if claim(draft, CURRENT_ORDERS.name, year):
-                merge_headers(draft, headers)
-    if open_year in deliveries:
-        with store.draft() as draft:
-            merge_headers(draft, deliveries[open_year])
+    merge_deliveries(store, {year: deliveries[year] for year in sorted(deliveries)[:1]})
+    merge_deliveries(store, deliveries)
     return store.read(CURRENT_ORDERS)

@@ -5,10 +5,13 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starloom.functions.columns import total
 from starloom.functions.dates import date_key
+from starloom.functions.money import cents
 from starloom.incremental.deliveries import LATE_FROM, split_at
-from starloom.operators.frames import stack, summarize
+from starloom.operators.frames import union_all
 from starloom.operators.merge import merge_into
 from starloom.sources.extracts import Extracts
 from starloom.sources.store import Draft, Snapshot, TableStore
@@ -27,25 +30,28 @@ MERGED_PAYMENTS = Table("merged_payments", "payment_id bigint NOT NULL, rental_i
 
 def rental_entries(rentals: DataFrame) -> DataFrame:
     """Rentals as entries for :func:`book_entries`."""
-    keys = (f"{date_key(column)} AS {column}_key" for column in ("rental_date", "return_date"))
-    return rentals.selectExpr("rental_id", *keys, "true AS has_arrived")
+    keys = (date_key(column).alias(f"{column}_key") for column in ("rental_date", "return_date"))
+    return rentals.select("rental_id", *keys, F.lit(True).alias("has_arrived"))
+
+
+def payment_entries(payments: DataFrame) -> DataFrame:
+    """Payments as entries for :func:`book_entries`. Each must be booked only once."""
+    return payments.select("rental_id", F.lit(1).alias("payments"), "amount")
 
 
 def _added_up(entries: DataFrame) -> DataFrame:
-    return summarize(
-        entries,
-        ["rental_id"],
-        rental_date_key="max(rental_date_key)",
-        return_date_key="max(return_date_key)",
-        payments="coalesce(sum(payments), 0)",
-        amount="coalesce(sum(amount), 0)",
-        has_arrived="coalesce(max(has_arrived), false)",
+    return entries.groupBy("rental_id").agg(
+        F.max("rental_date_key").alias("rental_date_key"),
+        F.max("return_date_key").alias("return_date_key"),
+        total("payments").alias("payments"),
+        cents(F.sum("amount")).alias("amount"),
+        (F.count_if("has_arrived") > 0).alias("has_arrived"),
     )
 
 
 def book_entries(draft: Draft, *entries: DataFrame) -> None:
     """Merge entries into the fact. Each has a ``rental_id`` and those of the fact's columns that it adds to."""
-    changes = stack([RUNNING_RENTALS.empty(draft.spark), *entries])
+    changes = union_all([RUNNING_RENTALS.empty(draft.spark), *entries])
     merge_into(draft, RUNNING_RENTALS, changes, _added_up, find_by="rental_id")
 
 
@@ -56,8 +62,7 @@ def new_payment_entries(draft: Draft, payments: DataFrame) -> DataFrame:
     """
     delivered = payments_once(payments.where("rental_id IS NOT NULL"), "rental_id", "amount")
     seen = draft.read(MERGED_PAYMENTS).join(delivered, "payment_id", "left_semi")
-    added = draft.append(MERGED_PAYMENTS, delivered.join(seen, "payment_id", "left_anti"))
-    return added.selectExpr("rental_id", "1 AS payments", "amount")
+    return payment_entries(draft.append(MERGED_PAYMENTS, delivered.join(seen, "payment_id", "left_anti")))
 
 
 def stored_rentals(stored: Snapshot) -> DataFrame:

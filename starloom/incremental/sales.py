@@ -9,12 +9,15 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starloom.functions.columns import any_of, sums_of
+from starloom.functions.dates import year_and_month
 from starloom.functions.money import Discount
 from starloom.incremental.deliveries import LATE_FROM, claim, split_at
-from starloom.incremental.orders import CURRENT_ORDERS, move_orders
+from starloom.incremental.orders import CURRENT_ORDERS, merge_headers, order_moves
 from starloom.marts.sales import line_terms, sales_measures
-from starloom.operators.frames import stack, summarize
+from starloom.operators.frames import union_all
 from starloom.operators.lookups import keep_known, lookup
 from starloom.operators.merge import merge_into
 from starloom.runtime.concurrency import together
@@ -26,52 +29,64 @@ RUNNING_SALES = Table(
     "running_sales_monthly",
     """product_id bigint NOT NULL, year int NOT NULL, month int NOT NULL, total_revenue decimal(18,2) NOT NULL,
     total_units_sold bigint NOT NULL, avg_price decimal(18,2) NOT NULL, total_discount_amount decimal(18,2) NOT NULL,
-    lines bigint, revenue decimal(38,6), units bigint, prices decimal(38,2), priced_lines bigint,
-    discounts decimal(38,6)""",
+    lines bigint, revenue decimal(28,6), units bigint, prices decimal(22,2), priced_lines bigint,
+    discounts decimal(28,6)""",
     slice_by="year * 100 + month",
 )
 DELIVERED_LINES = Table(
-    "delivered_lines", "order_id bigint, product_id bigint, unit_price decimal(10,2), quantity int, discount decimal(6,4)"
+    "delivered_lines",
+    "order_id bigint, product_id bigint, unit_price decimal(10,2), quantity int, discount decimal(6,4)",
 )
 
-GRAIN = ["product_id", "year", "month"]
-_TERMS = {"lines": "1", **line_terms(Discount.FRACTION)}
-_ORDER_MONTH = ["year(order_date) AS year", "month(order_date) AS month"]
+_GRAIN = ["product_id", "year", "month"]
+_SUMS = ["lines", "revenue", "units", "prices", "priced_lines", "discounts"]
 
 
 def _added_up(sums: DataFrame) -> DataFrame:
-    totals = summarize(sums, GRAIN, **{name: f"sum({name})" for name in _TERMS})
-    is_left = " OR ".join(f"{name} <> 0" for name in _TERMS)
-    return totals.where(is_left).selectExpr("*", *sales_measures(Discount.FRACTION))
+    totals = sums.groupBy(*_GRAIN).agg(*sums_of(*_SUMS))
+    return totals.where(any_of(F.col(name) != 0 for name in _SUMS)).select("*", *sales_measures(Discount.FRACTION))
 
 
 def book_lines(draft: Draft, lines: DataFrame, products: DataFrame) -> None:
     """Add lines with ``sign`` 1 to their ``year`` and ``month`` of the mart, and take out those with -1."""
-    terms = (f"sign * ({term}) AS {name}" for name, term in _TERMS.items())
-    merge_into(draft, RUNNING_SALES, keep_known(lines, "product_id", products).selectExpr(*GRAIN, *terms), _added_up)
+    is_added = F.col("sign") > 0
+    terms = {"lines": F.lit(1), **line_terms(Discount.FRACTION)}
+    signed = (F.when(is_added, term).otherwise(-term).alias(name) for name, term in terms.items())
+    merge_into(draft, RUNNING_SALES, keep_known(lines, "product_id", products).select(*_GRAIN, *signed), _added_up)
 
 
 def stored_sales(stored: Snapshot) -> DataFrame:
     """The mart's measures, without the sums behind them."""
-    return stored.read(RUNNING_SALES).drop(*_TERMS)
+    return stored.read(RUNNING_SALES).drop(*_SUMS)
 
 
-def apply_delivery(store: TableStore, number: int, headers: DataFrame, lines: DataFrame, products: DataFrame) -> None:
-    """Bring the mart up to date with one numbered delivery. One that was applied before changes nothing.
+def _bookings(stored: Snapshot, headers: DataFrame, lines: DataFrame) -> DataFrame:
+    """The signed lines by which a delivery changes the mart.
 
     The new lines are booked under their orders' months so far. Then all lines, old and new, of every order that
     the headers add or move follow it. That is also how a line that came ahead of its header is booked in the end.
     """
+    month = year_and_month("order_date")
+    so_far = stored.read(CURRENT_ORDERS).select("order_id", *month, F.lit(1).alias("sign"))
+    booked = lookup(lines, so_far, "order_id", "inner")
+    all_lines = union_all([stored.read(DELIVERED_LINES), lines])
+    moved = lookup(all_lines, order_moves(stored, headers, *month), "order_id", "inner")
+    return union_all([booked, moved]).where("year IS NOT NULL")
+
+
+def apply_delivery(store: TableStore, number: int, headers: DataFrame, lines: DataFrame, products: DataFrame) -> bool:
+    """Bring the mart up to date with one numbered delivery, unless it was applied before. Tells whether it was new."""
     with store.draft() as draft:
         if not claim(draft, RUNNING_SALES.name, number):
-            return
-        so_far = draft.read(CURRENT_ORDERS).selectExpr("order_id", *_ORDER_MONTH, "1 AS sign")
-        moves, lines = together(
-            store.spark, lambda: move_orders(draft, headers, *_ORDER_MONTH), lambda: draft.append(DELIVERED_LINES, lines)
+            return False
+        bookings = _bookings(draft, headers, lines)
+        together(
+            store.spark,
+            lambda: book_lines(draft, bookings, products),
+            lambda: merge_headers(draft, headers),
+            lambda: draft.append(DELIVERED_LINES, lines),
         )
-        booked = lookup(lines, so_far, "order_id", "inner")
-        moved = lookup(draft.read(DELIVERED_LINES), moves, "order_id", "inner")
-        book_lines(draft, stack([booked, moved]).where("year IS NOT NULL"), products)
+    return True
 
 
 def sales_mart_incremental_refresh(
@@ -84,12 +99,14 @@ def sales_mart_incremental_refresh(
     orders, store = Extracts(spark, folder).orders, TableStore(spark, target)
     early, late = zip(split_at(orders["order_header"], late_from), split_at(orders["order_detail"], late_from))
     apply_delivery(store, 1, *early, orders["product"])
-    old = store.read(RUNNING_SALES).selectExpr(*GRAIN, "total_revenue AS old_revenue")
+    old = store.read(RUNNING_SALES).selectExpr(*_GRAIN, "total_revenue AS old_revenue")
     for _ in range(2):
         apply_delivery(store, 2, *late, orders["product"])
-    new = store.read(RUNNING_SALES).selectExpr(*GRAIN, "total_revenue AS new_revenue")
-    change = """CASE WHEN old_revenue IS NULL THEN 'inserted'
-                     WHEN new_revenue IS NULL THEN 'deleted'
-                     WHEN old_revenue <> new_revenue THEN 'updated'
-                     ELSE 'unchanged' END AS change"""
-    return old.join(new, GRAIN, "full").selectExpr("*", change)
+    new = store.read(RUNNING_SALES).selectExpr(*_GRAIN, "total_revenue AS new_revenue")
+    change = (
+        F.when(F.isnull("old_revenue"), "inserted")
+        .when(F.isnull("new_revenue"), "deleted")
+        .when(F.col("old_revenue") != F.col("new_revenue"), "updated")
+        .otherwise("unchanged")
+    )
+    return old.join(new, _GRAIN, "full").withColumn("change", change)

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starloom.operators.frames import literal_rows, row_counts, stack, stack_labelled, summarize
+from starloom.functions.columns import total
+from starloom.operators.frames import literal_rows, union_all, union_labelled
 from starloom.runtime.concurrency import for_each
 from starloom.runtime.errors import describe
-from starloom.runtime.scratch import scratch_folder
 from starloom.sources.documents import CopiedSystem, as_documents, collection_for, document_store
 from starloom.sources.extracts import Extracts
 from starloom.sources.store import TableStore
@@ -23,6 +24,19 @@ log = logging.getLogger(__name__)
 TOOL_TABLES = {"sysdiagrams"}
 
 
+@dataclass(frozen=True)
+class ControlTotal:
+    """A figure by which a copy is reconciled with its source.
+
+    ``terms`` tells, for the tables that have the figure, what one document contributes to the ``aggregate``.
+    """
+
+    name: str
+    term_type: str
+    aggregate: Callable[[str], Column]
+    terms: Mapping[str, Column]
+
+
 @dataclass(frozen=True)
 class CopyOutcome:
     """The tables that were copied into ``store``, and the error of each one that was not."""
@@ -31,19 +45,25 @@ class CopyOutcome:
     copied: list[str]
     failed: dict[str, str]
 
-    def report(self, totals: Mapping[str, DataFrame] | None = None) -> DataFrame:
-        """``table_name``, ``status`` and the ``documents`` read back, with any one-row ``totals`` of a table."""
-        statuses = {**dict.fromkeys(self.copied, "copied"), **dict.fromkeys(self.failed, "failed")}
-        records = [{"table_name": name, "status": status} for name, status in statuses.items()]
-        parts = [literal_rows(self.store.spark, records, "table_name string, status string, documents bigint")]
-        if self.copied:
-            stored = self.store.snapshot()
-            counts = row_counts({name: stored.read(stored.table(name)) for name in self.copied})
-            parts.append(counts.withColumnRenamed("row_count", "documents"))
-        if totals:
-            parts.append(stack_labelled("table_name", totals))
-        facts = stack(parts)
-        return summarize(facts, ["table_name"], **{column: f"max({column})" for column in facts.columns[1:]})
+    def report(self, system: System | None = None, controls: Sequence[ControlTotal] = ()) -> DataFrame:
+        """Each table's ``status``, with its ``documents`` and control totals from one pass over the copy.
+
+        The documents are read with the schemas that the ``system`` declares, or else as they were written.
+        """
+        documents = CopiedSystem(self.store, system) if system else self.store.snapshot().read_all()
+        outcomes = [{"table_name": name, "is_copied": name in self.copied} for name in [*self.copied, *self.failed]]
+        columns = ["table_name string", "is_copied boolean", "document int"]
+        columns += [f"{control.name} {control.term_type}" for control in controls]
+        parts = [literal_rows(self.store.spark, outcomes, ", ".join(columns))]
+        for name in self.copied:
+            terms = [c.terms[name].cast(c.term_type).alias(c.name) for c in controls if name in c.terms]
+            parts.append(documents[name].select(F.lit(name).alias("table_name"), F.lit(1).alias("document"), *terms))
+
+        is_copied = F.bool_or("is_copied")
+        figures = {"documents": F.count("document"), **{c.name: c.aggregate(c.name) for c in controls}}
+        status = F.when(is_copied, "copied").otherwise("failed").alias("status")
+        measured = (F.when(is_copied, figure).alias(name) for name, figure in figures.items())
+        return union_all(parts).groupBy("table_name").agg(status, *measured)
 
 
 def copy_tables(
@@ -75,78 +95,57 @@ def copy_tables(
 def copy_system(
     extracts: Extracts, system: System, target: str | None = None, also_expected: Iterable[str] = ()
 ) -> CopyOutcome:
-    """Copy one system's extracts into the collections under ``target``."""
-    store = document_store(extracts.spark, target)
+    """Copy one system's extracts into its collections in the landing zone ``target``."""
+    store = document_store(extracts.spark, target, system.label)
     return copy_tables(extracts.source(system), store, system.keeps_time_of_day, also_expected)
 
 
 def extract_databases(spark: SparkSession, databases: Mapping[str, Source], target: str | None = None) -> DataFrame:
-    """Copy every base table of each named live database into a folder of that name, and report the outcomes."""
-    target = target or scratch_folder(spark, "documents")
+    """Copy every base table of each named live database into the landing zone, and report the outcomes."""
 
     def extract(name: str) -> DataFrame:
-        return copy_tables(databases[name], document_store(spark, f"{target}/{name}")).report()
+        return copy_tables(databases[name], document_store(spark, target, name)).report()
 
-    return stack_labelled("source", dict(zip(databases, for_each(spark, extract, databases))))
+    return union_labelled("source", dict(zip(databases, for_each(spark, extract, databases))))
 
 
-@dataclass(frozen=True)
-class ControlTotal:
-    """A figure by which a copy is reconciled with its source: an SQL aggregate for each table that has it."""
-
-    name: str
-    elsewhere: str
-    aggregates: Mapping[str, str]
-
-
-def _money_sum(column: str) -> str:
+def _money_total(name: str, table: str, column: str) -> ControlTotal:
     # Adding decimals keeps the total independent of the order of the rows.
-    return f"double(sum(CAST({column} AS decimal(18,2))))"
-
-
-def _timed(*columns: str) -> str:
-    return " + ".join(f"count_if({column} <> CAST(date({column}) AS timestamp_ntz))" for column in columns)
+    return ControlTotal(name, "decimal(18,2)", lambda terms: total(terms).cast("double"), {table: F.col(column)})
 
 
-def _reconciled(outcome: CopyOutcome, system: System, controls: list[ControlTotal]) -> DataFrame:
-    """The copy's report with its control totals, measured on the documents as declared."""
-    documents = CopiedSystem(outcome.store, system)
-    totals = {}
-    for name in outcome.copied:
-        aggregates = [f"{total.aggregates[name]} AS {total.name}" for total in controls if name in total.aggregates]
-        if aggregates:
-            totals[name] = documents[name].selectExpr(*aggregates)
-    report = outcome.report(totals)
-    figures = []
-    for total in controls:
-        measured = total.name if total.name in report.columns else "NULL"
-        figures.append(f"IF(status = 'copied', coalesce({measured}, {total.elsewhere}), NULL) AS {total.name}")
-    return report.selectExpr("table_name", "status", "documents", *figures)
+def _times_of_day(*columns: str) -> Column:
+    return sum((F.col(name) != F.col(name).cast("date")).eqNullSafe(True).cast("int") for name in columns)
 
 
 def rental_source_copy(
     spark: SparkSession, folder: str, target: str | None = None, also_expected: Iterable[str] = ()
 ) -> DataFrame:
     """Copy the rental source, keeping times of day, and report each table's outcome and control totals."""
-    timed = {"rental": _timed("rental_date", "return_date"), "payment": _timed("payment_date", "loaded_at")}
+    outcome = copy_system(Extracts(spark, folder), RENTAL, target, also_expected)
+    times = {
+        "rental": _times_of_day("rental_date", "return_date"),
+        "payment": _times_of_day("payment_date", "loaded_at"),
+    }
     controls = [
-        ControlTotal("amount_sum", "0D", {"payment": _money_sum("amount")}),
-        ControlTotal("decoded_chars", "0L", {"staff": "sum(char_length(picture))"}),
-        ControlTotal("timed_values", "0L", timed),
+        _money_total("amount_sum", "payment", "amount"),
+        ControlTotal("decoded_chars", "int", total, {"staff": F.char_length("picture")}),
+        ControlTotal("timed_values", "int", total, times),
     ]
-    return _reconciled(copy_system(Extracts(spark, folder), RENTAL, target, also_expected), RENTAL, controls)
+    return outcome.report(RENTAL, controls)
 
 
 def order_source_copy(
     spark: SparkSession, folder: str, target: str | None = None, also_expected: Iterable[str] = ()
 ) -> DataFrame:
     """Copy the order source, cutting timestamps to the day, and report each table's outcome and control totals."""
+    outcome = copy_system(Extracts(spark, folder), ORDERS, target, also_expected)
     controls = [
-        ControlTotal("price_sum", "0D", {"order_detail": _money_sum("unit_price")}),
-        ControlTotal("decoded_chars", "0L", {"employee": "sum(char_length(photo))"}),
-        ControlTotal("distinct_order_dates", "0L", {"order_header": "count(DISTINCT order_date)"}),
+        _money_total("price_sum", "order_detail", "unit_price"),
+        ControlTotal("decoded_chars", "int", total, {"employee": F.char_length("photo")}),
+        ControlTotal("distinct_order_dates", "timestamp_ntz", F.count_distinct, {"order_header": F.col("order_date")}),
     ]
-    return _reconciled(copy_system(Extracts(spark, folder), ORDERS, target, also_expected), ORDERS, controls)
+    return outcome.report(ORDERS, controls)
 
 
 def payroll_source_copy(
@@ -156,10 +155,9 @@ def payroll_source_copy(
     outcome = copy_system(Extracts(spark, folder), PAYROLL, target, also_expected)
     stored = outcome.store.snapshot()
     periods = [name for name in outcome.copied if "from_date" in stored.table(name).columns]
-    no_day = "CAST(NULL AS timestamp_ntz)"
     controls = [
-        ControlTotal("amount_sum", "0D", {"salary": _money_sum("amount")}),
-        ControlTotal("first_from", no_day, dict.fromkeys(periods, "CAST(min(from_date) AS timestamp_ntz)")),
-        ControlTotal("last_to", no_day, dict.fromkeys(periods, "CAST(max(to_date) AS timestamp_ntz)")),
+        _money_total("amount_sum", "salary", "amount"),
+        ControlTotal("first_from", "timestamp_ntz", F.min, dict.fromkeys(periods, F.col("from_date"))),
+        ControlTotal("last_to", "timestamp_ntz", F.max, dict.fromkeys(periods, F.col("to_date"))),
     ]
-    return _reconciled(outcome, PAYROLL, controls)
+    return outcome.report(PAYROLL, controls)

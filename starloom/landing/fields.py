@@ -3,27 +3,31 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_key, read_date_text
 from starloom.functions.text import valid_text
-from starloom.operators.frames import stack_labelled
+from starloom.operators.frames import union_labelled
 from starloom.sources.extracts import Extracts
 from starloom.sources.systems import ORDERS, PAYROLL, RENTAL
 
+_DATE_FIELDS = ["birth_date", "hire_date"]
+
 
 def normalize_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Every employee's birth and hire date as a day and a date key, or as 'missing' or 'unreadable'."""
     extracts = Extracts(spark, folder)
-    fields = "stack(2, 'birth_date', birth_date, 'hire_date', hire_date) AS (field, text)"
-    texts = {
-        PAYROLL.label: extracts.payroll["employee"].selectExpr("emp_no AS source_id", fields),
-        ORDERS.label: extracts.orders["employee"].selectExpr("id AS source_id", fields),
+    employees = {
+        PAYROLL.label: extracts.payroll["employee"].selectExpr("emp_no AS source_id", *_DATE_FIELDS),
+        ORDERS.label: extracts.orders["employee"].selectExpr("id AS source_id", *_DATE_FIELDS),
     }
-    days = stack_labelled("source_system", texts).selectExpr("*", f"{read_date_text('text')} AS day")
-    return days.selectExpr(
-        "* EXCEPT (text)",
-        f"{date_key('day')} AS date_key",
-        "CASE WHEN text IS NULL THEN 'missing' WHEN day IS NULL THEN 'unreadable' ELSE 'ok' END AS status",
+    status = F.when(F.isnull("text"), "missing").when(F.isnull("day"), "unreadable").otherwise("ok")
+    return (
+        union_labelled("source_system", employees)
+        .unpivot(["source_system", "source_id"], _DATE_FIELDS, "field", "text")
+        .withColumn("day", read_date_text("text"))
+        .withColumns({"date_key": date_key("day"), "status": status})
+        .drop("text")
     )
 
 
@@ -34,5 +38,9 @@ def decode_binary_fields(spark: SparkSession, folder: str) -> DataFrame:
         RENTAL.label: extracts.rental["staff"].selectExpr("id AS source_id", "picture AS data"),
         ORDERS.label: extracts.orders["employee"].selectExpr("id AS source_id", "photo AS data"),
     }
-    decoded = stack_labelled("source_system", fields).selectExpr("*", f"{valid_text('data')} AS decoded")
-    return decoded.selectExpr("* EXCEPT (data)", "octet_length(data) - octet_length(decoded) AS dropped_bytes")
+    return (
+        union_labelled("source_system", fields)
+        .withColumn("decoded", valid_text("data"))
+        .withColumn("dropped_bytes", F.octet_length("data") - F.octet_length("decoded"))
+        .drop("data")
+    )

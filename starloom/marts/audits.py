@@ -3,13 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starloom.functions.dates import year_and_month
-from starloom.functions.money import NET_REVENUE, Discount, cents
-from starloom.operators.frames import stack, summarize
+from starloom.functions.columns import any_of, total
+from starloom.functions.dates import date_key, year_and_month_of_key
+from starloom.functions.money import Discount, cents, line_revenue
+from starloom.operators.frames import union_all
 from starloom.operators.lookups import flag_unknown, lookup
 from starloom.sources.extracts import Extracts
-from starloom.sources.views import current_orders, dated_order_totals, dated_salaries
+from starloom.sources.views import LINE_MEASURES, current_orders, dated_order_totals, dated_salaries
+
+_READINGS = {
+    "revenue_fraction": Discount.FRACTION,
+    "revenue_amount": Discount.AMOUNT,
+    "revenue_gross": Discount.IGNORED,
+}
 
 
 def source_to_mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,32 +25,33 @@ def source_to_mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame
     orders = Extracts(spark, folder).orders
     headers = current_orders(orders["order_header"]).selectExpr("order_id", "year(order_date) AS year", "true AS found")
     lines = flag_unknown(orders["order_detail"], "no_product", "product_id", orders["product"])
-    outcome = """CASE WHEN found IS NULL THEN 'no_header'
-                      WHEN year IS NULL THEN 'no_date'
-                      WHEN no_product THEN 'unknown_product'
-                      WHEN unit_price IS NULL OR quantity IS NULL OR discount IS NULL THEN 'null_measure'
-                      ELSE 'complete' END AS outcome"""
-    return summarize(
-        lookup(lines, headers, "order_id").selectExpr("*", outcome),
-        ["year", "outcome"],
-        line_count="count(*)",
-        units="coalesce(sum(quantity), 0)",
-        revenue=cents(f"sum({NET_REVENUE})"),
+    outcome = (
+        F.when(F.isnull("found"), "no_header")
+        .when(F.isnull("year"), "no_date")
+        .when(F.col("no_product"), "unknown_product")
+        .when(any_of(map(F.isnull, LINE_MEASURES)), "null_measure")
+        .otherwise("complete")
+    )
+    return (
+        lookup(lines, headers, "order_id")
+        .groupBy("year", outcome.alias("outcome"))
+        .agg(
+            F.count("*").alias("line_count"),
+            total("quantity").alias("units"),
+            cents(F.sum(line_revenue())).alias("revenue"),
+        )
     )
 
 
 def revenue_formula_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue under each reading of the discount, and the spread between the readings."""
-    readings = {
-        "revenue_fraction": Discount.FRACTION,
-        "revenue_amount": Discount.AMOUNT,
-        "revenue_gross": Discount.IGNORED,
-    }
-    per_order = {name: f"sum({discount.revenue})" for name, discount in readings.items()}
-    orders = dated_order_totals(Extracts(spark, folder).orders, **per_order)
-    months = summarize(orders, ["year", "month"], **{name: cents(f"sum({name})") for name in readings})
-    figures = ", ".join(readings)
-    return months.selectExpr("*", f"{cents(f'greatest({figures}) - least({figures})')} AS spread")
+    per_order = (F.sum(line_revenue(discount)).alias(name) for name, discount in _READINGS.items())
+    return (
+        dated_order_totals(Extracts(spark, folder).orders, *per_order)
+        .groupBy("year", "month")
+        .agg(*(cents(F.sum(name)).alias(name) for name in _READINGS))
+        .withColumn("spread", cents(F.greatest(*_READINGS) - F.least(*_READINGS)))
+    )
 
 
 def finance_mart_fanout_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,22 +61,25 @@ def finance_mart_fanout_audit(spark: SparkSession, folder: str) -> DataFrame:
     without making those pairs, by multiplying each side's daily sum by the other side's daily count.
     """
     extracts = Extracts(spark, folder)
-    sales = dated_order_totals(extracts.orders, revenue=f"sum({Discount.IGNORED.revenue})", lines="count(*)")
-    salaries = dated_salaries(extracts.payroll).selectExpr("*", "1 AS salaries")
-    days = summarize(
-        stack([sales.select("date_key", "revenue", "lines"), salaries]),
-        ["date_key"],
-        revenue="coalesce(sum(revenue), 0)",
-        payroll="coalesce(sum(amount), 0)",
-        lines="coalesce(sum(lines), 1)",
-        salaries="coalesce(sum(salaries), 1)",
+    orders = dated_order_totals(
+        extracts.orders, F.sum(line_revenue(Discount.IGNORED)).alias("revenue"), F.count("*").alias("lines")
+    )
+    sales = orders.select(date_key("order_date").alias("date_key"), "revenue", "lines")
+    salaries = dated_salaries(extracts.payroll).withColumn("salaries", F.lit(1))
+    days = (
+        union_all([sales, salaries])
+        .groupBy("date_key")
+        .agg(
+            total("revenue").alias("revenue"),
+            total("amount").alias("payroll"),
+            *(F.coalesce(F.sum(side), F.lit(1)).alias(side) for side in ("lines", "salaries")),
+        )
     )
-    return summarize(
-        days.selectExpr("*", *year_and_month("date_key")),
-        ["year", "month"],
-        total_revenue=cents("sum(revenue)"),
-        total_payroll=cents("sum(payroll)"),
-        legacy_revenue="CAST(sum(revenue * salaries) AS decimal(28,2))",
-        legacy_payroll="CAST(sum(payroll * lines) AS decimal(28,2))",
-        legacy_profit="CAST(sum(revenue * salaries - payroll * lines) AS decimal(28,2))",
+    repeated_revenue, repeated_payroll = F.col("revenue") * F.col("salaries"), F.col("payroll") * F.col("lines")
+    return days.groupBy(*year_and_month_of_key("date_key")).agg(
+        cents(F.sum("revenue")).alias("total_revenue"),
+        cents(F.sum("payroll")).alias("total_payroll"),
+        F.sum(repeated_revenue).cast("decimal(28,2)").alias("legacy_revenue"),
+        F.sum(repeated_payroll).cast("decimal(28,2)").alias("legacy_payroll"),
+        F.sum(repeated_revenue - repeated_payroll).cast("decimal(28,2)").alias("legacy_profit"),
     )

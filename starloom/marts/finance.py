@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starloom.functions.dates import month_name, year_and_month
-from starloom.functions.money import Discount, cents
+from starloom.functions.columns import total
+from starloom.functions.dates import date_key, month_name, year_and_month_of_key
+from starloom.functions.money import Discount, cents, line_revenue
 from starloom.marts.tables import SURROGATE_KEYS, finance_table
-from starloom.operators.frames import stack, summarize
+from starloom.operators.frames import union_all
 from starloom.sources.extracts import Extracts
 from starloom.sources.store import TableStore
-from starloom.sources.systems import PAYROLL, RENTAL
 from starloom.sources.views import dated_order_totals, dated_salaries
-from starloom.warehouse.calendar import used_days
+from starloom.warehouse.calendar import payroll_days, rental_days
 
 
 def finance_mart(sales: DataFrame, salaries: DataFrame, *calendars: DataFrame) -> DataFrame:
@@ -21,32 +22,26 @@ def finance_mart(sales: DataFrame, salaries: DataFrame, *calendars: DataFrame) -
     A month gets a row if either side has it, or any of the ``calendars``. The sides are stacked and summed
     rather than joined, so a sale is never counted once per salary of its day.
     """
-    bookings = stack([sales, salaries, *calendars]).where("date_key IS NOT NULL")
-    months = summarize(
-        bookings.selectExpr(*year_and_month("date_key"), "revenue", "amount"),
-        ["year", "month"],
-        revenue="coalesce(sum(revenue), 0)",
-        payroll="coalesce(sum(amount), 0)",
-    )
-    return months.selectExpr(
-        "year * 100 + month AS finance_monthly_key",
-        "year",
-        "month",
-        f"{month_name('month')} AS month_name",
-        f"{cents('revenue')} AS total_revenue",
-        f"{cents('payroll')} AS total_payroll",
-        f"{cents('revenue - payroll')} AS profit",
+    revenue, payroll = total("revenue"), total("amount")
+    return (
+        union_all([sales, salaries, *calendars])
+        .where("date_key IS NOT NULL")
+        .groupBy(*year_and_month_of_key("date_key"))
+        .agg(
+            cents(revenue).alias("total_revenue"),
+            cents(payroll).alias("total_payroll"),
+            cents(revenue - payroll).alias("profit"),
+        )
+        .withColumns({"finance_monthly_key": F.col("year") * 100 + F.col("month"), "month_name": month_name("month")})
     )
 
 
 def finance_mart_from_extracts(spark: SparkSession, folder: str, target: str | None, discount: Discount) -> DataFrame:
     """Replace the finance mart without a warehouse in between. The gross mart covers the whole calendar."""
     extracts = Extracts(spark, folder)
-    sales = dated_order_totals(extracts.orders, revenue=f"sum({discount.revenue})").select("date_key", "revenue")
-    calendars = []
-    if discount is Discount.IGNORED:
-        days = used_days(extracts)
-        calendars = [days[RENTAL], days[PAYROLL]]
+    orders = dated_order_totals(extracts.orders, F.sum(line_revenue(discount)).alias("revenue"))
+    sales = orders.select(date_key("order_date").alias("date_key"), "revenue")
+    calendars = [rental_days(extracts.rental), payroll_days(extracts.payroll)] if discount is Discount.IGNORED else []
     rows = finance_mart(sales, dated_salaries(extracts.payroll), *calendars)
     return TableStore(spark, target).replace(finance_table(discount), rows).drop(*SURROGATE_KEYS)
 

@@ -6,14 +6,15 @@ import logging
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from starloom.functions.dates import year_and_month
-from starloom.functions.money import Discount
+from starloom.functions.dates import year_and_month_of_key
+from starloom.functions.money import Discount, line_revenue
 from starloom.marts.finance import finance_mart
 from starloom.marts.sales import sales_mart
 from starloom.marts.tables import GROSS_SALES_MONTHLY, SURROGATE_KEYS, finance_table, sales_table
-from starloom.operators.frames import row_counts, stack
+from starloom.operators.frames import row_counts, union_labelled
 from starloom.sources.extracts import Extracts
 from starloom.sources.store import Snapshot, TableStore
 from starloom.sources.systems import ORDERS, PAYROLL, RENTAL
@@ -44,14 +45,15 @@ def _sales_rows(warehouse: Snapshot, discount: Discount) -> DataFrame:
     lines = warehouse.read(tables.FACT_SALES).where("order_date_key IS NOT NULL")
     products = warehouse.read(tables.DIM_PRODUCT).selectExpr("product_key", "source_id AS product_id", "category_key")
     return sales_mart(
-        lines.selectExpr("product_key", *year_and_month("order_date_key"), *LINE_MEASURES),
-        with_attributes(products, warehouse.read(tables.DIM_CATEGORY), "source_id AS category_id"),
+        lines.select("product_key", *year_and_month_of_key("order_date_key"), *LINE_MEASURES),
+        with_attributes(products, warehouse.read(tables.DIM_CATEGORY), category_id="source_id"),
         discount,
     )
 
 
 def _finance_rows(warehouse: Snapshot, discount: Discount) -> DataFrame:
-    sales = warehouse.read(tables.FACT_SALES).selectExpr("order_date_key AS date_key", f"{discount.revenue} AS revenue")
+    lines = warehouse.read(tables.FACT_SALES)
+    sales = lines.select(F.col("order_date_key").alias("date_key"), line_revenue(discount).alias("revenue"))
     salaries = warehouse.read(tables.FACT_SALARY).selectExpr("valid_from_key AS date_key", "amount")
     calendars = [warehouse.read(tables.DIM_DATE).select("date_key")] if discount is Discount.IGNORED else []
     return finance_mart(sales, salaries, *calendars)
@@ -68,7 +70,7 @@ def refresh_marts(store: TableStore, discount: Discount, progress: Progress | No
             counted[table.name] = draft.replace(table, build(draft, discount))
             if progress:
                 progress(table)
-        sizes = dict(row_counts(counted).collect())
+        sizes = dict(row_counts("mart", counted).collect())
     refreshed = [Refreshed(table, sizes[f"old {table.name}"], sizes[table.name]) for table in builders]
     for table, removed, loaded in refreshed:
         log.info("%s: %d rows removed, %d loaded", table.name, removed, loaded)
@@ -77,14 +79,13 @@ def refresh_marts(store: TableStore, discount: Discount, progress: Progress | No
 
 def preview(store: TableStore, refreshed: list[Refreshed], rows: int = PREVIEW_ROWS) -> DataFrame:
     """The first ``rows`` of each mart by month and product, with their position and the size of their mart."""
-    heads = []
+    order = ["year", "month", "product_id"]
+    heads = {}
     for mart, (table, _, size) in zip(("sales", "finance"), refreshed):
-        order = [column for column in ("year", "month", "product_id") if column in table.columns]
-        head = store.read(table).orderBy(*order).limit(rows)
-        heads.append(head.selectExpr(f"'{mart}' AS mart", f"{size}L AS mart_rows", "*"))
-    position = "row_number() OVER (PARTITION BY mart ORDER BY year, month, product_id) AS position"
-    shown = ["mart_rows", "year", "month", "product_id", "total_revenue", "total_payroll"]
-    return stack(heads).selectExpr("mart", position, *shown)
+        head = store.read(table).orderBy(*(column for column in order if column in table.columns)).limit(rows)
+        heads[mart] = head.withColumn("mart_rows", F.lit(size).cast("bigint"))
+    position = F.row_number().over(Window.partitionBy("mart").orderBy(*order)).alias("position")
+    return union_labelled("mart", heads).select("mart", position, "mart_rows", *order, "total_revenue", "total_payroll")
 
 
 def mart_refresh_with_preview(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -2,38 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starloom.functions.columns import named
 from starloom.functions.dates import month_name
-from starloom.functions.money import Discount, cents, cents_or_null
+from starloom.functions.money import Discount, cents_or_null, line_discount, line_revenue
 from starloom.marts.tables import SURROGATE_KEYS, sales_table
-from starloom.operators.frames import summarize
 from starloom.operators.keys import with_row_ids
 from starloom.sources.extracts import Extracts
 from starloom.sources.store import TableStore
 from starloom.sources.views import catalogue, dated_lines
 
 
-def line_terms(discount: Discount) -> dict[str, str]:
+def line_terms(discount: Discount) -> dict[str, Column]:
     """What one line adds to each of the exact sums from which the mart's measures follow."""
     return {
-        "revenue": discount.revenue,
-        "units": "quantity",
-        "prices": "unit_price",
-        "priced_lines": "int(unit_price IS NOT NULL)",
-        "discounts": discount.given,
+        "revenue": line_revenue(discount),
+        "units": F.col("quantity"),
+        "prices": F.col("unit_price"),
+        "priced_lines": F.isnotnull("unit_price").cast("int"),
+        "discounts": line_discount(discount),
     }
 
 
-def sales_measures(discount: Discount) -> list[str]:
+def sales_measures(discount: Discount) -> list[Column]:
     """The mart's measures, from the sums of :func:`line_terms`. Without any term they are 0, or null if gross."""
-    money, no_units = (cents_or_null, "NULL") if discount is Discount.IGNORED else (cents, "0")
-    return [
-        f"{money('revenue')} AS total_revenue",
-        f"coalesce(units, {no_units}) AS total_units_sold",
-        f"{money('try_divide(CAST(prices AS decimal(22,2)), priced_lines)')} AS avg_price",
-        f"{money('discounts')} AS total_discount_amount",
-    ]
+    # A narrower sum leaves the quotient enough decimal places to be rounded only once.
+    mean_price = F.try_divide(F.col("prices").cast("decimal(22,2)"), "priced_lines")
+    measures = {
+        "total_revenue": cents_or_null("revenue"),
+        "total_units_sold": F.col("units"),
+        "avg_price": cents_or_null(mean_price),
+        "total_discount_amount": cents_or_null("discounts"),
+    }
+    if discount is not Discount.IGNORED:
+        measures = {name: F.zeroifnull(measure) for name, measure in measures.items()}
+    return named(**measures)
 
 
 def sales_mart(lines: DataFrame, products: DataFrame, discount: Discount) -> DataFrame:
@@ -42,9 +47,13 @@ def sales_mart(lines: DataFrame, products: DataFrame, discount: Discount) -> Dat
     Lines are summed before they meet the products, so a best seller brings one row per month to that join.
     """
     grain = ["year", "month", "product_key"]
-    sums = summarize(lines, grain, **{name: f"sum({term})" for name, term in line_terms(discount).items()})
-    measured = sums.selectExpr(*grain, f"{month_name('month')} AS month_name", *sales_measures(discount))
-    return with_row_ids(measured.join(products, "product_key"), "sales_monthly_key", grain)
+    mart = (
+        lines.groupBy(*grain)
+        .agg(*(F.sum(term).alias(name) for name, term in line_terms(discount).items()))
+        .select(*grain, *sales_measures(discount))
+        .join(products, "product_key")
+    )
+    return with_row_ids(mart, "sales_monthly_key", grain).withColumn("month_name", month_name("month"))
 
 
 def sales_mart_from_extracts(spark: SparkSession, folder: str, target: str | None, discount: Discount) -> DataFrame:

@@ -11,14 +11,15 @@ from datetime import date
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starloom.functions.money import NET_REVENUE, cents
-from starloom.operators.frames import summarize
+from starloom.functions.dates import month_number, year_and_month_of_number
+from starloom.functions.money import cents, line_revenue
 from starloom.operators.lookups import lookup
-from starloom.reports.sales import categorized_products
 from starloom.runtime.scratch import materialize
 from starloom.sources.extracts import Extracts
-from starloom.sources.views import dated_lines
+from starloom.sources.systems import Source
+from starloom.sources.views import categorized_products, dated_lines
 
 FORECAST_FROM = date(2024, 7, 1)
 FORECAST_MONTHS = 6
@@ -54,19 +55,37 @@ def common_pattern(months: np.ndarray, lines: np.ndarray, revenue: np.ndarray) -
 
 
 def forecast(history: DataFrame, first: int, count: int) -> DataFrame:
-    """``count`` months from number ``first`` on, for each ``category_id`` of a history by ``month_no``."""
-    totals = summarize(history, ["month_no"], lines="sum(lines)", revenue="double(sum(revenue))").collect()
+    """``count`` months from number ``first`` on, for each category of a history of :func:`category_months`.
+
+    Only the totals per month leave the executors. Each category's line is fitted by least squares, in closed form.
+    """
+    totals = history.groupBy("month_no").agg(F.sum("lines"), F.sum("revenue").cast("double")).collect()
     pattern = common_pattern(*map(np.array, zip(*sorted(totals) or [(first, 1, 0.0)])))
-    centre, spread = float(pattern.months.mean()), float(pattern.months.var() * len(pattern.months))
-    season = f"array({', '.join(f'{factor}D' for factor in pattern.seasons)})[month_no % 12]"
+    month = F.col("month_no")
+    season = F.get(F.lit(pattern.seasons.tolist()), month % 12)
+    offset = month - float(pattern.months.mean())
+    squared_offsets = float(pattern.months.var() * len(pattern.months))
 
     # A category's months without sales have no row, and add nothing to these sums, as their 0 would.
-    adjusted = f"IF(month_no IN ({', '.join(map(str, pattern.months))}), double(revenue) / {season}, 0)"
-    own_slope = f"sum({adjusted} * (month_no - {centre}D)) / {spread}D" if pattern.growth else "0"
-    trends = summarize(history, ["category_id"], level=f"sum({adjusted}) / {len(pattern.months)}", own_slope=own_slope)
-    ahead = trends.selectExpr("*", f"explode(sequence({first}, {first + count - 1})) AS month_no")
-    trend = f"level + (own_slope + level * {pattern.growth}D) / 2 * (month_no - {centre}D)"
-    return ahead.selectExpr("category_id", "month_no", f"round(greatest(({trend}) * {season}, 0D), 2) AS forecast")
+    adjusted = F.when(month.isin(pattern.months.tolist()), F.col("revenue") / season).otherwise(0.0)
+    level = F.sum(adjusted) / len(pattern.months)
+    own_slope = F.sum(adjusted * offset) / squared_offsets if pattern.growth else F.lit(0.0)
+    predicted = F.greatest((F.col("level") + F.col("slope") * offset) * season, F.lit(0.0))
+    return (
+        history.groupBy("category_id")
+        .agg(level.alias("level"), ((own_slope + level * pattern.growth) / 2).alias("slope"))
+        .withColumn("month_no", F.explode(F.sequence(F.lit(first), F.lit(first + count - 1))))
+        .select("category_id", "month_no", F.round(predicted, 2).alias("forecast"))
+    )
+
+
+def category_months(orders: Source) -> DataFrame:
+    """The ``lines`` and ``revenue`` of each ``category_id`` and ``month_no`` that has sales."""
+    return (
+        lookup(dated_lines(orders), categorized_products(orders), "product_id", "inner")
+        .groupBy("category_id", month_number(F.col("year"), F.col("month")).alias("month_no"))
+        .agg(F.count("*").alias("lines"), cents(F.sum(line_revenue())).alias("revenue"))
+    )
 
 
 def category_revenue_forecast(
@@ -76,20 +95,10 @@ def category_revenue_forecast(
 
     Only earlier months are learned from.
     """
-    orders = Extracts(spark, folder).orders
-    lines = lookup(dated_lines(orders), categorized_products(orders), "product_id", "inner")
-    monthly = summarize(
-        lines.selectExpr("*", "year * 12 + month - 1 AS month_no"),
-        ["category_id", "month_no"],
-        lines="count(*)",
-        revenue=cents(f"sum({NET_REVENUE})"),
-    )
-    monthly, first = materialize(monthly, "category-months"), start.year * 12 + start.month - 1
-    predicted = forecast(monthly.where(f"month_no < {first}"), first, months)
-    return predicted.join(monthly, ["category_id", "month_no"], "left").selectExpr(
-        "category_id",
-        "int(month_no div 12) AS year",
-        "month_no % 12 + 1 AS month",
-        f"{cents('revenue')} AS actual",
-        "forecast",
+    monthly = materialize(category_months(Extracts(spark, folder).orders), "category-months")
+    first = month_number(start.year, start.month)
+    return (
+        forecast(monthly.where(F.col("month_no") < first), first, months)
+        .join(monthly, ["category_id", "month_no"], "left")
+        .select("category_id", *year_and_month_of_number("month_no"), cents("revenue").alias("actual"), "forecast")
     )

@@ -11,9 +11,9 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.functions.dates import midnight
-from starloom.operators.frames import summarize
 from starloom.operators.lookups import lookup
 from starloom.runtime.scratch import materialize
 from starloom.sources.extracts import Extracts
@@ -27,19 +27,21 @@ GROUPINGS = (("allowed_days",), ("allowed_days", "weekday"), ("customer_id",))
 # Every group is given this many rentals of the expected length, so that a few odd ones do not set its effect.
 PRIOR_RENTALS = 2
 
+_SECONDS_PER_DAY = 86400.0
+
 
 def rental_features(shop: Source) -> DataFrame:
     """The dated rentals with their features and ``actual_days``, which is null without a proper return."""
     copies = lookup(shop["inventory"], shop["film"].select("film_id", "rental_duration"), "film_id", "inner")
-    return lookup(shop["rental"].where("rental_date IS NOT NULL"), copies, "inventory_id").selectExpr(
+    seconds = (F.col("return_date") - F.col("rental_date")).cast("decimal(18,6)")
+    return lookup(shop["rental"].where("rental_date IS NOT NULL"), copies, "inventory_id").select(
         "rental_id",
         "rental_date",
         "return_date",
         "customer_id",
-        "coalesce(rental_duration, -1) AS allowed_days",
-        "weekday(rental_date) AS weekday",
-        "IF(return_date >= rental_date, double(CAST(return_date - rental_date AS decimal(18,6))) / 86400, NULL)"
-        " AS actual_days",
+        F.coalesce("rental_duration", F.lit(-1)).alias("allowed_days"),
+        F.weekday("rental_date").alias("weekday"),
+        F.when(seconds >= 0, seconds / _SECONDS_PER_DAY).alias("actual_days"),
     )
 
 
@@ -53,29 +55,30 @@ class LengthModel:
     @classmethod
     def fit(cls, rentals: DataFrame) -> LengthModel:
         """Learn from :func:`rental_features` that all have a length."""
-        model = cls(rentals.selectExpr("coalesce(avg(log1p(actual_days)), 0)").first()[0])
+        observed = F.log1p("actual_days")
+        shrunk_residual = F.sum(observed - F.col("expected")) / (F.count("*") + PRIOR_RENTALS)
+        model = cls(rentals.agg(F.avg(observed)).first()[0] or 0.0)
         for grouping in GROUPINGS:
-            shrunk = f"sum(log1p(actual_days) - expected) / (count(*) + {PRIOR_RENTALS})"
-            effects = materialize(summarize(model._expect(rentals), grouping, effect=shrunk), "effects")
-            model = cls(model.mean, (*model.effects, effects))
+            effects = model._expect(rentals).groupBy(*grouping).agg(shrunk_residual.alias("effect"))
+            model = cls(model.mean, (*model.effects, materialize(effects, "effects")))
         return model
 
     def predict(self, rentals: DataFrame) -> DataFrame:
         """Add ``predicted_days``. A group that was never seen has no effect."""
-        return self._expect(rentals).selectExpr("*", "round(greatest(expm1(expected), 0D), 6) AS predicted_days")
+        days = F.greatest(F.expm1("expected"), F.lit(0.0))
+        return self._expect(rentals).withColumn("predicted_days", F.round(days, 6)).drop("expected")
 
     def _expect(self, rentals: DataFrame) -> DataFrame:
-        rentals = rentals.selectExpr("*", f"{self.mean}D AS expected")
-        for effects in self.effects:
-            rentals = lookup(rentals, effects, effects.columns[:-1]).selectExpr(
-                "* EXCEPT (expected, effect)", "expected + coalesce(effect, 0) AS expected"
-            )
+        rentals = rentals.withColumn("expected", F.lit(self.mean))
+        for grouping, effects in zip(GROUPINGS, self.effects):
+            rentals = lookup(rentals, effects, list(grouping))
+            rentals = rentals.withColumn("expected", F.col("expected") + F.zeroifnull("effect")).drop("effect")
         return rentals
 
 
 def rental_length_model(spark: SparkSession, folder: str, start: date = PREDICT_FROM) -> DataFrame:
     """Predict the length of every rental from ``start`` on, learning only from those returned before it."""
     rentals = materialize(rental_features(Extracts(spark, folder).rental), "rental-features")
-    model = LengthModel.fit(rentals.where(f"actual_days IS NOT NULL AND return_date < {midnight(start)}"))
-    predicted = model.predict(rentals.where(f"rental_date >= {midnight(start)}"))
+    model = LengthModel.fit(rentals.where(F.isnotnull("actual_days") & (F.col("return_date") < midnight(start))))
+    predicted = model.predict(rentals.where(F.col("rental_date") >= midnight(start)))
     return predicted.select("rental_id", "actual_days", "predicted_days")

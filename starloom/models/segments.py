@@ -10,10 +10,10 @@ from datetime import date
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.functions.dates import midnight
 from starloom.functions.money import cents
-from starloom.operators.frames import summarize
 from starloom.runtime.scratch import materialize
 from starloom.sources.extracts import Extracts
 from starloom.sources.systems import Source
@@ -26,20 +26,40 @@ RESTARTS = 8
 # Each axis has this many cells within this many standard deviations of the mean, and one more at either end.
 CELLS, REACH = 40, 4
 
-_FEATURES = ("log1p(recency_days)", "log1p(frequency)", "log1p(double(greatest(monetary, 0)))")
+_AXES = ["recency_score", "frequency_score", "monetary_score"]
 
 
 def customer_activity(shop: Source, as_of: date) -> DataFrame:
     """``recency_days``, ``frequency`` and ``monetary`` of each known customer with payments before ``as_of``."""
-    payments = shop["payment"].where(f"payment_date < {midnight(as_of)}")
-    activity = summarize(
-        payments_once(payments, "customer_id", "date(payment_date) AS day", "amount"),
-        ["customer_id"],
-        recency_days=f"datediff(DATE '{as_of.isoformat()}', max(day))",
-        frequency="count(*)",
-        monetary=cents("sum(amount)"),
+    payments = shop["payment"].where(F.col("payment_date") < midnight(as_of))
+    return (
+        payments_once(payments, "customer_id", F.to_date("payment_date").alias("day"), "amount")
+        .groupBy("customer_id")
+        .agg(
+            F.datediff(F.lit(as_of), F.max("day")).alias("recency_days"),
+            F.count("*").alias("frequency"),
+            cents(F.sum("amount")).alias("monetary"),
+        )
+        .join(shop["customer"].selectExpr("id AS customer_id"), "customer_id")
     )
-    return activity.join(shop["customer"].selectExpr("id AS customer_id"), "customer_id")
+
+
+def _with_scores(activity: DataFrame) -> DataFrame:
+    """Add the logarithms of the three figures, each scaled to mean 0 and variance 1, or 0 if it is constant."""
+    logs = [F.log1p(F.greatest(figure, F.lit(0))) for figure in ("recency_days", "frequency", "monetary")]
+    moments = activity.agg(*(F.struct(F.avg(value), F.stddev_pop(value)) for value in logs)).first()
+    scores = [
+        (value - mean) / deviation if deviation and deviation > 1e-9 else F.lit(0.0)
+        for value, (mean, deviation) in zip(logs, moments)
+    ]
+    return activity.withColumns(dict(zip(_AXES, scores)))
+
+
+def _grid(scored: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The mean point and the number of customers of each occupied cell, of which there are at most (CELLS + 2)**3."""
+    cell = F.array(*(F.width_bucket(axis, F.lit(-REACH), F.lit(REACH), CELLS) for axis in _AXES))
+    cells = sorted(scored.groupBy(cell).agg(F.array(*map(F.avg, _AXES)), F.count("*")).collect())
+    return np.array([point for _, point, _ in cells]), np.array([size for _, _, size in cells], dtype=float)
 
 
 def weighted_centres(points: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
@@ -69,24 +89,12 @@ def weighted_centres(points: np.ndarray, weights: np.ndarray, count: int) -> np.
 
 def with_segments(activity: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Add ``segment`` to :func:`customer_activity`, numbered from the segment that spends most."""
-    moments = activity.selectExpr(*(f"struct(avg({value}), stddev_pop({value}))" for value in _FEATURES)).first()
-    axes = [
-        f"({value} - {mean}D) / {deviation}D" if deviation and deviation > 1e-9 else "0D"
-        for value, (mean, deviation) in zip(_FEATURES, moments)
-    ]
-    points = activity.selectExpr("*", *(f"{axis} AS x{index}" for index, axis in enumerate(axes)))
-    names = points.columns[-len(axes) :]
-
-    cells = points.selectExpr("*", *(f"width_bucket({x}, -{REACH}, {REACH}, {CELLS}) AS cell_{x}" for x in names))
-    grid = summarize(cells, [f"cell_{x}" for x in names], **{x: f"avg({x})" for x in names}, weight="count(*)")
-    summary = np.array(sorted(grid.collect()), dtype=float)
-    if not len(summary):
-        return activity.selectExpr("*", "1 AS segment")
-
-    centres = sorted(weighted_centres(summary[:, len(axes) : -1], summary[:, -1], segments), key=lambda at: -at[-1])
-    gaps = [" + ".join(f"pow({x} - {at}D, 2)" for x, at in zip(names, centre)) for centre in centres]
-    measured = points.selectExpr("*", f"array({', '.join(gaps)}) AS gaps")
-    return measured.selectExpr(*activity.columns, "int(array_position(gaps, array_min(gaps))) AS segment")
+    scored = _with_scores(activity)
+    centres = sorted(weighted_centres(*_grid(scored), segments).tolist(), key=lambda centre: -centre[-1])
+    distances = [sum((F.col(axis) - at) ** 2 for axis, at in zip(_AXES, centre)) for centre in centres]
+    nearest = F.array_position("distances", F.array_min("distances")).cast("int")
+    measured = scored.withColumn("distances", F.array(*distances).cast("array<double>"))
+    return measured.select(*activity.columns, nearest.alias("segment"))
 
 
 def customer_segments(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:

@@ -8,29 +8,32 @@ shrinks to about a third, and finished components drop out, so the work falls of
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from starloom.operators.frames import summarize
 from starloom.operators.lookups import lookup
 from starloom.runtime.scratch import materialize
 
 
 def _proper_edges(edges: DataFrame) -> DataFrame:
-    distinct = edges.where("one <> other").selectExpr("least(one, other) AS one", "greatest(one, other) AS other")
-    return materialize(distinct.distinct(), "edges")
+    ends = F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")
+    return materialize(edges.where("one <> other").select(*ends).distinct(), "edges")
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """The ``leader`` that each ``node`` is merged into. The hash is one-to-one on ids, so it has no ties."""
+
+    def lowest(rows: DataFrame, candidate: str, by: str) -> DataFrame:
+        return rows.groupBy(by).agg(F.min_by(candidate, F.xxhash64(F.lit(seed), candidate)).alias("leader"))
+
     near = edges.selectExpr("stack(4, one, other, other, one, one, one, other, other) AS (node, neighbour)")
-    first = summarize(near, ["neighbour"], leader=f"min_by(node, xxhash64({seed}, node))")
-    second = lookup(near, first, "neighbour", "inner")
-    return materialize(summarize(second, ["node"], leader=f"min_by(leader, xxhash64({seed}, leader))"), "leaders")
+    one_link_away = lookup(near, lowest(near, "node", by="neighbour"), "neighbour")
+    return materialize(lowest(one_link_away, "leader", by="node"), "leaders")
 
 
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("one", "other"):
-        edges = lookup(edges, leaders.selectExpr(f"node AS {end}", f"leader AS {end}_leader"), end, "inner")
-    return edges.selectExpr("one_leader AS one", "other_leader AS other")
+        edges = lookup(edges, leaders.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
+    return edges
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -44,13 +47,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         passes.append(_leaders(edges, seed=len(passes)))
         edges = _proper_edges(_contracted(edges, passes[-1]))
     if not passes:
-        return edges.selectExpr("one AS node", "other AS component")
+        return edges.toDF("node", "component")
 
     # Going backward joins each pass to a smaller one, rather than all nodes to every pass.
     labels = passes.pop()
     for leaders in reversed(passes):
-        merged_on = lookup(leaders, labels.selectExpr("node AS leader", "leader AS final"), "leader")
-        labels = merged_on.selectExpr("node", "coalesce(final, leader) AS leader")
+        merged_on = lookup(leaders, labels.toDF("leader", "final"), "leader")
+        labels = merged_on.select("node", F.coalesce("final", "leader").alias("leader"))
     labels = materialize(labels, "components") if passes else labels
-    lowest = summarize(labels, ["leader"], component="min(node)")
-    return lookup(labels, lowest, "leader", "inner").select("node", "component")
+    lowest = labels.groupBy("leader").agg(F.min("node").alias("component"))
+    return lookup(labels, lowest, "leader").select("node", "component")

@@ -6,18 +6,18 @@ import json
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def stack_labelled(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack the frames, with each one's label in a leading ``column``."""
-    return stack(frame.select(F.lit(label).alias(column), "*") for label, frame in frames.items())
+def union_labelled(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of all frames, with each frame's label in a leading ``column``."""
+    return union_all(frame.select(F.lit(label).alias(column), "*") for label, frame in frames.items())
 
 
 def literal_rows(spark: SparkSession, records: list[dict], ddl: str) -> DataFrame:
@@ -26,17 +26,14 @@ def literal_rows(spark: SparkSession, records: list[dict], ddl: str) -> DataFram
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(document, f"array<struct<{ddl}>>")))
 
 
-def summarize(rows: DataFrame, by: Iterable[str], **aggregates: str) -> DataFrame:
-    """Group by the columns ``by`` and compute the named SQL aggregates."""
-    return rows.groupBy(*by).agg(*(F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()))
+def row_counts(column: str, frames: Mapping[str, DataFrame], *aggregates: Column) -> DataFrame:
+    """Each frame's label as ``column`` and its ``row_count``, empty frames included, from a single grouping.
 
-
-def row_counts(tables: Mapping[str, DataFrame], **aggregates: str) -> DataFrame:
-    """``table_name`` and ``row_count`` of each table, empty ones included, from a single grouping.
-
-    Further SQL ``aggregates`` need the tables to have the same columns.
+    For further ``aggregates``, columns of the same name must have the same type in all frames.
     """
-    kept = [F.expr("1 AS counted"), *(["*"] if aggregates else [])]
-    counted = [rows.select(F.lit(name).alias("table_name"), *kept) for name, rows in tables.items()]
-    listed = literal_rows(counted[0].sparkSession, [{"table_name": name} for name in tables], "table_name string")
-    return summarize(stack([*counted, listed]), ["table_name"], row_count="count(counted)", **aggregates)
+    counted = {
+        label: (rows if aggregates else rows.select()).withColumn("_row", F.lit(1)) for label, rows in frames.items()
+    }
+    rows = union_labelled(column, counted)
+    labels = literal_rows(rows.sparkSession, [{column: label} for label in frames], f"{column} string")
+    return union_all([rows, labels]).groupBy(column).agg(F.count("_row").alias("row_count"), *aggregates)

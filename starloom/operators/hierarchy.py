@@ -2,30 +2,47 @@
 
 Each pass doubles the distance that every node has climbed, so a line of a million links takes twenty passes.
 The pairs of node and ancestor, whose number grows with the square of the depth, are never listed.
+
+Between passes each ``node`` knows the ``ancestor`` that it has reached after so many ``steps``, and the ``lowest``
+id that it has passed. ``cycle`` is the lowest id on the latter half of its way, which for a node that is going
+in circles ends up naming its cycle.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from starloom.operators.frames import stack, summarize
+from starloom.functions.columns import sums_of
+from starloom.operators.frames import union_all
 from starloom.operators.lookups import lookup
 from starloom.runtime.scratch import materialize
 
 
+def _first_step(links: DataFrame) -> DataFrame:
+    return links.select(
+        "node",
+        F.coalesce("parent", "node").alias("ancestor"),
+        F.isnotnull("parent").cast("bigint").alias("steps"),
+        F.col("parent").alias("lowest"),
+        F.col("parent").alias("cycle"),
+        F.lit(True).alias("lowered"),
+    )
+
+
 def _climb(state: DataFrame, reach: int) -> DataFrame:
     """Let every node that has climbed the whole ``reach`` go on as far as its ancestor there has come."""
-    ahead = state.selectExpr("node AS ancestor", "ancestor AS next", "steps AS more", "lowest AS lowest_ahead")
-    climbing = state.where(f"steps = {reach}").select("node", "ancestor", "steps", "lowest")
-    climbed = lookup(climbing, ahead, "ancestor", "inner").selectExpr(
+    ahead = state.selectExpr("node AS ancestor", "ancestor AS next", "steps AS more", "lowest AS cycle")
+    climbing = state.where(F.col("steps") == reach).select("node", "ancestor", "steps", "lowest")
+    climbed = lookup(climbing, ahead, "ancestor").selectExpr(
         "node",
         "next AS ancestor",
         "steps + more AS steps",
-        "least(lowest, lowest_ahead) AS lowest",
-        "lowest_ahead AS cycle",
-        "lowest_ahead < lowest AS lowered",
+        "least(lowest, cycle) AS lowest",
+        "cycle",
+        "cycle < lowest AS lowered",
     )
-    return stack([climbed, state.where(f"steps < {reach}")])
+    return climbed.unionByName(state.where(F.col("steps") < reach))
 
 
 class Hierarchy:
@@ -36,24 +53,22 @@ class Hierarchy:
     """
 
     def __init__(self, links: DataFrame):
-        state = links.selectExpr(
-            "node", "coalesce(parent, node) AS ancestor", "IF(parent IS NULL, 0L, 1L) AS steps", "parent AS lowest"
-        ).selectExpr("*", "lowest AS cycle", "true AS lowered")
+        state, reach = _first_step(links), 1
         jumps: list[tuple[DataFrame, int]] = []
-        reach = 1
         while True:
             state = materialize(state, "hierarchy")
-            climbing = state.where(f"steps = {reach}")
-            ancestors, lowered = climbing.selectExpr("count(DISTINCT ancestor)", "count_if(lowered)").first()
+            climbing = state.where(F.col("steps") == reach)
+            ancestors, lowered = climbing.agg(F.count_distinct("ancestor"), F.count_if("lowered")).first()
             if ancestors == 0 or (jumps and ancestors == jumps[-1][1] and not lowered):
                 break
             jumps.append((climbing.select("node", "ancestor"), ancestors))
             state, reach = _climb(state, reach), 2 * reach
 
+        # Jumps that land on nothing but cycles add nothing to the nodes outside them.
         self._jumps = [jump for jump, reached in jumps if reached > ancestors]
         self._has_cycles = ancestors > 0
         self._endless = climbing
-        self._rooted = state.where(f"steps < {reach}")
+        self._rooted = state.where(F.col("steps") < reach)
 
     def rooted(self) -> DataFrame:
         """``node``, ``top`` and ``depth`` of the nodes that reach a top. The others are in or below a cycle."""
@@ -65,12 +80,10 @@ class Hierarchy:
         After the jump of n links, a node's total covers everything fewer than 2n links below it. The result
         means nothing for the nodes of a cycle; :meth:`team_totals` takes care of those.
         """
-        totals = summarize(values, ["node", *by], value="sum(value)")
+        totals = values.groupBy("node", *by).agg(*sums_of("value"))
         for jump in self._jumps:
-            passed_up = totals.join(jump, "node", "left").selectExpr(
-                "explode(array(node, ancestor)) AS node", *by, "value"
-            )
-            totals = summarize(passed_up.where("node IS NOT NULL"), ["node", *by], value="sum(value)")
+            passed_up = totals.join(jump, "node", "left").withColumn("node", F.explode(F.array("node", "ancestor")))
+            totals = passed_up.where("node IS NOT NULL").groupBy("node", *by).agg(*sums_of("value"))
         return totals
 
     def team_totals(self, values: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -80,6 +93,6 @@ class Hierarchy:
             return totals
         on_cycle = self._endless.selectExpr("ancestor AS node", "cycle").distinct()
         drained = values.join(self._endless.select("node", "cycle"), "node")
-        per_cycle = summarize(drained, ["cycle", *by], value="sum(value)")
+        per_cycle = drained.groupBy("cycle", *by).agg(*sums_of("value"))
         shared = lookup(on_cycle, per_cycle, "cycle", "inner").drop("cycle")
-        return stack([totals.join(on_cycle, "node", "left_anti"), shared])
+        return union_all([totals.join(on_cycle, "node", "left_anti"), shared])

@@ -6,21 +6,38 @@ many periods one owner has. No period is ever paired with another, or with each
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from starloom.operators.frames import stack, summarize
+from starloom.functions.columns import ColumnOrName, named
+from starloom.operators.frames import union_all
 
 
-def _day_number(day: str) -> str:
+def _earlier_rows(owner: list[str], order_by: str) -> WindowSpec:
+    return Window.partitionBy(*owner).orderBy(order_by).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _day_number(day: ColumnOrName) -> Column:
     """Days counted from so far back that no date is negative."""
-    return f"(unix_date({day}) + {2**31}L)"
+    return F.unix_date(day).cast("bigint") + 2**31
+
+
+def _period_ends(periods: DataFrame, owner: list[str], rank: Column) -> DataFrame:
+    """The first and the last ``day`` of each period, with the highest bit in which the two differ as ``_level``."""
+    last_day = F.date_sub("to_date", 1)
+    level = F.length(F.bin(_day_number("from_date").bitwiseXOR(_day_number(last_day)))) - 1
+    return periods.where("from_date < to_date").select(
+        *owner, F.explode(F.array("from_date", last_day)).alias("day"), level.alias("_level"), rank.alias("winner")
+    )
 
 
-def greatest_covering(periods: DataFrame, days: DataFrame, owner: list[str], rank: str, **totals: str) -> DataFrame:
+def greatest_covering(
+    periods: DataFrame, days: DataFrame, owner: list[str], rank: Column, **totals: Column
+) -> DataFrame:
     """For each ``owner`` and ``day`` in ``days``, the greatest ``rank`` among the owner's periods that cover it.
 
-    The result has that value as ``winner``, null if no period covers the day, and the named SQL ``totals`` of
-    the rows of ``days``. It is partitioned by the first ``owner`` column.
+    The result has that value as ``winner``, null if no period covers the day, and the named aggregates ``totals``
+    of the rows of ``days``. It is partitioned by the first ``owner`` column.
 
     This is an interval tree laid out as rows. Cut the calendar into aligned blocks of 2**level days. At the
     highest level at which a period's first and last day fall in different blocks, the period is the tail of an
@@ -28,24 +45,31 @@ def greatest_covering(periods: DataFrame, days: DataFrame, owner: list[str], ran
     periods that start by that day, and within an odd block by those that end on it or later: either way a
     running maximum. Each day is looked up once per level that its owner uses.
     """
-    first, last = _day_number("from_date"), f"({_day_number('to_date')} - 1)"
-    ends = periods.where("from_date < to_date").selectExpr(
-        *owner,
-        "explode(array(from_date, date_sub(to_date, 1))) AS day",
-        f"length(bin({first} ^ {last})) - 1 AS _level",
-        f"{rank} AS winner",
+    points = (
+        union_all([_period_ends(periods, owner, rank), days])
+        .groupBy(*owner, "day", "_level")
+        .agg(F.max("winner").alias("winner"), *named(**totals))
+        .repartition(owner[0])
+    )
+    is_asked = F.isnull("_level")
+    used_levels = F.collect_set(F.zeroifnull("_level")).over(Window.partitionBy(*owner))
+    placed = (
+        points.withColumn("_at", F.when(is_asked, used_levels).otherwise(F.array("_level")))
+        .withColumn("_at", F.explode("_at"))
+        .withColumn("_block", F.call_function("shiftright", _day_number("day"), F.col("_at")))
+    )
+    toward_middle = F.when(F.col("_block") % 2 == 0, 1).otherwise(-1) * F.unix_date("day")
+    so_far = (
+        Window.partitionBy(*owner, "_at", "_block")
+        .orderBy(toward_middle, is_asked)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return (
+        placed.withColumn("winner", F.max("winner").over(so_far))
+        .where(is_asked)
+        .groupBy(*owner, "day")
+        .agg(F.max("winner").alias("winner"), *(F.first(name).alias(name) for name in totals))
     )
-    points = summarize(stack([ends, days]), [*owner, "day", "_level"], winner="max(winner)", **totals)
-
-    of_owner = ", ".join(owner)
-    used_levels = f"collect_set(coalesce(_level, 0)) OVER (PARTITION BY {of_owner})"
-    placed = points.repartition(owner[0]).selectExpr("*", f"{used_levels} AS _used")
-    placed = placed.selectExpr("*", "explode(IF(_level IS NULL, _used, array(_level))) AS _at")
-    placed = placed.selectExpr("* EXCEPT (_used)", f"shiftright({_day_number('day')}, _at) AS _block")
-    toward_middle = "IF(_block % 2 = 0, 1, -1) * unix_date(day), _level NULLS LAST"
-    running = f"max(winner) OVER (PARTITION BY {of_owner}, _at, _block ORDER BY {toward_middle} ROWS UNBOUNDED PRECEDING)"
-    found = placed.selectExpr("* EXCEPT (winner)", f"{running} AS winner").where("_level IS NULL")
-    return summarize(found, [*owner, "day"], winner="max(winner)", **{name: f"first({name})" for name in totals})
 
 
 def with_covered_until(periods: DataFrame, owner: list[str]) -> DataFrame:
@@ -54,24 +78,20 @@ def with_covered_until(periods: DataFrame, owner: list[str]) -> DataFrame:
     Periods are ordered by start, then end. The earlier ones are those with an earlier start, summed up per
     starting day, and those with the same start and an earlier end.
     """
-    of_owner = ", ".join(owner)
-    distinct = periods.select(*owner, "from_date", "to_date").distinct()
-    same_start = f"lag(to_date) OVER (PARTITION BY {of_owner}, from_date ORDER BY to_date)"
-    earlier_start = (
-        f"max(to_date) OVER (PARTITION BY {of_owner} ORDER BY from_date"
-        " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    start = [*owner, "from_date"]
+    distinct = periods.select(*start, "to_date").distinct()
+    same_start = F.lag("to_date").over(Window.partitionBy(*start).orderBy("to_date"))
+    starts = periods.groupBy(*start).agg(F.max("to_date").alias("longest"))
+    earlier = starts.select(*start, F.max("longest").over(_earlier_rows(owner, "from_date")).alias("earlier_start"))
+    return (
+        distinct.withColumn("same_start", same_start)
+        .join(earlier, start)
+        .select(*start, "to_date", F.greatest("earlier_start", "same_start").alias("covered_until"))
     )
-    starts = summarize(periods, [*owner, "from_date"], to_date="max(to_date)")
-    before = starts.selectExpr(*owner, "from_date", f"{earlier_start} AS _earlier_start")
-    joined = distinct.selectExpr("*", f"{same_start} AS _same_start").join(before, [*owner, "from_date"])
-    return joined.selectExpr(*owner, "from_date", "to_date", "greatest(_earlier_start, _same_start) AS covered_until")
 
 
 def without_overlaps(spans: DataFrame, owner: list[str]) -> DataFrame:
     """Spans from ``start`` up to ``stop``, trimmed so that those of one owner cover each position only once."""
-    longest = summarize(spans.where("start < stop"), [*owner, "start"], stop="max(stop)")
-    covered = (
-        f"max(stop) OVER (PARTITION BY {', '.join(owner)} ORDER BY start"
-        " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    )
-    return longest.selectExpr(*owner, f"greatest(start, {covered}) AS start", "stop").where("start < stop")
+    longest = spans.where("start < stop").groupBy(*owner, "start").agg(F.max("stop").alias("stop"))
+    covered = F.max("stop").over(_earlier_rows(owner, "start"))
+    return longest.withColumn("start", F.greatest("start", covered)).where("start < stop")

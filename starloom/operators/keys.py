@@ -5,62 +5,55 @@ from __future__ import annotations
 import math
 from itertools import accumulate
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from starloom.operators.frames import summarize
-
-# Ranges are not made smaller than this; a small table is not worth a second pass.
+# Ranges are not made smaller than this, and an input that Spark knows to be this small is not even measured.
 MIN_ROWS_PER_RANGE = 50_000
+UNMEASURED_BYTES = 2**20
+
+# ``monotonically_increasing_id`` starts each partition's rows this far after those of the partition before.
+_IDS_PER_PARTITION = 2**33
+
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
-def _range_cuts(rows: DataFrame, position: str, weight: str, min_rows_per_range: int) -> list[int]:
-    """Positions that cut the rows into runs of about equal size, at most one run per shuffle partition."""
+
+def _range_cuts(rows: DataFrame, position: str) -> list[float]:
+    """Positions that cut the rows into ranges of about equal size, at most one range per shuffle partition."""
+    if _estimated_bytes(rows) <= UNMEASURED_BYTES:
+        return []
     spark = rows.sparkSession
-    tasks = max(2, int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    shares = ", ".join(f"{index / tasks}D" for index in range(tasks))
-    size, quantiles = rows.selectExpr(
-        f"coalesce(sum({weight}), 0)", f"percentile_approx({position}, array({shares}), {10 * tasks})"
-    ).first()
-    ranges = min(tasks, math.ceil(size / min_rows_per_range))
-    return sorted({quantiles[index * tasks // ranges] for index in range(1, ranges)})
-
-
-def _bigint_array(values: list[int]) -> str:
-    return f"CAST(array({', '.join(f'{value}L' for value in values)}) AS array<bigint>)"
-
-
-def _range_of(position: str, cuts: list[int]) -> str:
-    """The SQL for the number of cuts at or below a position, found by bisection."""
-    steps = ", ".join(str(2**power) for power in reversed(range(max(1, len(cuts).bit_length()))))
-    passed = f"get({_bigint_array(cuts)}, _found + _step - 1) <= {position}"
-    return f"aggregate(array({steps}), 0, (_found, _step) -> IF({passed}, _found + _step, _found))"
-
-
-def with_sequence(
-    rows: DataFrame,
-    key: str,
-    order_by: list[str],
-    first: int = 1,
-    weight: str = "1",
-    min_rows_per_range: int = MIN_ROWS_PER_RANGE,
-) -> DataFrame:
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    shares = [index / tasks for index in range(tasks)]
+    size, quantiles = rows.agg(F.count("*"), F.percentile_approx(position, shares, 10 * tasks)).first()
+    ranges = min(tasks, math.ceil(size / MIN_ROWS_PER_RANGE))
+    return sorted({float(quantiles[index * tasks // ranges]) for index in range(1, ranges)})
+
+
+def with_sequence(rows: DataFrame, key: str, order_by: list[str], first: int = 1) -> DataFrame:
     """Number the rows from ``first``, without gaps, in the order of the columns ``order_by``.
 
-    The first of these columns must be an integer, never null and close to unique. Its quantiles cut the rows
-    into ranges; each range is numbered by one task, starting after the rows of the ranges before it. The cuts
-    and offsets are constants in the plan, so a task that is run again hands out the same keys. A row with a
-    ``weight`` of n takes n numbers and gets the first of them.
+    The first of these columns must be a number, never null and close to unique. Its quantiles cut the rows into
+    ranges; each range is sorted and numbered by one task, starting after the rows of the ranges before it. The
+    cuts and offsets are constants in the plan, so a task that is run again hands out the same keys.
 
     ``rows`` is evaluated up to three times, twice for that one column only; materialize it if it is costly.
     """
-    cuts = _range_cuts(rows, order_by[0], weight, min_rows_per_range)
-    ranged = rows.selectExpr("*", f"{_range_of(order_by[0], cuts)} AS _range")
-    sizes = dict(summarize(ranged, ["_range"], size=f"sum({weight})").collect()) if cuts else {}
-    starts = list(accumulate((sizes.get(index, 0) for index in range(len(cuts))), initial=first))
+    if cuts := _range_cuts(rows, order_by[0]):
+        ranges = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=order_by[0], outputCol="_range")
+        ranged = ranges.transform(rows).withColumn("_range", F.col("_range").cast("int"))
+        sizes = dict(ranged.groupBy("_range").count().collect())
+    else:
+        ranged, sizes = rows.withColumn("_range", F.lit(0)), {}
 
-    so_far = f"sum({weight}) OVER (PARTITION BY _range ORDER BY {', '.join(order_by)} ROWS UNBOUNDED PRECEDING)"
-    number = f"{_bigint_array(starts)}[_range] + {so_far} - {weight} AS {key}"
-    return ranged.repartitionById(len(starts), "_range").selectExpr(number, "* EXCEPT (_range)")
+    starts = accumulate((sizes.get(index, 0) for index in range(len(cuts))), initial=first)
+    offsets = [start - index * _IDS_PER_PARTITION for index, start in enumerate(starts)]
+    ordered = ranged.repartitionById(len(offsets), "_range").sortWithinPartitions(*order_by)
+    number = F.monotonically_increasing_id() + F.get(F.lit(offsets), "_range")
+    return ordered.select(number.alias(key), *rows.columns)
 
 
 def with_row_ids(rows: DataFrame, key: str, order_by: list[str]) -> DataFrame:
@@ -68,4 +61,4 @@ def with_row_ids(rows: DataFrame, key: str, order_by: list[str]) -> DataFrame:
 
     Sorting each partition first makes a task that is run again hand out the same keys.
     """
-    return rows.sortWithinPartitions(*order_by).selectExpr(f"monotonically_increasing_id() + 1 AS {key}", "*")
+    return rows.sortWithinPartitions(*order_by).select((F.monotonically_increasing_id() + 1).alias(key), "*")

@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.frames import union_all, union_labelled
+
 
 def lookup(rows: DataFrame, members: DataFrame, key: str | list[str], how: str = "left") -> DataFrame:
     """Join ``rows``, where one key may hold most rows, to ``members``, which have few rows per key.
@@ -17,36 +19,46 @@ def lookup(rows: DataFrame, members: DataFrame, key: str | list[str], how: str =
     silently not happen. Passing the key through an expression rules the reuse out.
     """
     keys = [key] if isinstance(key, str) else key
-    fresh_keys = {name: F.expr(f"CASE WHEN {name} IS NOT NULL THEN {name} END") for name in keys}
+    fresh_keys = {name: F.when(F.isnotnull(name), F.col(name)) for name in keys}
     return rows.join(members.withColumns(fresh_keys), keys, how)
 
 
+def _ids(members: DataFrame, member_id: str, column: str) -> DataFrame:
+    return members.select(member_id).toDF(column)
+
+
 def keep_known(rows: DataFrame, column: str, members: DataFrame, member_id: str = "id") -> DataFrame:
     """The rows whose ``column`` names one of the members. Null names none."""
-    return lookup(rows, members.selectExpr(f"{member_id} AS {column}"), column, "left_semi")
+    return lookup(rows, _ids(members, member_id, column), column, "left_semi")
 
 
 def keep_unknown(rows: DataFrame, column: str, members: DataFrame, member_id: str = "id") -> DataFrame:
     """The rows whose ``column`` is null or names none of the members."""
-    return lookup(rows, members.selectExpr(f"{member_id} AS {column}"), column, "left_anti")
+    return lookup(rows, _ids(members, member_id, column), column, "left_anti")
 
 
 def flag_unknown(rows: DataFrame, flag: str, column: str, members: DataFrame, member_id: str = "id") -> DataFrame:
     """All rows, with ``flag`` true where ``column`` is null or names no member. Member ids must be unique."""
-    found = members.selectExpr(f"{member_id} AS {column}", f"false AS {flag}")
-    return lookup(rows, found, column).withColumn(flag, F.expr(f"coalesce({flag}, true)"))
+    found = _ids(members, member_id, column).withColumn(flag, F.lit(False))
+    return lookup(rows, found, column).withColumn(flag, F.isnull(flag))
 
 
 def null_if_unknown(rows: DataFrame, column: str, members: DataFrame, member_id: str = "id") -> DataFrame:
     """All rows, with ``column`` set to null where it names no member. Member ids must be unique."""
-    flagged = flag_unknown(rows, "_unknown", column, members, member_id)
-    return flagged.withColumn(column, F.expr(f"IF(_unknown, NULL, {column})")).drop("_unknown")
+    found = members.select(member_id, member_id).toDF(column, "_known")
+    return lookup(rows, found, column).drop(column).withColumnRenamed("_known", column)
 
 
-def dangling_keys(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> dict[str, int]:
-    """For each key column, the number of fact rows whose key its dimension lacks; sound columns are left out."""
-    checked = fact.select(*dimensions)
-    for column, dimension in dimensions.items():
-        checked = flag_unknown(checked, f"no_{column}", column, dimension, column)
-    counts = checked.selectExpr(*(f"count_if(no_{column})" for column in dimensions)).first()
-    return {column: count for column, count in zip(dimensions, counts) if count}
+def key_usage(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Each ``key_column`` and ``key``, with the number of ``rows`` that hold it and of ``members`` that have it.
+
+    ``parents`` gives, for each of the rows' key columns, the table that has those keys as its first column. All
+    columns are checked in one scan and one grouping; the rows are not joined to each parent in turn.
+    """
+    held = rows.unpivot([], list(parents), "key_column", "key").withColumn("held", F.lit(True))
+    members = {column: _ids(parent, parent.columns[0], "key") for column, parent in parents.items()}
+    return (
+        union_all([held, union_labelled("key_column", members)])
+        .groupBy("key_column", "key")
+        .agg(F.count("held").alias("rows"), F.count_if(F.isnull("held")).alias("members"))
+    )

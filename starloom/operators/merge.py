@@ -6,8 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from starloom.operators.frames import stack
-from starloom.runtime.scratch import cached
+from starloom.operators.frames import union_all
+from starloom.runtime.scratch import spooled
 from starloom.sources.store import Draft
 from starloom.sources.table import Table
 
@@ -28,15 +28,14 @@ def merge_into(
     not tell its rental's month, ``find_by`` names the key by which the stored rows are found. The combined row
     must then fall in the slice of one of its parts.
     """
-    changes = combine(changes)
     if not draft.slices(table):
-        draft.replace_slices(table, [], changes)
+        draft.replace_slices(table, [], combine(changes))
         return
 
-    with cached(changes) as changes:
-        affected = [changes]
+    with spooled(draft.spark, combine(changes), "changes") as combined:
+        affected = [combined]
         if find_by:
-            affected.append(draft.read(table).join(changes, find_by, "left_semi"))
-        touched = [name for (name,) in stack(affected).selectExpr(table.slice_name).distinct().collect()]
+            affected.append(draft.read(table).join(combined, find_by, "left_semi"))
+        touched = [name for (name,) in union_all(affected).select(table.slice_name()).distinct().collect()]
         if touched:
-            draft.replace_slices(table, touched, combine(stack([draft.read(table, touched), changes])))
+            draft.replace_slices(table, touched, combine(union_all([draft.read(table, touched), combined])))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 
 def with_middle(histogram: DataFrame, by: list[str], value: str, frequency: str) -> DataFrame:
@@ -11,12 +12,8 @@ def with_middle(histogram: DataFrame, by: list[str], value: str, frequency: str)
     The mean of ``middle`` is the group's median, null values aside. ``histogram`` has one row per group and
     distinct value, so the window sees each value once, however many rows had it.
     """
-    group = f"PARTITION BY {', '.join(by)}"
-    counted = f"IF({value} IS NULL, 0, {frequency})"
-    ranked = histogram.selectExpr(
-        "*",
-        f"sum({counted}) OVER ({group} ORDER BY {value} ROWS UNBOUNDED PRECEDING) AS _through",
-        f"sum({counted}) OVER ({group}) AS _all",
-    )
-    is_middle = f"2 * _through >= _all AND 2 * (_through - {counted}) <= _all"
-    return ranked.selectExpr("* EXCEPT (_through, _all)", f"IF({is_middle}, {value}, NULL) AS middle")
+    group = Window.partitionBy(*by)
+    counted = F.when(F.isnotnull(value), F.col(frequency))
+    through = F.sum(counted).over(group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    size = F.sum(counted).over(group)
+    return histogram.withColumn("middle", F.when(size.between(2 * (through - counted), 2 * through), F.col(value)))

@@ -1 +1 @@
-"""Runs that chain the library's jobs."""
+"""The list of the library's jobs, and runs that chain them."""

@@ -15,7 +15,7 @@ from starloom.marts.refresh import refresh_marts
 from starloom.runtime.concurrency import for_each
 from starloom.runtime.errors import LoadRefused
 from starloom.runtime.scratch import scratch_folder
-from starloom.sources.documents import CopiedSystem, document_store
+from starloom.sources.documents import CopiedSystem
 from starloom.sources.extracts import Extracts
 from starloom.sources.store import TableStore
 from starloom.sources.systems import SYSTEMS, System
@@ -32,40 +32,41 @@ class EndToEndRun:
     def __init__(self, extracts: Extracts, target: str):
         self.spark = extracts.spark
         self.extracts = extracts
-        self.target = target.rstrip("/")
-        self.store = TableStore(self.spark, f"{self.target}/warehouse")
+        self.landing_zone = f"{target.rstrip('/')}/documents"
+        self.store = TableStore(self.spark, f"{target.rstrip('/')}/warehouse")
 
-    def proceed(self, stop_after: str | None = None) -> list[str]:
-        """Run the stages that are left of an unfinished run, or all of a new one, and return their names.
+    def proceed(self, stop_after: str | None = None) -> list[Run]:
+        """Run the stages that are left of an unfinished run, or all of a new one, and return their records.
 
         Each stage is logged as a run of its own. One that was cut short is simply run again: every stage
         replaces what it writes.
         """
+        actions: dict[str, Callable[[Run], None]] = {
+            "copy": self._copy,
+            **{f"load_{label.lower()}": partial(self._load, system) for label, system in SYSTEMS.items()},
+            "marts": self._marts,
+            "rules": self._rules,
+        }
         finished = self.store.snapshot().marks.get(_FINISHED, 0)
-        left = STAGES[finished : STAGES.index(stop_after or STAGES[-1]) + 1]
-        loads = [partial(self._load, system) for system in SYSTEMS.values()]
-        actions: dict[str, Callable[[Run], None]] = dict(zip(STAGES, [self._copy, *loads, self._marts, self._rules]))
-        for stage in left:
+        runs = []
+        for stage in STAGES[finished : STAGES.index(stop_after or STAGES[-1]) + 1]:
             with RunLog(self.store).run(f"End_To_End:{stage}") as run:
                 actions[stage](run)
+            runs.append(run)
             if stage != STAGES[-1]:
                 with self.store.draft() as draft:
                     draft.marks[_FINISHED] = STAGES.index(stage) + 1
-        return list(left)
-
-    def _documents(self, system: System) -> str:
-        return f"{self.target}/documents/{system.label.lower()}"
+        return runs
 
     def _copy(self, run: Run) -> None:
-        outcomes = for_each(
-            self.spark, lambda system: copy_system(self.extracts, system, self._documents(system)), SYSTEMS.values()
-        )
+        copy = partial(copy_system, self.extracts, target=self.landing_zone)
+        outcomes = for_each(self.spark, copy, SYSTEMS.values())
         if failed := [name for outcome in outcomes for name in outcome.failed]:
             raise LoadRefused(f"these tables could not be copied: {', '.join(failed)}")
         run.notes = f"{sum(len(outcome.copied) for outcome in outcomes)} tables copied."
 
     def _load(self, system: System, run: Run) -> None:
-        documents = CopiedSystem(document_store(self.spark, self._documents(system)), system)
+        documents = CopiedSystem.in_landing_zone(self.spark, self.landing_zone, system)
         run.notes = f"Published as load {load_warehouse(self.store, {system: documents}).marks['load_no']}."
 
     def _marts(self, run: Run) -> None:

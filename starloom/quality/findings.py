@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starloom.functions.dates import date_key
-from starloom.functions.text import email_shape, folded
-from starloom.operators.frames import stack, stack_labelled, summarize
+from starloom.functions.columns import any_of
+from starloom.functions.dates import date_key, year_and_month
+from starloom.functions.text import EMAIL_SHAPE, folded
+from starloom.operators.frames import union_labelled
 from starloom.operators.intervals import with_covered_until
 from starloom.operators.lookups import flag_unknown, keep_unknown, lookup
 from starloom.quality.standard import SALES_MEMBERS_EXIST, SALES_NOT_NEGATIVE
 from starloom.sources.extracts import Extracts
-from starloom.sources.systems import ORDERS, PAYROLL, RENTAL, Source, System
+from starloom.sources.systems import ORDERS, PAYROLL, RENTAL, Source
 from starloom.sources.views import LINE_MEASURES, code_owners, current_orders, lookup_code, staffed_periods
 
 # The values that each coded column may hold.
@@ -21,84 +23,88 @@ ALLOWED_VALUES = {
     "active": ("0", "1"),
 }
 
-NEGATIVE_VALUE = f"({SALES_NOT_NEGATIVE.fails_when}) IS TRUE AS negative_value"
+_MISSING_MEMBER_FLAGS = ("no_product", "no_employee", "no_customer", "no_date")
 
-# The critical sales rules, as conditions on the flags of :func:`flagged_sales`.
-BROKEN_SALES_RULES = {
-    SALES_MEMBERS_EXIST.name: "no_product OR no_employee OR no_customer OR no_date",
-    SALES_NOT_NEGATIVE.name: "negative_value",
-}
 
+def _broken_links(members: DataFrame, column: str, parents: DataFrame) -> DataFrame:
+    cause = F.when(F.isnull(column), "null_reference").otherwise("unknown_reference")
+    return keep_unknown(members, column, parents).select("id", cause, column).toDF("source_id", "cause", "missing_id")
 
-def _broken_links(system: System, rule: str, members: DataFrame, column: str, parents: DataFrame) -> DataFrame:
-    return keep_unknown(members, column, parents).selectExpr(
-        f"'{rule}' AS rule_name",
-        f"'{system.label}' AS source_system",
-        "id AS source_id",
-        f"IF({column} IS NULL, 'null_reference', 'unknown_reference') AS cause",
-        f"{column} AS missing_id",
-    )
 
+def _never_linked(members: DataFrame, member_id: str = "id") -> DataFrame:
+    return members.select(member_id, F.lit("not_in_source")).toDF("source_id", "cause")
 
-def _never_linked(system: System, rule: str, members: DataFrame, member_id: str = "id") -> DataFrame:
-    return members.selectExpr(
-        f"'{rule}' AS rule_name",
-        f"'{system.label}' AS source_system",
-        f"{member_id} AS source_id",
-        "'not_in_source' AS cause",
-    )
+
+def _by_rule_and_system(findings: dict[str, dict[str, DataFrame]]) -> DataFrame:
+    by_rule = {rule: union_labelled("source_system", by_system) for rule, by_system in findings.items()}
+    return union_labelled("rule_name", by_rule)
 
 
 def missing_address_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The customers and employees without a known address. Only the rental source delivers addresses at all."""
     extracts = Extracts(spark, folder)
     shop, orders = extracts.rental, extracts.orders
-    customer_rule, employee_rule = "Customer_Address_Exists", "Employee_Address_Exists"
-    findings = [
-        _broken_links(RENTAL, customer_rule, shop["customer"], "address_id", shop["address"]),
-        _broken_links(RENTAL, employee_rule, shop["staff"], "address_id", shop["address"]),
-        _never_linked(ORDERS, customer_rule, orders["customer"]),
-        _never_linked(ORDERS, employee_rule, orders["employee"]),
-        _never_linked(PAYROLL, employee_rule, extracts.payroll["employee"], "emp_no"),
-    ]
-    return stack(findings).withColumnRenamed("missing_id", "address_id")
+    findings = {
+        "Customer_Address_Exists": {
+            RENTAL.label: _broken_links(shop["customer"], "address_id", shop["address"]),
+            ORDERS.label: _never_linked(orders["customer"]),
+        },
+        "Employee_Address_Exists": {
+            RENTAL.label: _broken_links(shop["staff"], "address_id", shop["address"]),
+            ORDERS.label: _never_linked(orders["employee"]),
+            PAYROLL.label: _never_linked(extracts.payroll["employee"], "emp_no"),
+        },
+    }
+    return _by_rule_and_system(findings).withColumnRenamed("missing_id", "address_id")
 
 
 def product_reference_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The products without a known supplier or category. The warehouse gives films neither."""
     extracts = Extracts(spark, folder)
-    orders, films = extracts.orders, extracts.rental["film"]
-    supplier_rule, category_rule = "Product_Supplier_Exists", "Product_Category_Exists"
-    findings = [
-        _broken_links(ORDERS, supplier_rule, orders["product"], "supplier_id", orders["supplier"]),
-        _broken_links(ORDERS, category_rule, orders["product"], "category_id", orders["product_category"]),
-        _never_linked(RENTAL, supplier_rule, films, "film_id"),
-        _never_linked(RENTAL, category_rule, films, "film_id"),
-    ]
-    return stack(findings)
+    orders, films = extracts.orders, _never_linked(extracts.rental["film"], "film_id")
+    findings = {
+        "Product_Supplier_Exists": {
+            ORDERS.label: _broken_links(orders["product"], "supplier_id", orders["supplier"]),
+            RENTAL.label: films,
+        },
+        "Product_Category_Exists": {
+            ORDERS.label: _broken_links(orders["product"], "category_id", orders["product_category"]),
+            RENTAL.label: films,
+        },
+    }
+    return _by_rule_and_system(findings)
+
+
+def has_negative_value() -> Column:
+    """Whether an order line's quantity, price or discount is below zero; never null."""
+    return any_of([F.expr(SALES_NOT_NEGATIVE.fails_when)])
 
 
 def flagged_sales(orders: Source) -> DataFrame:
     """The order lines that have a header, with their ``year`` and ``month`` and a flag for each possible fault."""
-    headers = flag_unknown(current_orders(orders["order_header"]), "no_employee", "employee_id", orders["employee"])
-    headers = lookup_code(headers, "customer_code", code_owners(orders["customer"], "customer_id")).selectExpr(
-        "order_id",
-        "year(order_date) AS year",
-        "month(order_date) AS month",
-        "no_employee",
-        "customer_id IS NULL AS no_customer",
+    headers = (
+        current_orders(orders["order_header"])
+        .transform(flag_unknown, "no_employee", "employee_id", orders["employee"])
+        .transform(lookup_code, "customer_code", code_owners(orders["customer"], "customer_id"))
+        .select("order_id", *year_and_month("order_date"), "no_employee", F.isnull("customer_id").alias("no_customer"))
     )
-    lines = lookup(orders["order_detail"], headers, "order_id", "inner")
-    flags = ["no_product", "no_employee", "no_customer", "year IS NULL AS no_date", NEGATIVE_VALUE]
-    return flag_unknown(lines, "no_product", "product_id", orders["product"]).selectExpr(
-        "order_id", "product_id", *LINE_MEASURES, *flags, "year", "month"
+    return (
+        lookup(orders["order_detail"], headers, "order_id", "inner")
+        .transform(flag_unknown, "no_product", "product_id", orders["product"])
+        .withColumns({"no_date": F.isnull("year"), "negative_value": has_negative_value()})
+        .select("order_id", "product_id", *LINE_MEASURES, *_MISSING_MEMBER_FLAGS, "negative_value", "year", "month")
     )
 
 
+def broken_sales_rules() -> dict[str, Column]:
+    """For each critical sales rule, whether one of the :func:`flagged_sales` breaks it."""
+    return {SALES_MEMBERS_EXIST.name: any_of(_MISSING_MEMBER_FLAGS), SALES_NOT_NEGATIVE.name: F.col("negative_value")}
+
+
 def failing_sales_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The sales lines that lack a dimension member or hold a negative measure, with a flag for each cause."""
     flagged = flagged_sales(Extracts(spark, folder).orders)
-    return flagged.where(" OR ".join(BROKEN_SALES_RULES.values())).drop("year", "month")
+    return flagged.where(any_of(broken_sales_rules().values())).drop("year", "month")
 
 
 def date_order_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,69 +118,77 @@ def date_order_rows(spark: SparkSession, folder: str) -> DataFrame:
             "rental_id AS source_id", "date(rental_date) AS from_date", "date(return_date) AS to_date"
         ),
     }
-    reversed_spans = stack_labelled("rule_name", spans).where("from_date > to_date")
-    return reversed_spans.selectExpr(
+    reversed_spans = union_labelled("rule_name", spans).where("from_date > to_date")
+    return reversed_spans.select(
         "rule_name",
         "source_id",
-        f"{date_key('from_date')} AS start_key",
-        f"{date_key('to_date')} AS end_key",
-        "datediff(from_date, to_date) AS days_reversed",
+        date_key("from_date").alias("start_key"),
+        date_key("to_date").alias("end_key"),
+        F.datediff("from_date", "to_date").alias("days_reversed"),
     )
 
 
 def email_format_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The shop customers whose e-mail address has no '@' with a '.' after it. A missing address passes."""
-    malformed = Extracts(spark, folder).rental["customer"].where(f"NOT {email_shape('email')}")
-    cause = "IF(contains(email, '@'), 'no_dot_after_at', 'no_at_sign') AS cause"
-    return malformed.selectExpr("id AS customer_id", "email", cause)
+    email = F.col("email")
+    cause = F.when(email.contains("@"), "no_dot_after_at").otherwise("no_at_sign")
+    malformed = Extracts(spark, folder).rental["customer"].where(~email.rlike(EMAIL_SHAPE))
+    return malformed.select(F.col("id").alias("customer_id"), email, cause.alias("cause"))
 
 
 def disallowed_values(spark: SparkSession, folder: str) -> DataFrame:
     """The coded values outside their lists, case and trailing blanks aside, with their rows' count and first id."""
     extracts = Extracts(spark, folder)
     holders = {
-        "rating": (extracts.rental["film"], "film_id"),
-        "gender": (extracts.payroll["employee"], "emp_no"),
-        "active": (extracts.rental["customer"], "id"),
+        "rating": extracts.rental["film"].withColumnRenamed("film_id", "id"),
+        "gender": extracts.payroll["employee"].withColumnRenamed("emp_no", "id"),
+        "active": extracts.rental["customer"],
     }
     strays = {}
-    for column, (rows, row_id) in holders.items():
-        allowed = ", ".join(f"'{value.lower()}'" for value in ALLOWED_VALUES[column])
-        values = rows.selectExpr(f"{folded(column)} AS value", f"{row_id} AS id")
-        strays[column] = values.where(f"value NOT IN ({allowed})")
-    return summarize(
-        stack_labelled("check_name", strays), ["check_name", "value"], records_failed="count(*)", first_id="min(id)"
+    for column, rows in holders.items():
+        allowed = [value.lower() for value in ALLOWED_VALUES[column]]
+        strays[column] = rows.select(folded(column).alias("value"), "id").where(~F.col("value").isin(allowed))
+    return (
+        union_labelled("check_name", strays)
+        .groupBy("check_name", "value")
+        .agg(F.count("*").alias("records_failed"), F.min("id").alias("first_id"))
     )
 
 
+def _differing(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    compared = lookup(children, parents, key, "inner")
+    return compared.where("own_value <> parent_value").select("source_id", "own_value", "parent_value")
+
+
 def parent_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """The payments made by someone other than the renter, and the rentals handled by staff of another store.
 
     Copies of a payment are removed last, when only the few mismatches are left to shuffle.
     """
     shop = Extracts(spark, folder).rental
-    payers = shop["payment"].selectExpr("payment_id AS source_id", "rental_id", "customer_id AS own_value")
-    paid = lookup(payers, shop["rental"].selectExpr("rental_id", "customer_id AS parent_value"), "rental_id", "inner")
-
-    rentals = shop["rental"].selectExpr("rental_id AS source_id", "staff_id", "inventory_id")
-    copies = shop["inventory"].selectExpr("inventory_id", "store_id AS parent_value")
-    handled = lookup(rentals, shop["staff"].selectExpr("id AS staff_id", "store_id AS own_value"), "staff_id", "inner")
-    handled = lookup(handled, copies, "inventory_id", "inner")
+    payments = shop["payment"].selectExpr("payment_id AS source_id", "rental_id", "customer_id AS own_value")
+    renters = shop["rental"].selectExpr("rental_id", "customer_id AS parent_value")
 
-    def differing(rows: DataFrame) -> DataFrame:
-        return rows.where("own_value <> parent_value").select("source_id", "own_value", "parent_value")
+    staff_stores = shop["staff"].selectExpr("id AS staff_id", "store_id AS own_value")
+    rentals = lookup(shop["rental"].withColumnRenamed("rental_id", "source_id"), staff_stores, "staff_id", "inner")
+    copy_stores = shop["inventory"].selectExpr("inventory_id", "store_id AS parent_value")
 
-    checks = {"payer_is_renter": differing(paid).distinct(), "staff_at_copy_store": differing(handled)}
-    return stack_labelled("check_name", checks)
+    checks = {
+        "payer_is_renter": _differing(payments, renters, "rental_id").distinct(),
+        "staff_at_copy_store": _differing(rentals, copy_stores, "inventory_id"),
+    }
+    return union_labelled("check_name", checks)
 
 
 def period_gaps_and_overlaps(spark: SparkSession, folder: str) -> DataFrame:
     """The salary, title and department periods that do not start where their employee's earlier ones end."""
     periods = Extracts(spark, folder).file("employee_period")
-    sound = periods.where("collection IN ('salary', 'title', 'dept_emp') AND emp_no IS NOT NULL AND from_date < to_date")
-    breaks = with_covered_until(sound, ["collection", "emp_no"]).where("from_date <> covered_until")
-    return breaks.selectExpr(
-        "*",
-        "IF(from_date > covered_until, 'gap', 'overlap') AS issue",
-        "abs(datediff(least(to_date, covered_until), from_date)) AS days",
+    issue = F.when(F.col("from_date") > F.col("covered_until"), "gap").otherwise("overlap")
+    days = F.abs(F.datediff(F.least("to_date", "covered_until"), "from_date"))
+    return (
+        periods.where(F.col("collection").isin("salary", "title", "dept_emp"))
+        .where("emp_no IS NOT NULL AND from_date < to_date")
+        .transform(with_covered_until, ["collection", "emp_no"])
+        .where("from_date <> covered_until")
+        .withColumns({"issue": issue, "days": days})
     )

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starloom.functions.sketches import distinct_sketch, estimate
+from starloom.functions.columns import total
+from starloom.functions.sketches import distinct_sketch
 from starloom.functions.text import folded
-from starloom.operators.frames import row_counts, stack_labelled, summarize
+from starloom.operators.frames import row_counts, union_labelled
 from starloom.sources.extracts import Extracts
 
 # The key columns of the large tables.
@@ -22,25 +24,22 @@ def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     """For each business key: the values that several rows share, the surplus rows, and the largest group."""
     extracts = Extracts(spark, folder)
     orders, payroll = extracts.orders, extracts.payroll
-    keys = {
-        "payment": extracts.rental["payment"].select("payment_id"),
-        "order_header": orders["order_header"].select("order_id"),
-        "order_detail": orders["order_detail"].select("order_id", "product_id"),
-        "employee": payroll["employee"].select("emp_no"),
-        "salary": payroll["salary"].select("emp_no", "from_date"),
-        "customer_code": orders["customer"].selectExpr(f"{folded('code')} AS code"),
+    groups = {
+        "payment": extracts.rental["payment"].groupBy("payment_id"),
+        "order_header": orders["order_header"].groupBy("order_id"),
+        "order_detail": orders["order_detail"].groupBy("order_id", "product_id"),
+        "employee": payroll["employee"].groupBy("emp_no"),
+        "salary": payroll["salary"].groupBy("emp_no", "from_date"),
+        "customer_code": orders["customer"].groupBy(folded("code")),
     }
-    sizes = {name: summarize(rows, rows.columns, size="count(*)").select("size") for name, rows in keys.items()}
-    groups = row_counts(
-        sizes, checked="coalesce(sum(size), 0)", repeated="count_if(size > 1)", largest="coalesce(max(size), 0)"
-    )
-    return groups.selectExpr(
-        "table_name AS check_name",
-        "checked AS records_checked",
-        "repeated AS duplicate_keys",
-        "checked - row_count AS surplus_rows",
-        "largest AS largest_group",
-    )
+    return row_counts(
+        "check_name",
+        {name: group.count().select("count") for name, group in groups.items()},
+        total("count").alias("records_checked"),
+        F.count_if(F.col("count") > 1).alias("duplicate_keys"),
+        total(F.col("count") - 1).alias("surplus_rows"),
+        F.zeroifnull(F.max("count")).alias("largest_group"),
+    ).drop("row_count")
 
 
 def column_profile(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
@@ -50,14 +49,18 @@ def column_profile(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     for column in columns:
         value = folded(column) if types[column] == "string" else column
         figures.append(
-            f"struct('{column}' AS column_name, count(*) AS row_count, count(*) - count({column}) AS null_count,"
-            f" {estimate(distinct_sketch(value))} AS distinct_estimate)"
+            F.struct(
+                F.lit(column).alias("column_name"),
+                F.count("*").alias("row_count"),
+                F.count_if(F.isnull(column)).alias("null_count"),
+                F.hll_sketch_estimate(distinct_sketch(value)).alias("distinct_estimate"),
+            )
         )
-    return rows.selectExpr(f"array({', '.join(figures)}) AS figures").selectExpr("inline(figures)")
+    return rows.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
 
 
 def approx_key_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """The :func:`column_profile` of every key column of the large incoming tables."""
+    """Rows, nulls and estimated distinct values of every key column of the large incoming tables."""
     extracts = Extracts(spark, folder)
     profiles = {name: column_profile(extracts.file(name), columns) for name, columns in PROFILED_KEYS.items()}
-    return stack_labelled("table_name", profiles)
+    return union_labelled("table_name", profiles)

@@ -6,8 +6,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from starloom.operators.frames import summarize
 from starloom.operators.lookups import lookup
 from starloom.sources.table import Table
 
@@ -29,19 +29,19 @@ class Parent:
         return self.held_as or self.dimension.key
 
     @property
-    def columns(self) -> dict[str, str]:
+    def aggregates(self) -> list[str]:
         role = self.dimension.key.removesuffix("_key")
-        return {f"{role}_found": "max(true)", **{f"{role}_{name}": f"min({name})" for name in self.attributes}}
+        return [f"max(true) AS {role}_found", *(f"min({name}) AS {role}_{name}" for name in self.attributes)]
 
     @property
     def join_sql(self) -> str:
-        columns = ", ".join(f"{value} AS {name}" for name, value in self.columns.items())
+        columns = ", ".join(self.aggregates)
         members = f"SELECT {self.dimension.key} AS {self.key}, {columns} FROM {self.dimension.name} GROUP BY 1"
         return f"LEFT JOIN ({members}) USING ({self.key})"
 
     def read(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         members = tables[self.dimension.name].withColumnRenamed(self.dimension.key, self.key)
-        return summarize(members, [self.key], **self.columns)
+        return members.groupBy(self.key).agg(*map(F.expr, self.aggregates))
 
 
 @dataclass(frozen=True)
@@ -58,7 +58,7 @@ class Rows:
 
     def read(self, tables: Mapping[str, DataFrame]) -> DataFrame:
         rows = tables[self.table.name]
-        return summarize(rows, [self.table.key], copies="count(*)") if self.by_key else rows
+        return rows.groupBy(self.table.key).agg(F.count("*").alias("copies")) if self.by_key else rows
 
 
 @dataclass(frozen=True)
@@ -85,5 +85,5 @@ def count_failures(rules: Sequence[Rule], tables: Mapping[str, DataFrame]) -> tu
     rows = rules[0].rows.read(tables)
     for parent in dict.fromkeys(parent for rule in rules for parent in rule.parents):
         rows = lookup(rows, parent.read(tables), parent.key)
-    checked, *failed = rows.selectExpr("count(*)", *(f"count_if({rule.fails_when})" for rule in rules)).first()
+    checked, *failed = rows.agg(F.count("*"), *(F.count_if(F.expr(rule.fails_when)) for rule in rules)).first()
     return checked, failed

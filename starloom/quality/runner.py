@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import re
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
@@ -12,24 +11,20 @@ from decimal import Decimal
 from functools import partial
 from itertools import chain
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from starloom.operators.frames import literal_rows
 from starloom.quality.rules import count_failures
 from starloom.quality.standard import CRITICAL, STANDARD_RULES
 from starloom.runtime.concurrency import together
 from starloom.runtime.errors import describe
-from starloom.runtime.session import isolated_session
+from starloom.sources.queries import Query, querying
 from starloom.sources.store import Draft
 from starloom.sources.table import Table
 
 log = logging.getLogger(__name__)
 
-VALIDATION_RULES = Table(
-    "validation_rules",
-    """id bigint NOT NULL, name string, description string, rule_category string, severity string,
-    rule_logic string, is_active boolean""",
-)
 VALIDATION_RESULTS = Table(
     "validation_results",
     """run_id bigint NOT NULL, validated_at timestamp_ntz NOT NULL, rule_id bigint NOT NULL, rule_name string,
@@ -40,7 +35,7 @@ VALIDATION_RESULTS = Table(
 # The failure count of a rule that could not be executed.
 NOT_EXECUTED = -1
 
-_FINAL_SEMICOLON = re.compile(r";[;\s]*(?:--[^\n'\"]*\s*)?\Z")
+_DECLARED = {rule.logic: rule for rule in STANDARD_RULES}
 
 
 @dataclass(frozen=True)
@@ -59,23 +54,20 @@ class RuleResult:
         return (self.severity or "").lower() == CRITICAL.lower()
 
 
-def failure_count(spark: SparkSession, logic: str | None) -> int:
-    """The first value that a rule's query gives; 0 for null or no row.
-
-    The text runs as a subquery, so a statement that would change anything fails to parse and never executes.
-    """
+def _failure_count(query: Query, logic: str | None) -> int:
+    """The first value that a rule's query gives; 0 for null or no row."""
     if logic is None:
         raise ValueError("the rule has no logic")
-    row = spark.sql(f"SELECT * FROM (\n{_FINAL_SEMICOLON.sub('', logic)}\n)").first()
+    row = query(logic).first()
     value = 0 if row is None or row[0] is None else row[0]
     if type(value) not in (int, float, Decimal) or not abs(value) < 2**63 or value != int(value):
         raise ValueError(f"the rule gave {value!r}, which is not a whole number")
     return int(value)
 
 
-def _run_query(session: SparkSession, rule: Row) -> list[RuleResult]:
+def _run_alone(query: Query, rule: Row) -> list[RuleResult]:
     try:
-        failed = failure_count(session, rule.rule_logic)
+        failed = _failure_count(query, rule.rule_logic)
         note = "the rule gave a negative count" if failed < 0 else None
     except Exception as error:
         failed, note = NOT_EXECUTED, describe(error)
@@ -83,6 +75,15 @@ def _run_query(session: SparkSession, rule: Row) -> list[RuleResult]:
     return [RuleResult(rule.id, rule.name, rule.severity, failed, error_note=note)]
 
 
+def _run_in_one_pass(query: Query, tables: Mapping[str, DataFrame], rules: list[Row]) -> list[RuleResult]:
+    try:
+        checked, failures = count_failures([_DECLARED[rule.rule_logic] for rule in rules], tables)
+    except Exception as error:
+        log.warning("a shared pass failed, so its rules run one by one: %s", describe(error))
+        return [result for rule in rules for result in _run_alone(query, rule)]
+    return [RuleResult(rule.id, rule.name, rule.severity, failed, checked) for rule, failed in zip(rules, failures)]
+
+
 def run_rules(registry: DataFrame, tables: Mapping[str, DataFrame]) -> list[RuleResult]:
     """Execute every rule of the registry that is not switched off, several at a time, on the named tables.
 
@@ -90,48 +91,30 @@ def run_rules(registry: DataFrame, tables: Mapping[str, DataFrame]) -> list[Rule
     such a pass fails, its rules run one by one, so that a broken rule never affects another.
     """
     spark = registry.sparkSession
-    session = isolated_session(spark, tables)
-    declared = {rule.logic: rule for rule in STANDARD_RULES}
-
-    def run_pass(rules: list[Row]) -> list[RuleResult]:
-        try:
-            checked, failures = count_failures([declared[rule.rule_logic] for rule in rules], tables)
-        except Exception as error:
-            log.warning("a shared pass failed, so its rules run one by one: %s", describe(error))
-            return [result for rule in rules for result in _run_query(session, rule)]
-        return [RuleResult(rule.id, rule.name, rule.severity, failed, checked) for rule, failed in zip(rules, failures)]
-
-    passes, actions = defaultdict(list), []
+    passes, others = defaultdict(list), []
     for rule in registry.where("is_active IS NOT FALSE").collect():
-        if rule.rule_logic in declared:
-            passes[declared[rule.rule_logic].rows].append(rule)
+        if rule.rule_logic in _DECLARED:
+            passes[_DECLARED[rule.rule_logic].rows].append(rule)
         else:
-            actions.append(partial(_run_query, session, rule))
-    actions += [partial(run_pass, rules) for rules in passes.values()]
-    return sorted(chain.from_iterable(together(spark, *actions)), key=lambda result: result.rule_id)
-
-
-def register_standard_rules(draft: Draft) -> DataFrame:
-    """Add the standard rules that the store's registry lacks, and return the registry. Edited rules stay."""
-    registered = {}
-    if draft.slices(VALIDATION_RULES):
-        registered = dict(draft.read(VALIDATION_RULES).select("id", "name").collect())
-    absent = [rule for rule in STANDARD_RULES if rule.name not in registered.values()]
-    records = [
-        dict(zip(VALIDATION_RULES.columns, (number, r.name, r.description, r.category, r.severity, r.logic, True)))
-        for number, r in enumerate(absent, start=max(registered, default=0) + 1)
-    ]
-    if records:
-        draft.append(VALIDATION_RULES, literal_rows(draft.spark, records, VALIDATION_RULES.ddl))
-    return draft.read(VALIDATION_RULES)
+            others.append(rule)
+
+    with querying(spark, tables) as query:
+        results = together(
+            spark,
+            *(partial(_run_in_one_pass, query, tables, rules) for rules in passes.values()),
+            *(partial(_run_alone, query, rule) for rule in others),
+        )
+    return sorted(chain.from_iterable(results), key=lambda result: result.rule_id)
 
 
 def record_results(draft: Draft, run_id: int, validated_at: datetime, results: list[RuleResult]) -> DataFrame:
     """Add one row per result to the results table, and return those rows as stored."""
     records = [{"run_id": run_id, "validated_at": validated_at, **asdict(result)} for result in results]
-    rows = literal_rows(draft.spark, records, VALIDATION_RESULTS.ddl).selectExpr(
-        "* EXCEPT (records_passed, outcome)",
-        "records_checked - records_failed AS records_passed",
-        "CASE WHEN records_failed > 0 THEN 'failed' WHEN records_failed = 0 THEN 'passed' ELSE 'error' END AS outcome",
+    failed = F.col("records_failed")
+    rows = literal_rows(draft.spark, records, VALIDATION_RESULTS.ddl).withColumns(
+        {
+            "records_passed": F.col("records_checked") - failed,
+            "outcome": F.when(failed > 0, "failed").when(failed == 0, "passed").otherwise("error"),
+        }
     )
-    return draft.replace_slice(VALIDATION_RESULTS, str(run_id), rows)
+    return draft.append(VALIDATION_RESULTS, rows)

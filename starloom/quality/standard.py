@@ -1,6 +1,6 @@
 """The twelve standard rules of the conformed warehouse."""
 
-from starloom.functions.text import email_shape, folded
+from starloom.functions.text import EMAIL_SHAPE
 from starloom.quality.rules import Parent, Rows, Rule
 from starloom.sources.systems import SYSTEMS
 from starloom.warehouse import tables
@@ -93,7 +93,7 @@ STANDARD_RULES = (
         FORMAT,
         WARNING,
         _CUSTOMERS,
-        f"NOT {email_shape('email')}",
+        f"email NOT RLIKE '{EMAIL_SHAPE}'",
     ),
     Rule(
         "EmployeeKey_No_Duplicates",
@@ -109,7 +109,7 @@ STANDARD_RULES = (
         MERGER,
         CRITICAL,
         _CUSTOMERS,
-        f"{folded('source_system')} NOT IN ({_SYSTEM_LABELS})",
+        f"lower(rtrim(source_system)) NOT IN ({_SYSTEM_LABELS})",
     ),
     Rule(
         "Product_Supplier_Source_Match",
@@ -117,7 +117,7 @@ STANDARD_RULES = (
         MERGER,
         WARNING,
         _PRODUCTS,
-        f"{folded('source_system')} <> {folded('supplier_source_system')}",
+        "lower(rtrim(source_system)) <> lower(rtrim(supplier_source_system))",
         (_SUPPLIER,),
     ),
     Rule(

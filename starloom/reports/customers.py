@@ -3,33 +3,27 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starloom.functions.money import NET_REVENUE, cents
-from starloom.functions.sketches import distinct_sketch, estimate, merged
-from starloom.operators.frames import stack_labelled, summarize
+from starloom.functions.dates import year_and_month
+from starloom.functions.money import cents, line_revenue
+from starloom.functions.sketches import distinct_sketch
+from starloom.operators.frames import union_labelled
 from starloom.operators.lookups import keep_known
 from starloom.sources.extracts import Extracts
 from starloom.sources.systems import ORDERS, RENTAL
 from starloom.sources.views import code_owners, current_orders, lookup_code, paid_per_rental
 
 
-def _lifetime(customers: DataFrame, transactions: DataFrame, day: str) -> DataFrame:
-    activity = summarize(
-        transactions,
-        ["customer_id"],
-        transactions="count(*)",
-        amount="sum(amount)",
-        first_day=f"date(min({day}))",
-        last_day=f"date(max({day}))",
+def _lifetime(customers: DataFrame, transactions: DataFrame, time: str) -> DataFrame:
+    activity = transactions.groupBy("customer_id").agg(
+        F.count("*").alias("transactions"),
+        F.sum("amount").alias("revenue"),
+        F.min(time).cast("date").alias("first_day"),
+        F.max(time).cast("date").alias("last_day"),
     )
     everyone = customers.selectExpr("id AS customer_id").join(activity, "customer_id", "left")
-    return everyone.selectExpr(
-        "customer_id",
-        "coalesce(transactions, 0) AS transactions",
-        f"{cents('amount')} AS revenue",
-        "first_day",
-        "last_day",
-    )
+    return everyone.withColumns({"transactions": F.zeroifnull("transactions"), "revenue": cents("revenue")})
 
 
 def customer_revenue_all_sources(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,14 +31,18 @@ def customer_revenue_all_sources(spark: SparkSession, folder: str) -> DataFrame:
     extracts = Extracts(spark, folder)
     shop, orders = extracts.rental, extracts.orders
     rentals = shop["rental"].join(paid_per_rental(shop["payment"]), "rental_id", "left")
-    values = summarize(orders["order_detail"], ["order_id"], amount=f"sum({NET_REVENUE})")
-    placed = values.join(current_orders(orders["order_header"]), "order_id")
-    placed = lookup_code(placed, "customer_code", code_owners(orders["customer"], "customer_id"), "inner")
+    placed = (
+        orders["order_detail"]
+        .groupBy("order_id")
+        .agg(F.sum(line_revenue()).alias("amount"))
+        .join(current_orders(orders["order_header"]), "order_id")
+        .transform(lookup_code, "customer_code", code_owners(orders["customer"], "customer_id"), "inner")
+    )
     lifetimes = {
         RENTAL.label: _lifetime(shop["customer"], rentals, "rental_date"),
         ORDERS.label: _lifetime(orders["customer"], placed, "order_date"),
     }
-    return stack_labelled("source_system", lifetimes)
+    return union_labelled("source_system", lifetimes)
 
 
 def approx_active_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,14 +51,15 @@ def approx_active_customers(spark: SparkSession, folder: str) -> DataFrame:
     The rentals are read once, into a sketch per month; the longer periods merge those sketches.
     """
     shop = Extracts(spark, folder).rental
-    rentals = keep_known(shop["rental"].where("rental_date IS NOT NULL"), "customer_id", shop["customer"])
-    months = summarize(
-        rentals.selectExpr("customer_id", "year(rental_date) AS year", "month(rental_date) AS month"),
-        ["year", "month"],
-        rentals="count(*)",
-        customers=distinct_sketch("customer_id"),
-    )
-    periods = "explode(array(format_string('%04d-%02d', year, month), format_string('%04d', year), 'all')) AS period"
-    return summarize(
-        months.selectExpr("*", periods), ["period"], rentals="sum(rentals)", active_customers=estimate(merged("customers"))
+    periods = F.array(F.format_string("%04d-%02d", "year", "month"), F.format_string("%04d", "year"), F.lit("all"))
+    return (
+        keep_known(shop["rental"].where("rental_date IS NOT NULL"), "customer_id", shop["customer"])
+        .groupBy(*year_and_month("rental_date"))
+        .agg(F.count("*").alias("rentals"), distinct_sketch("customer_id").alias("customers"))
+        .withColumn("period", F.explode(periods))
+        .groupBy("period")
+        .agg(
+            F.sum("rentals").alias("rentals"),
+            F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("active_customers"),
+        )
     )

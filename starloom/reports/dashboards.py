@@ -1,19 +1,23 @@
 """The measures behind the dashboards, as one long table that a BI tool can filter and pivot.
 
 A row is the ``value`` of a ``measure`` for one ``member`` of a ``dimension`` in a ``period``: a month (YYYY-MM),
-a year (YYYY) or 'all'. Facts are summed by key before they meet a dimension.
+a year (YYYY) or 'all'. Facts are summed by key and year before they meet a dimension.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starloom.functions.money import NET_REVENUE, Discount
+from starloom.functions.columns import ColumnOrName, quotient, sums_of
+from starloom.functions.money import Discount, line_revenue
 from starloom.functions.text import folded
 from starloom.governance.metrics import rule_scorecard, run_summary
+from starloom.governance.runs import SUCCESS
 from starloom.marts.refresh import refresh_marts
 from starloom.marts.tables import FINANCE_MONTHLY, SALES_MONTHLY
-from starloom.operators.frames import stack, stack_labelled, summarize
+from starloom.operators.frames import union_labelled
+from starloom.runtime.concurrency import for_each
 from starloom.sources.extracts import Extracts
 from starloom.sources.store import Snapshot, TableStore
 from starloom.sources.systems import SYSTEMS
@@ -28,96 +32,131 @@ DASHBOARD_MEASURES = Table(
     measure string NOT NULL, value decimal(28,4)""",
 )
 
-_OVERALL = "array('all')"
-_YEARLY = "array('all', coalesce(string(year), 'undated'))"
-_MONTHLY = "array('all', string(year), format_string('%d-%02d', year, month))"
 
+def _periods(rows: DataFrame) -> Column:
+    """The periods that a row counts in: all time, and its year and its month as far as it has them."""
+    periods = [F.lit("all")]
+    if "year" in rows.columns:
+        periods.append(F.when(F.isnull("year"), "undated").otherwise(F.format_string("%04d", "year")))
+    if "month" in rows.columns:
+        periods.append(F.format_string("%04d-%02d", "year", "month"))
+    return F.array(*periods)
 
-def _panel(rows: DataFrame, dimension: str, member: str, periods: str, **measures: str) -> DataFrame:
-    """The SQL aggregates ``measures`` for each value of ``member`` in each of a row's ``periods``."""
-    placed = rows.selectExpr("*", f"coalesce(string({member}), 'unknown') AS member", f"explode({periods}) AS period")
-    values = ", ".join(f"'{name}', CAST({name} AS decimal(28,4))" for name in measures)
-    return summarize(placed, ["member", "period"], **measures).selectExpr(
-        f"'{dimension}' AS dimension", "member", "period", f"stack({len(measures)}, {values}) AS (measure, value)"
+
+def _panel(rows: DataFrame, member: ColumnOrName, **measures: Column) -> DataFrame:
+    """The aggregates ``measures`` for each value of ``member`` in each period."""
+    return (
+        rows.withColumn("period", F.explode(_periods(rows)))
+        .groupBy(F.coalesce(member, F.lit("unknown")).alias("member"), "period")
+        .agg(*(measure.cast("decimal(28,4)").alias(name) for name, measure in measures.items()))
+        .unpivot(["member", "period"], list(measures), "measure", "value")
     )
 
 
 def executive_measures(warehouse: Snapshot) -> DataFrame:
     """Revenue, payroll, profit and margin of the company, and its numbers of customers and employees."""
-    finances = _panel(
-        warehouse.read(FINANCE_MONTHLY),
-        "company",
-        "'all'",
-        _MONTHLY,
-        revenue="sum(total_revenue)",
-        payroll="sum(total_payroll)",
-        profit="sum(profit)",
-        profit_margin="try_divide(sum(profit), sum(total_revenue))",
+    revenue, profit = F.sum("total_revenue"), F.sum("profit")
+    finances = {
+        "revenue": revenue,
+        "payroll": F.sum("total_payroll"),
+        "profit": profit,
+        "profit_margin": F.try_divide(profit, revenue),
+    }
+    customers = _panel(warehouse.read(tables.DIM_CUSTOMER), "source_system", customers=F.count("*"))
+    employees = _panel(warehouse.read(tables.DIM_EMPLOYEE), "source_system", employees=F.count("*"))
+    panels = {
+        "company": _panel(warehouse.read(FINANCE_MONTHLY), F.lit("all"), **finances),
+        "source": customers.union(employees),
+    }
+    return union_labelled("dimension", panels)
+
+
+def _product_panels(warehouse: Snapshot) -> dict[str, DataFrame]:
+    products = (
+        warehouse.read(tables.DIM_PRODUCT)
+        .transform(with_attributes, warehouse.read(tables.DIM_CATEGORY), category="category_name")
+        .transform(with_attributes, warehouse.read(tables.DIM_SUPPLIER), country="country")
+        .select("product_key", "category", "country")
+    )
+    sold = (
+        warehouse.read(SALES_MONTHLY)
+        .groupBy("product_key", "year")
+        .agg(*sums_of("total_revenue", "total_units_sold", "total_discount_amount"))
+        .join(products, "product_key")
+    )
+    revenue, discounts = F.sum("total_revenue"), F.sum("total_discount_amount")
+    measures = {
+        "revenue": revenue,
+        "units_sold": F.sum("total_units_sold"),
+        "discount_rate": F.try_divide(discounts, revenue + discounts),
+    }
+    return {
+        "product_category": _panel(sold, folded("category"), **measures),
+        "supplier_country": _panel(sold, folded("country"), **measures),
+    }
+
+
+def _seller_panel(warehouse: Snapshot) -> DataFrame:
+    sellers = (
+        warehouse.read(tables.FACT_SALES)
+        .groupBy("employee_key", quotient("order_date_key", 10000).alias("year"))
+        .agg(F.sum(line_revenue()).alias("revenue"), F.count("*").alias("lines"))
+        .transform(with_attributes, warehouse.read(tables.DIM_EMPLOYEE), title="title")
+    )
+    return _panel(sellers, folded("title"), revenue=F.sum("revenue"), lines=F.sum("lines"))
+
+
+def _rental_panel(warehouse: Snapshot, dimension: Table, attribute: str) -> DataFrame:
+    rented = (
+        warehouse.read(tables.FACT_RENTAL)
+        .groupBy(dimension.key, quotient("rental_date_key", 10000).alias("year"))
+        .agg(F.count("*").alias("rentals"), *sums_of("amount"))
+        .transform(with_attributes, warehouse.read(dimension), name=attribute)
     )
-    customers = _panel(warehouse.read(tables.DIM_CUSTOMER), "source", "source_system", _OVERALL, customers="count(*)")
-    employees = _panel(warehouse.read(tables.DIM_EMPLOYEE), "source", "source_system", _OVERALL, employees="count(*)")
-    return stack([finances, customers, employees])
+    return _panel(rented, folded("name"), rentals=F.sum("rentals"), rental_revenue=F.sum("amount"))
 
 
 def analytical_measures(warehouse: Snapshot) -> DataFrame:
     """Sales by product category, supplier country and employee title, and rentals by store and film rating."""
-    sold = {
-        "revenue": "sum(total_revenue)",
-        "units_sold": "sum(total_units_sold)",
-        "discount_rate": "try_divide(sum(total_discount_amount), sum(total_revenue + total_discount_amount))",
+    panels = {
+        **_product_panels(warehouse),
+        "employee_title": _seller_panel(warehouse),
+        "store": _rental_panel(warehouse, tables.DIM_STORE_DEPT, "org_name"),
+        "film_rating": _rental_panel(warehouse, tables.DIM_PRODUCT, "rating"),
     }
-    mart = warehouse.read(SALES_MONTHLY)
-    by_category = with_attributes(mart, warehouse.read(tables.DIM_CATEGORY), "category_name")
-    products = with_attributes(warehouse.read(tables.DIM_PRODUCT), warehouse.read(tables.DIM_SUPPLIER), "country")
-    by_country = mart.join(products.select("product_key", "country"), "product_key")
-
-    sales = warehouse.read(tables.FACT_SALES).selectExpr("*", "order_date_key div 10000 AS year")
-    sellers = summarize(sales, ["employee_key", "year"], revenue=f"sum({NET_REVENUE})", lines="count(*)")
-    by_title = with_attributes(sellers, warehouse.read(tables.DIM_EMPLOYEE), "title")
-
-    def rentals_by(dimension: Table, name: str, member: str) -> DataFrame:
-        rentals = warehouse.read(tables.FACT_RENTAL).selectExpr("*", "rental_date_key div 10000 AS year")
-        totals = summarize(rentals, [dimension.key, "year"], rentals="count(*)", amount="sum(amount)")
-        named = with_attributes(totals, warehouse.read(dimension), f"{member} AS name")
-        return _panel(named, name, "name", _YEARLY, rentals="sum(rentals)", rental_revenue="sum(amount)")
-
-    return stack(
-        [
-            _panel(by_category, "product_category", folded("category_name"), _YEARLY, **sold),
-            _panel(by_country, "supplier_country", folded("country"), _YEARLY, **sold),
-            _panel(by_title, "employee_title", folded("title"), _YEARLY, revenue="sum(revenue)", lines="sum(lines)"),
-            rentals_by(tables.DIM_STORE_DEPT, "store", "org_name"),
-            rentals_by(tables.DIM_PRODUCT, "film_rating", "upper(rtrim(rating))"),
-        ]
-    )
+    return union_labelled("dimension", panels)
 
 
 def governance_measures(events: DataFrame, rules: DataFrame) -> DataFrame:
     """Success, duration and rejections of each job, and the failures that each rule has found."""
     jobs = _panel(
         run_summary(events, rules),
-        "job",
         "job_name",
-        _OVERALL,
-        runs="count(*)",
-        success_rate="count_if(status = 'Success') / count(*)",
-        avg_duration_seconds="try_divide(sum(duration_seconds), count(duration_seconds))",
-        records_rejected="sum(records_rejected)",
+        runs=F.count("*"),
+        success_rate=F.count_if(F.col("status") == SUCCESS) / F.count("*"),
+        avg_duration_seconds=F.avg("duration_seconds"),
+        records_rejected=F.sum("records_rejected"),
     )
-    totals = {name: f"sum({name})" for name in ("executions", "failed_executions", "errors", "total_failed")}
-    return stack([jobs, _panel(rule_scorecard(events, rules), "rule", "rule_name", _OVERALL, **totals)])
+    totals = {name: F.sum(name) for name in ("executions", "failed_executions", "errors", "total_failed")}
+    panels = {"job": jobs, "rule": _panel(rule_scorecard(events, rules), "rule_name", **totals)}
+    return union_labelled("dimension", panels)
 
 
 def publish_dashboards(store: TableStore, events: DataFrame, rules: DataFrame) -> DataFrame:
     """Replace and return the measures over the store's warehouse and marts, and over a log of runs."""
-    warehouse = store.snapshot()
-    warehouse.require(SALES_MONTHLY)
-    dashboards = {
-        "executive": executive_measures(warehouse),
-        "analytical": analytical_measures(warehouse),
-        "governance": governance_measures(events, rules),
-    }
-    return store.replace(DASHBOARD_MEASURES, stack_labelled("dashboard", dashboards))
+    with store.draft() as draft:
+        draft.require(SALES_MONTHLY)
+        dashboards = {
+            "executive": lambda: executive_measures(draft),
+            "analytical": lambda: analytical_measures(draft),
+            "governance": lambda: governance_measures(events, rules),
+        }
+
+        def write(name: str) -> None:
+            draft.replace_slice(DASHBOARD_MEASURES, name, dashboards[name]().withColumn("dashboard", F.lit(name)))
+
+        for_each(store.spark, write, dashboards)
+    return draft.read(DASHBOARD_MEASURES)
 
 
 def dashboard_measures(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import seconds_between
+from starloom.functions.columns import quotient, sums_of
+from starloom.functions.dates import seconds_between, year_and_month
 from starloom.functions.money import cents, cents_or_null
 from starloom.functions.text import folded
-from starloom.operators.frames import summarize
+from starloom.operators.frames import union_all
 from starloom.operators.lookups import keep_known, lookup
 from starloom.sources.extracts import Extracts
 from starloom.sources.systems import Source
@@ -25,37 +26,40 @@ MINUTES_PER_DAY = 1440
 def _paid_per_copy(shop: Source) -> DataFrame:
     """The inventory rows that have payments, with their ``amount``."""
     rentals = paid_per_rental(shop["payment"]).join(shop["rental"], "rental_id")
-    return summarize(rentals, ["inventory_id"], amount="sum(amount)").join(shop["inventory"], "inventory_id")
+    return rentals.groupBy("inventory_id").agg(*sums_of("amount")).join(shop["inventory"], "inventory_id")
 
 
 def _film_categories(shop: Source) -> DataFrame:
-    """Each known film's known categories, with their ``name`` and the number of ``links`` to them."""
-    links = summarize(shop["film_category"], ["film_id", "category_id"], links="count(*)")
-    named = lookup(links, shop["category"].withColumnRenamed("id", "category_id"), "category_id", "inner")
-    return keep_known(named, "film_id", shop["film"], "film_id")
+    """Each known film's known categories, with their ``category_name`` and the number of ``links`` to them."""
+    links = shop["film_category"].groupBy("film_id", "category_id").agg(F.count("*").alias("links"))
+    names = shop["category"].selectExpr("id AS category_id", "name AS category_name")
+    return keep_known(lookup(links, names, "category_id", "inner"), "film_id", shop["film"], "film_id")
 
 
 def business_scale_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The numbers of customers and films."""
     shop = Extracts(spark, folder).rental
-    members = shop["customer"].selectExpr("true AS is_customer").union(shop["film"].selectExpr("false"))
-    return members.selectExpr("count_if(is_customer) AS total_customers", "count_if(NOT is_customer) AS total_films")
+    members = union_all([shop["customer"].selectExpr("1 AS customer"), shop["film"].selectExpr("1 AS film")])
+    return members.agg(F.count("customer").alias("total_customers"), F.count("film").alias("total_films"))
 
 
 def actor_film_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The actors by their number of film appearances, most first."""
     shop = Extracts(spark, folder).rental
-    appearances = summarize(shop["film_actor"], ["actor_id"], film_count="count(film_id)")
+    appearances = shop["film_actor"].groupBy("actor_id").agg(F.count("film_id").alias("film_count"))
     return shop["actor"].withColumnRenamed("id", "actor_id").join(appearances, "actor_id").orderBy(F.desc("film_count"))
 
 
 def customers_per_country(spark: SparkSession, folder: str) -> DataFrame:
     """The countries by their number of customers, most first."""
     shop = Extracts(spark, folder).rental
-    placed = lookup(shop["customer"], flat_addresses(shop, "inner"), "address_id", "inner")
-    spellings = summarize(placed, ["country"], customers="count(*)").selectExpr("*", f"{folded('country')} AS name")
-    countries = summarize(spellings, ["name"], country="min(country)", customer_count="sum(customers)")
-    return countries.drop("name").orderBy(F.desc("customer_count"))
+    spellings = lookup(shop["customer"], flat_addresses(shop, "inner"), "address_id", "inner").groupBy("country").count()
+    return (
+        spellings.groupBy(folded("country"))
+        .agg(F.min("country").alias("country"), F.sum("count").alias("customer_count"))
+        .select("country", "customer_count")
+        .orderBy(F.desc("customer_count"))
+    )
 
 
 def store_addresses(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,102 +72,117 @@ def store_addresses(spark: SparkSession, folder: str) -> DataFrame:
 def sales_per_store(spark: SparkSession, folder: str) -> DataFrame:
     """The stores by the payments for the copies that they own, highest first."""
     shop = Extracts(spark, folder).rental
-    sales = summarize(_paid_per_copy(shop), ["store_id"], total_sales=cents_or_null("sum(amount)"))
-    return sales.join(shop["store"].selectExpr("id AS store_id"), "store_id").orderBy(F.desc("total_sales"))
+    return (
+        _paid_per_copy(shop)
+        .groupBy("store_id")
+        .agg(cents_or_null(F.sum("amount")).alias("total_sales"))
+        .join(shop["store"].selectExpr("id AS store_id"), "store_id")
+        .orderBy(F.desc("total_sales"))
+    )
 
 
 def rental_date_range(spark: SparkSession, folder: str) -> DataFrame:
     """The times of the earliest and the latest rental."""
     rentals = Extracts(spark, folder).rental["rental"]
-    return rentals.selectExpr("min(rental_date) AS earliest_rental", "max(rental_date) AS latest_rental")
+    return rentals.agg(F.min("rental_date").alias("earliest_rental"), F.max("rental_date").alias("latest_rental"))
 
 
 def rentals_per_month(spark: SparkSession, folder: str) -> DataFrame:
     """The number of rentals in each month, with the undated ones in a first row of their own."""
-    rentals = Extracts(spark, folder).rental["rental"]
-    months = rentals.selectExpr("year(rental_date) AS year", "month(rental_date) AS month")
-    return summarize(months, ["year", "month"], rental_count="count(*)").orderBy("year", "month")
+    months = Extracts(spark, folder).rental["rental"].groupBy(*year_and_month("rental_date"))
+    return months.agg(F.count("*").alias("rental_count")).orderBy("year", "month")
 
 
 def total_rental_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """The sum of all payments, refunds included."""
     payments = payments_once(Extracts(spark, folder).rental["payment"], "amount")
-    return payments.selectExpr(f"{cents_or_null('sum(amount)')} AS total_revenue")
+    return payments.agg(cents_or_null(F.sum("amount")).alias("total_revenue"))
 
 
 def revenue_per_film_category(spark: SparkSession, folder: str) -> DataFrame:
     """The film categories by revenue, highest first. A payment counts in full for each category link of its film."""
     shop = Extracts(spark, folder).rental
-    films = summarize(_paid_per_copy(shop), ["film_id"], amount=cents_or_null("sum(amount)"))
-    spellings = summarize(films.join(_film_categories(shop), "film_id"), ["name"], amount="sum(amount * links)")
-    categories = summarize(
-        spellings.selectExpr("*", f"{folded('name')} AS category"),
-        ["category"],
-        category_name="min(name)",
-        total_revenue=cents_or_null("sum(amount)"),
+    spellings = (
+        _paid_per_copy(shop)
+        .groupBy("film_id")
+        .agg(cents_or_null(F.sum("amount")).alias("amount"))
+        .join(_film_categories(shop), "film_id")
+        .groupBy("category_name")
+        .agg(F.sum(F.col("amount") * F.col("links")).alias("amount"))
+    )
+    return (
+        spellings.groupBy(folded("category_name"))
+        .agg(F.min("category_name").alias("category_name"), cents_or_null(F.sum("amount")).alias("total_revenue"))
+        .select("category_name", "total_revenue")
+        .orderBy(F.desc("total_revenue"))
     )
-    return categories.drop("category").orderBy(F.desc("total_revenue"))
 
 
 def actor_category_film_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The number of films per actor name and category. Namesakes merge, and repeated links count."""
     shop = Extracts(spark, folder).rental
-    roles = lookup(shop["film_actor"], _film_categories(shop), "film_id", "inner")
-    counts = summarize(roles, ["actor_id", "name"], films="sum(links)").withColumnRenamed("name", "category_name")
     names = ["first_name", "last_name", "category_name"]
-    named = counts.join(shop["actor"].withColumnRenamed("id", "actor_id"), "actor_id").selectExpr(
-        "*", *(f"{folded(name)} AS folded_{name}" for name in names)
+    return (
+        lookup(shop["film_actor"], _film_categories(shop), "film_id", "inner")
+        .groupBy("actor_id", "category_name")
+        .agg(*sums_of("links"))
+        .join(shop["actor"].withColumnRenamed("id", "actor_id"), "actor_id")
+        .groupBy(*(folded(name).alias(f"folded_{name}") for name in names))
+        .agg(*(F.min(name).alias(name) for name in names), F.sum("links").alias("film_count"))
+        .orderBy("folded_first_name", "folded_last_name", F.desc("film_count"))
+        .select(*names, "film_count")
     )
-    groups = summarize(
-        named, [f"folded_{name}" for name in names], **{name: f"min({name})" for name in names}, film_count="sum(films)"
-    )
-    return groups.orderBy("folded_first_name", "folded_last_name", F.desc("film_count")).select(*names, "film_count")
 
 
 def store_attribution_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Each store's revenue by the copy that was rented, by the staff member who was paid, and by both."""
     shop = Extracts(spark, folder).rental
-    payments = payments_once(shop["payment"], "rental_id", "staff_id", "amount")
-    payments = lookup(payments, shop["staff"].selectExpr("id AS staff_id", "store_id AS till_store"), "staff_id")
-    payments = lookup(payments, shop["rental"].select("rental_id", "inventory_id"), "rental_id")
-    payments = lookup(payments, shop["inventory"].selectExpr("inventory_id", "store_id AS copy_store"), "inventory_id")
-    claims = payments.selectExpr(
-        "stack(2, copy_store, false, till_store, true) AS (store_id, at_till)",
-        "till_store = copy_store AS agreed",
-        "amount",
+    ways = ["via_inventory", "via_staff", "via_both"]
+    credited = (
+        payments_once(shop["payment"], "rental_id", "staff_id", "amount")
+        .transform(lookup, shop["staff"].selectExpr("id AS staff_id", "store_id AS via_staff"), "staff_id")
+        .transform(lookup, shop["rental"].select("rental_id", "inventory_id"), "rental_id")
+        .transform(lookup, shop["inventory"].selectExpr("inventory_id", "store_id AS via_inventory"), "inventory_id")
+        .withColumn("via_both", F.when(F.col("via_staff") == F.col("via_inventory"), F.col("via_staff")))
+        .unpivot("amount", ways, "way", "store_id")
+        .groupBy("store_id")
+        .agg(*(F.sum(F.when(F.col("way") == way, F.col("amount"))).alias(way) for way in ways))
+    )
+    return (
+        shop["store"]
+        .selectExpr("id AS store_id")
+        .join(credited, "store_id", "left")
+        .withColumns({way: cents(way) for way in ways})
+        .withColumn("gap", cents(F.col("via_staff") - F.col("via_inventory")))
     )
-    ways = {"via_inventory": "NOT at_till", "via_staff": "at_till", "via_both": "at_till AND agreed"}
-    totals = summarize(claims, ["store_id"], **{way: f"sum(amount) FILTER (WHERE {test})" for way, test in ways.items()})
-    stores = shop["store"].selectExpr("id AS store_id").join(totals, "store_id", "left")
-    revenue = stores.selectExpr("store_id", *(f"{cents(way)} AS {way}" for way in ways))
-    return revenue.selectExpr("*", f"{cents('via_staff - via_inventory')} AS gap")
 
 
 def rental_duration_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """How long copies really stay out, and how many come back overdue, per film category and year."""
     shop = Extracts(spark, folder).rental
     copies = lookup(shop["inventory"], shop["film"].select("film_id", "rental_duration"), "film_id", "inner")
-    rentals = lookup(shop["rental"].where("rental_date IS NOT NULL"), copies, "inventory_id", "inner").selectExpr(
-        "*",
-        "year(rental_date) AS year",
-        f"IF(return_date >= rental_date, {seconds_between('rental_date', 'return_date')} div 60, NULL) AS minutes",
-    )
-    films = summarize(
-        rentals,
-        ["film_id", "year"],
-        rentals="count(*)",
-        not_returned="count_if(return_date IS NULL)",
-        measured="count(minutes)",
-        all_minutes="sum(minutes)",
-        max_minutes="max(minutes)",
-        overdue=f"count_if(minutes > rental_duration * {MINUTES_PER_DAY}L)",
+    is_measured = F.col("return_date") >= F.col("rental_date")
+    allowed_minutes = F.col("rental_duration").cast("bigint") * MINUTES_PER_DAY
+    films = (
+        lookup(shop["rental"].where("rental_date IS NOT NULL"), copies, "inventory_id", "inner")
+        .withColumn("minutes", F.when(is_measured, quotient(seconds_between("rental_date", "return_date"), 60)))
+        .groupBy("film_id", F.year("rental_date").alias("year"))
+        .agg(
+            F.count("*").alias("rentals"),
+            F.count_if(F.isnull("return_date")).alias("not_returned"),
+            F.count("minutes").alias("measured"),
+            F.sum("minutes").alias("all_minutes"),
+            F.max("minutes").alias("max_minutes"),
+            F.count_if(F.col("minutes") > allowed_minutes).alias("overdue"),
+        )
     )
-    return summarize(
-        films.join(_film_categories(shop), "film_id"),
-        ["category_id", "year"],
-        rentals="sum(rentals)",
-        not_returned="sum(not_returned)",
-        avg_minutes="try_divide(sum(all_minutes), sum(measured))",
-        max_minutes="max(max_minutes)",
-        overdue="sum(overdue)",
+    return (
+        films.join(_film_categories(shop), "film_id")
+        .groupBy("category_id", "year")
+        .agg(
+            *sums_of("rentals", "not_returned"),
+            F.try_divide(F.sum("all_minutes"), F.sum("measured")).alias("avg_minutes"),
+            F.max("max_minutes").alias("max_minutes"),
+            *sums_of("overdue"),
+        )
     )

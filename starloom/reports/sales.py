@@ -2,77 +2,88 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from starloom.functions.money import NET_REVENUE, cents, cents_or_null
+from starloom.functions.columns import sums_of, total
+from starloom.functions.money import cents, cents_or_null, line_revenue
 from starloom.functions.text import folded
-from starloom.operators.frames import summarize
-from starloom.operators.lookups import keep_known, lookup
+from starloom.operators.lookups import lookup
 from starloom.sources.extracts import Extracts
 from starloom.sources.systems import Source
-from starloom.sources.views import catalogue, dated_lines, dated_order_totals, dated_orders
+from starloom.sources.views import catalogue, categorized_products, dated_lines, dated_order_totals, dated_orders
 
 TOP_PRODUCTS = 5
 
+PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+
 # A percentile's rank is off by at most one in this many orders.
 PERCENTILE_ACCURACY = 2000
 
-
-def categorized_products(orders: Source) -> DataFrame:
-    """The products that have a known category."""
-    products = orders["product"].selectExpr("id AS product_id", "name AS product_name", "category_id")
-    return keep_known(products, "category_id", orders["product_category"])
+_DRILL_PATH = ["year", "category_id", "supplier_country"]
 
 
 def executive_kpis_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue, orders and order value, with the year to date and the growth on the year before."""
-    orders = dated_order_totals(Extracts(spark, folder).orders, revenue=f"sum({NET_REVENUE})")
-    months = summarize(orders, ["year", "month"], revenue=cents("sum(revenue)"), order_count="count(*)")
-    year_before = "PARTITION BY month ORDER BY year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
-    figures = months.selectExpr(
-        "*",
-        f"{cents('revenue / order_count')} AS avg_order_value",
-        f"{cents('sum(revenue) OVER (PARTITION BY year ORDER BY month)')} AS revenue_ytd",
-        f"max(revenue) OVER ({year_before}) AS prior_year_revenue",
+    year_to_date = Window.partitionBy("year").orderBy("month")
+    year_before = Window.partitionBy("month").orderBy("year").rangeBetween(-1, -1)
+    growth = F.try_divide(F.col("revenue").cast("double"), "prior_year_revenue") - 1
+    return (
+        dated_order_totals(Extracts(spark, folder).orders, F.sum(line_revenue()).alias("value"))
+        .groupBy("year", "month")
+        .agg(cents(F.sum("value")).alias("revenue"), F.count("*").alias("order_count"))
+        .withColumns(
+            {
+                "avg_order_value": cents(F.col("revenue") / F.col("order_count")),
+                "revenue_ytd": cents_or_null(F.sum("revenue").over(year_to_date)),
+                "prior_year_revenue": F.max("revenue").over(year_before),
+            }
+        )
+        .withColumn("yoy_growth", growth)
     )
-    return figures.selectExpr("*", "try_divide(double(revenue), double(prior_year_revenue)) - 1 AS yoy_growth")
 
 
-def sales_drilldown_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Sales by year, category and supplier country (level 3), with subtotals up to the grand total (level 0).
+def _drilldown_cells(orders: Source) -> DataFrame:
+    """Sales at the finest level, with the number of orders that a cell adds to each of the levels.
 
     Distinct orders do not add up across groups. Rather than counting them anew at each level, one part of every
-    order is marked as its first, and one as its first in each category; those marks do add up.
+    order is marked as its first, and one as its first in each category; those marks do add up. An order has at
+    most one part per category and country, however many lines it has.
     """
-    orders = Extracts(spark, folder).orders
-    suppliers = orders["supplier"].selectExpr("id AS supplier_id", f"{folded('country')} AS supplier_country")
-    lines = lookup(orders["order_detail"], lookup(catalogue(orders), suppliers, "supplier_id"), "product_id", "inner")
-    place = ["category_id", "supplier_country"]
-    parts = summarize(lines, ["order_id", *place], revenue=f"sum({NET_REVENUE})", units="sum(quantity)")
-    marked = parts.join(dated_orders(orders["order_header"]), "order_id").selectExpr(
-        "*",
-        "row_number() OVER (PARTITION BY order_id ORDER BY category_id) AS part",
-        "rank() OVER (PARTITION BY order_id ORDER BY category_id) AS first_of_category",
-    )
-    cells = summarize(
-        marked,
-        ["year", *place],
-        revenue="sum(revenue)",
-        units="sum(units)",
-        orders="count(*)",
-        category_orders="count_if(part = first_of_category)",
-        whole_orders="count_if(part = 1)",
+    countries = orders["supplier"].select("id", folded("country")).toDF("supplier_id", "supplier_country")
+    products = lookup(catalogue(orders), countries, "supplier_id")
+    within_order = Window.partitionBy("order_id").orderBy("category_id")
+    return (
+        lookup(orders["order_detail"], products, "product_id", "inner")
+        .groupBy("order_id", "category_id", "supplier_country")
+        .agg(F.sum(line_revenue()).alias("revenue"), F.sum("quantity").alias("units"))
+        .withColumns({"part": F.row_number().over(within_order), "first_of_category": F.rank().over(within_order)})
+        .join(dated_orders(orders["order_header"]), "order_id")
+        .groupBy(*_DRILL_PATH)
+        .agg(
+            *sums_of("revenue", "units"),
+            F.count("*").alias("orders"),
+            F.count_if(F.col("part") == F.col("first_of_category")).alias("category_orders"),
+            F.count_if(F.col("part") == 1).alias("whole_orders"),
+        )
     )
-    levels = cells.selectExpr("explode(sequence(0, 3)) AS level", "*").selectExpr(
-        "* EXCEPT (year, category_id, supplier_country)",
-        *(f"IF(level >= {level}, {name}, NULL) AS {name}" for level, name in enumerate(["year", *place], start=1)),
-    )
-    return summarize(
-        levels,
-        ["level", "year", *place],
-        revenue=cents("sum(revenue)"),
-        units="coalesce(sum(units), 0)",
-        order_count="sum(CASE level WHEN 3 THEN orders WHEN 2 THEN category_orders ELSE whole_orders END)",
+
+
+def sales_drilldown_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales by year, category and supplier country (level 3), with subtotals up to the grand total (level 0)."""
+    level = F.col("level")
+    order_count = F.when(level == 3, F.col("orders")).when(level == 2, F.col("category_orders"))
+    return (
+        _drilldown_cells(Extracts(spark, folder).orders)
+        .rollup(*_DRILL_PATH)
+        .agg(
+            (len(_DRILL_PATH) - F.bit_count(F.grouping_id())).alias("level"),
+            cents(F.sum("revenue")).alias("revenue"),
+            total("units").alias("units"),
+            *sums_of("orders", "category_orders", "whole_orders"),
+        )
+        .withColumn("order_count", order_count.otherwise(F.col("whole_orders")))
+        .select("level", *_DRILL_PATH, "revenue", "units", "order_count")
     )
 
 
@@ -82,25 +93,34 @@ def top_products_per_category(spark: SparkSession, folder: str, top: int = TOP_P
     The ranking is kept apart from the totals, so that Spark cuts each task's rows to the top before shuffling them.
     """
     orders = Extracts(spark, folder).orders
-    yearly = summarize(dated_lines(orders), ["product_id", "year"], revenue=cents(f"sum({NET_REVENUE})"))
-    products = yearly.join(categorized_products(orders), "product_id")
-    position = "row_number() OVER (PARTITION BY year, category_id ORDER BY revenue DESC, product_id) AS position"
-    best = products.selectExpr("*", position).where(f"position <= {top}")
-    totals = summarize(products, ["year", "category_id"], total="sum(revenue)")
-    share = "try_divide(double(revenue), double(total)) AS category_share"
-    return best.join(totals, ["year", "category_id"]).selectExpr(
-        "year", "category_id", "position", "product_id", "product_name", "revenue", share
+    group = ["year", "category_id"]
+    products = (
+        dated_lines(orders)
+        .groupBy("product_id", "year")
+        .agg(cents(F.sum(line_revenue())).alias("revenue"))
+        .join(categorized_products(orders), "product_id")
+    )
+    position = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("revenue"), "product_id"))
+    totals = products.groupBy(*group).agg(F.sum("revenue").cast("double").alias("category_revenue"))
+    share = F.try_divide("revenue", "category_revenue").alias("category_share")
+    return (
+        products.withColumn("position", position)
+        .where(F.col("position") <= top)
+        .join(totals, group)
+        .select(*group, "position", "product_id", "product_name", "revenue", share)
     )
 
 
 def approx_order_value_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     """The estimated median, 90th and 99th percentile of order value per month; each is some order's value."""
-    orders = dated_order_totals(Extracts(spark, folder).orders, value=cents_or_null(f"sum({NET_REVENUE})"))
-    months = summarize(
-        orders.where("value IS NOT NULL"),
-        ["year", "month"],
-        order_count="count(*)",
-        in_cents=f"percentile_approx(bigint(value * 100), array(0.5, 0.9, 0.99), {PERCENTILE_ACCURACY})",
+    # The sketch works on doubles, which hold whole cents exactly.
+    value_in_cents = (cents_or_null(F.sum(line_revenue())) * 100).cast("bigint").alias("value")
+    estimates = F.percentile_approx("value", list(PERCENTILES.values()), PERCENTILE_ACCURACY)
+    percentiles = (cents(F.get("estimates", index) / 100).alias(name) for index, name in enumerate(PERCENTILES))
+    return (
+        dated_order_totals(Extracts(spark, folder).orders, value_in_cents)
+        .where("value IS NOT NULL")
+        .groupBy("year", "month")
+        .agg(F.count("*").alias("order_count"), estimates.cast("array<decimal(18,0)>").alias("estimates"))
+        .select("year", "month", "order_count", *percentiles)
     )
-    values = (f"{cents(f'in_cents[{index}] * 0.01')} AS {name}" for index, name in enumerate(("p50", "p90", "p99")))
-    return months.selectExpr("year", "month", "order_count", *values)

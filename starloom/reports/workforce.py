@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from starloom.functions.money import NET_REVENUE, cents
-from starloom.operators.frames import stack, stack_labelled, summarize
+from starloom.functions.columns import ColumnOrName, sums_of, total
+from starloom.functions.dates import month_number, year_and_month_of_number
+from starloom.functions.money import cents, line_revenue
+from starloom.operators.frames import union_all, union_labelled
 from starloom.operators.hierarchy import Hierarchy
 from starloom.operators.intervals import greatest_covering, without_overlaps
-from starloom.operators.lookups import keep_known, null_if_unknown
+from starloom.operators.lookups import null_if_unknown
 from starloom.runtime.concurrency import together
 from starloom.runtime.scratch import materialize
 from starloom.sources.extracts import Extracts
@@ -20,8 +23,10 @@ from starloom.sources.views import dated_order_totals, staffed_periods, with_dep
 # The first and last month that the headcount report shows, unless told otherwise.
 FIRST_MONTH, LAST_MONTH = date(2013, 1, 1), date(2024, 12, 1)
 
-# A period without an end covers every day, the one that marks open periods included.
-_NO_END = "coalesce(to_date, date_add(DATE '9999-12-31', 1))"
+
+def _period_end() -> Column:
+    """``to_date``, where a period without one covers every day, the one that marks open periods included."""
+    return F.coalesce("to_date", F.date_add(F.lit(date.max), 1))
 
 
 def payroll_by_department(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,28 +35,28 @@ def payroll_by_department(spark: SparkSession, folder: str) -> DataFrame:
     Of overlapping assignments the one that started last counts, then the lowest department id.
     """
     payroll = Extracts(spark, folder).payroll
-    assignments = with_departments(payroll, "dept_emp").selectExpr("* EXCEPT (to_date)", f"{_NO_END} AS to_date")
+    assignments = with_departments(payroll, "dept_emp").withColumn("to_date", _period_end())
     salaries = payroll["salary"].where("from_date IS NOT NULL").selectExpr("emp_no", "from_date AS day", "amount")
-    days = greatest_covering(
-        assignments,
-        salaries,
-        ["emp_no"],
-        "struct(from_date, ~department_id AS inverted_id)",
-        salary_rows="count(*)",
-        amount="sum(amount)",
-    )
-    placed = days.selectExpr("*", "year(day) AS year", "~winner.inverted_id AS department_id")
-    group = ["year", "department_id"]
-    employees = summarize(placed, ["emp_no", *group], salary_rows="sum(salary_rows)", amount="sum(amount)")
-    return summarize(
-        employees.join(payroll["employee"].select("emp_no"), "emp_no"),
-        group,
-        salary_rows="sum(salary_rows)",
-        employees="count(*)",
-        total_payroll=cents("sum(amount)"),
+    precedence = F.struct("from_date", F.bitwise_not("department_id").alias("lowest_first"), "department_id")
+    return (
+        greatest_covering(assignments, salaries, ["emp_no"], precedence, rows=F.count("*"), amount=F.sum("amount"))
+        .groupBy("emp_no", F.year("day").alias("year"), "winner.department_id")
+        .agg(*sums_of("rows", "amount"))
+        .join(payroll["employee"].select("emp_no"), "emp_no")
+        .groupBy("year", "department_id")
+        .agg(
+            F.sum("rows").alias("salary_rows"),
+            F.count("*").alias("employees"),
+            cents(F.sum("amount")).alias("total_payroll"),
+        )
     )
 
 
+def _first_month_from(day: ColumnOrName) -> Column:
+    """The number of the first month that starts on the day or after it."""
+    return month_number(F.year(day), F.month(day)) + (F.dayofmonth(day) > 1).cast("int")
+
+
 def department_headcount_monthly(
     spark: SparkSession, folder: str, first_month: date = FIRST_MONTH, last_month: date = LAST_MONTH
 ) -> DataFrame:
@@ -61,30 +66,28 @@ def department_headcount_monthly(
     month that it leaves, and a running sum over each department's months gives the counts.
     """
     payroll = Extracts(spark, folder).payroll
-    first, last = (month.year * 12 + month.month - 1 for month in (first_month, last_month))
-
-    def next_month_start(day: str) -> str:
-        return f"year({day}) * 12 + month({day}) - int(day({day}) = 1)"
-
+    first, last = (F.lit(month_number(month.year, month.month)) for month in (first_month, last_month))
     roles = {"headcount": staffed_periods(payroll, "dept_emp"), "managers": staffed_periods(payroll, "dept_manager")}
-    spans = stack_labelled("role", roles).where("from_date IS NOT NULL").selectExpr(
-        "*",
-        f"greatest({next_month_start('from_date')}, {first}) AS start",
-        f"least({next_month_start(_NO_END)}, {last + 1}) AS stop",
-    )
-    steps = without_overlaps(spans, ["emp_no", "department_id", "role"]).selectExpr(
-        "department_id", "role", "stack(2, start, 1, stop, -1) AS (month, step)"
-    )
-    grid = payroll["department"].selectExpr("id AS department_id", f"explode(sequence({first}, {last})) AS month")
-    months = summarize(
-        stack([grid, steps]).where(f"month <= {last}"),
-        ["department_id", "month"],
-        **{role: f"sum(IF(role = '{role}', step, 0))" for role in roles},
+    steps = (
+        union_labelled("role", roles)
+        .where("from_date IS NOT NULL")
+        .withColumn("start", F.greatest(_first_month_from("from_date"), first))
+        .withColumn("stop", F.least(_first_month_from(_period_end()), last + 1))
+        .transform(without_overlaps, ["emp_no", "department_id", "role"])
+        .selectExpr("department_id", "role", "stack(2, start, 1, stop, -1) AS (month_no, step)")
+        .where(F.col("month_no") <= last)
     )
-    return months.selectExpr(
-        "department_id",
-        "make_date(int(month div 12), month % 12 + 1, 1) AS month_start",
-        *(f"sum({role}) OVER (PARTITION BY department_id ORDER BY month) AS {role}" for role in roles),
+    grid = payroll["department"].select("id", F.explode(F.sequence(first, last))).toDF("department_id", "month_no")
+    so_far = Window.partitionBy("department_id").orderBy("month_no")
+    return (
+        union_all([grid, steps])
+        .groupBy("department_id", "month_no")
+        .agg(*(total(F.when(F.col("role") == role, F.col("step"))).alias(role) for role in roles))
+        .select(
+            "department_id",
+            F.make_date(*year_and_month_of_number("month_no"), F.lit(1)).alias("month_start"),
+            *(F.sum(role).over(so_far).alias(role) for role in roles),
+        )
     )
 
 
@@ -99,24 +102,33 @@ def employee_reporting_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
     links = reporting_lines(Extracts(spark, folder).orders)
     hierarchy = Hierarchy(links)
     rooted = hierarchy.rooted()
-    sizes = hierarchy.subtree_totals(rooted.selectExpr("node", "1L AS value"))
-    return links.join(rooted.join(sizes, "node"), "node", "left").selectExpr(
-        "node AS employee_id",
-        "parent AS manager_id",
-        "IF(top IS NULL, 'cycle', 'ok') AS status",
-        "top AS top_id",
-        "int(depth) AS depth",
-        "value - 1 AS team_size",
+    sizes = hierarchy.subtree_totals(rooted.withColumn("value", F.lit(1)))
+    return links.join(rooted.join(sizes, "node"), "node", "left").select(
+        F.col("node").alias("employee_id"),
+        F.col("parent").alias("manager_id"),
+        F.when(F.isnull("top"), "cycle").otherwise("ok").alias("status"),
+        F.col("top").alias("top_id"),
+        F.col("depth").cast("int"),
+        (F.col("value") - 1).alias("team_size"),
     )
 
 
 def sales_by_management_tree(spark: SparkSession, folder: str) -> DataFrame:
     """Each employee's own yearly revenue, and that of their whole team at any depth, themselves included."""
     orders = Extracts(spark, folder).orders
-    sales = dated_order_totals(orders, value=f"sum({NET_REVENUE})").withColumnRenamed("employee_id", "node")
-    own = keep_known(summarize(sales, ["node", "year"], value="sum(value)"), "node", orders["employee"])
-    hierarchy, own = together(spark, lambda: Hierarchy(reporting_lines(orders)), lambda: materialize(own, "own-sales"))
+    own_sales = (
+        dated_order_totals(orders, F.sum(line_revenue()).alias("value"))
+        .groupBy(F.col("employee_id").alias("node"), "year")
+        .agg(*sums_of("value"))
+        .join(orders["employee"].selectExpr("id AS node"), "node")
+    )
+    hierarchy, own = together(
+        spark, lambda: Hierarchy(reporting_lines(orders)), lambda: materialize(own_sales, "own-sales")
+    )
     teams = hierarchy.team_totals(own, by=("year",)).withColumnRenamed("value", "team")
-    return teams.join(own, ["node", "year"], "left").selectExpr(
-        "node AS employee_id", "year", f"{cents('value')} AS own_revenue", f"{cents('team')} AS team_revenue"
+    return teams.join(own, ["node", "year"], "left").select(
+        F.col("node").alias("employee_id"),
+        "year",
+        cents("value").alias("own_revenue"),
+        cents("team").alias("team_revenue"),
     )

@@ -9,6 +9,13 @@ class LoadRefused(RuntimeError):
     """The data failed a check that must pass before tables are published."""
 
 
+class NotFound(KeyError):
+    """A table, collection or rule of the given name does not exist."""
+
+    def __str__(self) -> str:
+        return self.args[0]
+
+
 class ConcurrentChange(RuntimeError):
     """Another job changed the same table while this one was running."""
 

@@ -4,19 +4,25 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` for a path, and the path as a Hadoop ``Path``."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 class Files:
-    """The file system that holds ``root``. All names are relative to that folder."""
+    """The files under ``root``. All names are relative to that folder."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = root.rstrip("/")
-        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._path_type(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._system, self._root = hadoop_path(spark, self.root)
 
-    def _path(self, name: str):
-        return self._path_type(f"{self.root}/{name}")
+    def _path(self, name: str) -> JavaObject:
+        return self._root.suffix(f"/{name}")
 
     def exists(self, name: str) -> bool:
         return self._system.exists(self._path(name))
@@ -39,14 +45,11 @@ class Files:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that must not exist yet. Readers see all of it or nothing."""
-        draft = f"{name}.{uuid.uuid4().hex}.draft"
-        stream = self._system.create(self._path(draft), False)
+        unfinished = self._path(f"{name}.{uuid.uuid4().hex}.unfinished")
+        stream = self._system.create(unfinished, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        self.move(draft, name)
-
-    def move(self, name: str, new_name: str) -> None:
-        if self.exists(new_name) or not self._system.rename(self._path(name), self._path(new_name)):
-            raise FileExistsError(f"cannot create {self.root}/{new_name}")
+        if self.exists(name) or not self._system.rename(unfinished, self._path(name)):
+            raise FileExistsError(f"cannot create {self.root}/{name}")

@@ -3,6 +3,8 @@
 A result that is read several times, or that would grow an iterative plan without end, is written out as
 Parquet and read back. Unlike a cache it survives the loss of executors, later steps read only the columns
 they need, and the optimizer sees its true size.
+
+Each such table gets a new folder with a random name. Those folders are all that the library ever removes.
 """
 
 from __future__ import annotations
@@ -14,13 +16,18 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.runtime.files import hadoop_path
+from starloom.runtime.session import is_local
+
+NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can read and write")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="starloom-"))
     return context.getCheckpointDir()
@@ -31,17 +38,28 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark)}/starloom/{purpose}-{uuid.uuid4().hex}"
 
 
+def _written(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.options(**NO_SUCCESS_MARKER).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into a scratch folder and return the stored copy."""
-    folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    """Compute ``rows`` once and return a stored copy, which lasts until the application ends."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, purpose)
+    copy = _written(spark, rows, folder)
+    file_system, own_folder = hadoop_path(spark, folder)
+    file_system.deleteOnExit(own_folder)
+    return copy
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for one block, leaving no files behind. Lost parts are computed again."""
+def spooled(spark: SparkSession, rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Compute ``rows`` once into a copy, read by ``spark``, which lasts until the block ends."""
+    folder = scratch_folder(spark, purpose)
+    copy = _written(spark, rows, folder)
     try:
-        yield rows.persist()
+        yield copy
     finally:
-        rows.unpersist()
+        file_system, own_folder = hadoop_path(spark, folder)
+        file_system.delete(own_folder, True)

@@ -4,49 +4,52 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Joins carry no broadcast hints for data that grows. Adaptive execution picks the strategy from measured
-# sizes, and splits a hot partition even where that costs a further shuffle. With few partitions, a key that
-# holds a third of the rows stays below Spark's default of five times the median, hence the lower factor.
-ADAPTIVE_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+from pyspark.sql import SparkSession
+
+JOB_SETTINGS = {
+    # Joins carry no broadcast hints for data that grows. Adaptive execution picks the strategy from measured
+    # sizes, and splits a hot partition even where that costs a further shuffle. With few partitions, a key that
+    # holds a third of the rows stays below Spark's default of five times the median, hence the lower factor.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Ten years of monthly folders are listed directly; only more than that is worth a job of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "120",
+    # A stream remembers every payment that it has seen, so its state belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-
-def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Fill in the adaptive settings that the session leaves open; what the caller has set stays."""
-    for key, value in ADAPTIVE_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+# These can only be chosen when the application starts. A load runs a few hundred small plans, more than the
+# default cache of generated code holds, and noting the Python line behind each column slows down building them.
+APPLICATION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
-def open_session(app_name: str) -> SparkSession:
-    """The session of a command-line run. Master and resources come from ``spark-submit``."""
-    settings = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return apply_defaults(SparkSession.builder.appName(app_name).config(map=settings).getOrCreate())
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
-def isolated_session(spark: SparkSession, views: Mapping[str, DataFrame]) -> SparkSession:
-    """A sibling session with the same settings and only the given views, leaving the caller's views alone."""
-    sibling = spark.newSession()
-    inherited = sibling.conf.getAll
-    for key, value in spark.conf.getAll.items():
-        if inherited.get(key) != value and sibling.conf.isModifiable(key):
-            sibling.conf.set(key, value)
-    for name, rows in views.items():
-        in_session(sibling, rows).createTempView(name)
-    return sibling
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = JOB_SETTINGS) -> SparkSession:
+    """Fill in the settings that the session leaves open; what the caller has set stays."""
+    for key, value in defaults.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
-def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
-    """A frame of another session as one of ``spark``. A union belongs to the session of its first part."""
-    return spark.range(0).select(*(F.lit(None).alias(name) for name in rows.columns)).where("false").union(rows)
+def open_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """The active session, or else a new one. On a cluster, master and resources come from ``spark-submit``."""
+    builder = SparkSession.builder.appName(app_name).config(map={**APPLICATION_SETTINGS, **(settings or {})})
+    spark = SparkSession.getActiveSession() or builder.getOrCreate()
+    if is_local(spark):
+        apply_defaults(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
+    return apply_defaults(spark)

@@ -4,10 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BinaryType, DateType, DecimalType, StructField, TimestampNTZType, TimestampType
-
-from starloom.functions.text import quoted, valid_text
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DataType, DateType, DecimalType, TimestampNTZType, TimestampType
+
+from starloom.functions.columns import quoted
+from starloom.functions.text import valid_text
+from starloom.runtime.errors import NotFound
+from starloom.runtime.scratch import scratch_folder
 from starloom.sources.store import TableStore
 from starloom.sources.systems import System
 from starloom.sources.table import Table
@@ -24,21 +28,20 @@ _JSON_OPTIONS = {
 _STORED_AS = {"binary": "string", "date": "timestamp_ntz"}
 
 
-def document_store(spark: SparkSession, root: str | None = None) -> TableStore:
-    """A store whose tables are collections of documents, one JSON object per line."""
-    return TableStore(spark, root, "json", _JSON_OPTIONS)
+def document_store(spark: SparkSession, landing_zone: str | None, source_name: str) -> TableStore:
+    """One source's collections, one JSON object per line, in its folder of a landing zone or of a scratch folder."""
+    landing_zone = landing_zone or scratch_folder(spark, "documents")
+    return TableStore(spark, f"{landing_zone.rstrip('/')}/{source_name.lower()}", "json", _JSON_OPTIONS)
 
 
-def _document_value(field: StructField, keep_time_of_day: bool) -> str:
-    name = quoted(field.name)
-    if isinstance(field.dataType, BinaryType):
+def _converted(name: str, kind: DataType, keep_time_of_day: bool) -> Column | None:
+    if isinstance(kind, BinaryType):
         return valid_text(name)
-    if isinstance(field.dataType, DecimalType):
-        return f"double({name})"
-    is_timestamp = isinstance(field.dataType, (TimestampNTZType, TimestampType))
-    if isinstance(field.dataType, DateType) or (is_timestamp and not keep_time_of_day):
-        return f"CAST(date({name}) AS timestamp_ntz)"
-    return name
+    if isinstance(kind, DecimalType):
+        return F.col(name).cast("double")
+    if isinstance(kind, DateType) or (isinstance(kind, (TimestampNTZType, TimestampType)) and not keep_time_of_day):
+        return F.col(name).cast("date").cast("timestamp_ntz")
+    return None
 
 
 def as_documents(rows: DataFrame, keep_time_of_day: bool) -> DataFrame:
@@ -47,8 +50,8 @@ def as_documents(rows: DataFrame, keep_time_of_day: bool) -> DataFrame:
     Decimals become doubles, bytes become text and dates become timestamps at midnight. Timestamps are cut to
     midnight too, unless ``keep_time_of_day``.
     """
-    values = (f"{_document_value(field, keep_time_of_day)} AS {quoted(field.name)}" for field in rows.schema)
-    return rows.selectExpr(*values)
+    values = {field.name: _converted(quoted(field.name), field.dataType, keep_time_of_day) for field in rows.schema}
+    return rows.withColumns({name: value for name, value in values.items() if value is not None})
 
 
 def collection_for(name: str, documents: DataFrame) -> Table:
@@ -63,15 +66,19 @@ class CopiedSystem(Mapping):
         self.snapshot = store.snapshot()
         self.system = system
 
+    @classmethod
+    def in_landing_zone(cls, spark: SparkSession, landing_zone: str, system: System) -> CopiedSystem:
+        return cls(document_store(spark, landing_zone, system.label), system)
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self.snapshot.table_names() and not self.system.may_lack(name):
-            raise KeyError(f"{self.snapshot.store.root} holds no collection {name!r}")
+            raise NotFound(f"{self.snapshot.store.root} holds no collection {name!r}")
         if name not in self.system.table_names:
             return self.snapshot.read(self.snapshot.table(name))
         types = self.system.column_types(name)
         ddl = ", ".join(f"{column} {_STORED_AS.get(kind, kind)}" for column, kind in types.items())
-        values = (f"date({column}) AS {column}" if kind == "date" else column for column, kind in types.items())
-        return self.snapshot.read(Table(name, ddl)).selectExpr(*values)
+        days = {column: F.col(column).cast("date") for column, kind in types.items() if kind == "date"}
+        return self.snapshot.read(Table(name, ddl)).withColumns(days)
 
     def __iter__(self) -> Iterator[str]:
         return iter(self.snapshot.table_names())

@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.runtime.errors import NotFound
 from starloom.runtime.files import Files
 from starloom.runtime.session import apply_defaults
 from starloom.sources.systems import FILES, ORDERS, PAYROLL, RENTAL, RULE_REGISTRY, System
@@ -24,12 +25,13 @@ class Extracts:
         self.spark = apply_defaults(spark)
         self.folder = folder.rstrip("/")
         self._opened: dict[str, DataFrame] = {}
+        self._sources = {system: ExtractedSystem(self, system) for system in (RENTAL, ORDERS, PAYROLL)}
         self.rental = self.source(RENTAL)
         self.orders = self.source(ORDERS)
         self.payroll = self.source(PAYROLL)
 
     def source(self, system: System) -> ExtractedSystem:
-        return ExtractedSystem(self, system)
+        return self._sources[system]
 
     def file(self, name: str) -> DataFrame:
         """A whole file as delivered. One that no system declares is read with its own schema."""
@@ -74,7 +76,7 @@ class ExtractedSystem(Mapping):
         if name not in self.system.own_files and name in self.found_collections:
             return self.extracts.collection(self.system.open_file, name)
         if name not in self.system.own_files:
-            raise KeyError(f"the {self.system.label} source has no table {name!r}")
+            raise NotFound(f"the {self.system.label} source has no table {name!r}")
         return self.extracts.file(name)
 
     def __contains__(self, name: object) -> bool:

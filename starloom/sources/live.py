@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType
 
-from starloom.functions.text import quoted
+from starloom.functions.columns import quoted
 
 
 class _BaseTables(Mapping):

@@ -25,12 +25,16 @@ from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from starloom.runtime.errors import ConcurrentChange, LoadRefused
+from starloom.runtime.errors import ConcurrentChange, NotFound
 from starloom.runtime.files import Files
-from starloom.runtime.scratch import scratch_folder
+from starloom.runtime.scratch import NO_SUCCESS_MARKER, scratch_folder
 from starloom.sources.table import Table
 
+# After this many appends to a table, their small files are gathered into one slice.
+APPENDS_BEFORE_GATHERING = 100
+
 _WHOLE = "all"
+_APPENDED = "appended/"
 _LISTINGS = "_listings"
 
 
@@ -54,6 +58,8 @@ class Snapshot:
 
     def table(self, name: str) -> Table:
         """A stored table as it was declared when it was last written."""
+        if name not in self._tables:
+            raise NotFound(f"{self.store.root} holds no table {name}")
         entry = self._tables[name]
         return Table(name, entry["ddl"], entry["slice_by"])
 
@@ -63,8 +69,7 @@ class Snapshot:
 
     def require(self, table: Table) -> None:
         """Refuse to go on without a table, for jobs to which a wrong path would look like an empty business."""
-        if table.name not in self._tables:
-            raise LoadRefused(f"{self.store.root} holds no table {table.name}")
+        self.table(table.name)
 
     def read(self, table: Table, slices: Iterable[str] | None = None) -> DataFrame:
         """The table, or some of its slices, with the declared schema. What was never written is empty."""
@@ -75,6 +80,10 @@ class Snapshot:
         reader = self.spark.read.format(self.store.file_format).schema(table.ddl)
         return reader.load(sorted(f"{self.store.root}/{stored[name]}" for name in names))
 
+    def read_all(self) -> dict[str, DataFrame]:
+        """Every stored table by its name."""
+        return {name: self.read(self.table(name)) for name in self.table_names()}
+
 
 class Draft(Snapshot):
     """A snapshot that can be written to, from several threads, and that sees its own writes."""
@@ -101,7 +110,7 @@ class Draft(Snapshot):
         """Replace some slices of a table that has ``slice_by``. Those that get no rows disappear."""
         names, folder = set(names), self._new_folder(table)
         # Rebalancing gathers a slice into few files, yet spreads one that is too large for a task.
-        sliced = table.conform(rows).selectExpr("*", f"{table.slice_name} AS slice").hint("rebalance", "slice")
+        sliced = table.conform(rows).withColumn("slice", table.slice_name()).hint("rebalance", "slice")
         self._writer(sliced).partitionBy("slice").save(f"{self.store.root}/{folder}")
         found = self.store.files.names(f"{folder}/slice=*")
         written = {name.removeprefix("slice="): f"{folder}/{name}" for name in found}
@@ -111,21 +120,19 @@ class Draft(Snapshot):
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows and return them as stored."""
-        return self.replace_slice(table, uuid.uuid4().hex, rows)
-
-    def frozen(self) -> Snapshot:
-        """The tables as they stand in the draft now, unaffected by its later writes."""
-        frozen = Snapshot(self.store)
-        with self._lock:
-            frozen._tables = dict(self._tables)
-        return frozen
+        earlier = [name for name in self.slices(table) if name.startswith(_APPENDED)]
+        if len(earlier) >= APPENDS_BEFORE_GATHERING:
+            self.replace_slice(table, uuid.uuid4().hex, self.read(table, earlier), dropping=earlier)
+        return self.replace_slice(table, _APPENDED + uuid.uuid4().hex, rows)
 
     def clear(self, table: Table) -> None:
         """Leave the table without rows."""
         self._list(table, {}, self.slices(table))
 
     def _new_folder(self, table: Table) -> str:
-        return f"{re.sub(r'[^A-Za-z0-9]+', '_', table.name).strip('_')[:100] or 'table'}/{uuid.uuid4().hex}"
+        # A copied table is named by its source, and that name may hold anything.
+        plain_name = re.sub("[^A-Za-z0-9]+", "_", table.name).strip("_")[:100] or "table"
+        return f"{plain_name}/{uuid.uuid4().hex}"
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.store.file_format).options(**self.store.write_options)
@@ -159,7 +166,7 @@ class TableStore:
         self.root = self.files.root
         self.file_format = file_format
         # The listing tells which folders are complete, so they need no marker file.
-        self.write_options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false", **(write_options or {})}
+        self.write_options = {**NO_SUCCESS_MARKER, **(write_options or {})}
 
     def snapshot(self) -> Snapshot:
         return Snapshot(self)

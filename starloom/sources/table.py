@@ -5,10 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.functions.text import quoted
+from starloom.functions.columns import quoted
 
 
 @dataclass(frozen=True)
@@ -35,10 +36,9 @@ class Table:
     def key(self) -> str:
         return self.ddl.split()[0]
 
-    @property
-    def slice_name(self) -> str:
-        """The SQL for the name of the slice that holds a row."""
-        return f"coalesce(string({self.slice_by}), 'none')"
+    def slice_name(self) -> Column:
+        """The name of the slice that holds a row."""
+        return F.coalesce(F.expr(self.slice_by).cast("string"), F.lit("none"))
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Exactly the declared columns and types. Absent columns are null; a null in a required one fails."""
@@ -54,5 +54,4 @@ class Table:
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """The table without rows, in a form that the optimizer knows to be empty."""
-        nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in self.schema)
-        return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+        return spark.range(1).select().to(self.schema.toNullable()).where("false")

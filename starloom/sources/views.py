@@ -6,26 +6,27 @@ the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from starloom.functions.dates import date_key
+from starloom.functions.columns import ColumnOrName, sums_of
+from starloom.functions.dates import date_key, year_and_month
 from starloom.functions.text import folded
-from starloom.operators.frames import summarize
 from starloom.operators.lookups import keep_known, lookup, null_if_unknown
 from starloom.sources.systems import Source
 
 LINE_MEASURES = ["unit_price", "quantity", "discount"]
 
 
-def payments_once(payments: DataFrame, *columns: str) -> DataFrame:
-    """``payment_id`` and the given expressions, once per payment. A retried delivery repeats a row exactly."""
-    return payments.selectExpr("payment_id", *columns).distinct()
+def payments_once(payments: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    """``payment_id`` and the given columns, once per payment. A retried delivery repeats a row exactly."""
+    return payments.select("payment_id", *columns).distinct()
 
 
 def paid_per_rental(payments: DataFrame) -> DataFrame:
     """``amount``, the sum of the payments, for each ``rental_id`` that has any; null if none has an amount."""
     paid = payments_once(payments.where("rental_id IS NOT NULL"), "rental_id", "amount")
-    return summarize(paid, ["rental_id"], amount="sum(amount)")
+    return paid.groupBy("rental_id").agg(*sums_of("amount"))
 
 
 def places(shop: Source, how: str = "left") -> DataFrame:
@@ -39,22 +40,20 @@ def flat_addresses(shop: Source, how: str = "left") -> DataFrame:
     return lookup(shop["address"].withColumnRenamed("id", "address_id"), places(shop, how), "city_id", how)
 
 
+def version_in_force() -> list[Column]:
+    """The aggregates that take an order's attributes from its header with the highest ``doc_id``, nulls too."""
+    return [F.max_by(column, "doc_id").alias(column) for column in ("customer_code", "employee_id", "order_date")]
+
+
 def current_orders(headers: DataFrame) -> DataFrame:
-    """Each order's version in force, the one with the highest ``doc_id``."""
-    latest = {column: f"max_by({column}, doc_id)" for column in ("customer_code", "employee_id", "order_date")}
-    return summarize(headers, ["order_id"], **latest)
+    """Each order with the attributes of its version in force."""
+    return headers.groupBy("order_id").agg(*version_in_force())
 
 
 def dated_orders(headers: DataFrame) -> DataFrame:
-    """The current orders that have a date, with ``employee_id``, ``date_key``, ``year`` and ``month``."""
+    """The current orders that have a date, with ``employee_id``, ``order_date``, ``year`` and ``month``."""
     dated = current_orders(headers).where("order_date IS NOT NULL")
-    return dated.selectExpr(
-        "order_id",
-        "employee_id",
-        f"{date_key('order_date')} AS date_key",
-        "year(order_date) AS year",
-        "month(order_date) AS month",
-    )
+    return dated.select("order_id", "employee_id", "order_date", *year_and_month("order_date"))
 
 
 def dated_lines(orders: Source) -> DataFrame:
@@ -62,33 +61,38 @@ def dated_lines(orders: Source) -> DataFrame:
     return lookup(orders["order_detail"], dated_orders(orders["order_header"]), "order_id", "inner")
 
 
-def dated_order_totals(orders: Source, **aggregates: str) -> DataFrame:
-    """The :func:`dated_orders` that have lines, with the named SQL aggregates over those lines.
+def dated_order_totals(orders: Source, *aggregates: Column) -> DataFrame:
+    """The :func:`dated_orders` that have lines, with the aggregates over those lines.
 
     Figures that need no product start here: the lines are combined before any shuffle, and their totals are
     partitioned like the current orders that they are joined to.
     """
-    totals = summarize(orders["order_detail"], ["order_id"], **aggregates)
+    totals = orders["order_detail"].groupBy("order_id").agg(*aggregates)
     return totals.join(dated_orders(orders["order_header"]), "order_id")
 
 
+def _products(orders: Source) -> DataFrame:
+    return orders["product"].selectExpr("id AS product_id", "name AS product_name", "category_id", "supplier_id")
+
+
 def catalogue(orders: Source) -> DataFrame:
     """The products by ``product_id``, with ``category_id`` null unless that category exists."""
-    products = orders["product"].selectExpr("id AS product_id", "name AS product_name", "category_id", "supplier_id")
-    return null_if_unknown(products, "category_id", orders["product_category"])
+    return null_if_unknown(_products(orders), "category_id", orders["product_category"])
+
+
+def categorized_products(orders: Source) -> DataFrame:
+    """The products that have a known category, by ``product_id``."""
+    return keep_known(_products(orders), "category_id", orders["product_category"])
 
 
-def code_owners(
-    members: DataFrame, result: str, code: str = "code", member_id: str = "id", value: str = "id"
-) -> DataFrame:
-    """For each folded ``code``, the ``value`` of the member with the lowest id that has it, named ``result``."""
-    coded = members.selectExpr(f"{folded(code)} AS code", f"{member_id} AS id", f"{value} AS value")
-    return summarize(coded.where("code IS NOT NULL"), ["code"], **{result: "min_by(value, id)"})
+def code_owners(members: DataFrame, result: str) -> DataFrame:
+    """For each folded ``code``, the lowest ``id`` among the members that have it, under the name ``result``."""
+    return members.groupBy(folded("code").alias("code")).agg(F.min("id").alias(result))
 
 
 def lookup_code(rows: DataFrame, code: str, owners: DataFrame, how: str = "left") -> DataFrame:
     """Add the column of the :func:`code_owners` whose code equals the rows', case and trailing blanks aside."""
-    return lookup(rows.selectExpr("*", f"{folded(code)} AS code"), owners, "code", how).drop("code")
+    return lookup(rows.withColumn("code", folded(code)), owners, "code", how).drop("code")
 
 
 def with_departments(payroll: Source, collection: str) -> DataFrame:
@@ -107,4 +111,4 @@ def staffed_periods(payroll: Source, collection: str) -> DataFrame:
 def dated_salaries(payroll: Source) -> DataFrame:
     """The salaries of known employees that have a start, as ``date_key`` and ``amount``."""
     salaries = staffed_periods(payroll, "salary").where("from_date IS NOT NULL")
-    return salaries.selectExpr(f"{date_key('from_date')} AS date_key", "amount")
+    return salaries.select(date_key("from_date").alias("date_key"), "amount")

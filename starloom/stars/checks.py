@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starloom.governance.runs import RunLog
-from starloom.operators.frames import stack, stack_labelled
+from starloom.governance.runs import Run, RunLog
+from starloom.operators.frames import union_all, union_labelled
 from starloom.operators.lookups import keep_known
 from starloom.sources.extracts import Extracts
 from starloom.sources.store import TableStore
 from starloom.sources.systems import Source
-from starloom.stars import facts, tables
-from starloom.stars.dimensions import member_id, members
+from starloom.stars import facts, rejections, tables
+from starloom.stars.dimensions import keyed_by_id, member_id, members
 from starloom.stars.load import load_stars
 
 
@@ -20,31 +21,36 @@ def lookup_violations(shop: Source) -> DataFrame:
 
     A row that would give no fact row anyway, such as a link of an unknown film, is no violation.
     """
-    dimensions = {table: members(shop, table) for star in facts.STARS for table in star.dimensions}
+    dimensions = keyed_by_id(shop, (table for star in facts.STARS for table in star.dimensions))
     actors, categories = (links.where("film_key IS NOT NULL") for links in facts.film_links(shop, dimensions))
     categorized = keep_known(actors, "film_id", shop["film_category"].select("film_id").distinct(), "film_id")
     at_till, for_film = facts.till_payments(shop, dimensions), facts.film_payments(shop, dimensions)
-    return stack(
+    return union_all(
         [
-            facts.violations(at_till, "payment", "payment_id", *facts.TILL_REASONS),
-            facts.violations(for_film, "payment", "payment_id", facts.UNKNOWN_INVENTORY_STORE),
-            facts.violations(categories, "film_category", "id", facts.UNKNOWN_CATEGORY),
-            facts.violations(categorized, "film_actor", "id", facts.UNKNOWN_ACTOR),
+            rejections.TILL_PAYMENTS.rejected(at_till),
+            rejections.FILM_PAYMENTS.only(rejections.UNKNOWN_INVENTORY_STORE).rejected(for_film),
+            rejections.CATEGORY_LINKS.only(rejections.UNKNOWN_CATEGORY).rejected(categories),
+            rejections.ACTOR_LINKS.only(rejections.UNKNOWN_ACTOR).rejected(categorized),
         ]
     )
 
 
-def star_strict_lookup_check(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Load the stars only if no row lacks a parent. Store and return the violations, and log the run's status."""
-    shop, store = Extracts(spark, folder).rental, TableStore(spark, target)
+def load_stars_strictly(shop: Source, store: TableStore) -> Run:
+    """In a logged run, store the :func:`lookup_violations`, and load the stars only if there are none."""
     with RunLog(store).run("Strict_Star_Load") as run:
-        found = store.replace(tables.LOOKUP_VIOLATIONS, lookup_violations(shop))
-        run.records_rejected = found.count()
+        run.records_rejected = store.replace(tables.LOOKUP_VIOLATIONS, lookup_violations(shop)).count()
         if run.records_rejected:
-            run.fail(f"Nothing was published: {run.records_rejected} mandatory lookups failed.")
+            run.abort(f"Nothing was published: {run.records_rejected} mandatory lookups failed.")
         else:
             load_stars(shop, store)
-    return found
+    return run
+
+
+def star_strict_lookup_check(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Try a strict load of the stars, and return the rows whose missing parent or date prevents it."""
+    store = TableStore(spark, target)
+    load_stars_strictly(Extracts(spark, folder).rental, store)
+    return store.read(tables.LOOKUP_VIOLATIONS)
 
 
 def star_column_length_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,10 +58,12 @@ def star_column_length_check(spark: SparkSession, folder: str) -> DataFrame:
     shop = Extracts(spark, folder).rental
     lengths = {}
     for table, limits in tables.TEXT_LIMITS.items():
-        cases = ", ".join(f"'{column}', char_length(rtrim({column})), {limit}" for column, limit in limits.items())
-        lengths[table.name] = members(shop, table).selectExpr(
-            f"{member_id(table)} AS source_id",
-            f"stack({len(limits)}, {cases}) AS (column_name, value_length, max_length)",
+        texts = members(shop, table).unpivot(member_id(table), list(limits), "column_name", "text")
+        limit_of = F.map_from_arrays(F.lit(list(limits)), F.lit(list(limits.values())))
+        lengths[table.name] = texts.select(
+            "column_name",
+            F.col(member_id(table)).alias("source_id"),
+            F.char_length(F.rtrim("text")).alias("value_length"),
+            limit_of[F.col("column_name")].alias("max_length"),
         )
-    too_long = stack_labelled("table_name", lengths).where("value_length > max_length")
-    return too_long.select("table_name", "column_name", "source_id", "value_length", "max_length")
+    return union_labelled("table_name", lengths).where("value_length > max_length")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.operators.keys import with_sequence
 from starloom.operators.lookups import lookup
@@ -10,6 +13,9 @@ from starloom.sources.systems import Source
 from starloom.sources.table import Table
 from starloom.sources.views import flat_addresses
 
+# The rows of some dimensions, each with at least its key and its member id.
+Dimensions = Mapping[Table, DataFrame]
+
 
 def member_id(dimension: Table) -> str:
     """The column that holds a member's id in the source, such as ``store_id``."""
@@ -25,12 +31,16 @@ def _with_place(rows: DataFrame, shop: Source, dimension: Table) -> DataFrame:
 
 
 def members(shop: Source, dimension: Table) -> DataFrame:
-    """A dimension's rows with each member's id standing in for its key, which is all that checks need."""
-    rows = _source_rows(shop, dimension).selectExpr(f"{member_id(dimension)} AS {dimension.key}", "*")
-    return _with_place(rows, shop, dimension)
+    """A dimension's rows without their keys."""
+    return _with_place(_source_rows(shop, dimension), shop, dimension)
 
 
 def keyed_members(shop: Source, dimension: Table) -> DataFrame:
     """A dimension's rows with their surrogate keys."""
     rows = with_sequence(_source_rows(shop, dimension), dimension.key, [member_id(dimension)])
     return _with_place(rows, shop, dimension)
+
+
+def keyed_by_id(shop: Source, dimensions: Iterable[Table]) -> Dimensions:
+    """Dimensions in which each member's id stands in for its key, which is enough to tell whether it exists."""
+    return {table: _source_rows(shop, table).withColumn(table.key, F.col(member_id(table))) for table in dimensions}

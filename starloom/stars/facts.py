@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_key
-from starloom.operators.frames import stack, summarize
+from starloom.operators.frames import literal_rows
 from starloom.operators.keys import with_sequence
 from starloom.operators.lookups import lookup
 from starloom.runtime.scratch import materialize
@@ -17,56 +17,24 @@ from starloom.sources.systems import Source
 from starloom.sources.table import Table
 from starloom.sources.views import payments_once
 from starloom.stars import tables
-from starloom.stars.dimensions import member_id
-
-Dimensions = Mapping[Table, DataFrame]
+from starloom.stars.dimensions import Dimensions, member_id
+from starloom.stars.rejections import ACTOR_LINKS, CATEGORY_LINKS, FILM_PAYMENTS, TILL_PAYMENTS, Screening
 
 # The most fact rows that one row expands to. More repeats than that are split, and spread across tasks.
 REPEATS_PER_ROW = 10_000
 
 
-class Reason(NamedTuple):
-    """Why a row cannot be loaded: the SQL condition, and the column with the id that was not found."""
-
-    name: str
-    condition: str
-    missing_id: str = "NULL"
-
-
-NO_DATE = Reason("no_date", "date_key IS NULL")
-UNKNOWN_CUSTOMER = Reason("unknown_customer", "customer_key IS NULL", "customer_id")
-UNKNOWN_STAFF = Reason("unknown_staff", "is_staff IS NULL", "staff_id")
-UNKNOWN_STAFF_STORE = Reason("unknown_staff_store", "is_staff AND store_key IS NULL", "store_id")
-UNKNOWN_INVENTORY_STORE = Reason("unknown_inventory_store", "store_key IS NULL", "store_id")
-UNKNOWN_FILM = Reason("unknown_film", "film_key IS NULL", "film_id")
-UNKNOWN_ACTOR = Reason("unknown_actor", "actor_key IS NULL", "actor_id")
-UNKNOWN_CATEGORY = Reason("unknown_category", "category_key IS NULL", "category_id")
-
-TILL_REASONS = (NO_DATE, UNKNOWN_CUSTOMER, UNKNOWN_STAFF, UNKNOWN_STAFF_STORE)
-
-
-def violations(rows: DataFrame, collection: str, source_id: str, *reasons: Reason) -> DataFrame:
-    """``collection``, ``source_id``, ``reason`` and ``missing_id`` for every reason that applies to a row."""
-    cases = ", ".join(f"{condition}, '{name}', bigint({missing_id})" for name, condition, missing_id in reasons)
-    checked = rows.where(" OR ".join(reason.condition for reason in reasons)).selectExpr(
-        f"'{collection}' AS collection",
-        f"{source_id} AS source_id",
-        f"stack({len(reasons)}, {cases}) AS (applies, reason, missing_id)",
-    )
-    return checked.where("applies").drop("applies")
-
-
-def loadable(rows: DataFrame, *reasons: Reason) -> DataFrame:
-    """The rows to which none of the reasons applies."""
-    return rows.where(f"({' OR '.join(reason.condition for reason in reasons)}) IS NOT TRUE")
-
-
 def _with_key(rows: DataFrame, dimensions: Dimensions, dimension: Table, how: str = "left") -> DataFrame:
     column = member_id(dimension)
     return lookup(rows, dimensions[dimension].select(column, dimension.key), column, how)
 
 
-def payments_at_till(payments: DataFrame, staff: DataFrame, dimensions: Dimensions) -> DataFrame:
+def till_columns(payments: DataFrame) -> DataFrame:
+    """What the revenue star needs of the delivered payments, copies included."""
+    return payments.select("payment_id", date_key("payment_date").alias("date_key"), "customer_id", "staff_id", "amount")
+
+
+def with_till_keys(payments: DataFrame, staff: DataFrame, dimensions: Dimensions) -> DataFrame:
     """The payments with the keys of their customer and of the store whose staff took them; null if unknown."""
     tills = staff.selectExpr("id AS staff_id", "store_id", "true AS is_staff")
     paid = lookup(payments, _with_key(tills, dimensions, tables.DIM_STORE), "staff_id")
@@ -74,19 +42,17 @@ def payments_at_till(payments: DataFrame, staff: DataFrame, dimensions: Dimensio
 
 
 def till_payments(shop: Source, dimensions: Dimensions) -> DataFrame:
-    """Every payment of the source, once, as :func:`payments_at_till` resolves it."""
-    day = f"{date_key('payment_date')} AS date_key"
-    payments = payments_once(shop["payment"], day, "customer_id", "staff_id", "amount")
-    return payments_at_till(payments, shop["staff"], dimensions)
+    """Every payment of the source, once, with its :func:`with_till_keys`."""
+    return with_till_keys(till_columns(shop["payment"]).distinct(), shop["staff"], dimensions)
 
 
 def film_payments(shop: Source, dimensions: Dimensions) -> DataFrame:
     """The payments that reach a film through their rental's copy, with the keys of film, copy and store."""
     copies = _with_key(dimensions[tables.DIM_INVENTORY], dimensions, tables.DIM_FILM, "inner")
     copies = _with_key(copies, dimensions, tables.DIM_STORE_RENTALS)
-    payments = payments_once(shop["payment"], f"{date_key('payment_date')} AS date_key", "rental_id")
+    payments = payments_once(shop["payment"], date_key("payment_date").alias("date_key"), "rental_id")
     rented = lookup(payments, shop["rental"].select("rental_id", "inventory_id"), "rental_id", "inner")
-    return lookup(rented, copies, "inventory_id", "inner")
+    return lookup(rented, copies, "inventory_id", "inner").drop("rental_id", "inventory_id", "film_id")
 
 
 def film_links(shop: Source, dimensions: Dimensions) -> tuple[DataFrame, DataFrame]:
@@ -106,50 +72,50 @@ class Resolved:
     rejected: DataFrame
 
 
-def _resolved_payments(payments: DataFrame, fact: Table, *reasons: Reason) -> Resolved:
+def _resolved_payments(payments: DataFrame, fact: Table, screening: Screening) -> Resolved:
     payments = materialize(payments, fact.name)
-    loaded = loadable(payments, *reasons)
+    loaded = screening.passed(payments)
     numbered = with_sequence(loaded, fact.key, ["payment_id"])
-    return Resolved(numbered, loaded.select("date_key"), violations(payments, "payment", "payment_id", *reasons))
+    return Resolved(numbered, loaded.select("date_key"), screening.rejected(payments))
 
 
 def _store_revenue(shop: Source, dimensions: Dimensions) -> Resolved:
-    return _resolved_payments(till_payments(shop, dimensions), tables.FACT_STORE_REVENUE, *TILL_REASONS)
+    return _resolved_payments(till_payments(shop, dimensions), tables.FACT_STORE_REVENUE, TILL_PAYMENTS)
 
 
 def _film_rentals(shop: Source, dimensions: Dimensions) -> Resolved:
-    payments = film_payments(shop, dimensions).selectExpr(
-        "* EXCEPT (rental_id, inventory_id, film_id)", f"{tables.RENTAL_MINUTES} AS rental_duration_minutes"
-    )
-    return _resolved_payments(payments, tables.FACT_FILM_RENTALS, NO_DATE, UNKNOWN_INVENTORY_STORE)
+    payments = film_payments(shop, dimensions).withColumn("rental_duration_minutes", F.lit(tables.RENTAL_MINUTES))
+    return _resolved_payments(payments, tables.FACT_FILM_RENTALS, FILM_PAYMENTS)
+
+
+def _repeated(rows: DataFrame) -> DataFrame:
+    """Each row as often as its column ``repeats`` says, with the number of the ``repeat``."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = rows.withColumn("first", F.explode(F.sequence(F.lit(1), "repeats", F.lit(REPEATS_PER_ROW))))
+    last = F.least("repeats", F.col("first") + (REPEATS_PER_ROW - 1))
+    spread = runs.repartition(tasks, *runs.columns)
+    return spread.withColumn("repeat", F.explode(F.sequence("first", last))).drop("first", "repeats")
 
 
 def _actor_category(shop: Source, dimensions: Dimensions) -> Resolved:
     """A row for each actor link and category link of a film, which is this fact's grain.
 
     Repeated links are counted first, so the join gives an actor at most one row per category in the short
-    category list. The repeats are put back last, after the rows have been spread evenly and numbered.
+    category list. The repeats are put back after the join, spread evenly over the tasks.
     """
     actors, categories = film_links(shop, dimensions)
-    cast = summarize(loadable(actors, UNKNOWN_FILM, UNKNOWN_ACTOR), ["film_key", "actor_key"], roles="count(*)")
-    genres = loadable(categories, UNKNOWN_FILM, UNKNOWN_CATEGORY)
-    counted = lookup(cast, summarize(genres, ["film_key", "category_key"], listings="count(*)"), "film_key", "inner")
-
-    grain, key = ["film_key", "actor_key", "category_key"], tables.FACT_ACTOR_CATEGORY.key
-    parts = counted.selectExpr(*grain, f"explode(sequence(roles * listings, 1L, -{REPEATS_PER_ROW}L)) AS remaining")
-    parts = parts.selectExpr(
-        "*", f"least(remaining, {REPEATS_PER_ROW}) AS repeats", f"xxhash64({', '.join(grain)}, remaining) AS spread"
-    )
-    numbered = with_sequence(materialize(parts, "castings"), key, ["spread", *grain, "remaining"], weight="repeats")
-    day = f"{tables.CASTING_DATE_KEY} AS date_key"
-    rejected = [
-        violations(actors, "film_actor", "id", UNKNOWN_FILM, UNKNOWN_ACTOR),
-        violations(categories, "film_category", "id", UNKNOWN_FILM, UNKNOWN_CATEGORY),
-    ]
+    cast = ACTOR_LINKS.passed(actors).groupBy("film_key", "actor_key").agg(F.count("*").alias("roles"))
+    genres = CATEGORY_LINKS.passed(categories).groupBy("film_key", "category_key").agg(F.count("*").alias("listings"))
+
+    grain = ["film_key", "actor_key", "category_key"]
+    counted = lookup(cast, genres, "film_key", "inner").selectExpr(*grain, "roles * listings AS repeats")
+    # Numbering in the order of a hash keeps the rows of a film with a huge cast from falling in one range.
+    castings = materialize(_repeated(counted).select(F.xxhash64(*grain, "repeat").alias("place"), *grain), "castings")
+    numbered = with_sequence(castings, tables.FACT_ACTOR_CATEGORY.key, ["place", *grain])
     return Resolved(
-        numbered.selectExpr(f"explode(sequence({key}, {key} + repeats - 1)) AS {key}", *grain, day),
-        numbered.sparkSession.sql(f"SELECT {day}"),
-        stack(rejected),
+        numbered.withColumn("date_key", F.lit(tables.CASTING_DATE_KEY)),
+        literal_rows(castings.sparkSession, [{"date_key": tables.CASTING_DATE_KEY}], "date_key int"),
+        ACTOR_LINKS.rejected(actors).union(CATEGORY_LINKS.rejected(categories)),
     )
 
 

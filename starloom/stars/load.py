@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starloom.operators.frames import row_counts, stack, stack_labelled
-from starloom.operators.lookups import dangling_keys
+from starloom.operators.frames import row_counts, union_all
+from starloom.operators.lookups import key_usage
 from starloom.runtime.concurrency import for_each, together
 from starloom.runtime.errors import LoadRefused
 from starloom.sources.extracts import Extracts
@@ -16,27 +17,30 @@ from starloom.sources.store import Draft, Snapshot, TableStore
 from starloom.sources.systems import Source
 from starloom.sources.table import Table
 from starloom.stars import tables
-from starloom.stars.dimensions import keyed_members
-from starloom.stars.facts import ACTOR_CATEGORY, FILM_RENTALS, STARS, STORE_REVENUE, Dimensions, Resolved, Star
+from starloom.stars.dimensions import Dimensions, keyed_members
+from starloom.stars.facts import ACTOR_CATEGORY, FILM_RENTALS, STARS, STORE_REVENUE, Resolved, Star
 from starloom.warehouse.calendar import calendar_rows
 
 
-def _write_dimensions(draft: Draft, shop: Source, dimensions: Iterable[Table]) -> Dimensions:
-    dimensions = list(dimensions)
+def _write_dimensions(draft: Draft, shop: Source, dimensions: Sequence[Table]) -> Dimensions:
     stored = for_each(draft.spark, lambda table: draft.replace(table, keyed_members(shop, table)), dimensions)
     return dict(zip(dimensions, stored))
 
 
+def _resolve(draft: Draft, shop: Source, star: Star) -> Resolved:
+    return star.resolve(shop, _write_dimensions(draft, shop, star.dimensions))
+
+
 def _write_fact(draft: Draft, star: Star, resolved: Resolved) -> None:
     fact = draft.replace(star.fact, resolved.rows)
     dimensions = {table.key: draft.read(table) for table in (tables.DIM_DATE, *star.dimensions)}
-    if dangling := dangling_keys(fact, dimensions):
-        raise LoadRefused(f"{star.fact.name} has rows whose keys are in no dimension: {dangling}")
+    if dangling := key_usage(fact, dimensions).where("members = 0").first():
+        raise LoadRefused(f"{star.fact.name} holds {dangling.key_column} {dangling.key}, which is in no dimension")
 
 
 def _write_quarantine(draft: Draft, star: Star, resolved: Resolved) -> None:
     name = star.fact.name
-    draft.replace_slice(tables.QUARANTINE, name, stack_labelled("fact", {name: resolved.rejected}))
+    draft.replace_slice(tables.QUARANTINE, name, resolved.rejected.withColumn("fact", F.lit(name)))
 
 
 def load_stars(shop: Source, store: TableStore, stars: Sequence[Star] = STARS) -> Snapshot:
@@ -44,22 +48,25 @@ def load_stars(shop: Source, store: TableStore, stars: Sequence[Star] = STARS) -
 
     Rows that fail a mandatory lookup go to the quarantine table. Other stars in the store stay as they are.
     """
-    spark = store.spark
     with store.draft() as draft:
-        resolved = for_each(spark, lambda star: star.resolve(shop, _write_dimensions(draft, shop, star.dimensions)), stars)
+        resolved = for_each(store.spark, partial(_resolve, draft, shop), stars)
         kept_days = [draft.read(star.fact).select("date_key") for star in STARS if star not in stars]
-        days = stack([*(fact.date_keys for fact in resolved), *kept_days]).distinct()
+        days = union_all([*(fact.date_keys for fact in resolved), *kept_days]).distinct()
         draft.replace(tables.DIM_DATE, calendar_rows(days))
-        writers = (_write_fact, _write_quarantine)
-        together(spark, *(partial(write, draft, *loaded) for write in writers for loaded in zip(stars, resolved)))
+        writes = [
+            partial(write, draft, star, fact)
+            for write in (_write_fact, _write_quarantine)
+            for star, fact in zip(stars, resolved)
+        ]
+        together(store.spark, *writes)
     return draft
 
 
 def star_sizes(stored: Snapshot) -> DataFrame:
     """``table_name``, ``row_count`` and ``max_key`` of the twelve star tables."""
     declared = [tables.DIM_DATE, *(table for star in STARS for table in (*star.dimensions, star.fact))]
-    keys = {table.name: stored.read(table).selectExpr(f"bigint({table.key}) AS key") for table in declared}
-    return row_counts(keys, max_key="max(key)")
+    keys = {table.name: stored.read(table).select(table.key).toDF("key") for table in declared}
+    return row_counts("table_name", keys, F.max("key").alias("max_key"))
 
 
 def star_schema_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

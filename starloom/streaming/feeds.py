@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.incremental.deliveries import claim
-from starloom.operators.frames import summarize
-from starloom.runtime.scratch import cached
-from starloom.runtime.session import apply_defaults, in_session
+from starloom.runtime.scratch import spooled
+from starloom.runtime.session import apply_defaults
 from starloom.sources.store import Draft, TableStore
 from starloom.sources.systems import FILES
 
-log = logging.getLogger(__name__)
+# Writes what one batch changes into a draft.
+ApplyBatch = Callable[[Draft, DataFrame], None]
 
 
 @dataclass(frozen=True)
@@ -38,21 +39,23 @@ class Inbox:
         return reader.parquet(f"{self.folder}/{table}")
 
     def maintain(
-        self, store: TableStore, job: str, rows: DataFrame, apply: Callable[[Draft, DataFrame], None]
+        self, store: TableStore, job: str, rows: DataFrame, apply: ApplyBatch, stateful: bool = False
     ) -> StreamingQuery:
         """Start a query that calls ``apply`` on each batch of ``rows`` and publishes what it writes.
 
         Progress is saved in the store. After a stop, Spark offers its last batch again unless it knows that the
         batch was finished; the batch number published with the tables tells whether it was applied.
+
+        A ``stateful`` query's batch is written out first, even if it was applied before: Spark saves the state
+        only when the whole batch is computed. The copy is read by the store's session, as the query's own has
+        adaptive execution off, and with it the splitting of hot keys.
         """
 
         def apply_once(batch: DataFrame, number: int) -> None:
-            # A stateful query's own session has adaptive execution off, and with it the splitting of hot keys.
-            with cached(in_session(store.spark, batch)) as batch, store.draft() as draft:
-                # Counting computes the whole batch, which is what makes a stateful query save its state.
-                log.info("%s: batch %d has %d rows", job, number, batch.count())
+            computed = spooled(store.spark, batch, "batch") if stateful else nullcontext(batch)
+            with computed as batch_rows, store.draft() as draft:
                 if claim(draft, job, number):
-                    apply(draft, batch)
+                    apply(draft, batch_rows)
 
         writer = rows.writeStream.outputMode("update").foreachBatch(apply_once)
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
@@ -63,7 +66,13 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the batch in which it first arrives.
 
     Unlike ``dropDuplicates`` this is an aggregation, so the copies of a hot row are combined before the shuffle.
+    In a stream ``current_timestamp`` is the time of the batch, which Spark logs and uses again on a replay.
     There is no watermark, as a copy may come at any time; the state keeps every distinct row.
     """
-    stamped = rows.selectExpr("*", "current_timestamp() AS batch_time")
-    return summarize(stamped, rows.columns, is_new="min(batch_time) = max(batch_time)").where("is_new").drop("is_new")
+    return (
+        rows.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*rows.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.functions.text import labels_where
-from starloom.incremental.orders import move_orders
+from starloom.functions.columns import any_of, labels_where, sums_of
+from starloom.functions.dates import year_and_month
+from starloom.incremental.orders import merge_headers, order_moves
 from starloom.incremental.sales import RUNNING_SALES, book_lines
-from starloom.operators.frames import summarize
 from starloom.operators.lookups import flag_unknown, lookup
 from starloom.operators.merge import merge_into
-from starloom.quality.findings import NEGATIVE_VALUE
+from starloom.quality.findings import has_negative_value
 from starloom.runtime.concurrency import together
-from starloom.runtime.scratch import cached
+from starloom.runtime.scratch import spooled
 from starloom.sources.store import Draft, TableStore
 from starloom.sources.systems import FILES, Source
 from starloom.sources.table import Table
@@ -47,46 +48,60 @@ def stream_sales_mart(inbox: Inbox, store: TableStore, orders: Source) -> Stream
 
     def apply(draft: Draft, lines: DataFrame) -> None:
         dated = lookup(lines, dated_orders(_headers_of(lines, orders)), "order_id", "inner")
-        book_lines(draft, dated.selectExpr("*", "1 AS sign"), orders["product"])
+        book_lines(draft, dated.withColumn("sign", F.lit(1)), orders["product"])
 
     return inbox.maintain(store, f"streamed_{RUNNING_SALES.name}", inbox.stream("order_detail"), apply)
 
 
 def _per_employee_and_month(orders: DataFrame) -> DataFrame:
-    counts = summarize(orders, ["employee_id", "year", "month"], order_count="sum(order_count)")
-    return counts.where("order_count <> 0")
+    return orders.groupBy("employee_id", "year", "month").agg(*sums_of("order_count")).where("order_count <> 0")
 
 
 def stream_order_counts(inbox: Inbox, store: TableStore) -> StreamingQuery:
     """Keep each employee's monthly order count current while corrected headers move orders between groups."""
 
     def apply(draft: Draft, headers: DataFrame) -> None:
-        moves = move_orders(draft, headers, "employee_id", "year(order_date) AS year", "month(order_date) AS month")
-        merge_into(draft, ORDER_COUNTS, moves.withColumnRenamed("sign", "order_count"), _per_employee_and_month)
+        moves = order_moves(draft, headers, "employee_id", *year_and_month("order_date"))
+        changes = moves.withColumnRenamed("sign", "order_count")
+        together(
+            store.spark,
+            lambda: merge_into(draft, ORDER_COUNTS, changes, _per_employee_and_month),
+            lambda: merge_headers(draft, headers),
+        )
 
     return inbox.maintain(store, ORDER_COUNTS.name, inbox.stream("order_header"), apply)
 
 
+def checked_lines(lines: DataFrame, orders: Source) -> DataFrame:
+    """The lines with a flag for each rule that they break, and with whether they ``passed`` all of them."""
+    ordered = _headers_of(lines, orders).select("order_id").distinct()
+    return (
+        lines.transform(flag_unknown, "no_header", "order_id", ordered, "order_id")
+        .transform(flag_unknown, "no_product", "product_id", orders["product"])
+        .withColumn("negative_value", has_negative_value())
+        .withColumn("passed", ~any_of(_LINE_RULES))
+    )
+
+
 def _per_load_day(figures: DataFrame) -> DataFrame:
-    return summarize(figures, ["load_day"], **{name: f"sum(bigint({name}))" for name in DAILY_LINE_QUALITY.columns[1:]})
+    counts = (F.sum(F.col(name).cast("bigint")).alias(name) for name in DAILY_LINE_QUALITY.columns[1:])
+    return figures.groupBy("load_day").agg(*counts)
 
 
 def stream_rule_monitor(inbox: Inbox, store: TableStore, orders: Source) -> StreamingQuery:
     """Sort arriving lines into a clean table and a quarantine, and keep daily counts of the rules they break."""
 
     def apply(draft: Draft, lines: DataFrame) -> None:
-        ordered = _headers_of(lines, orders).select("order_id").distinct()
-        flagged = flag_unknown(lines, "no_header", "order_id", ordered, "order_id")
-        flagged = flag_unknown(flagged, "no_product", "product_id", orders["product"]).selectExpr(
-            "*", NEGATIVE_VALUE, f"NOT ({' OR '.join(_LINE_RULES)}) AS records_passed"
-        )
-        with cached(flagged) as checked:
-            broken = f"{labels_where({rule: rule for rule in _LINE_RULES})} AS broken_rules"
-            figures = checked.selectExpr("*", "date(loaded_at) AS load_day", "1 AS records_checked")
+        with spooled(store.spark, checked_lines(lines, orders), "checked-lines") as checked:
+            broken_rules = labels_where({rule: rule for rule in _LINE_RULES})
+            failed = checked.where("NOT passed").withColumn("broken_rules", broken_rules)
+            figures = checked.selectExpr(
+                "date(loaded_at) AS load_day", "1 AS records_checked", *_LINE_RULES, "passed AS records_passed"
+            )
             together(
                 store.spark,
-                lambda: draft.append(CLEAN_LINES, checked.where("records_passed")),
-                lambda: draft.append(QUARANTINED_LINES, checked.where("NOT records_passed").selectExpr("*", broken)),
+                lambda: draft.append(CLEAN_LINES, checked.where("passed")),
+                lambda: draft.append(QUARANTINED_LINES, failed),
                 lambda: merge_into(draft, DAILY_LINE_QUALITY, figures, _per_load_day),
             )
 

@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.functions.dates import date_key
-from starloom.incremental.rentals import RUNNING_RENTALS, book_entries, rental_entries
-from starloom.operators.frames import stack, stack_labelled, summarize
+from starloom.functions.columns import total
+from starloom.incremental.rentals import RUNNING_RENTALS, book_entries, payment_entries, rental_entries
+from starloom.operators.frames import union_all
 from starloom.operators.merge import merge_into
 from starloom.runtime.concurrency import together
 from starloom.sources.store import Draft, TableStore
 from starloom.sources.systems import Source
 from starloom.sources.table import Table
-from starloom.stars import tables
-from starloom.stars.dimensions import members
-from starloom.stars.facts import TILL_REASONS, loadable, payments_at_till, violations
+from starloom.stars.dimensions import keyed_by_id
+from starloom.stars.facts import STORE_REVENUE, till_columns, with_till_keys
+from starloom.stars.rejections import TILL_PAYMENTS
+from starloom.stars.tables import QUARANTINE
 from starloom.streaming.feeds import Inbox, first_arrivals
 
 DAILY_STORE_REVENUE = Table(
@@ -26,32 +28,29 @@ DAILY_STORE_REVENUE = Table(
 
 
 def _per_store_and_day(takings: DataFrame) -> DataFrame:
-    return summarize(takings, ["store_id", "date_key"], payments="sum(payments)", revenue="coalesce(sum(revenue), 0)")
+    return takings.groupBy("store_id", "date_key").agg(*(total(name).alias(name) for name in ("payments", "revenue")))
 
 
 def stream_store_revenue(inbox: Inbox, store: TableStore, shop: Source) -> StreamingQuery:
     """Keep each store's daily revenue current, and quarantine the payments that the revenue star would."""
-    dimensions = {table: members(shop, table) for table in (tables.DIM_STORE, tables.DIM_CUSTOMER)}
+    dimensions = keyed_by_id(shop, STORE_REVENUE.dimensions)
 
     def apply(draft: Draft, payments: DataFrame) -> None:
-        resolved = payments_at_till(payments, shop["staff"], dimensions)
-        takings = loadable(resolved, *TILL_REASONS).selectExpr("*", "1 AS payments", "amount AS revenue")
-        rejected = {DAILY_STORE_REVENUE.name: violations(resolved, "payment", "payment_id", *TILL_REASONS)}
+        resolved = with_till_keys(payments, shop["staff"], dimensions)
+        takings = TILL_PAYMENTS.passed(resolved).withColumns({"payments": F.lit(1), "revenue": F.col("amount")})
+        rejected = TILL_PAYMENTS.rejected(resolved).withColumn("fact", F.lit(DAILY_STORE_REVENUE.name))
         together(
             store.spark,
             lambda: merge_into(draft, DAILY_STORE_REVENUE, takings, _per_store_and_day),
-            lambda: draft.append(tables.QUARANTINE, stack_labelled("fact", rejected)),
+            lambda: draft.append(QUARANTINE, rejected),
         )
 
-    payments = inbox.stream("payment").selectExpr(
-        "payment_id", f"{date_key('payment_date')} AS date_key", "customer_id", "staff_id", "amount"
-    )
-    return inbox.maintain(store, DAILY_STORE_REVENUE.name, first_arrivals(payments), apply)
+    payments = first_arrivals(till_columns(inbox.stream("payment")))
+    return inbox.maintain(store, DAILY_STORE_REVENUE.name, payments, apply, stateful=True)
 
 
 def stream_rental_fact(inbox: Inbox, store: TableStore) -> StreamingQuery:
     """Keep the running rental fact current from rentals and payments, whichever of the two arrives first."""
     payments = inbox.stream("payment").where("rental_id IS NOT NULL").select("payment_id", "rental_id", "amount")
-    paid = first_arrivals(payments).selectExpr("rental_id", "1 AS payments", "amount")
-    entries = stack([rental_entries(inbox.stream("rental")), paid])
-    return inbox.maintain(store, RUNNING_RENTALS.name, entries, book_entries)
+    entries = union_all([rental_entries(inbox.stream("rental")), payment_entries(first_arrivals(payments))])
+    return inbox.maintain(store, RUNNING_RENTALS.name, entries, book_entries, stateful=True)

@@ -5,70 +5,82 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starloom.functions.columns import ColumnOrName
 from starloom.functions.dates import date_key, day_name, day_of_key, month_name, read_date_text, sunday_week
-from starloom.operators.frames import stack, summarize
+from starloom.operators.frames import union_all
 from starloom.sources.extracts import Extracts
 from starloom.sources.store import Draft, TableStore
 from starloom.sources.systems import ORDERS, PAYROLL, RENTAL, Source, System
 from starloom.sources.views import dated_order_totals, staffed_periods
 from starloom.warehouse.tables import DIM_DATE, PERIOD_FACTS
 
+_SATURDAY = 5
+
 
 def calendar_rows(days: DataFrame) -> DataFrame:
     """Add the calendar attributes to rows that have a ``date_key``."""
-    return days.selectExpr("*", f"{day_of_key('date_key')} AS full_date").selectExpr(
-        "*",
-        "year(full_date) AS year",
-        "quarter(full_date) AS quarter",
-        "month(full_date) AS month",
-        "day(full_date) AS day",
-        f"{day_name('full_date')} AS day_name",
-        f"{month_name('month(full_date)')} AS month_name",
-        f"{sunday_week('full_date')} AS week_of_year",
-        "int(weekday(full_date) >= 5) AS is_weekend",
+    day = F.col("full_date")
+    return days.withColumn("full_date", day_of_key("date_key")).withColumns(
+        {
+            "year": F.year(day),
+            "quarter": F.quarter(day),
+            "month": F.month(day),
+            "day": F.dayofmonth(day),
+            "day_name": day_name(day),
+            "month_name": month_name(F.month(day)),
+            "week_of_year": sunday_week(day),
+            "is_weekend": (F.weekday(day) >= _SATURDAY).cast("int"),
+        }
     )
 
 
-def keys_in(rows: DataFrame, *keys: str) -> DataFrame:
-    """The values of several date key expressions as one column ``date_key``, from a single scan."""
-    return rows.selectExpr(f"explode(array({', '.join(keys)})) AS date_key")
+def keys_in(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    """The values of several date keys as one column ``date_key``, from a single scan."""
+    return rows.select(F.explode(F.array(*keys)).alias("date_key"))
 
 
-def days_in(rows: DataFrame, *columns: str) -> DataFrame:
-    """The days of several date or timestamp columns as one column ``date_key``."""
-    return keys_in(rows, *map(date_key, columns))
+def days_in(rows: DataFrame, *days: ColumnOrName) -> DataFrame:
+    """The days of several dates or timestamps as one column ``date_key``."""
+    return keys_in(rows, *map(date_key, days))
 
 
 def add_days(draft: Draft, offers: Mapping[System, DataFrame]) -> None:
     """Append the offered ``date_key`` values that the calendar lacks, crediting the first system to offer each."""
-    offered = stack(days.selectExpr("date_key", f"{turn} AS turn") for turn, days in enumerate(offers.values()))
-    days = summarize(offered.where("date_key IS NOT NULL"), ["date_key"], turn="min(turn)")
-    labels = ", ".join(f"'{system.label}'" for system in offers)
-    absent = days.join(draft.read(DIM_DATE), "date_key", "left_anti")
-    draft.append(DIM_DATE, calendar_rows(absent.selectExpr("date_key", f"array({labels})[turn] AS added_by")))
+    offered = union_all(days.withColumn("turn", F.lit(turn)) for turn, days in enumerate(offers.values()))
+    first_to_offer = F.get(F.lit([system.label for system in offers]), F.min("turn"))
+    days = offered.groupBy("date_key").agg(first_to_offer.alias("added_by")).where("date_key IS NOT NULL")
+    draft.append(DIM_DATE, calendar_rows(days.join(draft.read(DIM_DATE), "date_key", "left_anti")))
 
 
 def rental_days(shop: Source) -> DataFrame:
+    """The days that loading the rental source adds to the calendar."""
     return days_in(shop["rental"], "rental_date", "return_date")
 
 
-def used_days(extracts: Extracts) -> dict[System, DataFrame]:
-    """The days that loading each system would add to the calendar, found without loading it."""
-    payroll = extracts.payroll
-    hires = payroll["employee"].selectExpr(f"{read_date_text('hire_date')} AS hired")
-    periods = [days_in(staffed_periods(payroll, name), "from_date", "to_date") for name in PERIOD_FACTS]
-    return {
-        RENTAL: rental_days(extracts.rental),
-        ORDERS: dated_order_totals(extracts.orders, lines="count(*)").select("date_key"),
-        PAYROLL: stack([days_in(hires, "hired"), *periods]),
-    }
+def order_days(orders: Source) -> DataFrame:
+    """The days that loading the order source adds: those of the orders that have lines."""
+    return days_in(dated_order_totals(orders, F.count("*")), "order_date")
+
+
+def payroll_days(payroll: Source) -> DataFrame:
+    """The days that loading the payroll source adds: hire dates, and both ends of the periods that are loaded."""
+    hires = payroll["employee"].select(read_date_text("hire_date").alias("hired"))
+    periods = (days_in(staffed_periods(payroll, name), "from_date", "to_date") for name in PERIOD_FACTS)
+    return union_all([days_in(hires, "hired"), *periods])
 
 
 def dim_date_calendar(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write the calendar of every day that the three warehouse loads use, and return it."""
+    extracts = Extracts(spark, folder)
+    offers = {
+        RENTAL: rental_days(extracts.rental),
+        ORDERS: order_days(extracts.orders),
+        PAYROLL: payroll_days(extracts.payroll),
+    }
     with TableStore(spark, target).draft() as draft:
-        add_days(draft, used_days(Extracts(spark, folder)))
+        add_days(draft, offers)
     return draft.read(DIM_DATE).drop("added_by")
 
 

@@ -20,8 +20,7 @@ def _resolve(rows: DataFrame, warehouse: Snapshot, parent: Table, **attributes:
     """Put the named attributes of the parent dimension in the place of its key."""
     place = rows.columns.index(parent.key)
     columns = [*rows.columns[:place], *attributes, *rows.columns[place + 1 :]]
-    renamed = (f"{column} AS {name}" for name, column in attributes.items())
-    return with_attributes(rows, warehouse.read(parent), *renamed).select(*columns)
+    return with_attributes(rows, warehouse.read(parent), **attributes).select(*columns)
 
 
 def dim_address(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -73,7 +72,7 @@ def dim_employee_conformed(spark: SparkSession, folder: str, target: str | None
     """Refresh the employee dimension from the shop's staff and the employees of the order and payroll systems."""
     with loading(TableStore(spark, target)) as load:
         load_all_employees(load, Extracts(spark, folder))
-    employees = load.draft.read(tables.DIM_EMPLOYEE).drop("source_id", "valid_to_key", "load_no")
+    employees = load.draft.read(tables.DIM_EMPLOYEE).drop("source_id", "manager_key", "valid_to_key", "load_no")
     employees = _resolve(employees, load.draft, tables.DIM_ADDRESS, address_id="source_id")
     return _resolve(employees, load.draft, tables.DIM_STORE_DEPT, store_id="source_id")
 

@@ -1,15 +1,17 @@
 """How each system's members are conformed to the shared dimensions.
 
 Every ``load_`` function replaces one system's rows of one dimension and returns them as stored. Members are
-keyed before any lookup, so numbering them reads nothing but their ids. Columns that a system lacks stay null.
+keyed before any lookup, so numbering them reads nothing but their ids. A source column that has the name of a
+dimension's column is taken as it is, and columns that a system lacks stay null.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_key, read_date_text
-from starloom.functions.text import full_name, split_name
+from starloom.functions.text import full_name, prefixed, split_name
 from starloom.operators.lookups import lookup
 from starloom.runtime.concurrency import together
 from starloom.sources.systems import ORDERS, PAYROLL, RENTAL, Source
@@ -17,64 +19,67 @@ from starloom.sources.views import places
 from starloom.warehouse import tables
 from starloom.warehouse.writer import Load, with_key
 
-_READ_DATES = [f"{read_date_text(column)} AS {column}" for column in ("birth_date", "hire_date")]
+
+def _id_text() -> Column:
+    return F.col("source_id").cast("string")
+
+
+def _with_dates_read(employees: DataFrame) -> DataFrame:
+    return employees.withColumns({column: read_date_text(column) for column in ("birth_date", "hire_date")})
 
 
 def load_addresses(load: Load, shop: Source) -> DataFrame:
+    """The shop's addresses, with the names of their cities and countries."""
     addresses = lookup(load.keyed(tables.DIM_ADDRESS, RENTAL, shop["address"]), places(shop), "city_id")
-    rows = addresses.selectExpr(
-        "*",
-        "string(source_id) AS source_address_id",
-        "address AS address_line1",
-        "address2 AS address_line2",
-        "district AS region",
+    rows = addresses.withColumn("source_address_id", _id_text()).withColumnsRenamed(
+        {"address": "address_line1", "address2": "address_line2", "district": "region"}
     )
     return load.replace(tables.DIM_ADDRESS, RENTAL, rows)
 
 
 def load_stores(load: Load, shop: Source, addresses: DataFrame) -> DataFrame:
+    """The shop's stores, as organisational units."""
     stores = with_key(load.keyed(tables.DIM_STORE_DEPT, RENTAL, shop["store"]), "address_id", addresses)
-    rows = stores.selectExpr(
-        "*", "string(source_id) AS source_org_id", "'STORE' AS org_type", "'Store ' || source_id AS org_name"
+    rows = stores.withColumns(
+        {"source_org_id": _id_text(), "org_type": F.lit("STORE"), "org_name": prefixed("Store ", "source_id")}
     )
     return load.replace(tables.DIM_STORE_DEPT, RENTAL, rows)
 
 
 def load_staff(load: Load, shop: Source, addresses: DataFrame) -> DataFrame:
-    """Load the stores, then the staff who work in them."""
-    stores, staff = together(
-        load.spark,
-        lambda: load_stores(load, shop, addresses),
-        lambda: load.keyed(tables.DIM_EMPLOYEE, RENTAL, shop["staff"]),
+    """The stores, then the staff who work in them."""
+    stores = load_stores(load, shop, addresses)
+    staff = load.keyed(tables.DIM_EMPLOYEE, RENTAL, shop["staff"])
+    rows = with_key(with_key(staff, "address_id", addresses), "store_id", stores).withColumns(
+        {"source_employee_id": prefixed("STAFF:", "source_id"), "is_current": F.lit(1)}
     )
-    placed = with_key(with_key(staff, "address_id", addresses), "store_id", stores)
-    rows = placed.selectExpr("*", "'STAFF:' || source_id AS source_employee_id", "1 AS is_current")
     return load.replace(tables.DIM_EMPLOYEE, RENTAL, rows)
 
 
 def load_films(load: Load, shop: Source) -> DataFrame:
-    rows = load.keyed(tables.DIM_PRODUCT, RENTAL, shop["film"], "film_id").selectExpr(
-        "*",
-        "string(source_id) AS source_product_id",
-        "'FILM' AS product_type",
-        "title AS film_title",
-        "description AS film_description",
+    """The films, as products without category or supplier."""
+    rows = (
+        load.keyed(tables.DIM_PRODUCT, RENTAL, shop["film"], "film_id")
+        .withColumns({"source_product_id": _id_text(), "product_type": F.lit("FILM")})
+        .withColumnsRenamed({"title": "film_title", "description": "film_description"})
     )
     return load.replace(tables.DIM_PRODUCT, RENTAL, rows)
 
 
 def _private_customers(keyed: DataFrame, addresses: DataFrame) -> DataFrame:
-    return with_key(keyed, "address_id", addresses, "phone").selectExpr(
-        "*",
-        "'CUST:' || source_id AS source_customer_id",
-        "'B2C' AS customer_type",
-        f"{full_name('first_name', 'last_name')} AS contact_name",
-        "int(active = '1') AS is_active",
-        "1 AS is_current",
+    return with_key(keyed, "address_id", addresses, "phone").withColumns(
+        {
+            "source_customer_id": prefixed("CUST:", "source_id"),
+            "customer_type": F.lit("B2C"),
+            "contact_name": full_name("first_name", "last_name"),
+            "is_active": (F.col("active") == "1").cast("int"),
+            "is_current": F.lit(1),
+        }
     )
 
 
 def load_shop_customers(load: Load, shop: Source, addresses: DataFrame) -> DataFrame:
+    """The shop's private customers, each with the phone number of their address."""
     keyed = load.keyed(tables.DIM_CUSTOMER, RENTAL, shop["customer"])
     return load.replace(tables.DIM_CUSTOMER, RENTAL, _private_customers(keyed, addresses))
 
@@ -87,70 +92,73 @@ def add_shop_customers(load: Load, customers: DataFrame) -> DataFrame:
 
 
 def load_categories(load: Load, orders: Source) -> DataFrame:
+    """The product categories."""
     rows = load.keyed(tables.DIM_CATEGORY, ORDERS, orders["product_category"])
     return load.replace(tables.DIM_CATEGORY, ORDERS, rows.withColumnRenamed("name", "category_name"))
 
 
 def load_suppliers(load: Load, orders: Source) -> DataFrame:
+    """The suppliers, with their contacts and addresses."""
     suppliers = load.keyed(tables.DIM_SUPPLIER, ORDERS, orders["supplier"])
-    rows = suppliers.selectExpr("*", "name AS company_name", "title AS contact_title")
+    rows = suppliers.withColumnsRenamed({"name": "company_name", "title": "contact_title"})
     return load.replace(tables.DIM_SUPPLIER, ORDERS, rows)
 
 
 def load_catalogue(load: Load, orders: Source) -> DataFrame:
-    """Load the categories and suppliers, then the products that refer to them."""
+    """The categories and suppliers, then the products that refer to them."""
     categories, suppliers, products = together(
         load.spark,
         lambda: load_categories(load, orders),
         lambda: load_suppliers(load, orders),
         lambda: load.keyed(tables.DIM_PRODUCT, ORDERS, orders["product"]),
     )
-    rows = with_key(with_key(products, "category_id", categories), "supplier_id", suppliers).selectExpr(
-        "* EXCEPT (unit_price, discontinued)",
-        "string(source_id) AS source_product_id",
-        "name AS product_name",
-        "try_cast(unit_price AS decimal(18,4)) AS unit_price",
-        "int(discontinued IS TRUE) AS discontinued",
+    rows = with_key(with_key(products, "category_id", categories), "supplier_id", suppliers).withColumns(
+        {
+            "source_product_id": _id_text(),
+            "product_name": F.col("name"),
+            "unit_price": F.col("unit_price").try_cast("decimal(18,4)"),
+            "discontinued": F.col("discontinued").eqNullSafe(True).cast("int"),
+        }
     )
     return load.replace(tables.DIM_PRODUCT, ORDERS, rows)
 
 
 def load_sales_employees(load: Load, orders: Source) -> DataFrame:
-    """The order system has no e-mail addresses; reports on this dimension expect its photo paths in their place."""
-    rows = load.keyed(tables.DIM_EMPLOYEE, ORDERS, orders["employee"]).selectExpr(
-        "* EXCEPT (birth_date, hire_date)",
-        *_READ_DATES,
-        "string(source_id) AS source_employee_id",
-        "photo_path AS email",
-        "1 AS is_current",
+    """The order system's employees, each with the key of their manager.
+
+    That system has no e-mail addresses; reports on this dimension expect its photo paths in their place.
+    """
+    employees = load.keyed(tables.DIM_EMPLOYEE, ORDERS, orders["employee"])
+    managers = employees.selectExpr("source_id AS reports_to", "employee_key AS manager_key")
+    rows = _with_dates_read(lookup(employees, managers, "reports_to")).withColumns(
+        {"source_employee_id": _id_text(), "email": F.col("photo_path"), "is_current": F.lit(1)}
     )
     return load.replace(tables.DIM_EMPLOYEE, ORDERS, rows)
 
 
 def load_companies(load: Load, orders: Source) -> DataFrame:
+    """The order system's customers, with the name of their contact split in two."""
     first_name, last_name = split_name("contact_name")
-    rows = load.keyed(tables.DIM_CUSTOMER, ORDERS, orders["customer"]).selectExpr(
-        "customer_key",
-        "source_id",
-        "code AS source_customer_id",
-        "'B2B' AS customer_type",
-        "name AS company_name",
-        f"{first_name} AS first_name",
-        f"{last_name} AS last_name",
-        "title AS contact_title",
+    rows = (
+        load.keyed(tables.DIM_CUSTOMER, ORDERS, orders["customer"])
+        .withColumns({"customer_type": F.lit("B2B"), "first_name": first_name, "last_name": last_name})
+        .withColumnsRenamed({"code": "source_customer_id", "name": "company_name", "title": "contact_title"})
+        .drop("contact_name", "phone")
     )
     return load.replace(tables.DIM_CUSTOMER, ORDERS, rows)
 
 
 def load_departments(load: Load, payroll: Source) -> DataFrame:
+    """The departments, which periods refer to by their codes."""
     departments = load.keyed(tables.DIM_DEPARTMENT, PAYROLL, payroll["department"])
-    rows = departments.selectExpr("*", "code AS source_department_id", "name AS department_name")
+    rows = departments.withColumnsRenamed({"code": "source_department_id", "name": "department_name"})
     return load.replace(tables.DIM_DEPARTMENT, PAYROLL, rows)
 
 
 def load_payroll_employees(load: Load, payroll: Source) -> DataFrame:
-    employees = load.keyed(tables.DIM_EMPLOYEE, PAYROLL, payroll["employee"], "emp_no")
-    rows = employees.selectExpr("* EXCEPT (birth_date, hire_date)", *_READ_DATES).selectExpr(
-        "*", "string(source_id) AS source_employee_id", f"{date_key('hire_date')} AS valid_from_key", "1 AS is_current"
+    """The payroll's employees, valid from the day they were hired."""
+    employees = _with_dates_read(load.keyed(tables.DIM_EMPLOYEE, PAYROLL, payroll["employee"], "emp_no"))
+    rows = employees.withColumns(
+        {"source_employee_id": _id_text(), "valid_from_key": date_key("hire_date"), "is_current": F.lit(1)}
     )
     return load.replace(tables.DIM_EMPLOYEE, PAYROLL, rows)

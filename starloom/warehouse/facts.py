@@ -7,39 +7,43 @@ largest table goes through as few joins as possible.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_key
+from starloom.functions.text import folded
 from starloom.operators.lookups import lookup
 from starloom.sources.systems import Source
-from starloom.sources.views import code_owners, current_orders, lookup_code, paid_per_rental
+from starloom.sources.views import current_orders, lookup_code, paid_per_rental
 from starloom.warehouse.writer import with_key
 
 
 def _keys_by_code(dimension: DataFrame, code: str) -> DataFrame:
+    """For each folded ``code``, the key of the member with the lowest source id that has it."""
     key = dimension.columns[0]
-    return code_owners(dimension, key, code, "source_id", key)
+    return dimension.groupBy(folded(code).alias("code")).agg(F.min_by(key, "source_id").alias(key))
 
 
-def rental_fact(
-    shop: Source, customers: DataFrame, staff: DataFrame, stores: DataFrame, films: DataFrame
-) -> DataFrame:
+def rental_fact(shop: Source, customers: DataFrame, staff: DataFrame, stores: DataFrame, films: DataFrame) -> DataFrame:
     """One row per rental, with the sum of its payments. Film and store are those of the rented copy."""
     copies = with_key(with_key(shop["inventory"], "store_id", stores), "film_id", films)
-    rentals = shop["rental"].join(paid_per_rental(shop["payment"]), "rental_id", "left")
-    rentals = with_key(with_key(lookup(rentals, copies, "inventory_id"), "customer_id", customers), "staff_id", staff)
-    return rentals.selectExpr(
-        "* EXCEPT (amount)",
-        f"{date_key('rental_date')} AS rental_date_key",
-        f"{date_key('return_date')} AS return_date_key",
-        "coalesce(amount, 0) AS amount",
+    return (
+        shop["rental"]
+        .withColumns({"rental_date_key": date_key("rental_date"), "return_date_key": date_key("return_date")})
+        .join(paid_per_rental(shop["payment"]), "rental_id", "left")
+        .withColumn("amount", F.zeroifnull("amount"))
+        .transform(lookup, copies, "inventory_id")
+        .transform(with_key, "customer_id", customers)
+        .transform(with_key, "staff_id", staff)
     )
 
 
 def sales_fact(orders: Source, customers: DataFrame, employees: DataFrame, products: DataFrame) -> DataFrame:
     """One row per line of an order that has a header. An unknown member leaves its key null."""
-    headers = with_key(current_orders(orders["order_header"]), "employee_id", employees)
-    headers = lookup_code(headers, "customer_code", _keys_by_code(customers, "source_customer_id")).selectExpr(
-        "order_id", f"{date_key('order_date')} AS order_date_key", "customer_key", "employee_key"
+    headers = (
+        current_orders(orders["order_header"])
+        .transform(with_key, "employee_id", employees)
+        .transform(lookup_code, "customer_code", _keys_by_code(customers, "source_customer_id"))
+        .select("order_id", date_key("order_date").alias("order_date_key"), "customer_key", "employee_key")
     )
     return with_key(lookup(orders["order_detail"], headers, "order_id", "inner"), "product_id", products)
 
@@ -49,4 +53,4 @@ def period_fact(periods: DataFrame, employees: DataFrame, departments: DataFrame
     rows = with_key(periods, "emp_no", employees, how="inner")
     if "dept_no" in periods.columns:
         rows = lookup_code(rows, "dept_no", _keys_by_code(departments, "source_department_id"), "inner")
-    return rows.selectExpr("*", f"{date_key('from_date')} AS valid_from_key", f"{date_key('to_date')} AS valid_to_key")
+    return rows.withColumns({"valid_from_key": date_key("from_date"), "valid_to_key": date_key("to_date")})

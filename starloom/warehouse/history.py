@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from starloom.functions.dates import OPEN_END
-from starloom.operators.frames import stack, summarize
+from starloom.operators.frames import union_labelled
 from starloom.operators.intervals import greatest_covering
 from starloom.sources.extracts import Extracts
 from starloom.sources.store import TableStore
@@ -19,30 +20,34 @@ EMPLOYEE_VERSIONS = Table(
     department_id bigint, is_current int NOT NULL""",
 )
 
-# The attribute that each collection of periods sets.
-_ATTRIBUTES = {"salary": "amount", "title": "title", "dept_emp": "department_id"}
-_VALUES = ", ".join(_ATTRIBUTES.values())
-_BY_DAY = "PARTITION BY emp_no ORDER BY day"
+# The collection of periods that sets each attribute.
+_SET_BY = {"amount": "salary", "title": "title", "department_id": "dept_emp"}
 
 
-def _changes(payroll: Source) -> DataFrame:
+def _periods(payroll: Source) -> DataFrame:
+    """The periods that cover any day and have a value, with the ``attribute`` that each of them sets."""
+    end = F.coalesce("to_date", F.lit(OPEN_END)).alias("to_date")
+    periods = {
+        attribute: with_departments(payroll, collection)
+        .dropna(subset=["emp_no", attribute])
+        .select("emp_no", "from_date", end, attribute)
+        for attribute, collection in _SET_BY.items()
+    }
+    return union_labelled("attribute", periods).where("from_date < to_date")
+
+
+def _changes(periods: DataFrame) -> DataFrame:
     """Each day on which a period of an employee starts or ends, with the attributes that it may change.
 
     An attribute is wrapped in an array, which tells a value that has become null from one that stays as it was.
     """
-    periods = stack(
-        with_departments(payroll, collection)
-        .where(f"{attribute} IS NOT NULL")
-        .selectExpr("emp_no", f"{kind} AS kind", "from_date", f"coalesce(to_date, {OPEN_END}) AS to_date", attribute)
-        for kind, (collection, attribute) in enumerate(_ATTRIBUTES.items())
-    ).where("emp_no IS NOT NULL AND from_date < to_date")
-    turning_days = periods.selectExpr("emp_no", "kind", "explode(array(from_date, to_date)) AS day")
-    in_force = greatest_covering(periods, turning_days, ["emp_no", "kind"], f"struct(from_date, {_VALUES})")
-    changed = {
-        attribute: f"first(IF(kind = {kind}, array(winner.{attribute}), NULL), true)"
-        for kind, attribute in enumerate(_ATTRIBUTES.values())
-    }
-    return summarize(in_force, ["emp_no", "day"], **changed)
+    turning_days = periods.select("emp_no", "attribute", F.explode(F.array("from_date", "to_date")).alias("day"))
+    in_force = greatest_covering(periods, turning_days, ["emp_no", "attribute"], F.struct("from_date", *_SET_BY))
+    changed = (
+        F.first(F.when(F.col("attribute") == name, F.array(f"winner.{name}")), ignorenulls=True).alias(name)
+        for name in _SET_BY
+    )
+    return in_force.groupBy("emp_no", "day").agg(*changed)
 
 
 def employee_versions(payroll: Source) -> DataFrame:
@@ -50,14 +55,18 @@ def employee_versions(payroll: Source) -> DataFrame:
 
     Where periods of one kind overlap, the one that started last applies, and of those the greatest value.
     """
-    carried = (f"last({name}, true) OVER ({_BY_DAY})[0] AS {name}" for name in _ATTRIBUTES.values())
-    states = _changes(payroll).selectExpr("emp_no", "day", *carried)
-    is_new = f"NOT (struct({_VALUES}) <=> lag(struct({_VALUES})) OVER ({_BY_DAY}))"
-    starts = states.selectExpr("*", f"{is_new} AS is_new").where("is_new")
-    versions = starts.selectExpr("*", "day AS valid_from", f"lead(day) OVER ({_BY_DAY}) AS valid_to")
-    employed = versions.where(" OR ".join(f"{name} IS NOT NULL" for name in _ATTRIBUTES.values()))
-    known = employed.join(payroll["employee"], "emp_no", "left_semi")
-    return known.selectExpr("*", f"int(valid_to = {OPEN_END}) AS is_current")
+    by_day = Window.partitionBy("emp_no").orderBy("day")
+    values = F.struct(*_SET_BY)
+    return (
+        _changes(_periods(payroll))
+        .withColumns({name: F.last(name, ignorenulls=True).over(by_day)[0] for name in _SET_BY})
+        .withColumn("continues", values.eqNullSafe(F.lag(values).over(by_day)))
+        .where("NOT continues")
+        .withColumns({"valid_from": F.col("day"), "valid_to": F.lead("day").over(by_day)})
+        .dropna(how="all", subset=list(_SET_BY))
+        .join(payroll["employee"], "emp_no", "left_semi")
+        .withColumn("is_current", (F.col("valid_to") == OPEN_END).cast("int"))
+    )
 
 
 def employee_history_versions(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

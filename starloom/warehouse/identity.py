@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starloom.functions.text import email_shape, folded
+from starloom.functions.text import PERSONAL_EMAIL_SHAPE, folded
 from starloom.operators.components import connected_components
-from starloom.operators.frames import stack_labelled, summarize
+from starloom.operators.frames import union_labelled
 from starloom.operators.lookups import lookup
 from starloom.runtime.scratch import materialize
 from starloom.sources.extracts import Extracts
@@ -31,15 +32,27 @@ def contact_details(shop: Source, orders: Source) -> DataFrame:
         RENTAL.label: lookup(shop["customer"], phones, "address_id").select("id", "email", "phone"),
         ORDERS.label: orders["customer"].select("id", "phone"),
     }
-    digits = "regexp_replace(phone, '[^0-9]+', '')"
-    return stack_labelled("source_system", records).selectExpr(
+    digits = F.regexp_replace("phone", "[^0-9]+", "")
+    return union_labelled("source_system", records).select(
         "source_system",
-        "id AS customer_id",
-        f"IF({email_shape('email', min_local_length=1)}, {folded('email')}, NULL) AS email",
-        f"IF(length({digits}) >= {MIN_PHONE_DIGITS}, {digits}, NULL) AS phone",
+        F.col("id").alias("customer_id"),
+        F.when(F.col("email").rlike(PERSONAL_EMAIL_SHAPE), folded("email")).alias("email"),
+        F.when(F.length(digits) >= MIN_PHONE_DIGITS, digits).alias("phone"),
     )
 
 
+def _with_anchors(records: DataFrame) -> DataFrame:
+    """The records with the first shop customer that has their address (``one``) and their number (``other``).
+
+    ``first_holder`` is the lowest id with that number in any source, for the numbers that only companies have.
+    """
+    shop_id = F.when(F.col("source_system") == RENTAL.label, F.col("customer_id"))
+    by_email = records.groupBy("email").agg(F.min("customer_id").alias("one"))
+    by_phone = records.groupBy("phone").agg(F.min(shop_id).alias("other"), F.min("customer_id").alias("first_holder"))
+    anchored = lookup(lookup(records, by_email, "email"), by_phone, "phone")
+    return anchored.drop("email", "phone").withColumn("node", F.coalesce("one", "other"))
+
+
 def resolve_identities(records: DataFrame) -> DataFrame:
     """Give each of the :func:`contact_details` the first record connected to it, and the size of its group.
 
@@ -47,25 +60,15 @@ def resolve_identities(records: DataFrame) -> DataFrame:
     each other. Only a record that has both can join two such groups, and only those few go through the search
     for components. Companies have no e-mail address, so they never do.
     """
-    records = materialize(records, "contacts")
-    by_email = summarize(records.where("email IS NOT NULL"), ["email"], one="min(customer_id)")
-    by_phone = summarize(
-        records.where("phone IS NOT NULL"),
-        ["phone"],
-        other=f"min(IF(source_system = '{RENTAL.label}', customer_id, NULL))",
-        first_holder="min(customer_id)",
-    )
-    anchored = lookup(lookup(records, by_email, "email"), by_phone, "phone")
-    anchored = materialize(anchored.selectExpr("* EXCEPT (email, phone)", "coalesce(one, other) AS node"), "anchors")
-
-    mastered = lookup(anchored, connected_components(anchored), "node").selectExpr(
+    anchored = materialize(_with_anchors(materialize(records, "contacts")), "anchors")
+    mastered = lookup(anchored, connected_components(anchored), "node").select(
         "source_system",
         "customer_id",
-        f"IF(node IS NULL, source_system, '{RENTAL.label}') AS master_source",
-        "coalesce(component, node, first_holder, customer_id) AS master_id",
+        F.when(F.isnull("node"), F.col("source_system")).otherwise(RENTAL.label).alias("master_source"),
+        F.coalesce("component", "node", "first_holder", "customer_id").alias("master_id"),
     )
     master = ["master_source", "master_id"]
-    return lookup(mastered, summarize(mastered, master, group_size="count(*)"), master, "inner")
+    return lookup(mastered, mastered.groupBy(*master).agg(F.count("*").alias("group_size")), master)
 
 
 def customer_identity_resolution(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

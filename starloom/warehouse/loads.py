@@ -10,8 +10,9 @@ import logging
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starloom.operators.frames import row_counts, stack, stack_labelled
+from starloom.operators.frames import row_counts, union_all, union_labelled
 from starloom.runtime.concurrency import for_each, together
 from starloom.sources.extracts import Extracts
 from starloom.sources.store import Snapshot, TableStore
@@ -53,7 +54,7 @@ def _load_payroll(load: Load, payroll: Source) -> DataFrame:
         return load.replace(tables.PERIOD_FACTS[collection], PAYROLL, rows)
 
     dated = [employees, *for_each(load.spark, load_periods, tables.PERIOD_FACTS)]
-    return stack(keys_in(rows, "valid_from_key", "valid_to_key") for rows in dated)
+    return union_all(keys_in(rows, "valid_from_key", "valid_to_key") for rows in dated)
 
 
 # Each writes a system's dimensions and facts, and returns the date keys that they use.
@@ -79,12 +80,12 @@ def load_extracts(extracts: Extracts, store: TableStore, *systems: System) -> Sn
 def warehouse_sizes(warehouse: Snapshot, systems: Iterable[System] = tuple(tables.TABLES_OF)) -> DataFrame:
     """``table_name``, ``source_system`` and ``row_count`` of every table that the systems load."""
     shares = {
-        f"{table.name} {system.label}": warehouse.read(table).where(f"source_system = '{system.label}'")
+        f"{table.name} {system.label}": warehouse.read(table).where(F.col("source_system") == system.label)
         for system in systems
         for table in tables.TABLES_OF[system]
     }
-    return row_counts(shares).selectExpr(
-        "split_part(table_name, ' ', 1) AS table_name", "split_part(table_name, ' ', 2) AS source_system", "row_count"
+    return row_counts("share", shares).selectExpr(
+        "split_part(share, ' ', 1) AS table_name", "split_part(share, ' ', 2) AS source_system", "row_count"
     )
 
 
@@ -92,10 +93,10 @@ def rental_warehouse_load(spark: SparkSession, folder: str, target: str | None =
     """Load the rental source; return its stored fact with the source ids that the keys point to."""
     warehouse = load_extracts(Extracts(spark, folder), TableStore(spark, target), RENTAL)
     rows = warehouse.read(tables.FACT_RENTAL)
-    rows = with_attributes(rows, warehouse.read(tables.DIM_CUSTOMER), "source_customer_id AS customer_ref")
-    rows = with_attributes(rows, warehouse.read(tables.DIM_EMPLOYEE), "source_employee_id AS employee_ref")
-    rows = with_attributes(rows, warehouse.read(tables.DIM_STORE_DEPT), "source_org_id AS store_ref")
-    rows = with_attributes(rows, warehouse.read(tables.DIM_PRODUCT), "source_product_id AS product_ref")
+    rows = with_attributes(rows, warehouse.read(tables.DIM_CUSTOMER), customer_ref="source_customer_id")
+    rows = with_attributes(rows, warehouse.read(tables.DIM_EMPLOYEE), employee_ref="source_employee_id")
+    rows = with_attributes(rows, warehouse.read(tables.DIM_STORE_DEPT), store_ref="source_org_id")
+    rows = with_attributes(rows, warehouse.read(tables.DIM_PRODUCT), product_ref="source_product_id")
     members = ["customer_ref", "employee_ref", "store_ref", "product_ref"]
     return rows.select("rental_id", "rental_date_key", "return_date_key", *members, "inventory_id", "amount")
 
@@ -104,16 +105,16 @@ def order_warehouse_load(spark: SparkSession, folder: str, target: str | None =
     """Load the order source; return its stored fact with the source ids that the keys point to."""
     warehouse = load_extracts(Extracts(spark, folder), TableStore(spark, target), ORDERS)
     rows = warehouse.read(tables.FACT_SALES)
-    rows = with_attributes(rows, warehouse.read(tables.DIM_CUSTOMER), "source_id AS customer_id")
-    rows = with_attributes(rows, warehouse.read(tables.DIM_EMPLOYEE), "source_id AS employee_id")
-    rows = with_attributes(rows, warehouse.read(tables.DIM_PRODUCT), "source_id AS product_id")
+    rows = with_attributes(rows, warehouse.read(tables.DIM_CUSTOMER), customer_id="source_id")
+    rows = with_attributes(rows, warehouse.read(tables.DIM_EMPLOYEE), employee_id="source_id")
+    rows = with_attributes(rows, warehouse.read(tables.DIM_PRODUCT), product_id="source_id")
     return rows.select("order_id", "order_date_key", "customer_id", "employee_id", "product_id", *LINE_MEASURES)
 
 
 def payroll_warehouse_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Load the payroll source; return its four stored facts with the source ids that the keys point to."""
     warehouse = load_extracts(Extracts(spark, folder), TableStore(spark, target), PAYROLL)
-    rows = stack_labelled("fact", {name: warehouse.read(table) for name, table in tables.PERIOD_FACTS.items()})
-    rows = with_attributes(rows, warehouse.read(tables.DIM_EMPLOYEE), "source_id AS emp_no")
-    rows = with_attributes(rows, warehouse.read(tables.DIM_DEPARTMENT), "source_id AS department_id")
+    rows = union_labelled("fact", {name: warehouse.read(table) for name, table in tables.PERIOD_FACTS.items()})
+    rows = with_attributes(rows, warehouse.read(tables.DIM_EMPLOYEE), emp_no="source_id")
+    rows = with_attributes(rows, warehouse.read(tables.DIM_DEPARTMENT), department_id="source_id")
     return rows.select("fact", "emp_no", "department_id", "valid_from_key", "valid_to_key", "amount", "title")

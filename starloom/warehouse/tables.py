@@ -32,8 +32,8 @@ DIM_STORE_DEPT = _dimension("store_dept", "source_org_id string, org_type string
 DIM_EMPLOYEE = _dimension(
     "employee",
     """source_employee_id string, first_name string, last_name string, title string, gender string, birth_date date,
-    hire_date date, email string, phone string, address_key bigint, store_dept_key bigint, valid_from_key int,
-    valid_to_key int, is_current int""",
+    hire_date date, email string, phone string, address_key bigint, store_dept_key bigint, manager_key bigint,
+    valid_from_key int, valid_to_key int, is_current int""",
 )
 DIM_CUSTOMER = _dimension(
     "customer",
@@ -85,3 +85,4 @@ TABLES_OF = {
     PAYROLL: (DIM_DEPARTMENT, DIM_EMPLOYEE, *PERIOD_FACTS.values()),
 }
 ALL_TABLES = tuple(dict.fromkeys([DIM_DATE, *(table for tables in TABLES_OF.values() for table in tables)]))
+DIMENSIONS = tuple(table for table in ALL_TABLES if table.name.startswith("dim_"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.frames import row_counts
+from starloom.operators.frames import row_counts, union_labelled
 from starloom.runtime.concurrency import for_each
 from starloom.runtime.scratch import materialize
 from starloom.sources.extracts import Extracts
@@ -19,9 +19,9 @@ TRIAL_ROWS = 1000
 _LOADED_INTO = {"employee": tables.DIM_EMPLOYEE, "department": tables.DIM_DEPARTMENT, **tables.PERIOD_FACTS}
 
 
-def first_rows(rows: DataFrame, limit: int) -> DataFrame:
+def _first_rows(rows: DataFrame, limit: int) -> DataFrame:
     """The first rows by all columns in their order, nulls last, so that every trial reads the same ones."""
-    return rows.orderBy(*map(F.asc_nulls_last, rows.columns)).limit(limit)
+    return materialize(rows.orderBy(*map(F.asc_nulls_last, rows.columns)).limit(limit), "trial")
 
 
 def payroll_trial_load(
@@ -33,11 +33,11 @@ def payroll_trial_load(
     """
     payroll = Extracts(spark, folder).payroll
     whole = {name: payroll[name] for name in _LOADED_INTO}
-    read = dict(zip(whole, for_each(spark, lambda rows: materialize(first_rows(rows, limit), "trial"), whole.values())))
+    read = dict(zip(whole, for_each(spark, lambda rows: _first_rows(rows, limit), whole.values())))
     warehouse = load_warehouse(TableStore(spark, target), {PAYROLL: read})
     loaded = {name: warehouse.read(table) for name, table in _LOADED_INTO.items()}
 
-    source_rows = row_counts(whole).toDF("collection", "source_rows")
-    rows_read = row_counts(read).toDF("collection", "rows_read")
-    rows_loaded = row_counts(loaded).toDF("collection", "rows_loaded")
-    return source_rows.join(rows_read, "collection").join(rows_loaded, "collection")
+    steps = {"source_rows": whole, "rows_read": read, "rows_loaded": loaded}
+    rows = {name: union_labelled("step", {step: steps[step][name].select() for step in steps}) for name in whole}
+    counts = (F.count_if(F.col("step") == step).alias(step) for step in steps)
+    return row_counts("collection", rows, *counts).drop("row_count")

@@ -6,8 +6,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from starloom.operators.frames import stack
 from starloom.operators.keys import with_sequence
 from starloom.operators.lookups import lookup
 from starloom.sources.store import Draft, TableStore
@@ -28,12 +28,12 @@ class Load:
         self.number = draft.marks["load_no"] = draft.marks.get("load_no", 0) + 1
 
     def keyed(self, dimension: Table, system: System, members: DataFrame, member_id: str = "id") -> DataFrame:
-        """The members with ``source_id`` and the dimension's key: the stored one, or else the next by id."""
+        """The members with the dimension's key, the stored one or else the next by id, and their ``source_id``."""
         members = members.withColumnRenamed(member_id, "source_id")
         newcomers = self.newcomers(dimension, system, members)
         if not self._slices(dimension, system):
             return newcomers
-        return stack([members.join(self._stored_keys(dimension, system), "source_id"), newcomers])
+        return newcomers.unionByName(members.join(self._stored_keys(dimension, system), "source_id"))
 
     def newcomers(self, dimension: Table, system: System, members: DataFrame, member_id: str = "id") -> DataFrame:
         """Like :meth:`keyed`, for only the members that the dimension lacks."""
@@ -43,8 +43,8 @@ class Load:
         if self._slices(dimension, system):
             stored = self._stored_keys(dimension, system)
             members = members.join(stored, "source_id", "left_anti")
-            (next_key,) = stored.selectExpr(f"greatest(max({dimension.key}) + 1, {next_key}L)").first()
-            self.draft.marks[mark] = next_key
+            (highest,) = stored.agg(F.max(dimension.key)).first()
+            next_key = self.draft.marks[mark] = max(next_key, (highest or 0) + 1)
         return with_sequence(members, dimension.key, ["source_id"], first=next_key)
 
     def replace(self, table: Table, system: System, rows: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ class Load:
         return self.draft.replace_slice(table, self._own_slice(system), self._stamped(rows, system))
 
     def _stamped(self, rows: DataFrame, system: System) -> DataFrame:
-        return rows.selectExpr("*", f"'{system.label}' AS source_system", f"{self.number} AS load_no")
+        return rows.withColumns({"source_system": F.lit(system.label), "load_no": F.lit(self.number)})
 
     def _own_slice(self, system: System) -> str:
         return f"{system.label}/{self.number}"
@@ -78,11 +78,11 @@ def loading(store: TableStore) -> Iterator[Load]:
 
 def with_key(rows: DataFrame, member_id: str, dimension: DataFrame, *attributes: str, how: str = "left") -> DataFrame:
     """Look up the key of the member that ``member_id`` names, among one system's rows of a dimension."""
-    members = dimension.selectExpr(f"source_id AS {member_id}", dimension.columns[0], *attributes)
-    return lookup(rows, members, member_id, how)
+    columns = [dimension.columns[0], *attributes]
+    return lookup(rows, dimension.select("source_id", *columns).toDF(member_id, *columns), member_id, how)
 
 
-def with_attributes(rows: DataFrame, dimension: DataFrame, *attributes: str) -> DataFrame:
-    """Follow the rows' key into a dimension and add the given SQL expressions over it; null without a member."""
+def with_attributes(rows: DataFrame, dimension: DataFrame, **attributes: str) -> DataFrame:
+    """Follow the rows' key into a dimension, and add its given columns under the keywords' names."""
     key = dimension.columns[0]
-    return lookup(rows, dimension.selectExpr(key, *attributes), key)
+    return lookup(rows, dimension.select(key, *attributes.values()).toDF(key, *attributes), key)

@@ -16,10 +16,10 @@ def lookup(rows: DataFrame, members: DataFrame, key: str | list[str], how: str =
     Spark broadcasts the members while they are small. Beyond that, adaptive execution splits the partition
     of a hot key across tasks, but only if both sides come straight out of a shuffle of the join's own. When
     the members were just grouped by the key, the join would reuse that partitioning and the split would
-    silently not happen. Passing the key through an expression rules the reuse out.
+    silently not happen. Passing the key through an expression that the optimizer keeps rules the reuse out.
     """
     keys = [key] if isinstance(key, str) else key
-    fresh_keys = {name: F.when(F.isnotnull(name), F.col(name)) for name in keys}
+    fresh_keys = {name: F.greatest(name, name) for name in keys}
     return rows.join(members.withColumns(fresh_keys), keys, how)
 
 

@@ -16,6 +16,9 @@ Query = Callable[[str], DataFrame]
 
 _FINAL_SEMICOLON = re.compile(r";[;\s]*(?:--[^\n'\"]*\s*)?\Z")
 
+# The inner WITH accepts nothing but a query, where plain parentheses would also accept a table's name.
+_AS_SUBQUERY = "SELECT * FROM (WITH answer AS (\n{text}\n) TABLE answer)"
+
 
 @contextmanager
 def querying(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Iterator[Query]:
@@ -27,10 +30,14 @@ def querying(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Iterator[Q
     views = {name: f"starloom_{uuid.uuid4().hex}" for name in tables}
     aliases = ", ".join(f"{quoted(name)} AS (TABLE {view})" for name, view in views.items())
     scope = f"WITH {aliases} " if views else ""
+
+    def query(text: str) -> DataFrame:
+        return spark.sql(scope + _AS_SUBQUERY.format(text=_FINAL_SEMICOLON.sub("", text)))
+
     try:
         for name, view in views.items():
             tables[name].createTempView(view)
-        yield lambda text: spark.sql(f"{scope}SELECT * FROM (\n{_FINAL_SEMICOLON.sub('', text)}\n)")
+        yield query
     finally:
         for view in views.values():
             spark.catalog.dropTempView(view)

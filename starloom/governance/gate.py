@@ -35,7 +35,8 @@ def checked_sales(orders: Source) -> DataFrame:
 
 
 def _publish(store: TableStore, lines: DataFrame, run_id: int) -> None:
-    bad = lines.where("is_bad").withColumns({"run_id": F.lit(run_id), "broken_rules": labels_where(broken_sales_rules())})
+    broken_rules = labels_where(broken_sales_rules())
+    bad = lines.where("is_bad").withColumns({"run_id": F.lit(run_id), "broken_rules": broken_rules})
     mart = (
         lines.where("NOT is_bad")
         .groupBy("product_id", "year", "month")
@@ -43,7 +44,11 @@ def _publish(store: TableStore, lines: DataFrame, run_id: int) -> None:
         .withColumn("published_by_run", F.lit(run_id))
     )
     with store.draft() as draft:
-        together(store.spark, lambda: draft.replace(SALES_QUARANTINE, bad), lambda: draft.replace(VALIDATED_SALES, mart))
+        together(
+            store.spark,
+            lambda: draft.replace(SALES_QUARANTINE, bad),
+            lambda: draft.replace(VALIDATED_SALES, mart),
+        )
 
 
 def publish_if_valid(store: TableStore, lines: DataFrame, quarantine: bool) -> Run:

@@ -2,7 +2,8 @@ SELECT 'Customer_Address_Exists' AS rule_name, 'Critical' AS severity,
        count(*) + (SELECT count(*) FROM companies) AS records_failed
 FROM shop_customers c ANTI JOIN addresses a ON a.id = c.address_id
 UNION ALL
-SELECT 'Employee_Address_Exists', 'Critical', count(*) + (SELECT count(*) FROM sellers) + (SELECT count(*) FROM employee)
+SELECT 'Employee_Address_Exists', 'Critical',
+       count(*) + (SELECT count(*) FROM sellers) + (SELECT count(*) FROM employee)
 FROM shop_staff s ANTI JOIN addresses a ON a.id = s.address_id
 UNION ALL
 SELECT 'Product_Supplier_Exists', 'Critical', count(*) + (SELECT count(*) FROM film)

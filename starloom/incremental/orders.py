@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import ColumnOrName
 from starloom.incremental.deliveries import by_year, claim, last_applied
+from starloom.operators.lookups import narrow_to
 from starloom.operators.merge import merge_into
 from starloom.sources.extracts import Extracts
 from starloom.sources.store import Draft, Snapshot, TableStore
@@ -42,10 +43,9 @@ def order_moves(stored: Snapshot, headers: DataFrame, *grouping: ColumnOrName) -
     """How merging the headers will move their orders between the groups of ``grouping``.
 
     An order gets a row with ``sign`` -1 for the group that it leaves, if any, and with 1 for the one it enters.
-    The stored orders are first narrowed to the delivered ones, so a small delivery does not have them shuffled.
     """
     delivered = _in_force(_as_versions(headers))
-    superseded = stored.read(CURRENT_ORDERS).join(delivered, "order_id", "left_semi")
+    superseded = narrow_to(stored.read(CURRENT_ORDERS), delivered, "order_id")
     new = delivered.select("order_id", "doc_id", F.struct(*grouping)).toDF("order_id", "new_doc", "entered")
     old = superseded.select("order_id", "doc_id", F.struct(*grouping)).toDF("order_id", "old_doc", "vacated")
     return (

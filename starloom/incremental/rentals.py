@@ -12,6 +12,7 @@ from starloom.functions.dates import date_key
 from starloom.functions.money import cents
 from starloom.incremental.deliveries import LATE_FROM, split_at
 from starloom.operators.frames import union_all
+from starloom.operators.lookups import narrow_to
 from starloom.operators.merge import merge_into
 from starloom.sources.extracts import Extracts
 from starloom.sources.store import Draft, Snapshot, TableStore
@@ -56,12 +57,9 @@ def book_entries(draft: Draft, *entries: DataFrame) -> None:
 
 
 def new_payment_entries(draft: Draft, payments: DataFrame) -> DataFrame:
-    """Add the payments that were never merged to the ledger, and return them as entries for :func:`book_entries`.
-
-    The ledger is first narrowed to the delivery's ids, so it is scanned but, for a small delivery, not shuffled.
-    """
+    """Add the payments that were never merged to the ledger, and return them as entries for :func:`book_entries`."""
     delivered = payments_once(payments.where("rental_id IS NOT NULL"), "rental_id", "amount")
-    seen = draft.read(MERGED_PAYMENTS).join(delivered, "payment_id", "left_semi")
+    seen = narrow_to(draft.read(MERGED_PAYMENTS), delivered, "payment_id")
     return payment_entries(draft.append(MERGED_PAYMENTS, delivered.join(seen, "payment_id", "left_anti")))
 
 

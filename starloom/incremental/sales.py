@@ -18,9 +18,10 @@ from starloom.incremental.deliveries import LATE_FROM, claim, split_at
 from starloom.incremental.orders import CURRENT_ORDERS, merge_headers, order_moves
 from starloom.marts.sales import line_terms, sales_measures
 from starloom.operators.frames import union_all
-from starloom.operators.lookups import keep_known, lookup
+from starloom.operators.lookups import keep_known, lookup, narrow_to
 from starloom.operators.merge import merge_into
 from starloom.runtime.concurrency import together
+from starloom.runtime.scratch import spooled
 from starloom.sources.extracts import Extracts
 from starloom.sources.store import Draft, Snapshot, TableStore
 from starloom.sources.table import Table
@@ -60,18 +61,19 @@ def stored_sales(stored: Snapshot) -> DataFrame:
     return stored.read(RUNNING_SALES).drop(*_SUMS)
 
 
-def _bookings(stored: Snapshot, headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """The signed lines by which a delivery changes the mart.
+def _book_delivery(draft: Draft, before: Snapshot, headers: DataFrame, lines: DataFrame, products: DataFrame) -> None:
+    """Book the signed lines by which a delivery changes the mart, given the orders and lines stored ``before`` it.
 
     The new lines are booked under their orders' months so far. Then all lines, old and new, of every order that
     the headers add or move follow it. That is also how a line that came ahead of its header is booked in the end.
     """
     month = year_and_month("order_date")
-    so_far = stored.read(CURRENT_ORDERS).select("order_id", *month, F.lit(1).alias("sign"))
-    booked = lookup(lines, so_far, "order_id", "inner")
-    all_lines = union_all([stored.read(DELIVERED_LINES), lines])
-    moved = lookup(all_lines, order_moves(stored, headers, *month), "order_id", "inner")
-    return union_all([booked, moved]).where("year IS NOT NULL")
+    known = narrow_to(before.read(CURRENT_ORDERS), lines.select("order_id").distinct(), "order_id")
+    booked = lookup(lines, known.select("order_id", *month, F.lit(1).alias("sign")), "order_id", "inner")
+    with spooled(draft.spark, order_moves(before, headers, *month), "moves") as moves:
+        old_lines = narrow_to(before.read(DELIVERED_LINES), moves.where("sign > 0"), "order_id")
+        moved = lookup(union_all([old_lines, lines]), moves, "order_id", "inner")
+        book_lines(draft, union_all([booked, moved]).where("year IS NOT NULL"), products)
 
 
 def apply_delivery(store: TableStore, number: int, headers: DataFrame, lines: DataFrame, products: DataFrame) -> bool:
@@ -79,10 +81,9 @@ def apply_delivery(store: TableStore, number: int, headers: DataFrame, lines: Da
     with store.draft() as draft:
         if not claim(draft, RUNNING_SALES.name, number):
             return False
-        bookings = _bookings(draft, headers, lines)
         together(
             store.spark,
-            lambda: book_lines(draft, bookings, products),
+            lambda: _book_delivery(draft, store.snapshot(), headers, lines, products),
             lambda: merge_headers(draft, headers),
             lambda: draft.append(DELIVERED_LINES, lines),
         )

@@ -49,6 +49,16 @@ def null_if_unknown(rows: DataFrame, column: str, members: DataFrame, member_id:
     return lookup(rows, found, column).drop(column).withColumnRenamed("_known", column)
 
 
+def narrow_to(history: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose ``key`` is among the ``delivered`` ones, which have one row per key.
+
+    The range of the delivered keys is pushed into the scan. Where keys are handed out in rising order, that skips
+    most of the history by the statistics of its files. The rest is not shuffled while the delivery is small.
+    """
+    lowest, highest = delivered.agg(F.min(key), F.max(key)).first()
+    return keep_known(history.where(F.col(key).between(lowest, highest)), key, delivered, key)
+
+
 def key_usage(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
     """Each ``key_column`` and ``key``, with the number of ``rows`` that hold it and of ``members`` that have it.
 

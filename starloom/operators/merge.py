@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from starloom.operators.frames import union_all
+from starloom.operators.lookups import narrow_to
 from starloom.runtime.scratch import spooled
 from starloom.sources.store import Draft
 from starloom.sources.table import Table
@@ -35,7 +36,7 @@ def merge_into(
     with spooled(draft.spark, combine(changes), "changes") as combined:
         affected = [combined]
         if find_by:
-            affected.append(draft.read(table).join(combined, find_by, "left_semi"))
+            affected.append(narrow_to(draft.read(table), combined, find_by))
         touched = [name for (name,) in union_all(affected).select(table.slice_name()).distinct().collect()]
         if touched:
             draft.replace_slices(table, touched, combine(union_all([draft.read(table, touched), combined])))

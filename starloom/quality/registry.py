@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import literal_rows

@@ -53,7 +53,8 @@ def actor_film_counts(spark: SparkSession, folder: str) -> DataFrame:
 def customers_per_country(spark: SparkSession, folder: str) -> DataFrame:
     """The countries by their number of customers, most first."""
     shop = Extracts(spark, folder).rental
-    spellings = lookup(shop["customer"], flat_addresses(shop, "inner"), "address_id", "inner").groupBy("country").count()
+    placed = lookup(shop["customer"], flat_addresses(shop, "inner"), "address_id", "inner")
+    spellings = placed.groupBy("country").count()
     return (
         spellings.groupBy(folded("country"))
         .agg(F.min("country").alias("country"), F.sum("count").alias("customer_count"))

@@ -14,7 +14,7 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
     # Ten years of monthly folders are listed directly; only more than that is worth a job of its own.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "120",
     # A stream remembers every payment that it has seen, so its state belongs on disk rather than on the heap.

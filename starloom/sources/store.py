@@ -36,6 +36,7 @@ APPENDS_BEFORE_GATHERING = 100
 _WHOLE = "all"
 _APPENDED = "appended/"
 _LISTINGS = "_listings"
+_WRITE_PATTERN = "[0-9a-f]" * 32
 
 
 class Snapshot:
@@ -188,10 +189,16 @@ class TableStore:
             return draft.replace(table, rows)
 
     def unlisted_folders(self) -> list[str]:
-        """Folders of replaced tables and failed jobs, and those of any job that is still running."""
+        """Folders of replaced slices and failed jobs, and those of any job that is still running."""
         snapshot = self.snapshot()
-        slices = [snapshot.slices(snapshot.table(name)).values() for name in snapshot.table_names()]
-        listed = {"/".join(folder.split("/")[:2]) for folders in slices for folder in folders}
-        tables = self.files.names("[A-Za-z0-9]*")
-        found = (f"{table}/{name}" for table in tables for name in self.files.names(f"{table}/{'[0-9a-f]' * 32}"))
-        return [f"{self.root}/{folder}" for folder in found if folder not in listed]
+        tables = map(snapshot.table, snapshot.table_names())
+        listed = {folder for table in tables for folder in snapshot.slices(table).values()}
+        partly_listed = {folder.rpartition("/slice=")[0] for folder in listed}
+        unlisted = []
+        for table in self.files.names("[A-Za-z0-9]*"):
+            for write in (f"{table}/{name}" for name in self.files.names(f"{table}/{_WRITE_PATTERN}")):
+                if write in partly_listed:
+                    unlisted += (f"{write}/{name}" for name in self.files.names(f"{write}/slice=*"))
+                else:
+                    unlisted.append(write)
+        return [f"{self.root}/{folder}" for folder in unlisted if folder not in listed]

@@ -31,7 +31,8 @@ def _with_key(rows: DataFrame, dimensions: Dimensions, dimension: Table, how: st
 
 def till_columns(payments: DataFrame) -> DataFrame:
     """What the revenue star needs of the delivered payments, copies included."""
-    return payments.select("payment_id", date_key("payment_date").alias("date_key"), "customer_id", "staff_id", "amount")
+    day = date_key("payment_date").alias("date_key")
+    return payments.select("payment_id", day, "customer_id", "staff_id", "amount")
 
 
 def with_till_keys(payments: DataFrame, staff: DataFrame, dimensions: Dimensions) -> DataFrame:

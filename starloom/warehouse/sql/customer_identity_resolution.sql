@@ -8,15 +8,17 @@ WITH RECURSIVE records AS (
         UNION ALL SELECT 'ORDERS', id, NULL, phone FROM companies
     )
 ),
-links AS (
-    SELECT a.place, b.place AS other FROM records a JOIN records b USING (email)
-    UNION SELECT a.place, b.place FROM records a JOIN records b USING (digits) WHERE length(digits) >= 7
+first_holders AS (
+    SELECT place, min(place) OVER (PARTITION BY email) AS other FROM records WHERE email IS NOT NULL
+    UNION SELECT place, min(place) OVER (PARTITION BY digits) FROM records WHERE length(digits) >= 7
 ),
-reached (place, other) AS (
-    SELECT place, place FROM records
-    UNION SELECT r.place, l.other FROM reached r JOIN links l ON l.place = r.other
+links AS (SELECT place, other FROM first_holders UNION SELECT other, place FROM first_holders),
+reached (origin, place) AS (
+    SELECT place, place FROM records WHERE place NOT IN (SELECT place FROM links WHERE other < place)
+    UNION SELECT r.origin, l.other FROM reached r JOIN links l ON l.place = r.place AND l.other > r.origin
 )
-SELECT r.source_system, r.id AS customer_id, m.source_system AS master_source, m.id AS master_id, g.group_size
-FROM (SELECT place, min(other) AS master, count(*) AS group_size FROM reached GROUP BY place) g
+SELECT r.source_system, r.id AS customer_id, m.source_system AS master_source, m.id AS master_id,
+       count(*) OVER (PARTITION BY g.master) AS group_size
+FROM (SELECT place, min(origin) AS master FROM reached GROUP BY place) g
 JOIN records r ON r.place = g.place
 JOIN records m ON m.place = g.master

@@ -3,7 +3,8 @@ SELECT r.rental_id,
        strftime(r.return_date, '%Y%m%d')::INT AS return_date_key,
        'CUST:' || c.id AS customer_ref, 'STAFF:' || e.id AS employee_ref,
        s.id::TEXT AS store_ref, f.film_id::TEXT AS product_ref, r.inventory_id,
-       coalesce((SELECT sum(amount) FROM single_payments p WHERE p.rental_id = r.rental_id), 0)::DECIMAL(18, 2) AS amount
+       coalesce((SELECT sum(amount) FROM single_payments p WHERE p.rental_id = r.rental_id), 0)::DECIMAL(18, 2)
+           AS amount
 FROM rental r
 LEFT JOIN shop_customers c ON c.id = r.customer_id
 LEFT JOIN shop_staff e ON e.id = r.staff_id

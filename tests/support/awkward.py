@@ -56,6 +56,7 @@ DAYS = [
     date(9999, 12, 31),
 ]
 AMOUNTS = [Decimal(text) for text in ("-4.99", "-0.01", "0", "0.01", "0.05", "2.50", "99999.99")]
+LIST_PRICES = [0.00005, -1.00005, 19.99, 1e14, float("nan"), float("inf")]
 DISCOUNTS = [Decimal(text) for text in ("-0.1", "0", "0", "0.0001", "0.1", "0.5", "1", "2.5")]
 RULES = [
     "SELECT count(*) FROM payment WHERE amount < 0;",
@@ -125,7 +126,7 @@ def _order_source(dice: _Dice, known: list[int]) -> dict[str, list[dict]]:
             [{"loaded_at": dice.choice(LOAD_TIMES), **dice.row(order_id=range(4, 44), **sold)} for _ in range(200)]
         ),
         "order_master": [
-            *dice.members("product", unit_price=[0.00005, -1.00005, 19.99, 1e14, float("nan"), float("inf")], **product),
+            *dice.members("product", unit_price=LIST_PRICES, **product),
             *dice.members("supplier", country=CODES, **company),
             *dice.members("employee", reports_to=known, title=TEXTS, photo=BYTES, photo_path=TEXTS, **person),
             *dice.members("customer", code=CODES, **company),

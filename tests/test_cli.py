@@ -1,8 +1,11 @@
 import shlex
+from pathlib import Path
 
 import pytest
 
+from starloom.cli.commands import STREAMS
 from starloom.cli.main import main
+from starloom.plans.catalogue import BUILDS, REPORTS
 from tests.support.extracts import header, line, member, payment, write_file
 
 
@@ -89,3 +92,8 @@ def test_a_live_database_is_extracted(spark, starloom):
 def test_mistakes_are_reported_without_a_stack_trace(starloom):
     assert "holdsnotablefact_sales" in starloom("refresh-marts --target TMP/nowhere", status=1)
     assert "hasnotable'bonus'" in starloom("copy payroll --source SOURCE --target TMP/zone --expect bonus", status=1)
+
+
+def test_every_job_is_documented():
+    page = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [name for name in (*REPORTS, *BUILDS, *STREAMS) if f"`{name}`" not in page] == []

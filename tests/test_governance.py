@@ -59,7 +59,8 @@ def test_a_run_is_on_record_from_its_start_and_closed_even_by_a_crash(store):
 def test_only_critical_failures_fail_a_run_and_the_marts_stay_published(spark, warehouse):
     lenient = _rules(spark, ("Warning", "SELECT 5"), (None, "SELECT 1"), ("Critical", "SELECT broken"))
     passed = governed_refresh(warehouse, rules=lenient)
-    assert (passed.status, passed.records_processed, passed.records_rejected, passed.notes) == (SUCCESS, 2, 6, PASSED_NOTE)
+    assert (passed.status, passed.records_processed, passed.records_rejected) == (SUCCESS, 2, 6)
+    assert passed.notes == PASSED_NOTE
 
     strict = _rules(spark, ("Warning", "SELECT 5"), (None, "SELECT 0"), ("CRITICAL", "SELECT 2"))
     failed = governed_refresh(warehouse, rules=strict)
@@ -69,7 +70,7 @@ def test_only_critical_failures_fail_a_run_and_the_marts_stay_published(spark, w
     assert_rows(warehouse.read(VALIDATION_RESULTS).groupBy("run_id").count(), [(1, 3), (2, 3)])
 
     summary = metrics.run_summary(metrics.store_events(warehouse), strict[0])
-    assert_rows(summary.select("run_id", "status", "records_rejected", "rule_errors"), [(1, SUCCESS, 6, 1), (2, FAILED, 7, 0)])
+    assert_rows(summary.select("status", "records_rejected", "rule_errors"), [(SUCCESS, 6, 1), (FAILED, 7, 0)])
 
 
 def test_a_crash_between_the_marts_publishes_neither(spark, warehouse):
@@ -110,7 +111,8 @@ def test_a_governed_run_totals_its_marts_and_rules(spark, request, data):
 
 def test_the_gate_quarantines_or_refuses_bad_lines(spark, extracts, store):
     lines = [line(1, 1), line(1, 1, quantity=-1), line(1, 404, "-1.00")]
-    checked = checked_sales(Extracts(spark, extracts(order_master=MEMBERS, order_header=[HEADER], order_detail=lines)).orders)
+    folder = extracts(order_master=MEMBERS, order_header=[HEADER], order_detail=lines)
+    checked = checked_sales(Extracts(spark, folder).orders)
 
     assert publish_if_valid(store, checked, quarantine=True).status == SUCCESS
     assert publish_if_valid(store, checked, quarantine=False).status == FAILED

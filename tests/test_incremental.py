@@ -26,7 +26,8 @@ def test_current_orders_do_not_depend_on_the_deliveries(spark, awkward, store):
 
 def test_a_resumed_merge_skips_finished_deliveries_and_completes_the_last_one(spark, extracts, store):
     def delivery(*orders: int):
-        return Extracts(spark, extracts(order_header=[header(order, order, None) for order in orders])).file("order_header")
+        rows = [header(order, order, None) for order in orders]
+        return Extracts(spark, extracts(order_header=rows)).file("order_header")
 
     merge_deliveries(store, {1: delivery(1), 2: delivery(2)})
     merge_deliveries(store, {1: delivery(404), 2: delivery(2, 3), 3: delivery(4)})

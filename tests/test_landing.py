@@ -35,9 +35,8 @@ def test_values_take_the_types_of_documents(spark, documents, keep_time_of_day,
         TIMESTAMP_NTZ '2024-03-10 02:30:00.000001' AS seen"""
     )
     copy_tables({"../Order Details": row}, documents, keep_time_of_day)
-    assert _stored_json(documents, "../Order Details") == [
-        {"price.net": 19.9, "photo": "ok", "day": "9999-01-01T00:00:00.000000", "note": None, "seen": f"2024-03-10T{time}"}
-    ]
+    times = {"day": "9999-01-01T00:00:00.000000", "seen": f"2024-03-10T{time}"}
+    assert _stored_json(documents, "../Order Details") == [{"price.net": 19.9, "photo": "ok", "note": None, **times}]
 
 
 def test_a_failing_table_keeps_its_documents_while_the_others_are_replaced(spark, documents):
@@ -58,7 +57,7 @@ def test_a_failing_table_keeps_its_documents_while_the_others_are_replaced(spark
 
 def test_the_rental_copy_reports_control_totals_and_a_missing_table(spark, extracts, tmp_path):
     folder = extracts(
-        payment=[payment(1, "0.10", "2024-01-01 09:00"), payment(1, "0.10", "2024-01-01 09:00"), payment(2, "0.10", None)],
+        payment=[payment(1, "0.10", "2024-01-01 09:00")] * 2 + [payment(2, "0.10", None)],
         shop_master=[member("staff", 1, picture="é😀".encode() + b"\xff")],
     )
     for _ in range(2):
@@ -71,7 +70,9 @@ def test_the_rental_copy_reports_control_totals_and_a_missing_table(spark, extra
         assert rows["vouchers"] == ["failed", None, None, None, None]
 
 
-@pytest.mark.parametrize(("system", "tables"), [(RENTAL, ["payment", "rental", "film"]), (PAYROLL, ["salary", "employee"])])
+@pytest.mark.parametrize(
+    ("system", "tables"), [(RENTAL, ["payment", "rental", "film"]), (PAYROLL, ["salary", "employee"])]
+)
 def test_money_times_and_text_come_back_exactly(spark, awkward, system, tables):
     extracts = Extracts(spark, awkward)
     copied = CopiedSystem(copy_system(extracts, system).store, system)
@@ -117,7 +118,7 @@ class _ScriptedDatabase(JdbcDatabase):
     def _load(self, table, **options):
         self.requests[table] = options
         if table == "INFORMATION_SCHEMA.TABLES":
-            tables = [("sales", "Order Details", "BASE TABLE"), ("sales", "totals", "VIEW"), ("hr", "pay", "BASE TABLE")]
+            tables = [("sales", "Order Details", "BASE TABLE"), ("sales", "sums", "VIEW"), ("hr", "pay", "BASE TABLE")]
             return self.spark.createDataFrame(tables, ["TABLE_SCHEMA", "TABLE_NAME", "TABLE_TYPE"])
         if table.endswith("bounds"):
             return self.spark.sql("SELECT 5, 900")

@@ -25,12 +25,13 @@ def warehouse(spark, awkward):
 @pytest.fixture
 def small_business(extracts):
     """An order moved to February with two proper lines and one of an unknown product, and two salaries that day."""
+    paydays = ["2024-02-01", "2024-02-01", "2024-03-01"]
     return extracts(
         order_master=[member("product", 1)],
         order_header=[header(1, 1, "2024-01-31"), header(2, 1, "2024-02-01")],
         order_detail=[line(1, 1, "10.00", 3, "0.25"), line(1, 1, "0.01", 1, "0.5"), line(1, 404, "1.00"), line(2, 1)],
         employee=[{"emp_no": 1}],
-        employee_period=[period("salary", 1, day, None, amount=money("6")) for day in ["2024-02-01"] * 2 + ["2024-03-01"]],
+        employee_period=[period("salary", 1, day, None, amount=money("6")) for day in paydays],
     )
 
 
@@ -50,7 +51,8 @@ def test_the_finance_mart_of_a_worked_example(spark, small_business):
 
 def test_joining_by_day_would_count_each_side_once_per_row_of_the_other(spark, small_business):
     february = finance_mart_fanout_audit(spark, small_business).where("month = 2").first()
-    assert (february.legacy_revenue, february.legacy_payroll) == (2 * february.total_revenue, 3 * february.total_payroll)
+    assert february.legacy_revenue == 2 * february.total_revenue
+    assert february.legacy_payroll == 3 * february.total_payroll
 
 
 @pytest.mark.parametrize("discount", Discount)

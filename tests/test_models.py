@@ -22,7 +22,8 @@ JULY_2024 = month_number(2024, 7)
 @pytest.mark.parametrize(("size", "allowed_share"), [("sf0.01", 1), ("sf0.1", 0.12)])
 def test_the_forecast_beats_last_years_mean(spark, samples, size, allowed_share):
     folder = str(samples / size)
-    last_year = category_months(Extracts(spark, folder).orders).where(F.col("month_no").between(JULY_2024 - 12, JULY_2024 - 1))
+    history = category_months(Extracts(spark, folder).orders)
+    last_year = history.where(F.col("month_no").between(JULY_2024 - 12, JULY_2024 - 1))
     means = dict(last_year.groupBy("category_id").agg(F.sum("revenue") / 12).collect())
 
     rows = category_revenue_forecast(spark, folder).collect()
@@ -36,7 +37,8 @@ def test_the_forecast_recovers_a_clean_trend_and_season(spark):
     def revenue(category: int, month: int) -> float:
         return category * (1000.0 + 10 * (month - JULY_2024)) * (1.5 if month % 12 == 11 else 1.0)
 
-    history = [(category, month, 100, revenue(category, month)) for category in (1, 2) for month in range(JULY_2024 - 42, JULY_2024)]
+    months = range(JULY_2024 - 42, JULY_2024)
+    history = [(category, month, 100, revenue(category, month)) for category in (1, 2) for month in months]
     history.append((1, month_number(1900, 1), 1, 5.0))
     frame = spark.createDataFrame(history, "category_id int, month_no int, lines int, revenue double")
     rows = rows_in_order(forecast(frame, JULY_2024, 6))

@@ -33,7 +33,7 @@ def test_keys_follow_the_order_without_gaps_across_ranges(spark):
 
 def test_keys_keep_apart_ids_that_are_the_same_as_doubles(spark):
     size = 3 * keys.MIN_ROWS_PER_RANGE
-    members = spark.range(size).select((2**63 - 1 - F.col("id")).alias("member"), (size - F.col("id")).alias("expected"))
+    members = spark.range(size).select(2**63 - 1 - F.col("id"), size - F.col("id")).toDF("member", "expected")
     assert keys.with_sequence(members, "key", ["member"]).where("key = expected").count() == size
 
 
@@ -74,7 +74,8 @@ def test_medians_are_exact(spark):
     dice = random.Random(0)
     groups = {group: dice.choices([None, -2, 0, 1, 5, 8], k=dice.randrange(1, 9)) for group in range(60)}
     rows = spark.createDataFrame([(group, value) for group in groups for value in groups[group]], "name int, value int")
-    medians = with_middle(rows.groupBy("name", "value").count(), ["name"], "value", "count").groupBy("name").avg("middle")
+    histogram = rows.groupBy("name", "value").count()
+    medians = with_middle(histogram, ["name"], "value", "count").groupBy("name").avg("middle")
 
     present = {group: [value for value in values if value is not None] for group, values in groups.items()}
     assert_rows(medians, [(group, statistics.median(values) if values else None) for group, values in present.items()])

@@ -8,11 +8,12 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.operators.lookups import lookup
+from starloom.operators.lookups import lookup, narrow_to
 from starloom.plans.catalogue import REPORTS
 from starloom.reports.rental import actor_film_counts
 from starloom.reports.sales import top_products_per_category
 from starloom.runtime.session import apply_defaults
+from starloom.sources.extracts import Extracts
 
 
 def _plan(frame) -> str:
@@ -34,6 +35,12 @@ def test_filters_and_column_choices_reach_the_scan(spark, sample):
     assert "ReadSchema: struct<collection:string,film_id:bigint,actor_id:bigint>" in plan
 
 
+def test_the_range_of_a_delivery_reaches_the_scan_of_the_history(spark, sample):
+    headers = Extracts(spark, sample).file("order_header")
+    plan = _plan(narrow_to(headers, spark.range(5, 9).toDF("order_id"), "order_id"))
+    assert "GreaterThanOrEqual(order_id,5), LessThanOrEqual(order_id,8)" in plan
+
+
 def test_top_products_are_cut_before_they_are_shuffled(spark, sample):
     assert "row_number(), 5, Partial" in _plan(top_products_per_category(spark, sample))
 

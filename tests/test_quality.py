@@ -40,12 +40,16 @@ FAILURES = {rule.name: 1 for rule in STANDARD_RULES} | {
 
 @pytest.fixture(scope="module")
 def broken_warehouse(spark):
-    return {table.name: spark.createDataFrame(rows, table.schema.toNullable()) for table, rows in BROKEN_WAREHOUSE.items()}
+    return {
+        table.name: spark.createDataFrame(rows, table.schema.toNullable()) for table, rows in BROKEN_WAREHOUSE.items()
+    }
 
 
 def _registry(spark, logic_by_name: dict, is_active: bool | None = None):
-    numbered = enumerate(logic_by_name.items())
-    rules = [{"id": number, "name": name, "rule_logic": logic, "is_active": is_active} for number, (name, logic) in numbered]
+    rules = [
+        {"id": number, "name": name, "rule_logic": logic, "is_active": is_active}
+        for number, (name, logic) in enumerate(logic_by_name.items())
+    ]
     return spark.createDataFrame(rules, VALIDATION_RULES.schema)
 
 

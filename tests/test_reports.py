@@ -56,7 +56,8 @@ def test_headcounts_of_chosen_months_count_each_employee_once(spark, extracts):
         period("dept_emp", 1, "2029-12-01", "2030-02-02", dept_no="d1 "),
         period("dept_manager", 1, "2030-01-02", None, dept_no="d1"),
     ]
-    folder = extracts(employee=[{"emp_no": 1}], employee_period=periods, reference_list=[member("department", 5, code="d1")])
+    departments = [member("department", 5, code="d1")]
+    folder = extracts(employee=[{"emp_no": 1}], employee_period=periods, reference_list=departments)
     counts = department_headcount_monthly(spark, folder, date(2030, 1, 1), date(2030, 3, 1))
     assert_rows(counts, [(5, date(2030, 1, 1), 1, 0), (5, date(2030, 2, 1), 1, 1), (5, date(2030, 3, 1), 0, 1)])
 

@@ -30,10 +30,9 @@ def test_payments_are_loaded_once_or_quarantined_with_every_reason(spark, extrac
 
     assert_rows(stored.read(tables.FACT_STORE_REVENUE), [(1, 1, 20240506, 2, 1, money("2.50"))])
     assert_rows(stored.read(tables.DIM_DATE), [(20240506, 2024, 2, 5, "May", 6)])
-    assert_rows(
-        stored.read(tables.QUARANTINE).select("source_id", "reason", "missing_id"),
-        [(2, "no_date", None), (2, "unknown_customer", 404), (2, "unknown_staff", None), (3, "unknown_staff_store", 99)],
-    )
+    quarantined = stored.read(tables.QUARANTINE).select("source_id", "reason", "missing_id")
+    hopeless = [(2, "no_date", None), (2, "unknown_customer", 404), (2, "unknown_staff", None)]
+    assert_rows(quarantined, [*hopeless, (3, "unknown_staff_store", 99)])
 
 
 def test_a_rerun_on_shuffled_rows_gives_the_same_tables(spark, awkward, store):
@@ -47,7 +46,9 @@ def test_repeated_links_multiply_into_gapless_rows(spark, extracts, store):
     roles, listings = REPEATS_PER_ROW // 50 + 1, 101
     links = [member("film_actor", number, film_id=7, actor_id=3) for number in range(roles)]
     links += [member("film_category", number, film_id=7, category_id=4) for number in range(listings)]
-    folder = extracts(film=[{"film_id": 7}], shop_master=[member("actor", 3), *links], reference_list=[member("category", 4)])
+    folder = extracts(
+        film=[{"film_id": 7}], shop_master=[member("actor", 3), *links], reference_list=[member("category", 4)]
+    )
 
     fact = rows_in_order(load_stars(Extracts(spark, folder).rental, store, [ACTOR_CATEGORY]).read(ACTOR_CATEGORY.fact))
     assert sorted(row[0] for row in fact) == list(range(1, roles * listings + 1))

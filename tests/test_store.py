@@ -72,6 +72,16 @@ def test_rows_may_not_overwrite_a_slice_that_was_to_be_kept(spark, store):
     assert store.read(sliced).count() == 4
 
 
+def test_a_replaced_slice_is_unlisted_while_those_written_with_it_stay(spark, store):
+    sliced = Table("sliced", "id bigint", slice_by="id % 2")
+    store.replace(sliced, spark.range(4))
+    with store.draft() as draft:
+        replaced = draft.slices(sliced)["0"]
+        draft.replace_slices(sliced, ["0"], spark.range(1))
+    assert store.unlisted_folders() == [f"{store.root}/{replaced}"]
+    assert_rows(store.read(sliced), [(0,), (1,), (3,)])
+
+
 def test_queries_see_the_given_tables_and_leave_the_sessions_views_alone(spark):
     session = spark.newSession()
     session.range(100).createTempView("numbers")

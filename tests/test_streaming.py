@@ -136,5 +136,6 @@ def test_batches_are_processed_with_adaptive_execution(inbox, store, tmp_path, s
         names = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.forceOptimizeSkewedJoin")
         settings.extend(map(batch.sparkSession.conf.get, names))
 
-    inbox.maintain(store, "probe", first_arrivals(rows) if stateful else rows, note_settings, stateful).awaitTermination()
+    source = first_arrivals(rows) if stateful else rows
+    inbox.maintain(store, "probe", source, note_settings, stateful).awaitTermination()
     assert settings == ["true", "true"]

@@ -34,8 +34,8 @@ def test_loading_twice_leaves_the_same_rows_and_keys(spark, awkward, store):
 
 def test_a_failed_load_leaves_the_earlier_warehouse_and_can_be_rerun(spark, extracts, store):
     def orders(product: int) -> dict:
-        tables = {"order_header": [header(1, 1, "2024-01-05")], "order_detail": [line(1, product)]}
-        source = Extracts(spark, extracts(order_master=[member("product", product)], **tables)).orders
+        order = {"order_header": [header(1, 1, "2024-01-05")], "order_detail": [line(1, product)]}
+        source = Extracts(spark, extracts(order_master=[member("product", product)], **order)).orders
         return {name: source[name] for name in ORDERS.table_names}
 
     load_warehouse(store, {ORDERS: orders(1)})
@@ -46,7 +46,8 @@ def test_a_failed_load_leaves_the_earlier_warehouse_and_can_be_rerun(spark, extr
     assert _contents(store) == before
 
     load_warehouse(store, {ORDERS: orders(2)})
-    assert_rows(store.read(tables.FACT_SALES).join(store.read(tables.DIM_PRODUCT), "product_key").select("source_id"), [(2,)])
+    sold = store.read(tables.FACT_SALES).join(store.read(tables.DIM_PRODUCT), "product_key")
+    assert_rows(sold.select("source_id"), [(2,)])
 
 
 def test_members_keep_their_keys_and_retired_keys_are_not_reused(spark, extracts, store):

@@ -88,7 +88,11 @@ def governed_mart_run(spark: SparkSession, folder: str, target: str | None = Non
 
 
 def stored_rule_runner(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Execute the rules delivered with the extracts on those extracts, in a logged run, and return the results."""
+    """Execute the rules delivered with the extracts on those extracts, in a logged run, and return the results.
+
+    The rules see the files as delivered, copies included. One that cannot be executed scores -1, with a note on
+    why.
+    """
     extracts, store = Extracts(spark, folder), TableStore(spark, target)
     with RunLog(store).run("Source_Validation") as run, store.draft() as draft:
         results = validate(run, draft, extracts.rules(), extracts.all_files())

@@ -21,7 +21,11 @@ _READINGS = {
 
 
 def source_to_mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Account for every delivered order line by year: 'complete', or the first reason why it is not."""
+    """Account for every delivered order line by year: 'complete', or the first reason why it is not.
+
+    The line counts add up to the rows of the extract. Lines with a null measure still reach the mart, but add
+    nothing to the figures that need that measure.
+    """
     orders = Extracts(spark, folder).orders
     headers = current_orders(orders["order_header"]).selectExpr("order_id", "year(order_date) AS year", "true AS found")
     lines = flag_unknown(orders["order_detail"], "no_product", "product_id", orders["product"])
@@ -44,7 +48,10 @@ def source_to_mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame
 
 
 def revenue_formula_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly revenue under each reading of the discount, and the spread between the readings."""
+    """Monthly revenue under each reading of the discount, and the spread between the readings.
+
+    Each reading skips only the lines that lack a value it needs, so a line without a discount counts as gross only.
+    """
     per_order = (F.sum(line_revenue(discount)).alias(name) for name, discount in _READINGS.items())
     return (
         dated_order_totals(Extracts(spark, folder).orders, *per_order)

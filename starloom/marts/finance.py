@@ -37,7 +37,10 @@ def finance_mart(sales: DataFrame, salaries: DataFrame, *calendars: DataFrame) -
 
 
 def finance_mart_from_extracts(spark: SparkSession, folder: str, target: str | None, discount: Discount) -> DataFrame:
-    """Replace the finance mart without a warehouse in between. The gross mart covers the whole calendar."""
+    """Replace the finance mart without a warehouse in between. The gross mart covers the whole calendar.
+
+    Unlike in the sales mart, lines of unknown products count. A salary is booked whole in the month it starts.
+    """
     extracts = Extracts(spark, folder)
     orders = dated_order_totals(extracts.orders, F.sum(line_revenue(discount)).alias("revenue"))
     sales = orders.select(date_key("order_date").alias("date_key"), "revenue")

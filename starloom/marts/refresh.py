@@ -23,7 +23,7 @@ from starloom.sources.views import LINE_MEASURES
 from starloom.warehouse import tables
 from starloom.warehouse.calendar import add_days, rental_days
 from starloom.warehouse.loads import load_extracts
-from starloom.warehouse.writer import with_attributes
+from starloom.warehouse.writer import loading, with_attributes
 
 log = logging.getLogger(__name__)
 
@@ -101,8 +101,8 @@ def gross_mart_refresh(spark: SparkSession, folder: str, target: str | None = No
     Of the rental source these marts need only its days, so that the finance mart covers the whole calendar.
     """
     extracts, store = Extracts(spark, folder), TableStore(spark, target)
-    with store.draft() as draft:
-        add_days(draft, {RENTAL: rental_days(extracts.rental)})
+    with loading(store) as load:
+        add_days(load.draft, {RENTAL: rental_days(extracts.rental)})
     load_extracts(extracts, store, ORDERS, PAYROLL)
     refresh_marts(store, Discount.IGNORED)
     return store.read(GROSS_SALES_MONTHLY).drop(*SURROGATE_KEYS)

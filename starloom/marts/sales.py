@@ -19,7 +19,7 @@ def line_terms(discount: Discount) -> dict[str, Column]:
     """What one line adds to each of the exact sums from which the mart's measures follow."""
     return {
         "revenue": line_revenue(discount),
-        "units": F.col("quantity"),
+        "units": F.col("quantity").cast("bigint"),
         "prices": F.col("unit_price"),
         "priced_lines": F.isnotnull("unit_price").cast("int"),
         "discounts": line_discount(discount),
@@ -57,7 +57,11 @@ def sales_mart(lines: DataFrame, products: DataFrame, discount: Discount) -> Dat
 
 
 def sales_mart_from_extracts(spark: SparkSession, folder: str, target: str | None, discount: Discount) -> DataFrame:
-    """Replace the sales mart without a warehouse in between; the source's ids then serve as the keys."""
+    """Replace the sales mart without a warehouse in between; the source's ids then serve as the keys.
+
+    A line counts in the month of its order's version in force. Lines without a header, a date or a known product
+    are left out; ``source_to_mart_reconciliation`` accounts for them.
+    """
     orders = Extracts(spark, folder).orders
     lines = dated_lines(orders).withColumnRenamed("product_id", "product_key")
     products = catalogue(orders).selectExpr("*", "product_id AS product_key", "category_id AS category_key")

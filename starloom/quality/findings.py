@@ -102,13 +102,19 @@ def broken_sales_rules() -> dict[str, Column]:
 
 
 def failing_sales_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The sales lines that lack a dimension member or hold a negative measure, with a flag for each cause."""
+    """The sales lines that lack a dimension member or hold a negative measure, with a flag for each cause.
+
+    Lines without a header never become sales, so they are not listed.
+    """
     flagged = flagged_sales(Extracts(spark, folder).orders)
     return flagged.where(any_of(broken_sales_rules().values())).drop("year", "month")
 
 
 def date_order_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The salary periods that end before they start, and the rentals returned before the day they were rented."""
+    """The salary periods that end before they start, and the rentals returned before the day they were rented.
+
+    Only days are compared, as the warehouse keeps no times, and a missing date passes.
+    """
     extracts = Extracts(spark, folder)
     spans = {
         "FactSalary_Valid_DateRange": staffed_periods(extracts.payroll, "salary").selectExpr(
@@ -181,7 +187,11 @@ def parent_mismatches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def period_gaps_and_overlaps(spark: SparkSession, folder: str) -> DataFrame:
-    """The salary, title and department periods that do not start where their employee's earlier ones end."""
+    """The salary, title and department periods that do not start where their employee's earlier ones end.
+
+    ``days`` is the length of the gap, or of the part that was already covered. Repeated periods count once; those
+    that are empty, run backward or lack a date are not looked at.
+    """
     periods = Extracts(spark, folder).file("employee_period")
     issue = F.when(F.col("from_date") > F.col("covered_until"), "gap").otherwise("overlap")
     days = F.abs(F.datediff(F.least("to_date", "covered_until"), "from_date"))

@@ -21,7 +21,10 @@ PROFILED_KEYS = {
 
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """For each business key: the values that several rows share, the surplus rows, and the largest group."""
+    """For each business key: the values that several rows share, the surplus rows, and the largest group.
+
+    All delivered rows count, copies and old versions too, and null is a value like any other.
+    """
     extracts = Extracts(spark, folder)
     orders, payroll = extracts.orders, extracts.payroll
     groups = {

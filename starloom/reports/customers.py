@@ -27,7 +27,11 @@ def _lifetime(customers: DataFrame, transactions: DataFrame, time: str) -> DataF
 
 
 def customer_revenue_all_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """Every customer's number of rentals or orders, their revenue, and the first and last day of activity."""
+    """Every customer's number of rentals or orders, their revenue, and the first and last day of activity.
+
+    A rental's payments go to the renter, whoever paid. An order goes to the company with its code, the one with the
+    lowest id if several have it, and counts only if it has lines. Idle customers show zeros.
+    """
     extracts = Extracts(spark, folder)
     shop, orders = extracts.rental, extracts.orders
     rentals = shop["rental"].join(paid_per_rental(shop["payment"]), "rental_id", "left")

@@ -37,21 +37,30 @@ def _film_categories(shop: Source) -> DataFrame:
 
 
 def business_scale_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbers of customers and films."""
+    """The numbers of customers and films.
+
+    Every record counts: inactive customers, those who signed up twice, and films without a copy.
+    """
     shop = Extracts(spark, folder).rental
     members = union_all([shop["customer"].selectExpr("1 AS customer"), shop["film"].selectExpr("1 AS film")])
     return members.agg(F.count("customer").alias("total_customers"), F.count("film").alias("total_films"))
 
 
 def actor_film_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """The actors by their number of film appearances, most first."""
+    """The actors by their number of film appearances, most first.
+
+    Namesakes stay apart. Every link that names a film counts, even a repeated one or one to an unknown film.
+    """
     shop = Extracts(spark, folder).rental
     appearances = shop["film_actor"].groupBy("actor_id").agg(F.count("film_id").alias("film_count"))
     return shop["actor"].withColumnRenamed("id", "actor_id").join(appearances, "actor_id").orderBy(F.desc("film_count"))
 
 
 def customers_per_country(spark: SparkSession, folder: str) -> DataFrame:
-    """The countries by their number of customers, most first."""
+    """The countries by their number of customers, most first.
+
+    A customer whose address, city or country is unknown is left out.
+    """
     shop = Extracts(spark, folder).rental
     placed = lookup(shop["customer"], flat_addresses(shop, "inner"), "address_id", "inner")
     spellings = placed.groupBy("country").count()
@@ -71,7 +80,11 @@ def store_addresses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_per_store(spark: SparkSession, folder: str) -> DataFrame:
-    """The stores by the payments for the copies that they own, highest first."""
+    """The stores by the payments for the copies that they own, highest first.
+
+    Payments that do not lead to a known store are left out. :func:`store_attribution_gap` shows how the figures
+    change when the store of the staff member is credited instead.
+    """
     shop = Extracts(spark, folder).rental
     return (
         _paid_per_copy(shop)
@@ -95,7 +108,10 @@ def rentals_per_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def total_rental_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """The sum of all payments, refunds included."""
+    """The sum of all payments, refunds included.
+
+    Each payment counts once, whether or not it has a date or a known rental. Without any amount the sum is null.
+    """
     payments = payments_once(Extracts(spark, folder).rental["payment"], "amount")
     return payments.agg(cents_or_null(F.sum("amount")).alias("total_revenue"))
 
@@ -136,7 +152,11 @@ def actor_category_film_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_attribution_gap(spark: SparkSession, folder: str) -> DataFrame:
-    """Each store's revenue by the copy that was rented, by the staff member who was paid, and by both."""
+    """Each store's revenue by the copy that was rented, by the staff member who was paid, and by both.
+
+    The sales report credits the copy's store and the revenue star the staff member's, so the two disagree by
+    ``gap``. Stores without payments show zeros.
+    """
     shop = Extracts(spark, folder).rental
     ways = ["via_inventory", "via_staff", "via_both"]
     credited = (
@@ -159,7 +179,11 @@ def store_attribution_gap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rental_duration_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    """How long copies really stay out, and how many come back overdue, per film category and year."""
+    """How long copies really stay out, and how many come back overdue, per film category and year.
+
+    The rentals star has only a placeholder for this. Lengths are whole minutes, and a return before the rental is
+    not measured. A rental counts once in each distinct category of its film.
+    """
     shop = Extracts(spark, folder).rental
     copies = lookup(shop["inventory"], shop["film"].select("film_id", "rental_duration"), "film_id", "inner")
     is_measured = F.col("return_date") >= F.col("rental_date")

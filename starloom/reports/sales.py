@@ -24,7 +24,11 @@ _DRILL_PATH = ["year", "category_id", "supplier_country"]
 
 
 def executive_kpis_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly revenue, orders and order value, with the year to date and the growth on the year before."""
+    """Monthly revenue, orders and order value, with the year to date and the growth on the year before.
+
+    Lines of unknown products count. All figures start from the month's revenue in cents, so that they agree with
+    what the dashboard shows. Growth is null where the year before has no revenue to compare with.
+    """
     year_to_date = Window.partitionBy("year").orderBy("month")
     year_before = Window.partitionBy("month").orderBy("year").rangeBetween(-1, -1)
     growth = F.try_divide(F.col("revenue").cast("double"), "prior_year_revenue") - 1
@@ -70,7 +74,11 @@ def _drilldown_cells(orders: Source) -> DataFrame:
 
 
 def sales_drilldown_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Sales by year, category and supplier country (level 3), with subtotals up to the grand total (level 0)."""
+    """Sales by year, category and supplier country (level 3), with subtotals up to the grand total (level 0).
+
+    Only lines of known products count. An unknown category or country is a null group of its own; ``level`` tells
+    it from a subtotal.
+    """
     level = F.col("level")
     order_count = F.when(level == 3, F.col("orders")).when(level == 2, F.col("category_orders"))
     return (
@@ -112,7 +120,10 @@ def top_products_per_category(spark: SparkSession, folder: str, top: int = TOP_P
 
 
 def approx_order_value_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    """The estimated median, 90th and 99th percentile of order value per month; each is some order's value."""
+    """The estimated median, 90th and 99th percentile of order value per month; each is some order's value.
+
+    Orders none of whose lines has a complete price, quantity and discount are left out.
+    """
     # The sketch works on doubles, which hold whole cents exactly.
     value_in_cents = (cents_or_null(F.sum(line_revenue())) * 100).cast("bigint").alias("value")
     estimates = F.percentile_approx("value", list(PERCENTILES.values()), PERCENTILE_ACCURACY)

@@ -32,6 +32,8 @@ def _period_end() -> Column:
 def payroll_by_department(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly payroll by the department that each employee was in when the salary began.
 
+    Every salary of a known employee counts exactly once, under a null department if no assignment covers its start.
+
     Of overlapping assignments the one that started last counts, then the lowest department id.
     """
     payroll = Extracts(spark, folder).payroll
@@ -98,7 +100,10 @@ def reporting_lines(orders: Source) -> DataFrame:
 
 
 def employee_reporting_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
-    """Each employee's manager, top, depth and team size. In or below a cycle there is no top, depth or size."""
+    """Each employee's manager, top, depth and team size. In or below a cycle there is no top, depth or size.
+
+    An employee whose manager is unknown is a top. The team is everyone below an employee, at any depth.
+    """
     links = reporting_lines(Extracts(spark, folder).orders)
     hierarchy = Hierarchy(links)
     rooted = hierarchy.rooted()
@@ -114,7 +119,10 @@ def employee_reporting_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_by_management_tree(spark: SparkSession, folder: str) -> DataFrame:
-    """Each employee's own yearly revenue, and that of their whole team at any depth, themselves included."""
+    """Each employee's own yearly revenue, and that of their whole team at any depth, themselves included.
+
+    Employees who report to each other in a circle share one team, in which each sale counts once.
+    """
     orders = Extracts(spark, folder).orders
     own_sales = (
         dated_order_totals(orders, F.sum(line_revenue()).alias("value"))

@@ -24,6 +24,13 @@ JOB_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On one machine a task costs little to start, so much smaller partitions are worth a task of their own.
+LOCAL_SETTINGS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
+
 # These can only be chosen when the application starts. A load runs a few hundred small plans, more than the
 # default cache of generated code holds, and noting the Python line behind each column slows down building them.
 APPLICATION_SETTINGS = {
@@ -38,11 +45,15 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = JOB_SETTINGS) -> SparkSession:
-    """Fill in the settings that the session leaves open; what the caller has set stays."""
-    for key, value in defaults.items():
+def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+
+
+def apply_defaults(spark: SparkSession) -> SparkSession:
+    """Fill in the job settings that the session leaves open; what the caller has set stays."""
+    _fill_in(spark, JOB_SETTINGS | LOCAL_SETTINGS if is_local(spark) else JOB_SETTINGS)
     return spark
 
 
@@ -51,5 +62,5 @@ def open_session(app_name: str, settings: Mapping[str, str] | None = None) -> Sp
     builder = SparkSession.builder.appName(app_name).config(map={**APPLICATION_SETTINGS, **(settings or {})})
     spark = SparkSession.getActiveSession() or builder.getOrCreate()
     if is_local(spark):
-        apply_defaults(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
+        _fill_in(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
     return apply_defaults(spark)

@@ -25,7 +25,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from starloom.runtime.errors import ConcurrentChange, NotFound
+from starloom.runtime.errors import ConcurrentChange, LoadRefused, NotFound
 from starloom.runtime.files import Files
 from starloom.runtime.scratch import NO_SUCCESS_MARKER, scratch_folder
 from starloom.sources.table import Table
@@ -93,6 +93,11 @@ class Draft(Snapshot):
         super().__init__(store)
         self._lock = threading.Lock()
 
+    def reserve_for(self, purpose: str) -> None:
+        """Refuse a store that serves another purpose, for jobs whose tables share their names with other jobs'."""
+        if (reserved := self.marks.setdefault("purpose", purpose)) != purpose:
+            raise LoadRefused(f"{self.store.root} holds the {reserved}; the {purpose} must go to another folder")
+
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the whole table and return it as stored."""
         if table.slice_by:

@@ -54,7 +54,10 @@ def star_strict_lookup_check(spark: SparkSession, folder: str, target: str | Non
 
 
 def star_column_length_check(spark: SparkSession, folder: str) -> DataFrame:
-    """The source texts that are too long for the stars' columns, trailing blanks aside."""
+    """The source texts that are too long for the stars' columns, trailing blanks aside.
+
+    The stars' files take any length, but a database that they are exported to would reject these rows.
+    """
     shop = Extracts(spark, folder).rental
     lengths = {}
     for table, limits in tables.TEXT_LIMITS.items():

@@ -21,6 +21,8 @@ from starloom.stars.dimensions import Dimensions, keyed_members
 from starloom.stars.facts import ACTOR_CATEGORY, FILM_RENTALS, STARS, STORE_REVENUE, Resolved, Star
 from starloom.warehouse.calendar import calendar_rows
 
+_PURPOSE = "stars"
+
 
 def _write_dimensions(draft: Draft, shop: Source, dimensions: Sequence[Table]) -> Dimensions:
     stored = for_each(draft.spark, lambda table: draft.replace(table, keyed_members(shop, table)), dimensions)
@@ -49,6 +51,7 @@ def load_stars(shop: Source, store: TableStore, stars: Sequence[Star] = STARS) -
     Rows that fail a mandatory lookup go to the quarantine table. Other stars in the store stay as they are.
     """
     with store.draft() as draft:
+        draft.reserve_for(_PURPOSE)
         resolved = for_each(store.spark, partial(_resolve, draft, shop), stars)
         kept_days = [draft.read(star.fact).select("date_key") for star in STARS if star not in stars]
         days = union_all([*(fact.date_keys for fact in resolved), *kept_days]).distinct()
@@ -100,6 +103,7 @@ def star_dim_store(spark: SparkSession, folder: str, target: str | None = None)
     Keys restart at 1, so this refuses a target with facts that use the old ones.
     """
     with TableStore(spark, target).draft() as draft:
+        draft.reserve_for(_PURPOSE)
         if draft.slices(STORE_REVENUE.fact) or draft.slices(FILM_RENTALS.fact):
             raise LoadRefused("stored facts use the store keys; rebuild their stars instead")
         stores = (tables.DIM_STORE, tables.DIM_STORE_RENTALS)

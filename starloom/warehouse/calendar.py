@@ -15,6 +15,7 @@ from starloom.sources.store import Draft, TableStore
 from starloom.sources.systems import ORDERS, PAYROLL, RENTAL, Source, System
 from starloom.sources.views import dated_order_totals, staffed_periods
 from starloom.warehouse.tables import DIM_DATE, PERIOD_FACTS
+from starloom.warehouse.writer import loading
 
 _SATURDAY = 5
 
@@ -79,9 +80,9 @@ def dim_date_calendar(spark: SparkSession, folder: str, target: str | None = Non
         ORDERS: order_days(extracts.orders),
         PAYROLL: payroll_days(extracts.payroll),
     }
-    with TableStore(spark, target).draft() as draft:
-        add_days(draft, offers)
-    return draft.read(DIM_DATE).drop("added_by")
+    with loading(TableStore(spark, target)) as load:
+        add_days(load.draft, offers)
+    return load.draft.read(DIM_DATE).drop("added_by")
 
 
 def dim_date_insert_absent(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -96,6 +97,6 @@ def dim_date_insert_absent(spark: SparkSession, folder: str, target: str | None
         PAYROLL: days_in(extracts.file("employee_period"), "from_date", "to_date"),
     }
     for system in (RENTAL, ORDERS, PAYROLL, PAYROLL):
-        with store.draft() as draft:
-            add_days(draft, {system: offers[system]})
+        with loading(store) as load:
+            add_days(load.draft, {system: offers[system]})
     return store.read(DIM_DATE).select("date_key", "full_date", "added_by")

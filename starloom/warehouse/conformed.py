@@ -44,7 +44,10 @@ def dim_supplier(spark: SparkSession, folder: str, target: str | None = None) ->
 
 
 def dim_customer_conformed(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Refresh the customer dimension from the shop's private customers and the order system's companies."""
+    """Refresh the customer dimension from the shop's private customers and the order system's companies.
+
+    Nobody is merged here; ``customer_identity_resolution`` tells which records belong together.
+    """
     extracts = Extracts(spark, folder)
     shop = extracts.rental
     with loading(TableStore(spark, target)) as load:
@@ -69,7 +72,10 @@ def load_all_employees(load: Load, extracts: Extracts) -> None:
 
 
 def dim_employee_conformed(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Refresh the employee dimension from the shop's staff and the employees of the order and payroll systems."""
+    """Refresh the employee dimension from the shop's staff and the employees of the order and payroll systems.
+
+    Someone who is in several systems gets a row from each. A date that cannot be read becomes null.
+    """
     with loading(TableStore(spark, target)) as load:
         load_all_employees(load, Extracts(spark, folder))
     employees = load.draft.read(tables.DIM_EMPLOYEE).drop("source_id", "manager_key", "valid_to_key", "load_no")

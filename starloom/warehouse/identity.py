@@ -72,7 +72,11 @@ def resolve_identities(records: DataFrame) -> DataFrame:
 
 
 def customer_identity_resolution(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Write and return the mapping from each customer record to the master record of its group."""
+    """Write and return the mapping from each customer record to the master record of its group.
+
+    Records belong together if a chain of shared e-mail addresses or phone numbers links them. The master is the
+    shop customer with the lowest id, or the company with the lowest id in a group of companies alone.
+    """
     extracts = Extracts(spark, folder)
     masters = resolve_identities(contact_details(extracts.rental, extracts.orders))
     return TableStore(spark, target).replace(CUSTOMER_MASTERS, masters)

@@ -20,7 +20,7 @@ from starloom.sources.systems import ORDERS, PAYROLL, RENTAL, Source, System
 from starloom.sources.views import LINE_MEASURES
 from starloom.warehouse import dimensions, facts, tables
 from starloom.warehouse.calendar import add_days, keys_in
-from starloom.warehouse.writer import Load, loading, with_attributes
+from starloom.warehouse.writer import WAREHOUSE, Load, loading, with_attributes
 
 log = logging.getLogger(__name__)
 
@@ -61,9 +61,9 @@ def _load_payroll(load: Load, payroll: Source) -> DataFrame:
 _LOADERS = {RENTAL: _load_rental, ORDERS: _load_orders, PAYROLL: _load_payroll}
 
 
-def load_warehouse(store: TableStore, sources: Mapping[System, Source]) -> Snapshot:
+def load_warehouse(store: TableStore, sources: Mapping[System, Source], purpose: str = WAREHOUSE) -> Snapshot:
     """Load the given systems side by side, and return the warehouse as published."""
-    with loading(store) as load:
+    with loading(store, purpose) as load:
         days = for_each(store.spark, lambda system: _LOADERS[system](load, sources[system]), sources)
         add_days(load.draft, dict(zip(sources, days)))
     if log.isEnabledFor(logging.INFO):
@@ -90,7 +90,11 @@ def warehouse_sizes(warehouse: Snapshot, systems: Iterable[System] = tuple(table
 
 
 def rental_warehouse_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Load the rental source; return its stored fact with the source ids that the keys point to."""
+    """Load the rental source; return its stored fact with the source ids that the keys point to.
+
+    This writes addresses, stores, staff, films, customers and the rental fact. No rental is dropped: a member that
+    is unknown leaves its key null.
+    """
     warehouse = load_extracts(Extracts(spark, folder), TableStore(spark, target), RENTAL)
     rows = warehouse.read(tables.FACT_RENTAL)
     rows = with_attributes(rows, warehouse.read(tables.DIM_CUSTOMER), customer_ref="source_customer_id")
@@ -102,7 +106,11 @@ def rental_warehouse_load(spark: SparkSession, folder: str, target: str | None =
 
 
 def order_warehouse_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Load the order source; return its stored fact with the source ids that the keys point to."""
+    """Load the order source; return its stored fact with the source ids that the keys point to.
+
+    This writes categories, suppliers, products, employees, customers and the sales fact. Only lines without a
+    header are dropped.
+    """
     warehouse = load_extracts(Extracts(spark, folder), TableStore(spark, target), ORDERS)
     rows = warehouse.read(tables.FACT_SALES)
     rows = with_attributes(rows, warehouse.read(tables.DIM_CUSTOMER), customer_id="source_id")
@@ -112,7 +120,11 @@ def order_warehouse_load(spark: SparkSession, folder: str, target: str | None =
 
 
 def payroll_warehouse_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Load the payroll source; return its four stored facts with the source ids that the keys point to."""
+    """Load the payroll source; return its four stored facts with the source ids that the keys point to.
+
+    This writes departments, employees and their periods. Periods of unknown employees or departments are dropped;
+    open, backward and repeated ones stay, for the rules to find.
+    """
     warehouse = load_extracts(Extracts(spark, folder), TableStore(spark, target), PAYROLL)
     rows = union_labelled("fact", {name: warehouse.read(table) for name, table in tables.PERIOD_FACTS.items()})
     rows = with_attributes(rows, warehouse.read(tables.DIM_EMPLOYEE), emp_no="source_id")

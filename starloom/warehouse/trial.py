@@ -34,7 +34,7 @@ def payroll_trial_load(
     payroll = Extracts(spark, folder).payroll
     whole = {name: payroll[name] for name in _LOADED_INTO}
     read = dict(zip(whole, for_each(spark, lambda rows: _first_rows(rows, limit), whole.values())))
-    warehouse = load_warehouse(TableStore(spark, target), {PAYROLL: read})
+    warehouse = load_warehouse(TableStore(spark, target), {PAYROLL: read}, purpose="trial")
     loaded = {name: warehouse.read(table) for name, table in _LOADED_INTO.items()}
 
     steps = {"source_rows": whole, "rows_read": read, "rows_loaded": loaded}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -14,6 +15,8 @@ from starloom.sources.store import Draft, TableStore
 from starloom.sources.systems import System
 from starloom.sources.table import Table
 
+WAREHOUSE = "warehouse"
+
 
 class Load:
     """One numbered load of the warehouse.
@@ -50,17 +53,17 @@ class Load:
     def replace(self, table: Table, system: System, rows: DataFrame) -> DataFrame:
         """Replace the system's rows, also by none, and return them as stored."""
         earlier = self._slices(table, system)
-        return self.draft.replace_slice(table, self._own_slice(system), self._stamped(rows, system), earlier)
+        return self.draft.replace_slice(table, self._new_slice(system), self._stamped(rows, system), earlier)
 
     def add(self, table: Table, system: System, rows: DataFrame) -> DataFrame:
-        """Add to the system's rows of earlier loads, and return the new ones as stored."""
-        return self.draft.replace_slice(table, self._own_slice(system), self._stamped(rows, system))
+        """Add to the system's rows, and return the new ones as stored."""
+        return self.draft.replace_slice(table, self._new_slice(system), self._stamped(rows, system))
 
     def _stamped(self, rows: DataFrame, system: System) -> DataFrame:
         return rows.withColumns({"source_system": F.lit(system.label), "load_no": F.lit(self.number)})
 
-    def _own_slice(self, system: System) -> str:
-        return f"{system.label}/{self.number}"
+    def _new_slice(self, system: System) -> str:
+        return f"{system.label}/{self.number}/{uuid.uuid4().hex}"
 
     def _slices(self, table: Table, system: System) -> list[str]:
         return [name for name in self.draft.slices(table) if name.startswith(f"{system.label}/")]
@@ -70,9 +73,10 @@ class Load:
 
 
 @contextmanager
-def loading(store: TableStore) -> Iterator[Load]:
+def loading(store: TableStore, purpose: str = WAREHOUSE) -> Iterator[Load]:
     """The next load. Its tables are published together when the block ends; an error publishes none."""
     with store.draft() as draft:
+        draft.reserve_for(purpose)
         yield Load(draft)
 
 

@@ -80,6 +80,15 @@ def test_money_times_and_text_come_back_exactly(spark, awkward, system, tables):
         assert bag(copied[table]) == bag(extracts.source(system)[table])
 
 
+def test_documents_are_compressed_where_the_session_asks_for_it(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("mapreduce.output.fileoutputformat.compress", "true")
+    session.conf.set("mapreduce.output.fileoutputformat.compress.codec", "org.apache.hadoop.io.compress.GzipCodec")
+    outcome = copy_tables({"tills": session.range(3)}, document_store(session, str(tmp_path), "shop"))
+    assert_rows(outcome.report(), [("tills", "copied", 3)])
+    assert list(tmp_path.rglob("*.json.gz"))
+
+
 def test_a_wrong_landing_zone_is_not_mistaken_for_an_empty_source(spark, tmp_path):
     with pytest.raises(NotFound, match="payment"):
         CopiedSystem.in_landing_zone(spark, str(tmp_path), RENTAL)["payment"]

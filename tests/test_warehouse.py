@@ -4,8 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import OPEN_END
+from starloom.runtime.errors import LoadRefused
 from starloom.sources.extracts import Extracts
 from starloom.sources.systems import ORDERS, PAYROLL, RENTAL, SYSTEMS
+from starloom.stars.load import star_schema_load
 from starloom.warehouse import dimensions, tables
 from starloom.warehouse.calendar import add_days
 from starloom.warehouse.history import employee_history_versions
@@ -84,6 +86,22 @@ def test_added_customers_get_the_next_keys_and_stored_ones_stay_as_they_are(spar
     assert_rows(stored, [(7, 1, "early", 1), (3, 2, "late", 2), (9, 3, "late", 2)])
 
 
+def test_two_additions_in_one_load_both_stay(spark, extracts, store):
+    customers = Extracts(spark, extracts(shop_master=[member("customer", 1), member("customer", 2)])).rental["customer"]
+    with loading(store) as load:
+        dimensions.add_shop_customers(load, customers.where("id = 2"))
+        dimensions.add_shop_customers(load, customers)
+    assert_rows(store.read(tables.DIM_CUSTOMER).select("source_id", "customer_key"), [(2, 1), (1, 2)])
+
+
+@pytest.mark.parametrize("job", [payroll_trial_load, star_schema_load])
+def test_other_loads_may_not_overwrite_a_warehouse(spark, empty, store, job):
+    with loading(store) as load:
+        dimensions.load_departments(load, Extracts(spark, empty).payroll)
+    with pytest.raises(LoadRefused, match="holds the warehouse"):
+        job(spark, empty, store.root)
+
+
 def test_employees_link_to_their_known_managers(spark, extracts, store):
     staff = [member("employee", 1, reports_to=2), member("employee", 2, reports_to=404), member("employee", 3)]
     with loading(store) as load:

@@ -64,6 +64,8 @@ def _show_runs(runs: Iterable[Run]) -> None:
         )
         if run.status == FAILED:
             raise CommandFailed(run.notes)
+        if run.notes:
+            print(f"  {run.notes}")
 
 
 def _show_copy(outcome: CopyOutcome, args: Namespace) -> None:

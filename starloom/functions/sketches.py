@@ -10,7 +10,14 @@ from starloom.functions.columns import ColumnOrName
 # 2**14 registers take at most 16 KB and give a standard error of 0.8%.
 PRECISION_BITS = 14
 
+MERGE_LANES = 256
+
 
 def distinct_sketch(value: ColumnOrName) -> Column:
     """The aggregate that sketches the non-null values. They are hashed first, or empty text would be skipped."""
     return F.hll_sketch_agg(F.when(F.isnotnull(value), F.xxhash64(value)), PRECISION_BITS)
+
+
+def merge_lane() -> Column:
+    """A further grouping column for a first level of merging, so that no task gets a sketch from every other."""
+    return F.pmod(F.spark_partition_id(), MERGE_LANES)

@@ -3,57 +3,81 @@
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.runtime.session import shuffle_width
+
 # Ranges are not made smaller than this, and an input that Spark knows to be this small is not even measured.
-MIN_ROWS_PER_RANGE = 50_000
+MIN_ROWS_PER_RANGE = 25_000
 UNMEASURED_BYTES = 2**20
 
 # ``monotonically_increasing_id`` starts each partition's rows this far after those of the partition before.
 _IDS_PER_PARTITION = 2**33
 
 
+@dataclass
+class _Range:
+    start: float
+    size: int
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _range_cuts(rows: DataFrame, position: str) -> list[float]:
-    """Positions that cut the rows into ranges of about equal size, at most one range per shuffle partition."""
+def _ranges(rows: DataFrame, position: str) -> list[_Range]:
+    """Consecutive ranges of about equal size, at most one per shuffle partition. Only the positions are shuffled.
+
+    They are compared as doubles, as ``Bucketizer`` will, so ids that differ only beyond that stay together.
+    """
     if _estimated_bytes(rows) <= UNMEASURED_BYTES:
         return []
-    spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    shares = [index / tasks for index in range(tasks)]
-    size, quantiles = rows.agg(F.count("*"), F.percentile_approx(position, shares, 10 * tasks)).first()
-    ranges = min(tasks, math.ceil(size / MIN_ROWS_PER_RANGE))
-    return sorted({float(quantiles[index * tasks // ranges]) for index in range(1, ranges)})
+    partitions = (
+        rows.select(F.col(position).cast("double").alias("position"))
+        .repartitionByRange(shuffle_width(rows.sparkSession), "position")
+        .groupBy(F.spark_partition_id())
+        .agg(F.min("position").alias("start"), F.count("*").alias("size"))
+    )
+    ranges: list[_Range] = []
+    for start, size in sorted(partitions.select("start", "size").collect()):
+        if ranges and ranges[-1].size < MIN_ROWS_PER_RANGE:
+            ranges[-1].size += size
+        else:
+            ranges.append(_Range(start, size))
+    return ranges
 
 
 def with_sequence(rows: DataFrame, key: str, order_by: list[str], first: int = 1) -> DataFrame:
     """Number the rows from ``first``, without gaps, in the order of the columns ``order_by``.
 
-    The first of these columns must be a number, never null and close to unique. Its quantiles cut the rows into
-    ranges; each range is sorted and numbered by one task, starting after the rows of the ranges before it. The
-    cuts and offsets are constants in the plan, so a task that is run again hands out the same keys.
+    The first of these columns must be a number, never null and close to unique. It cuts the rows into ranges;
+    each range is sorted and numbered by one task, starting after the rows of the ranges before it. The cuts and
+    offsets are constants in the plan, so a task or stage that is run again hands out the same keys.
 
     ``rows`` is evaluated up to three times, twice for that one column only; materialize it if it is costly.
     """
-    if cuts := _range_cuts(rows, order_by[0]):
-        ranges = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=order_by[0], outputCol="_range")
-        ranged = ranges.transform(rows).withColumn("_range", F.col("_range").cast("int"))
-        sizes = dict(ranged.groupBy("_range").count().collect())
+    ranges = _ranges(rows, order_by[0])
+    if len(ranges) > 1:
+        cuts = [-math.inf, *(later.start for later in ranges[1:]), math.inf]
+        ranged = Bucketizer(splits=cuts, inputCol=order_by[0], outputCol="_range").transform(rows)
     else:
-        ranged, sizes = rows.withColumn("_range", F.lit(0)), {}
-
-    starts = accumulate((sizes.get(index, 0) for index in range(len(cuts))), initial=first)
-    offsets = [start - index * _IDS_PER_PARTITION for index, start in enumerate(starts)]
-    ordered = ranged.repartitionById(len(offsets), "_range").sortWithinPartitions(*order_by)
-    number = F.monotonically_increasing_id() + F.get(F.lit(offsets), "_range")
-    return ordered.select(number.alias(key), *rows.columns)
+        ranged = rows.withColumn("_range", F.lit(0))
+
+    first_keys = accumulate((earlier.size for earlier in ranges[:-1]), initial=first)
+    offsets = [first_key - index * _IDS_PER_PARTITION for index, first_key in enumerate(first_keys)]
+    own_range = F.col("_range").cast("int")
+    # As one text, thousands of offsets reach the JVM in a single call.
+    own_offset = F.get(F.split(F.lit(" ".join(map(str, offsets))), " ").cast("array<bigint>"), own_range)
+    return (
+        ranged.repartitionById(len(offsets), own_range)
+        .sortWithinPartitions(*order_by)
+        .select((F.monotonically_increasing_id() + own_offset).alias(key), *rows.columns)
+    )
 
 
 def with_row_ids(rows: DataFrame, key: str, order_by: list[str]) -> DataFrame:

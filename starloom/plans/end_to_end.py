@@ -67,7 +67,8 @@ class EndToEndRun:
 
     def _load(self, system: System, run: Run) -> None:
         documents = CopiedSystem.in_landing_zone(self.spark, self.landing_zone, system)
-        run.notes = f"Published as load {load_warehouse(self.store, {system: documents}).marks['load_no']}."
+        warehouse = load_warehouse(self.store, {system: documents})
+        run.records_processed = sum(table.row_count for table in warehouse_sizes(warehouse, [system]).collect())
 
     def _marts(self, run: Run) -> None:
         run.records_processed = sum(mart.rows_loaded for mart in refresh_marts(self.store, Discount.FRACTION))

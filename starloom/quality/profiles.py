@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import total
-from starloom.functions.sketches import distinct_sketch
+from starloom.functions.sketches import distinct_sketch, merge_lane
 from starloom.functions.text import folded
-from starloom.operators.frames import row_counts, union_labelled
+from starloom.operators.frames import literal_rows, row_counts, union_all, union_labelled
 from starloom.sources.extracts import Extracts
 
 # The key columns of the large tables.
@@ -45,8 +45,8 @@ def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
     ).drop("row_count")
 
 
-def column_profile(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """Rows, nulls and estimated distinct values of each column, from one scan. Text is compared as codes are."""
+def _partial_profiles(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Rows, nulls and a sketch of each column for parts of a table, from one scan. Text is compared as codes are."""
     types = dict(rows.dtypes)
     figures = []
     for column in columns:
@@ -56,14 +56,24 @@ def column_profile(rows: DataFrame, columns: tuple[str, ...]) -> DataFrame:
                 F.lit(column).alias("column_name"),
                 F.count("*").alias("row_count"),
                 F.count_if(F.isnull(column)).alias("null_count"),
-                F.hll_sketch_estimate(distinct_sketch(value)).alias("distinct_estimate"),
+                distinct_sketch(value).alias("sketch"),
             )
         )
-    return rows.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+    return rows.groupBy(merge_lane()).agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
 
 
 def approx_key_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, nulls and estimated distinct values of every key column of the large incoming tables."""
     extracts = Extracts(spark, folder)
-    profiles = {name: column_profile(extracts.file(name), columns) for name, columns in PROFILED_KEYS.items()}
-    return union_labelled("table_name", profiles)
+    parts = {name: _partial_profiles(extracts.file(name), columns) for name, columns in PROFILED_KEYS.items()}
+    keys = [{"table_name": name, "column_name": column} for name in PROFILED_KEYS for column in PROFILED_KEYS[name]]
+    every_key = literal_rows(spark, keys, "table_name string, column_name string")
+    return (
+        union_all([union_labelled("table_name", parts), every_key])
+        .groupBy("table_name", "column_name")
+        .agg(
+            total("row_count").alias("row_count"),
+            total("null_count").alias("null_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_estimate"),
+        )
+    )

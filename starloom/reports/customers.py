@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import year_and_month
 from starloom.functions.money import cents, line_revenue
-from starloom.functions.sketches import distinct_sketch
+from starloom.functions.sketches import distinct_sketch, merge_lane
 from starloom.operators.frames import union_labelled
 from starloom.operators.lookups import keep_known
 from starloom.sources.extracts import Extracts
@@ -52,13 +52,13 @@ def customer_revenue_all_sources(spark: SparkSession, folder: str) -> DataFrame:
 def approx_active_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Rentals and estimated distinct renting customers per month, per year and overall.
 
-    The rentals are read once, into a sketch per month; the longer periods merge those sketches.
+    The rentals are read once, into sketches per month; each period merges the sketches of its months.
     """
     shop = Extracts(spark, folder).rental
     periods = F.array(F.format_string("%04d-%02d", "year", "month"), F.format_string("%04d", "year"), F.lit("all"))
     return (
         keep_known(shop["rental"].where("rental_date IS NOT NULL"), "customer_id", shop["customer"])
-        .groupBy(*year_and_month("rental_date"))
+        .groupBy(*year_and_month("rental_date"), merge_lane())
         .agg(F.count("*").alias("rentals"), distinct_sketch("customer_id").alias("customers"))
         .withColumn("period", F.explode(periods))
         .groupBy("period")

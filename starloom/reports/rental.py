@@ -53,7 +53,9 @@ def actor_film_counts(spark: SparkSession, folder: str) -> DataFrame:
     """
     shop = Extracts(spark, folder).rental
     appearances = shop["film_actor"].groupBy("actor_id").agg(F.count("film_id").alias("film_count"))
-    return shop["actor"].withColumnRenamed("id", "actor_id").join(appearances, "actor_id").orderBy(F.desc("film_count"))
+    actors = shop["actor"].withColumnRenamed("id", "actor_id").join(appearances, "actor_id")
+    # Without the id, all actors with the same count would have to be sorted by one task.
+    return actors.orderBy(F.desc("film_count"), "actor_id")
 
 
 def customers_per_country(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +70,7 @@ def customers_per_country(spark: SparkSession, folder: str) -> DataFrame:
         spellings.groupBy(folded("country"))
         .agg(F.min("country").alias("country"), F.sum("count").alias("customer_count"))
         .select("country", "customer_count")
-        .orderBy(F.desc("customer_count"))
+        .orderBy(F.desc("customer_count"), "country")
     )
 
 
@@ -91,7 +93,7 @@ def sales_per_store(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy("store_id")
         .agg(cents_or_null(F.sum("amount")).alias("total_sales"))
         .join(shop["store"].selectExpr("id AS store_id"), "store_id")
-        .orderBy(F.desc("total_sales"))
+        .orderBy(F.desc("total_sales"), "store_id")
     )
 
 
@@ -131,7 +133,7 @@ def revenue_per_film_category(spark: SparkSession, folder: str) -> DataFrame:
         spellings.groupBy(folded("category_name"))
         .agg(F.min("category_name").alias("category_name"), cents_or_null(F.sum("amount")).alias("total_revenue"))
         .select("category_name", "total_revenue")
-        .orderBy(F.desc("total_revenue"))
+        .orderBy(F.desc("total_revenue"), "category_name")
     )
 
 

@@ -45,6 +45,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of shuffle partitions, for the few shuffles whose work cannot be told from their size in bytes."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> None:
     for key, value in settings.items():
         if spark.conf.get(key, None) is None:

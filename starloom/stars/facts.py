@@ -13,6 +13,7 @@ from starloom.operators.frames import literal_rows
 from starloom.operators.keys import with_sequence
 from starloom.operators.lookups import lookup
 from starloom.runtime.scratch import materialize
+from starloom.runtime.session import shuffle_width
 from starloom.sources.systems import Source
 from starloom.sources.table import Table
 from starloom.sources.views import payments_once
@@ -91,10 +92,9 @@ def _film_rentals(shop: Source, dimensions: Dimensions) -> Resolved:
 
 def _repeated(rows: DataFrame) -> DataFrame:
     """Each row as often as its column ``repeats`` says, with the number of the ``repeat``."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     runs = rows.withColumn("first", F.explode(F.sequence(F.lit(1), "repeats", F.lit(REPEATS_PER_ROW))))
     last = F.least("repeats", F.col("first") + (REPEATS_PER_ROW - 1))
-    spread = runs.repartition(tasks, *runs.columns)
+    spread = runs.repartition(shuffle_width(rows.sparkSession), *runs.columns)
     return spread.withColumn("repeat", F.explode(F.sequence("first", last))).drop("first", "repeats")
 
 

@@ -89,6 +89,15 @@ def test_a_live_database_is_extracted(spark, starloom):
     assert "|drawer|copied|2|" in starloom("extract --database tills --target TMP/zone")
 
 
+@pytest.mark.parametrize("command", ["export", "extract"])
+def test_jdbc_options_are_handed_to_spark(starloom, tmp_path, command):
+    # The URL is made up for the test, and names a kind of database that nothing can connect to.
+    (tmp_path / "jdbc.json").write_text('{"url": "jdbc:nothing:at-all"}')
+    starloom("build dim_address --source SOURCE --target TMP/dw")
+    with pytest.raises(Exception, match="No suitable"):
+        starloom(f"{command} --target TMP/dw --database marts --jdbc-options TMP/jdbc.json")
+
+
 def test_mistakes_are_reported_without_a_stack_trace(starloom):
     assert "holdsnotablefact_sales" in starloom("refresh-marts --target TMP/nowhere", status=1)
     assert "hasnotable'bonus'" in starloom("copy payroll --source SOURCE --target TMP/zone --expect bonus", status=1)

@@ -21,7 +21,7 @@ from tests.support.compare import assert_rows, rows_in_order
 
 
 def test_keys_follow_the_order_without_gaps_across_ranges(spark):
-    size = 4 * keys.MIN_ROWS_PER_RANGE
+    size = 400_000
     dense_or_scattered = F.when(F.col("id") % 3 == 0, F.col("id") + 2**40).otherwise(F.xxhash64("id"))
     members = spark.range(size).select(dense_or_scattered.alias("member"))
     numbered = keys.with_sequence(members, "key", ["member"], first=10**15).withColumn("task", F.spark_partition_id())
@@ -32,9 +32,11 @@ def test_keys_follow_the_order_without_gaps_across_ranges(spark):
 
 
 def test_keys_keep_apart_ids_that_are_the_same_as_doubles(spark):
-    size = 3 * keys.MIN_ROWS_PER_RANGE
+    size = 3_000_000
     members = spark.range(size).select(2**63 - 1 - F.col("id"), size - F.col("id")).toDF("member", "expected")
-    assert keys.with_sequence(members, "key", ["member"]).where("key = expected").count() == size
+    numbered = keys.with_sequence(members, "key", ["member"]).withColumn("task", F.spark_partition_id())
+    right, last_task = numbered.agg(F.count_if(F.col("key") == F.col("expected")), F.max("task")).first()
+    assert right == size and last_task > 0
 
 
 def test_row_ids_are_unique_and_positive(spark):

@@ -24,8 +24,4 @@ def sql_beside(job: Callable) -> str | None:
     for name, definition in reversed(_VIEW.findall(_SHARED_VIEWS.read_text())):
         if re.search(rf"\b{name}\b", " ".join([statement, *used])):
             used.insert(0, f"{name} AS ({definition})")
-    if not used:
-        return statement
-    rest = ",\n" + statement.removeprefix("WITH ") if statement.startswith("WITH ") else "\n" + statement
-    recursive = "RECURSIVE " if statement.startswith("WITH RECURSIVE ") else ""
-    return f"WITH {recursive}" + ",\n".join(used) + rest.replace(recursive, "", 1)
+    return "WITH {}\nSELECT * FROM (\n{})".format(",\n".join(used), statement) if used else statement

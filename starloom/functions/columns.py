@@ -34,7 +34,8 @@ def any_of(conditions: Iterable[ColumnOrName]) -> Column:
 
 def labels_where(conditions: Mapping[str, ColumnOrName]) -> Column:
     """The array of the labels whose condition is true."""
-    return F.array_compact(F.array(*(F.when(as_column(condition), label) for label, condition in conditions.items())))
+    labels = (F.when(as_column(condition), label).otherwise("") for label, condition in conditions.items())
+    return F.array_remove(F.array(*labels), "")
 
 
 def named(**columns: Column) -> list[Column]:

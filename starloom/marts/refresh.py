@@ -42,12 +42,13 @@ class Refreshed(NamedTuple):
 
 
 def _sales_rows(warehouse: Snapshot, discount: Discount) -> DataFrame:
-    lines = warehouse.read(tables.FACT_SALES).where("order_date_key IS NOT NULL")
     products = warehouse.read(tables.DIM_PRODUCT).selectExpr("product_key", "source_id AS product_id", "category_key")
-    return sales_mart(
-        lines.select("product_key", *year_and_month_of_key("order_date_key"), *LINE_MEASURES),
-        with_attributes(products, warehouse.read(tables.DIM_CATEGORY), category_id="source_id"),
-        discount,
+    return (
+        warehouse.read(tables.FACT_SALES)
+        .where("order_date_key IS NOT NULL")
+        .select("product_key", *year_and_month_of_key("order_date_key"), *LINE_MEASURES)
+        .transform(sales_mart, products, discount)
+        .transform(with_attributes, warehouse.read(tables.DIM_CATEGORY), category_id="source_id")
     )
 
 

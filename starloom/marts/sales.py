@@ -65,8 +65,9 @@ def sales_mart_from_extracts(spark: SparkSession, folder: str, target: str | Non
     orders = Extracts(spark, folder).orders
     lines = dated_lines(orders).withColumnRenamed("product_id", "product_key")
     products = catalogue(orders).selectExpr("*", "product_id AS product_key", "category_id AS category_key")
-    stored = TableStore(spark, target).replace(sales_table(discount), sales_mart(lines, products, discount))
-    return stored.drop(*SURROGATE_KEYS)
+    with TableStore(spark, target).draft() as draft:
+        draft.reserve_for("standalone marts")
+        return draft.replace(sales_table(discount), sales_mart(lines, products, discount)).drop(*SURROGATE_KEYS)
 
 
 def sales_mart_fraction_discount(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

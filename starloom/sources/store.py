@@ -196,6 +196,8 @@ class TableStore:
     def unlisted_folders(self) -> list[str]:
         """Folders of replaced slices and failed jobs, and those of any job that is still running."""
         snapshot = self.snapshot()
+        if not snapshot.version:
+            raise NotFound(f"nothing was ever published to {self.root}")
         tables = map(snapshot.table, snapshot.table_names())
         listed = {folder for table in tables for folder in snapshot.slices(table).values()}
         partly_listed = {folder.rpartition("/slice=")[0] for folder in listed}

@@ -51,9 +51,11 @@ class Screening(NamedTuple):
 
     def rejected(self, rows: DataFrame) -> DataFrame:
         """``collection``, ``source_id``, ``reason`` and ``missing_id`` for every reason that applies to a row."""
-        findings = F.array_compact(F.array(*(reason.finding() for reason in self.reasons)))
-        return rows.where(self._is_rejected()).select(
-            F.lit(self.collection).alias("collection"), F.col(self.source_id).alias("source_id"), F.inline(findings)
+        findings = F.inline(F.array(*(reason.finding() for reason in self.reasons)))
+        return (
+            rows.where(self._is_rejected())
+            .select(F.lit(self.collection).alias("collection"), F.col(self.source_id).alias("source_id"), findings)
+            .where("reason IS NOT NULL")
         )
 
     def _is_rejected(self) -> Column:

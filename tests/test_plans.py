@@ -15,6 +15,10 @@ from starloom.reports.sales import top_products_per_category
 from starloom.runtime.session import apply_defaults
 from starloom.sources.extracts import Extracts
 
+UNSCALABLE_STEP = re.compile(
+    r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|windowspecdefinition\((specifiedwindowframe|\S+ (ASC|DESC) )"
+)
+
 
 def _plan(frame) -> str:
     with redirect_stdout(io.StringIO()) as text:
@@ -24,9 +28,19 @@ def _plan(frame) -> str:
 
 @pytest.mark.parametrize("name", REPORTS)
 def test_reports_use_no_cross_join_no_python_and_no_window_over_all_rows(spark, empty, name):
-    plan = _plan(REPORTS[name](spark, empty))
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan)
-    assert not re.search(r"windowspecdefinition\((specifiedwindowframe|\S+ (ASC|DESC) )", plan)
+    assert not UNSCALABLE_STEP.search(_plan(REPORTS[name](spark, empty)))
+
+
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "SELECT * FROM range(3), range(3)",
+        "SELECT sum(id) OVER () FROM range(3)",
+        "SELECT rank() OVER (ORDER BY id) FROM range(3)",
+    ],
+)
+def test_unscalable_steps_would_be_noticed(spark, statement):
+    assert UNSCALABLE_STEP.search(_plan(spark.sql(statement)))
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, sample):

@@ -82,6 +82,11 @@ def test_a_replaced_slice_is_unlisted_while_those_written_with_it_stay(spark, st
     assert_rows(store.read(sliced), [(0,), (1,), (3,)])
 
 
+def test_nothing_is_offered_for_removal_in_a_folder_that_is_no_store(store):
+    with pytest.raises(NotFound):
+        store.unlisted_folders()
+
+
 def test_queries_see_the_given_tables_and_leave_the_sessions_views_alone(spark):
     session = spark.newSession()
     session.range(100).createTempView("numbers")

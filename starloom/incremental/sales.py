@@ -18,7 +18,7 @@ from starloom.incremental.deliveries import LATE_FROM, claim, split_at
 from starloom.incremental.orders import CURRENT_ORDERS, merge_headers, order_moves
 from starloom.marts.sales import line_terms, sales_measures
 from starloom.operators.frames import union_all
-from starloom.operators.lookups import keep_known, lookup, narrow_to
+from starloom.operators.lookups import lookup, narrow_to, within_range_of
 from starloom.operators.merge import merge_into
 from starloom.runtime.concurrency import together
 from starloom.runtime.scratch import spooled
@@ -49,11 +49,15 @@ def _added_up(sums: DataFrame) -> DataFrame:
 
 
 def book_lines(draft: Draft, lines: DataFrame, products: DataFrame) -> None:
-    """Add lines with ``sign`` 1 to their ``year`` and ``month`` of the mart, and take out those with -1."""
+    """Add lines with ``sign`` 1 to their ``year`` and ``month`` of the mart, and take out those with -1.
+
+    Unknown products are dropped after the lines are summed, when a best seller has one row per month.
+    """
     is_added = F.col("sign") > 0
     terms = {"lines": F.lit(1), **line_terms(Discount.FRACTION)}
-    signed = (F.when(is_added, term).otherwise(-term).alias(name) for name, term in terms.items())
-    merge_into(draft, RUNNING_SALES, keep_known(lines, "product_id", products).select(*_GRAIN, *signed), _added_up)
+    sums = (F.sum(F.when(is_added, term).otherwise(-term)).alias(name) for name, term in terms.items())
+    changes = lines.groupBy(*_GRAIN).agg(*sums).join(products.selectExpr("id AS product_id"), "product_id")
+    merge_into(draft, RUNNING_SALES, changes, _added_up)
 
 
 def stored_sales(stored: Snapshot) -> DataFrame:
@@ -69,10 +73,11 @@ def _book_delivery(draft: Draft, before: Snapshot, headers: DataFrame, lines: Da
     """
     month = year_and_month("order_date")
     known = narrow_to(before.read(CURRENT_ORDERS), lines.select("order_id").distinct(), "order_id")
-    booked = lookup(lines, known.select("order_id", *month, F.lit(1).alias("sign")), "order_id", "inner")
+    months_so_far = known.select("order_id", *month, F.lit(1).alias("sign"))
+    booked = lookup(lines, months_so_far, "order_id", "inner", origin=lines)
     with spooled(draft.spark, order_moves(before, headers, *month), "moves") as moves:
-        old_lines = narrow_to(before.read(DELIVERED_LINES), moves.where("sign > 0"), "order_id")
-        moved = lookup(union_all([old_lines, lines]), moves, "order_id", "inner")
+        candidates = union_all([within_range_of(before.read(DELIVERED_LINES), moves, "order_id"), lines])
+        moved = lookup(candidates, moves, "order_id", "inner", origin=candidates)
         book_lines(draft, union_all([booked, moved]).where("year IS NOT NULL"), products)
 
 

@@ -28,7 +28,7 @@ def source_to_mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame
     """
     orders = Extracts(spark, folder).orders
     headers = current_orders(orders["order_header"]).selectExpr("order_id", "year(order_date) AS year", "true AS found")
-    lines = flag_unknown(orders["order_detail"], "no_product", "product_id", orders["product"])
+    lines = orders["order_detail"]
     outcome = (
         F.when(F.isnull("found"), "no_header")
         .when(F.isnull("year"), "no_date")
@@ -37,7 +37,8 @@ def source_to_mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame
         .otherwise("complete")
     )
     return (
-        lookup(lines, headers, "order_id")
+        flag_unknown(lines, "no_product", "product_id", orders["product"], origin=lines)
+        .transform(lookup, headers, "order_id", origin=lines)
         .groupBy("year", outcome.alias("outcome"))
         .agg(
             F.count("*").alias("line_count"),

@@ -82,7 +82,7 @@ def forecast(history: DataFrame, first: int, count: int) -> DataFrame:
 def category_months(orders: Source) -> DataFrame:
     """The ``lines`` and ``revenue`` of each ``category_id`` and ``month_no`` that has sales."""
     return (
-        lookup(dated_lines(orders), categorized_products(orders), "product_id", "inner")
+        lookup(dated_lines(orders), categorized_products(orders), "product_id", "inner", origin=orders["order_detail"])
         .groupBy("category_id", month_number(F.col("year"), F.col("month")).alias("month_no"))
         .agg(F.count("*").alias("lines"), cents(F.sum(line_revenue())).alias("revenue"))
     )

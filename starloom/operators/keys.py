@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.runtime.session import shuffle_width
+from starloom.runtime.sizes import estimated_bytes
 
 # Ranges are not made smaller than this, and an input that Spark knows to be this small is not even measured.
 MIN_ROWS_PER_RANGE = 25_000
@@ -26,16 +27,12 @@ class _Range:
     size: int
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
 def _ranges(rows: DataFrame, position: str) -> list[_Range]:
     """Consecutive ranges of about equal size, at most one per shuffle partition. Only the positions are shuffled.
 
     They are compared as doubles, as ``Bucketizer`` will, so ids that differ only beyond that stay together.
     """
-    if _estimated_bytes(rows) <= UNMEASURED_BYTES:
+    if estimated_bytes(rows) <= UNMEASURED_BYTES:
         return []
     partitions = (
         rows.select(F.col(position).cast("double").alias("position"))

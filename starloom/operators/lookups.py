@@ -8,16 +8,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import union_all, union_labelled
+from starloom.operators.skew import hot_keys, salted_join
+from starloom.runtime.sizes import fits_broadcast
 
 
-def lookup(rows: DataFrame, members: DataFrame, key: str | list[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, members: DataFrame, key: str | list[str], how: str = "left", origin: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows``, where one key may hold most rows, to ``members``, which have few rows per key.
 
     Spark broadcasts the members while they are small. Beyond that, adaptive execution splits the partition
     of a hot key across tasks, but only if both sides come straight out of a shuffle of the join's own. When
     the members were just grouped by the key, the join would reuse that partitioning and the split would
     silently not happen. Passing the key through an expression that the optimizer keeps rules the reuse out.
+
+    That is not enough for rows that may be exact copies of each other. For those, name the stored table that
+    they come from as ``origin``: its hot values of the single ``key`` are then found from a sample, and salted.
     """
+    if origin is not None and not fits_broadcast(origin) and not fits_broadcast(members):
+        if hot := hot_keys(origin, key):
+            return salted_join(rows, members, key, how, hot)
     keys = [key] if isinstance(key, str) else key
     fresh_keys = {name: F.greatest(name, name) for name in keys}
     return rows.join(members.withColumns(fresh_keys), keys, how)
@@ -27,9 +37,11 @@ def _ids(members: DataFrame, member_id: str, column: str) -> DataFrame:
     return members.select(member_id).toDF(column)
 
 
-def keep_known(rows: DataFrame, column: str, members: DataFrame, member_id: str = "id") -> DataFrame:
+def keep_known(
+    rows: DataFrame, column: str, members: DataFrame, member_id: str = "id", origin: DataFrame | None = None
+) -> DataFrame:
     """The rows whose ``column`` names one of the members. Null names none."""
-    return lookup(rows, _ids(members, member_id, column), column, "left_semi")
+    return lookup(rows, _ids(members, member_id, column), column, "left_semi", origin)
 
 
 def keep_unknown(rows: DataFrame, column: str, members: DataFrame, member_id: str = "id") -> DataFrame:
@@ -37,10 +49,12 @@ def keep_unknown(rows: DataFrame, column: str, members: DataFrame, member_id: st
     return lookup(rows, _ids(members, member_id, column), column, "left_anti")
 
 
-def flag_unknown(rows: DataFrame, flag: str, column: str, members: DataFrame, member_id: str = "id") -> DataFrame:
+def flag_unknown(
+    rows: DataFrame, flag: str, column: str, members: DataFrame, member_id: str = "id", origin: DataFrame | None = None
+) -> DataFrame:
     """All rows, with ``flag`` true where ``column`` is null or names no member. Member ids must be unique."""
     found = _ids(members, member_id, column).withColumn(flag, F.lit(False))
-    return lookup(rows, found, column).withColumn(flag, F.isnull(flag))
+    return lookup(rows, found, column, origin=origin).withColumn(flag, F.isnull(flag))
 
 
 def null_if_unknown(rows: DataFrame, column: str, members: DataFrame, member_id: str = "id") -> DataFrame:
@@ -49,14 +63,22 @@ def null_if_unknown(rows: DataFrame, column: str, members: DataFrame, member_id:
     return lookup(rows, found, column).drop(column).withColumnRenamed("_known", column)
 
 
+def within_range_of(history: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table from the lowest to the highest ``key`` of a delivery.
+
+    The range is pushed into the scan. Where keys are handed out in rising order, that skips most of the history
+    by the statistics of its files.
+    """
+    lowest, highest = delivered.agg(F.min(key), F.max(key)).first()
+    return history.where(F.col(key).between(lowest, highest))
+
+
 def narrow_to(history: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
     """The rows of a large table whose ``key`` is among the ``delivered`` ones, which have one row per key.
 
-    The range of the delivered keys is pushed into the scan. Where keys are handed out in rising order, that skips
-    most of the history by the statistics of its files. The rest is not shuffled while the delivery is small.
+    Only the delivery's range of keys is read, and that is not shuffled while the delivery is small.
     """
-    lowest, highest = delivered.agg(F.min(key), F.max(key)).first()
-    return keep_known(history.where(F.col(key).between(lowest, highest)), key, delivered, key)
+    return keep_known(within_range_of(history, delivered, key), key, delivered, key)
 
 
 def key_usage(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:

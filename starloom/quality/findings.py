@@ -88,9 +88,10 @@ def flagged_sales(orders: Source) -> DataFrame:
         .transform(lookup_code, "customer_code", code_owners(orders["customer"], "customer_id"))
         .select("order_id", *year_and_month("order_date"), "no_employee", F.isnull("customer_id").alias("no_customer"))
     )
+    lines = orders["order_detail"]
     return (
-        lookup(orders["order_detail"], headers, "order_id", "inner")
-        .transform(flag_unknown, "no_product", "product_id", orders["product"])
+        lookup(lines, headers, "order_id", "inner", origin=lines)
+        .transform(flag_unknown, "no_product", "product_id", orders["product"], origin=lines)
         .withColumns({"no_date": F.isnull("year"), "negative_value": has_negative_value()})
         .select("order_id", "product_id", *LINE_MEASURES, *_MISSING_MEMBER_FLAGS, "negative_value", "year", "month")
     )
@@ -161,8 +162,7 @@ def disallowed_values(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _differing(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    compared = lookup(children, parents, key, "inner")
+def _differing(compared: DataFrame) -> DataFrame:
     return compared.where("own_value <> parent_value").select("source_id", "own_value", "parent_value")
 
 
@@ -180,8 +180,8 @@ def parent_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     copy_stores = shop["inventory"].selectExpr("inventory_id", "store_id AS parent_value")
 
     checks = {
-        "payer_is_renter": _differing(payments, renters, "rental_id").distinct(),
-        "staff_at_copy_store": _differing(rentals, copy_stores, "inventory_id"),
+        "payer_is_renter": _differing(lookup(payments, renters, "rental_id", "inner", origin=payments)).distinct(),
+        "staff_at_copy_store": _differing(lookup(rentals, copy_stores, "inventory_id", "inner")),
     }
     return union_labelled("check_name", checks)
 

@@ -82,8 +82,8 @@ class Rule:
 
 def count_failures(rules: Sequence[Rule], tables: Mapping[str, DataFrame]) -> tuple[int, list[int]]:
     """The number of rows checked and each rule's failures, in one pass. The rules must check the same rows."""
-    rows = rules[0].rows.read(tables)
+    rows = stored = rules[0].rows.read(tables)
     for parent in dict.fromkeys(parent for rule in rules for parent in rule.parents):
-        rows = lookup(rows, parent.read(tables), parent.key)
+        rows = lookup(rows, parent.read(tables), parent.key, origin=stored)
     checked, *failed = rows.agg(F.count("*"), *(F.count_if(F.expr(rule.fails_when)) for rule in rules)).first()
     return checked, failed

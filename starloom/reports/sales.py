@@ -58,7 +58,7 @@ def _drilldown_cells(orders: Source) -> DataFrame:
     products = lookup(catalogue(orders), countries, "supplier_id")
     within_order = Window.partitionBy("order_id").orderBy("category_id")
     return (
-        lookup(orders["order_detail"], products, "product_id", "inner")
+        lookup(orders["order_detail"], products, "product_id", "inner", origin=orders["order_detail"])
         .groupBy("order_id", "category_id", "supplier_country")
         .agg(F.sum(line_revenue()).alias("revenue"), F.sum("quantity").alias("units"))
         .withColumns({"part": F.row_number().over(within_order), "first_of_category": F.rank().over(within_order)})

@@ -58,7 +58,8 @@ def dated_orders(headers: DataFrame) -> DataFrame:
 
 def dated_lines(orders: Source) -> DataFrame:
     """The order lines whose current header has a date, with the columns of :func:`dated_orders`."""
-    return lookup(orders["order_detail"], dated_orders(orders["order_header"]), "order_id", "inner")
+    lines = orders["order_detail"]
+    return lookup(lines, dated_orders(orders["order_header"]), "order_id", "inner", origin=lines)
 
 
 def dated_order_totals(orders: Source, *aggregates: Column) -> DataFrame:
@@ -105,7 +106,8 @@ def with_departments(payroll: Source, collection: str) -> DataFrame:
 
 def staffed_periods(payroll: Source, collection: str) -> DataFrame:
     """The periods of :func:`with_departments` that belong to known employees."""
-    return keep_known(with_departments(payroll, collection), "emp_no", payroll["employee"], "emp_no")
+    periods = with_departments(payroll, collection)
+    return keep_known(periods, "emp_no", payroll["employee"], "emp_no", origin=payroll[collection])
 
 
 def dated_salaries(payroll: Source) -> DataFrame:

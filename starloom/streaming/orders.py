@@ -47,7 +47,7 @@ def stream_sales_mart(inbox: Inbox, store: TableStore, orders: Source) -> Stream
     """Keep the running sales mart current as the lines of known orders and products arrive."""
 
     def apply(draft: Draft, lines: DataFrame) -> None:
-        dated = lookup(lines, dated_orders(_headers_of(lines, orders)), "order_id", "inner")
+        dated = lookup(lines, dated_orders(_headers_of(lines, orders)), "order_id", "inner", origin=lines)
         book_lines(draft, dated.withColumn("sign", F.lit(1)), orders["product"])
 
     return inbox.maintain(store, f"streamed_{RUNNING_SALES.name}", inbox.stream("order_detail"), apply)
@@ -76,8 +76,8 @@ def checked_lines(lines: DataFrame, orders: Source) -> DataFrame:
     """The lines with a flag for each rule that they break, and with whether they ``passed`` all of them."""
     ordered = _headers_of(lines, orders).select("order_id").distinct()
     return (
-        lines.transform(flag_unknown, "no_header", "order_id", ordered, "order_id")
-        .transform(flag_unknown, "no_product", "product_id", orders["product"])
+        lines.transform(flag_unknown, "no_header", "order_id", ordered, "order_id", origin=lines)
+        .transform(flag_unknown, "no_product", "product_id", orders["product"], origin=lines)
         .withColumn("negative_value", has_negative_value())
         .withColumn("passed", ~any_of(_LINE_RULES))
     )

@@ -45,12 +45,13 @@ def sales_fact(orders: Source, customers: DataFrame, employees: DataFrame, produ
         .transform(lookup_code, "customer_code", _keys_by_code(customers, "source_customer_id"))
         .select("order_id", date_key("order_date").alias("order_date_key"), "customer_key", "employee_key")
     )
-    return with_key(lookup(orders["order_detail"], headers, "order_id", "inner"), "product_id", products)
+    lines = orders["order_detail"]
+    return with_key(lookup(lines, headers, "order_id", "inner", origin=lines), "product_id", products, origin=lines)
 
 
 def period_fact(periods: DataFrame, employees: DataFrame, departments: DataFrame) -> DataFrame:
     """One row per period of a known employee and, where periods name one, a known department."""
-    rows = with_key(periods, "emp_no", employees, how="inner")
+    rows = with_key(periods, "emp_no", employees, how="inner", origin=periods)
     if "dept_no" in periods.columns:
         rows = lookup_code(rows, "dept_no", _keys_by_code(departments, "source_department_id"), "inner")
     return rows.withColumns({"valid_from_key": date_key("from_date"), "valid_to_key": date_key("to_date")})

@@ -112,10 +112,10 @@ def order_warehouse_load(spark: SparkSession, folder: str, target: str | None =
     header are dropped.
     """
     warehouse = load_extracts(Extracts(spark, folder), TableStore(spark, target), ORDERS)
-    rows = warehouse.read(tables.FACT_SALES)
-    rows = with_attributes(rows, warehouse.read(tables.DIM_CUSTOMER), customer_id="source_id")
-    rows = with_attributes(rows, warehouse.read(tables.DIM_EMPLOYEE), employee_id="source_id")
-    rows = with_attributes(rows, warehouse.read(tables.DIM_PRODUCT), product_id="source_id")
+    rows = fact = warehouse.read(tables.FACT_SALES)
+    rows = with_attributes(rows, warehouse.read(tables.DIM_CUSTOMER), origin=fact, customer_id="source_id")
+    rows = with_attributes(rows, warehouse.read(tables.DIM_EMPLOYEE), origin=fact, employee_id="source_id")
+    rows = with_attributes(rows, warehouse.read(tables.DIM_PRODUCT), origin=fact, product_id="source_id")
     return rows.select("order_id", "order_date_key", "customer_id", "employee_id", "product_id", *LINE_MEASURES)
 
 
@@ -127,6 +127,6 @@ def payroll_warehouse_load(spark: SparkSession, folder: str, target: str | None
     """
     warehouse = load_extracts(Extracts(spark, folder), TableStore(spark, target), PAYROLL)
     rows = union_labelled("fact", {name: warehouse.read(table) for name, table in tables.PERIOD_FACTS.items()})
-    rows = with_attributes(rows, warehouse.read(tables.DIM_EMPLOYEE), emp_no="source_id")
+    rows = with_attributes(rows, warehouse.read(tables.DIM_EMPLOYEE), origin=rows, emp_no="source_id")
     rows = with_attributes(rows, warehouse.read(tables.DIM_DEPARTMENT), department_id="source_id")
     return rows.select("fact", "emp_no", "department_id", "valid_from_key", "valid_to_key", "amount", "title")

@@ -80,13 +80,22 @@ def loading(store: TableStore, purpose: str = WAREHOUSE) -> Iterator[Load]:
         yield Load(draft)
 
 
-def with_key(rows: DataFrame, member_id: str, dimension: DataFrame, *attributes: str, how: str = "left") -> DataFrame:
+def with_key(
+    rows: DataFrame,
+    member_id: str,
+    dimension: DataFrame,
+    *attributes: str,
+    how: str = "left",
+    origin: DataFrame | None = None,
+) -> DataFrame:
     """Look up the key of the member that ``member_id`` names, among one system's rows of a dimension."""
     columns = [dimension.columns[0], *attributes]
-    return lookup(rows, dimension.select("source_id", *columns).toDF(member_id, *columns), member_id, how)
+    return lookup(rows, dimension.select("source_id", *columns).toDF(member_id, *columns), member_id, how, origin)
 
 
-def with_attributes(rows: DataFrame, dimension: DataFrame, **attributes: str) -> DataFrame:
+def with_attributes(
+    rows: DataFrame, dimension: DataFrame, origin: DataFrame | None = None, **attributes: str
+) -> DataFrame:
     """Follow the rows' key into a dimension, and add its given columns under the keywords' names."""
     key = dimension.columns[0]
-    return lookup(rows, dimension.select(key, *attributes.values()).toDF(key, *attributes), key)
+    return lookup(rows, dimension.select(key, *attributes.values()).toDF(key, *attributes), key, origin=origin)

@@ -22,8 +22,8 @@ def lookup(
     the members were just grouped by the key, the join would reuse that partitioning and the split would
     silently not happen. Passing the key through an expression that the optimizer keeps rules the reuse out.
 
-    That is not enough for rows that may be exact copies of each other. For those, name the stored table that
-    they come from as ``origin``: its hot values of the single ``key`` are then found from a sample, and salted.
+    That is not enough for rows that may be equal in all columns that are used. For those, name the stored table
+    that they come from as ``origin``: its hot values of the single ``key`` are then found from a sample, and salted.
     """
     if origin is not None and not fits_broadcast(origin) and not fits_broadcast(members):
         if hot := hot_keys(origin, key):

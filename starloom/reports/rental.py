@@ -64,7 +64,7 @@ def customers_per_country(spark: SparkSession, folder: str) -> DataFrame:
     A customer whose address, city or country is unknown is left out.
     """
     shop = Extracts(spark, folder).rental
-    placed = lookup(shop["customer"], flat_addresses(shop, "inner"), "address_id", "inner")
+    placed = lookup(shop["customer"], flat_addresses(shop, "inner"), "address_id", "inner", origin=shop["customer"])
     spellings = placed.groupBy("country").count()
     return (
         spellings.groupBy(folded("country"))
@@ -142,7 +142,7 @@ def actor_category_film_counts(spark: SparkSession, folder: str) -> DataFrame:
     shop = Extracts(spark, folder).rental
     names = ["first_name", "last_name", "category_name"]
     return (
-        lookup(shop["film_actor"], _film_categories(shop), "film_id", "inner")
+        lookup(shop["film_actor"], _film_categories(shop), "film_id", "inner", origin=shop["film_actor"])
         .groupBy("actor_id", "category_name")
         .agg(*sums_of("links"))
         .join(shop["actor"].withColumnRenamed("id", "actor_id"), "actor_id")

@@ -17,12 +17,15 @@ from starloom.sources.systems import System
 from starloom.sources.table import Table
 
 # Null fields are written out, and timestamps keep their microseconds.
-_JSON_OPTIONS = {
+_WRITE_OPTIONS = {
     "ignoreNullFields": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+# By default Spark would turn a damaged document into a row of nulls.
+_READ_OPTIONS = {"mode": "FAILFAST"}
+
 # How a source type is parsed from a document where it was written as another. A decimal is parsed straight
 # from the number's text, not through a double, so money comes back exact.
 _STORED_AS = {"binary": "string", "date": "timestamp_ntz"}
@@ -31,7 +34,8 @@ _STORED_AS = {"binary": "string", "date": "timestamp_ntz"}
 def document_store(spark: SparkSession, landing_zone: str | None, source_name: str) -> TableStore:
     """One source's collections, one JSON object per line, in its folder of a landing zone or of a scratch folder."""
     landing_zone = landing_zone or scratch_folder(spark, "documents")
-    return TableStore(spark, f"{landing_zone.rstrip('/')}/{source_name.lower()}", "json", _JSON_OPTIONS)
+    folder = f"{landing_zone.rstrip('/')}/{source_name.lower()}"
+    return TableStore(spark, folder, "json", _WRITE_OPTIONS, _READ_OPTIONS)
 
 
 def _converted(name: str, kind: DataType, keep_time_of_day: bool) -> Column | None:

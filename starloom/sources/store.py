@@ -78,7 +78,7 @@ class Snapshot:
         names = stored if slices is None else stored.keys() & set(slices)
         if not names:
             return table.empty(self.spark)
-        reader = self.spark.read.format(self.store.file_format).schema(table.ddl)
+        reader = self.spark.read.format(self.store.file_format).options(**self.store.read_options).schema(table.ddl)
         return reader.load(sorted(f"{self.store.root}/{stored[name]}" for name in names))
 
     def read_all(self) -> dict[str, DataFrame]:
@@ -166,6 +166,7 @@ class TableStore:
         root: str | None = None,
         file_format: str = "parquet",
         write_options: Mapping[str, str] | None = None,
+        read_options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.files = Files(spark, root or scratch_folder(spark, "tables"))
@@ -173,6 +174,7 @@ class TableStore:
         self.file_format = file_format
         # The listing tells which folders are complete, so they need no marker file.
         self.write_options = {**NO_SUCCESS_MARKER, **(write_options or {})}
+        self.read_options = dict(read_options or {})
 
     def snapshot(self) -> Snapshot:
         return Snapshot(self)

@@ -25,9 +25,11 @@ from starloom.stars.rejections import ACTOR_LINKS, CATEGORY_LINKS, FILM_PAYMENTS
 REPEATS_PER_ROW = 10_000
 
 
-def _with_key(rows: DataFrame, dimensions: Dimensions, dimension: Table, how: str = "left") -> DataFrame:
+def _with_key(
+    rows: DataFrame, dimensions: Dimensions, dimension: Table, how: str = "left", origin: DataFrame | None = None
+) -> DataFrame:
     column = member_id(dimension)
-    return lookup(rows, dimensions[dimension].select(column, dimension.key), column, how)
+    return lookup(rows, dimensions[dimension].select(column, dimension.key), column, how, origin)
 
 
 def till_columns(payments: DataFrame) -> DataFrame:
@@ -59,10 +61,12 @@ def film_payments(shop: Source, dimensions: Dimensions) -> DataFrame:
 
 def film_links(shop: Source, dimensions: Dimensions) -> tuple[DataFrame, DataFrame]:
     """The links from films to actors and to categories, with the keys of both ends; null if unknown."""
-    actors = _with_key(shop["film_actor"], dimensions, tables.DIM_ACTOR)
-    categories = _with_key(shop["film_category"], dimensions, tables.DIM_CATEGORY)
-    film = tables.DIM_FILM_ACTOR
-    return _with_key(actors, dimensions, film), _with_key(categories, dimensions, film)
+
+    def keyed(links: DataFrame, other_end: Table) -> DataFrame:
+        linked = _with_key(links, dimensions, other_end, origin=links)
+        return _with_key(linked, dimensions, tables.DIM_FILM_ACTOR, origin=links)
+
+    return keyed(shop["film_actor"], tables.DIM_ACTOR), keyed(shop["film_category"], tables.DIM_CATEGORY)
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ from starloom.functions.columns import any_of, labels_where, sums_of
 from starloom.functions.dates import year_and_month
 from starloom.incremental.orders import merge_headers, order_moves
 from starloom.incremental.sales import RUNNING_SALES, book_lines
-from starloom.operators.lookups import flag_unknown, lookup, narrow_to
+from starloom.operators.lookups import flag_unknown, lookup, within_range_of
 from starloom.operators.merge import merge_into
 from starloom.quality.findings import has_negative_value
 from starloom.runtime.concurrency import together
@@ -40,7 +40,8 @@ _LINE_RULES = ("no_header", "no_product", "negative_value")
 
 def _headers_of(lines: DataFrame, orders: Source) -> DataFrame:
     """The headers of just these lines' orders, so that a batch costs in proportion to its own size."""
-    return narrow_to(orders["order_header"], lines.select("order_id").distinct(), "order_id")
+    headers = within_range_of(orders["order_header"], lines, "order_id")
+    return lookup(headers, lines.select("order_id").distinct(), "order_id", "left_semi", origin=headers)
 
 
 def stream_sales_mart(inbox: Inbox, store: TableStore, orders: Source) -> StreamingQuery:

@@ -89,6 +89,12 @@ def test_documents_are_compressed_where_the_session_asks_for_it(spark, tmp_path)
     assert list(tmp_path.rglob("*.json.gz"))
 
 
+def test_a_document_that_does_not_fit_the_declared_schema_fails_the_read(spark, documents):
+    copy_tables({"inventory": spark.sql("SELECT 1 AS inventory_id, 'seven' AS film_id")}, documents)
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        CopiedSystem(documents, RENTAL)["inventory"].collect()
+
+
 def test_a_wrong_landing_zone_is_not_mistaken_for_an_empty_source(spark, tmp_path):
     with pytest.raises(NotFound, match="payment"):
         CopiedSystem.in_landing_zone(spark, str(tmp_path), RENTAL)["payment"]

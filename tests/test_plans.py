@@ -7,6 +7,7 @@ from contextlib import redirect_stdout
 import pytest
 
 from starloom.operators.lookups import narrow_to
+from starloom.operators.skew import salted_join
 from starloom.plans.catalogue import REPORTS
 from starloom.reports.rental import actor_film_counts
 from starloom.reports.sales import top_products_per_category
@@ -52,5 +53,11 @@ def test_the_range_of_a_delivery_reaches_the_scan_of_the_history(spark, sample):
     assert "GreaterThanOrEqual(order_id,5), LessThanOrEqual(order_id,8)" in plan
 
 
+def test_salting_leaves_the_scan_pruned(spark, sample):
+    lines = Extracts(spark, sample).file("order_detail")
+    plan = _plan(salted_join(lines, spark.range(9).toDF("order_id"), "order_id", "inner", hot=[1]).select("quantity"))
+    assert "ReadSchema: struct<order_id:bigint,quantity:int>" in plan
+
+
 def test_top_products_are_cut_before_they_are_shuffled(spark, sample):
     assert "row_number(), 5, Partial" in _plan(top_products_per_category(spark, sample))

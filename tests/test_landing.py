@@ -1,3 +1,5 @@
+"""Source copies. The corrupted bytes and the misfit documents are made up for the tests."""
+
 import json
 from datetime import datetime
 from decimal import Decimal

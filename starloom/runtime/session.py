@@ -50,22 +50,19 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> None:
+def apply_defaults(spark: SparkSession) -> SparkSession:
+    """Fill in the job settings that the session leaves open; what the caller has set stays."""
+    settings = JOB_SETTINGS
+    if is_local(spark):
+        one_per_core = str(spark.sparkContext.defaultParallelism)
+        settings = {**JOB_SETTINGS, **LOCAL_SETTINGS, "spark.sql.shuffle.partitions": one_per_core}
     for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-
-
-def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Fill in the job settings that the session leaves open; what the caller has set stays."""
-    _fill_in(spark, JOB_SETTINGS | LOCAL_SETTINGS if is_local(spark) else JOB_SETTINGS)
     return spark
 
 
 def open_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The active session, or else a new one. On a cluster, master and resources come from ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name).config(map={**APPLICATION_SETTINGS, **(settings or {})})
-    spark = SparkSession.getActiveSession() or builder.getOrCreate()
-    if is_local(spark):
-        _fill_in(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)})
-    return apply_defaults(spark)
+    return apply_defaults(SparkSession.getActiveSession() or builder.getOrCreate())

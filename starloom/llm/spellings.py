@@ -18,7 +18,7 @@ from starloom.llm.words import Words, hash_strings
 
 # Runs of these lengths are taken from anywhere in a word, and of these from its beginning and its end.
 RUN_LENGTHS, AFFIX_LENGTHS = (3, 4, 5), (6, 7)
-COMMON_WORDS = 256
+COMMON_WORDS = 32
 MAX_TELLING_FEATURES = 2**15
 
 # The word that stands after the end of a text. It always has a vector.

@@ -23,12 +23,16 @@ from starloom.llm.workers import prepare, text_function
 from starloom.operators.lookups import lookup
 from starloom.runtime.scratch import materialize
 
-WINDOW, STRIDE = 32, 24
+WINDOW, STRIDE = 96, 72
 INPUTS, HIDDEN = 8, 8
 
-_WINDOWS_AT_ONCE = 512
-_EXAMPLES_PER_CLASS = 12
-_LEARNING_RATE, _EMBEDDING_DECAY = 0.02, 0.002
+_WINDOWS_AT_ONCE = 256
+_EXAMPLES_PER_STEP = (96, 32)
+_STEPS_PER_SEARCH = 40
+_LEARNING_RATE, _EMBEDDING_DECAY = 0.03, 0.002
+
+# The share of harmless-looking texts that are taken to be labelled toxic all the same. Such labels teach little.
+_LABEL_NOISE = 0.01
 
 
 @dataclass(frozen=True)
@@ -52,6 +56,10 @@ class _Reading:
         places = starts[:, None] + np.arange(WINDOW)
         self.windows = numbers[np.where(places < words.bounds[owners + 1, None], places, -1)]
 
+    def highest(self, values: np.ndarray) -> np.ndarray:
+        """Each text's window with the highest value."""
+        return self.windows[np.lexsort((-values, owners_of(self.bounds)))[self.bounds[:-1]]]
+
 
 def _inputs(vectors: np.ndarray, windows: np.ndarray) -> np.ndarray:
     return vectors[windows.T].swapaxes(1, 2)
@@ -61,32 +69,32 @@ def _word_vectors(parameters: gru.Parameters, spellings: Spellings) -> np.ndarra
     return np.tanh(sums(parameters["embedding"][spellings.features], spellings.bounds))
 
 
-def _logits(parameters: gru.Parameters, vectors: np.ndarray, windows: np.ndarray) -> np.ndarray:
-    batches = (windows[start : start + _WINDOWS_AT_ONCE] for start in range(0, len(windows), _WINDOWS_AT_ONCE))
+def _window_logits(parameters: gru.Parameters, reading: _Reading) -> np.ndarray:
+    vectors = _word_vectors(parameters, reading.spellings)
+    batches = np.array_split(reading.windows, math.ceil(len(reading.windows) / _WINDOWS_AT_ONCE))
     return np.concatenate([gru.Pass(parameters, _inputs(vectors, batch)).logits for batch in batches])
 
 
 def _scores(texts: pa.Array, model: ToxicityModel) -> pa.Array:
     reading = _Reading(plain_words(texts), model.vocabulary)
-    logits = _logits(model.parameters, _word_vectors(model.parameters, reading.spellings), reading.windows)
-    return pa.array(gru.sigmoid(np.maximum.reduceat(logits, reading.bounds[:-1]).astype(float)))
+    worst = np.maximum.reduceat(_window_logits(model.parameters, reading), reading.bounds[:-1])
+    return pa.array(gru.sigmoid(worst.astype(float)))
 
 
 def _gradients(
-    parameters: gru.Parameters, reading: _Reading, texts: np.ndarray, labels: np.ndarray, weights: np.ndarray
+    parameters: gru.Parameters, spellings: Spellings, windows: np.ndarray, labels: np.ndarray, weights: np.ndarray
 ) -> gru.Parameters:
-    """The gradients of the weighted cross entropy between these texts' labels and their worst windows."""
-    counts = reading.bounds[texts + 1] - reading.bounds[texts]
-    words, windows = factorize(reading.windows[ranges(reading.bounds[texts], counts)].ravel())
-    spellings, windows = reading.spellings.take(words.to_numpy()), windows.reshape(-1, WINDOW)
-    vectors, bounds = _word_vectors(parameters, spellings), bounds_of(counts)
-    worst = windows[np.lexsort((-_logits(parameters, vectors, windows), owners_of(bounds)))[bounds[:-1]]]
-
-    run = gru.Pass(parameters, _inputs(vectors, worst), learning=True)
-    gradients, by_input = run.gradients(((gru.sigmoid(run.logits) - labels) * weights).astype(np.float32))
-    by_vector = np.zeros_like(vectors)
-    np.add.at(by_vector, worst.T, by_input.swapaxes(1, 2))
-    by_sum = by_vector * (1 - vectors * vectors)
+    """The gradients of the weighted cross entropy between these windows and their noisy labels."""
+    words, numbers = factorize(windows.ravel())
+    spellings, windows = spellings.take(words.to_numpy()), numbers.reshape(windows.shape)
+    vectors = _word_vectors(parameters, spellings)
+    run = gru.Pass(parameters, _inputs(vectors, windows), learning=True)
+    scores = gru.sigmoid(run.logits)
+    truly_toxic = labels * scores / (scores + _LABEL_NOISE * (1 - scores))
+    gradients, by_input = run.gradients(((scores - truly_toxic) * weights).astype(np.float32))
+
+    by_vector = np.column_stack([np.bincount(windows.T.ravel(), part.ravel()) for part in by_input.swapaxes(0, 1)])
+    by_sum = (by_vector * (1 - vectors * vectors)).astype(np.float32)
     gradients["embedding"] = _EMBEDDING_DECAY * parameters["embedding"]
     np.add.at(gradients["embedding"], spellings.features, by_sum[owners_of(spellings.bounds)])
     return gradients
@@ -105,16 +113,20 @@ def fit_network(texts: pa.Array, labels: np.ndarray, toxic_share: float, steps:
         return ToxicityModel(vocabulary, parameters)
 
     reading, optimiser = _Reading(words, vocabulary), Adam(parameters, epsilon=1e-3)
-    weights = np.repeat([1 - toxic_share, toxic_share], _EXAMPLES_PER_CLASS) / _EXAMPLES_PER_CLASS
+    weights = np.repeat(np.divide([1 - toxic_share, toxic_share], _EXAMPLES_PER_STEP), _EXAMPLES_PER_STEP)
+    # Until the network knows better, a text's worst window is the one whose words lean most to the toxic side.
+    worst = reading.highest(_word_vectors(parameters, reading.spellings)[reading.windows, 0].sum(axis=1))
     for step in range(steps):
-        drawn = np.concatenate([random.choice(members, _EXAMPLES_PER_CLASS) for members in classes])
-        rate = _LEARNING_RATE * min(1.0, 2 * (1 - step / steps))
-        optimiser.step(_gradients(parameters, reading, drawn, labels[drawn], weights), rate)
+        if step and step % _STEPS_PER_SEARCH == 0:
+            worst = reading.highest(_window_logits(parameters, reading))
+        drawn = np.concatenate(list(map(random.choice, classes, _EXAMPLES_PER_STEP)))
+        gradients = _gradients(parameters, reading.spellings, worst[drawn], labels[drawn], weights)
+        optimiser.step(gradients, rate=_LEARNING_RATE * min(1.0, 2 * (1 - step / steps)))
     return ToxicityModel(vocabulary, parameters)
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, per_class: Sample = Sample(1500, 3 * 2**20), steps: int = 300, seed: int = 0
+    docs: DataFrame, labels: DataFrame, per_class: Sample = Sample(1500, 3 * 2**20), steps: int = 200, seed: int = 0
 ) -> ToxicityModel:
     """Learn from the ``text`` of documents that ``labels`` (``doc_id``, ``toxic``) mark as 0 or 1.
 

@@ -15,13 +15,16 @@ _SHARED_VIEWS = Path(__file__).parent / "sources" / "sql" / "source_views.sql"
 _VIEW = re.compile(r"^CREATE VIEW (\w+) AS\s(.*?);$", re.MULTILINE | re.DOTALL)
 
 
-def sql_beside(job: Callable) -> str | None:
-    """The statement in ``sql/<name of the job>.sql``, if there is one, with the shared views that it uses."""
-    path = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
-    if not path.exists():
-        return None
-    statement, used = path.read_text(), []
+def with_shared_views(statement: str) -> str:
+    """The statement, preceded by the definitions of the shared views that it uses."""
+    used: list[str] = []
     for name, definition in reversed(_VIEW.findall(_SHARED_VIEWS.read_text())):
         if re.search(rf"\b{name}\b", " ".join([statement, *used])):
             used.insert(0, f"{name} AS ({definition})")
     return "WITH {}\nSELECT * FROM (\n{})".format(",\n".join(used), statement) if used else statement
+
+
+def sql_beside(job: Callable) -> str | None:
+    """The statement in ``sql/<name of the job>.sql``, if there is one, with the shared views that it uses."""
+    path = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
+    return with_shared_views(path.read_text()) if path.exists() else None

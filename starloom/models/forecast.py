@@ -2,6 +2,9 @@
 
 The categories share the seasonal factors, as one category's few Januaries are too noisy to learn January from.
 Each has its own level, and a growth rate halfway between its own and the common one.
+
+Every month is learned from. Its weight fades with its age, and with how far its revenue lies from the fit, so neither
+a month of stray dates nor one huge order bends the line. Trend and seasons gain trust smoothly as history grows.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_number, year_and_month_of_number
 from starloom.functions.money import cents, line_revenue
+from starloom.operators.frames import literal_rows
 from starloom.operators.lookups import lookup
 from starloom.runtime.scratch import materialize
 from starloom.sources.extracts import Extracts
@@ -24,34 +28,60 @@ from starloom.sources.views import categorized_products, dated_lines
 FORECAST_FROM = date(2024, 7, 1)
 FORECAST_MONTHS = 6
 
-# A month with less than this share of a usual month's lines holds only stray dates, and is not learned from.
-MIN_SHARE_OF_USUAL_LINES = 0.1
+# A month this old has half the weight of the latest.
+HALF_LIFE_MONTHS = 60
+
+# A month whose revenue is off the fit by this factor has a quarter of its weight.
+ODD_FACTOR = 2.0
+
+# With so many months, about two thirds of a fitted trend, and of the fitted seasons, are believed.
+MONTHS_FOR_TREND, MONTHS_FOR_SEASONS = 6, 16
 
-# With fewer months, a season cannot be told from a trend.
-MIN_MONTHS_FOR_SEASONS = 18
+_FITTING_PASSES = 30
 
 
 @dataclass(frozen=True)
 class CommonPattern:
-    """What the categories share: the months learned from, a factor per calendar month, and the growth per month."""
+    """What the categories share: a weight per month, a factor per calendar month, and the growth per month.
+
+    The weights add up to 1. ``trend_trust`` is the share of a fitted growth that the history is long enough to support.
+    """
 
-    months: np.ndarray
+    weights: np.ndarray
     seasons: np.ndarray
     growth: float
+    trend_trust: float
+
+
+def _trust(months: float, needed: int) -> float:
+    return float(1 - np.exp(-((months / needed) ** 3)))
+
+
+def _slope_weights(months: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """What each month's value counts for in the slope of a weighted least-squares line."""
+    offsets = months - weights @ months
+    return weights * offsets / max(weights @ offsets**2, 0.25)
+
 
+def common_pattern(months: np.ndarray, revenue: np.ndarray) -> CommonPattern:
+    """Fit weights, trend and seasons in turn to the total revenue of each month, counted from January of year 0."""
+    recency, sizes = 0.5 ** ((months.max() - months) / HALF_LIFE_MONTHS), np.maximum(revenue, 0.01)
+    usual = np.quantile(sizes, 0.5, weights=recency * np.sqrt(sizes), method="inverted_cdf")
+    trend, seasons = np.full(len(months), usual), np.ones(12)
+    for _ in range(_FITTING_PASSES):
+        misses = np.log(sizes / np.maximum(trend * seasons[months % 12], 0.01)) / np.log(ODD_FACTOR)
+        belief = 1 / (1 + misses**2) ** 2
+        weights = recency * belief / (recency @ belief)
+        adjusted = revenue / seasons[months % 12]
+        level, slope = weights @ adjusted, _slope_weights(months, weights) @ adjusted
+        trend = level + slope * (months - weights @ months)
 
-def common_pattern(months: np.ndarray, lines: np.ndarray, revenue: np.ndarray) -> CommonPattern:
-    """Fit trend and seasons in turn to the total revenue of each month, counted from January of year 0."""
-    traded = lines >= MIN_SHARE_OF_USUAL_LINES * np.average(lines, weights=lines)
-    months, revenue = months[traded], revenue[traded]
-    seasons, offsets = np.ones(12), months - months.mean()
-    if len(months) < MIN_MONTHS_FOR_SEASONS or revenue.mean() <= 0:
-        return CommonPattern(months, seasons, 0.0)
-    for _ in range(10):
-        slope, level = np.polyfit(offsets, revenue / seasons[months % 12], 1)
-        seen, expected = (np.bincount(months % 12, values, 12) for values in (revenue, level + slope * offsets))
-        seasons = np.divide(seen, expected, out=np.ones(12), where=(seen > 0) & (expected > 0))
-    return CommonPattern(months, seasons, float(slope / level) if level > 0 else 0.0)
+        seen, expected = (np.bincount(months % 12, weights * values, 12) for values in (revenue, trend))
+        factors = np.divide(seen, expected, out=np.ones(12), where=(seen > 0) & (expected > 0))
+        support = np.minimum(np.bincount(months % 12, belief, 12), 1)
+        seasons = factors ** (support * _trust(belief.sum(), MONTHS_FOR_SEASONS))
+    growth = float(slope / level) if level > 0 else 0.0
+    return CommonPattern(weights, seasons, growth, _trust(belief.sum(), MONTHS_FOR_TREND))
 
 
 def forecast(history: DataFrame, first: int, count: int) -> DataFrame:
@@ -59,32 +89,36 @@ def forecast(history: DataFrame, first: int, count: int) -> DataFrame:
 
     Only the totals per month leave the executors. Each category's line is fitted by least squares, in closed form.
     """
-    totals = history.groupBy("month_no").agg(F.sum("lines"), F.sum("revenue").cast("double")).collect()
-    pattern = common_pattern(*map(np.array, zip(*sorted(totals) or [(first, 1, 0.0)])))
-    month = F.col("month_no")
-    season = F.get(F.lit(pattern.seasons.tolist()), month % 12)
-    offset = month - float(pattern.months.mean())
-    squared_offsets = float(pattern.months.var() * len(pattern.months))
+    totals = history.groupBy("month_no").agg(F.sum("revenue").cast("double")).collect()
+    months, revenue = map(np.array, zip(*sorted(totals) or [(first, 0.0)]))
+    pattern = common_pattern(months, revenue)
+    shares = [
+        {"month_no": month, "in_level": in_level, "in_slope": in_slope}
+        for month, in_level, in_slope in zip(months.tolist(), pattern.weights, _slope_weights(months, pattern.weights))
+    ]
+    weights = literal_rows(history.sparkSession, shares, "month_no int, in_level double, in_slope double")
 
     # A category's months without sales have no row, and add nothing to these sums, as their 0 would.
-    adjusted = F.when(month.isin(pattern.months.tolist()), F.col("revenue") / season).otherwise(0.0)
-    level = F.sum(adjusted) / len(pattern.months)
-    own_slope = F.sum(adjusted * offset) / squared_offsets if pattern.growth else F.lit(0.0)
+    season = F.get(F.lit(pattern.seasons.tolist()), F.col("month_no") % 12)
+    level, own_slope = (F.sum(F.col("revenue") / season * F.col(share)) for share in ("in_level", "in_slope"))
+    slope = pattern.trend_trust * (own_slope + level * pattern.growth) / 2
+    offset = F.col("month_no") - float(pattern.weights @ months)
     predicted = F.greatest((F.col("level") + F.col("slope") * offset) * season, F.lit(0.0))
     return (
-        history.groupBy("category_id")
-        .agg(level.alias("level"), ((own_slope + level * pattern.growth) / 2).alias("slope"))
+        history.join(weights, "month_no")
+        .groupBy("category_id")
+        .agg(level.alias("level"), slope.alias("slope"))
         .withColumn("month_no", F.explode(F.sequence(F.lit(first), F.lit(first + count - 1))))
         .select("category_id", "month_no", F.round(predicted, 2).alias("forecast"))
     )
 
 
 def category_months(orders: Source) -> DataFrame:
-    """The ``lines`` and ``revenue`` of each ``category_id`` and ``month_no`` that has sales."""
+    """The ``revenue`` of each ``category_id`` and ``month_no`` that has sales."""
     return (
         lookup(dated_lines(orders), categorized_products(orders), "product_id", "inner", origin=orders["order_detail"])
         .groupBy("category_id", month_number(F.col("year"), F.col("month")).alias("month_no"))
-        .agg(F.count("*").alias("lines"), cents(F.sum(line_revenue())).alias("revenue"))
+        .agg(cents(F.sum(line_revenue())).alias("revenue"))
     )
 
 

@@ -7,16 +7,21 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.crosscheck import with_shared_views
 from starloom.functions.dates import month_number
 from starloom.models.forecast import category_months, category_revenue_forecast, forecast
 from starloom.models.rental_length import rental_features, rental_length_model
 from starloom.models.segments import customer_segments, with_segments
+from starloom.operators.frames import union_all
+from starloom.runtime.scratch import materialize
 from starloom.sources.extracts import Extracts
+from starloom.sources.views import categorized_products, dated_orders
 from tests.support.awkward import awkward_tables
-from tests.support.compare import bag, rows_in_order
+from tests.support.compare import bag, differences, rows_in_order
 from tests.support.extracts import header, line, member
 
 JULY_2024 = month_number(2024, 7)
+HISTORY = "category_id int, month_no int, revenue double"
 
 
 @pytest.mark.parametrize(("size", "allowed_share"), [("sf0.01", 1), ("sf0.1", 0.12)])
@@ -38,14 +43,40 @@ def test_the_forecast_recovers_a_clean_trend_and_season(spark):
         return category * (1000.0 + 10 * (month - JULY_2024)) * (1.5 if month % 12 == 11 else 1.0)
 
     months = range(JULY_2024 - 42, JULY_2024)
-    history = [(category, month, 100, revenue(category, month)) for category in (1, 2) for month in months]
-    history.append((1, month_number(1900, 1), 1, 5.0))
-    frame = spark.createDataFrame(history, "category_id int, month_no int, lines int, revenue double")
+    history = [(category, month, revenue(category, month)) for category in (1, 2) for month in months]
+    history.append((1, month_number(1900, 1), 5.0))
+    frame = spark.createDataFrame(history, HISTORY)
     rows = rows_in_order(forecast(frame, JULY_2024, 6))
     assert len(rows) == 12
     assert all(predicted == pytest.approx(revenue(category, month), rel=0.001) for category, month, predicted in rows)
 
 
+@pytest.mark.parametrize(("added_share", "price"), [(0.5, "0.01"), (1, "0.01"), (1, "80.00")])
+def test_one_huge_order_does_not_spoil_the_forecast(spark, samples, added_share, price):
+    orders = Extracts(spark, str(samples / "sf0.1")).orders
+    lines = orders["order_detail"]
+    (order,) = dated_orders(orders["order_header"]).where("year = 2021 AND month = 3").agg(F.min("order_id")).first()
+    (product,) = categorized_products(orders).agg(F.min("product_id")).first()
+    huge = spark.range(int(added_share * lines.count())).selectExpr(
+        f"{order} AS order_id", f"{product} AS product_id", f"{price} AS unit_price", "1 AS quantity", "0.0 AS discount"
+    )
+    monthly = materialize(category_months({**orders, "order_detail": union_all([lines, huge])}), "months")
+    predicted = forecast(monthly.where(F.col("month_no") < JULY_2024), JULY_2024, 6)
+    compared = predicted.join(monthly, ["category_id", "month_no"])
+    assert compared.selectExpr("sum(abs(forecast - revenue)) / sum(revenue)").first()[0] <= 0.12
+
+
+def test_a_short_trending_history_beats_its_mean(spark):
+    def revenue(month: int) -> float:
+        return 1000.0 + 30 * (month - JULY_2024) + 15 * (-1) ** month
+
+    history = [(1, month, revenue(month)) for month in range(JULY_2024 - 14, JULY_2024)]
+    rows = rows_in_order(forecast(spark.createDataFrame(history, HISTORY), JULY_2024, 6))
+    mean = np.mean([past for _, _, past in history[-12:]])
+    error = sum(abs(predicted - revenue(month)) for _, month, predicted in rows)
+    assert error < 0.2 * sum(abs(mean - revenue(month)) for _, month, _ in rows)
+
+
 def test_later_sales_do_not_reach_the_forecast(spark, extracts):
     def forecasts(later_quantity: int):
         folder = extracts(
@@ -90,6 +121,32 @@ def test_segments_explain_most_of_the_spread(spark, samples, size):
     assert sum(((group - group.mean(axis=0)) ** 2).sum() for group in groups) <= 0.35 * (points**2).sum()
 
 
+# What each model reports beside its guess.
+FIXED_COLUMNS = {
+    category_revenue_forecast: """
+        SELECT category_id, 2024 AS year, later AS month,
+               coalesce(sum(net) FILTER (l.year = 2024 AND l.month = later), 0)::DECIMAL(18, 2) AS actual
+        FROM product_lines l, range(7, 13) months (later)
+        WHERE category_id IS NOT NULL
+        GROUP BY category_id, later HAVING min(order_date) < '2024-07-01'""",
+    rental_length_model: """
+        SELECT rental_id, CASE WHEN return_date >= rental_date
+                               THEN (epoch_us(return_date) - epoch_us(rental_date)) / 86400e6 END AS actual_days
+        FROM rental WHERE rental_date >= '2024-01-01'""",
+    customer_segments: """
+        SELECT customer_id, DATE '2025-01-01' - max(payment_date)::DATE AS recency_days, count(*) AS frequency,
+               coalesce(sum(amount), 0) AS monetary
+        FROM single_payments
+        WHERE payment_date < '2025-01-01' AND customer_id IN (SELECT id FROM shop_customers)
+        GROUP BY customer_id""",
+}
+
+
+@pytest.mark.parametrize("model", FIXED_COLUMNS)
+def test_the_figures_beside_each_guess_are_exact(spark, awkward, model):
+    assert differences(model(spark, awkward), awkward, with_shared_views(FIXED_COLUMNS[model])) == {}
+
+
 def test_equal_customers_share_a_segment_and_big_spenders_come_first(spark):
     activity = [(3, 1, 500), (3, 1, 500), (3, 1, 0), (3, 1, -20)]
     segments = with_segments(spark.createDataFrame(activity, "recency_days int, frequency int, monetary int"))

@@ -19,6 +19,7 @@ from starloom.governance.runs import FAILED, Run, RunLog
 from starloom.governance.validation import check_warehouse, governed_refresh, governed_refresh_from_extracts
 from starloom.landing.copy import CopyOutcome, copy_system, copy_tables
 from starloom.marts import refresh
+from starloom.operators.merge import current_tables
 from starloom.plans.catalogue import BUILDS, REPORTS
 from starloom.plans.end_to_end import EndToEndRun
 from starloom.quality import registry
@@ -189,7 +190,7 @@ def build(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Answer an SQL query over the published tables."""
-    with querying(spark, TableStore(spark, args.target).snapshot().read_all()) as answer:
+    with querying(spark, current_tables(TableStore(spark, args.target).snapshot())) as answer:
         _show(answer(args.text), args)
 
 

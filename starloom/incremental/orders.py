@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import ColumnOrName
 from starloom.incremental.deliveries import by_year, claim, last_applied
-from starloom.operators.lookups import narrow_to
-from starloom.operators.merge import merge_into
+from starloom.operators.merge import read_current, upsert
 from starloom.sources.extracts import Extracts
 from starloom.sources.store import Draft, Snapshot, TableStore
 from starloom.sources.table import Table
@@ -36,7 +35,12 @@ def _in_force(versions: DataFrame) -> DataFrame:
 
 def merge_headers(draft: Draft, headers: DataFrame) -> None:
     """Merge headers into the current orders. The highest ``doc_id`` wins, in whatever order or how often they come."""
-    merge_into(draft, CURRENT_ORDERS, _as_versions(headers), _in_force, find_by="order_id")
+    upsert(draft, CURRENT_ORDERS, _as_versions(headers), _in_force)
+
+
+def stored_orders(stored: Snapshot) -> DataFrame:
+    """Every order in its version in force."""
+    return read_current(stored, CURRENT_ORDERS)
 
 
 def order_moves(stored: Snapshot, headers: DataFrame, *grouping: ColumnOrName) -> DataFrame:
@@ -45,7 +49,7 @@ def order_moves(stored: Snapshot, headers: DataFrame, *grouping: ColumnOrName) -
     An order gets a row with ``sign`` -1 for the group that it leaves, if any, and with 1 for the one it enters.
     """
     delivered = _in_force(_as_versions(headers))
-    superseded = narrow_to(stored.read(CURRENT_ORDERS), delivered, "order_id")
+    superseded = read_current(stored, CURRENT_ORDERS, delivered)
     new = delivered.select("order_id", "doc_id", F.struct(*grouping)).toDF("order_id", "new_doc", "entered")
     old = superseded.select("order_id", "doc_id", F.struct(*grouping)).toDF("order_id", "old_doc", "vacated")
     return (
@@ -80,4 +84,4 @@ def order_header_upsert(spark: SparkSession, folder: str, target: str | None = N
     deliveries = by_year(Extracts(spark, folder).orders["order_header"])
     merge_deliveries(store, {year: deliveries[year] for year in sorted(deliveries)[:1]})
     merge_deliveries(store, deliveries)
-    return store.read(CURRENT_ORDERS)
+    return stored_orders(store.snapshot())

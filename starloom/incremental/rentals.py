@@ -13,7 +13,7 @@ from starloom.functions.money import cents
 from starloom.incremental.deliveries import LATE_FROM, split_at
 from starloom.operators.frames import union_all
 from starloom.operators.lookups import narrow_to
-from starloom.operators.merge import merge_into
+from starloom.operators.merge import read_current, upsert
 from starloom.sources.extracts import Extracts
 from starloom.sources.store import Draft, Snapshot, TableStore
 from starloom.sources.table import Table
@@ -53,7 +53,7 @@ def _added_up(entries: DataFrame) -> DataFrame:
 def book_entries(draft: Draft, *entries: DataFrame) -> None:
     """Merge entries into the fact. Each has a ``rental_id`` and those of the fact's columns that it adds to."""
     changes = union_all([RUNNING_RENTALS.empty(draft.spark), *entries])
-    merge_into(draft, RUNNING_RENTALS, changes, _added_up, find_by="rental_id")
+    upsert(draft, RUNNING_RENTALS, changes, _added_up)
 
 
 def new_payment_entries(draft: Draft, payments: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def new_payment_entries(draft: Draft, payments: DataFrame) -> DataFrame:
 
 def stored_rentals(stored: Snapshot) -> DataFrame:
     """The fact: every rental that has arrived, with the number and the sum of its payments so far."""
-    return stored.read(RUNNING_RENTALS).where("has_arrived").drop("has_arrived")
+    return read_current(stored, RUNNING_RENTALS).where("has_arrived").drop("has_arrived")
 
 
 def fact_rental_late_payment_merge(

@@ -18,8 +18,8 @@ from starloom.incremental.deliveries import LATE_FROM, claim, split_at
 from starloom.incremental.orders import CURRENT_ORDERS, merge_headers, order_moves
 from starloom.marts.sales import line_terms, sales_measures
 from starloom.operators.frames import union_all
-from starloom.operators.lookups import lookup, narrow_to, within_range_of
-from starloom.operators.merge import merge_into
+from starloom.operators.lookups import lookup, within_range_of
+from starloom.operators.merge import merge_into, read_current
 from starloom.runtime.concurrency import together
 from starloom.runtime.scratch import spooled
 from starloom.sources.extracts import Extracts
@@ -57,7 +57,7 @@ def book_lines(draft: Draft, lines: DataFrame, products: DataFrame) -> None:
     terms = {"lines": F.lit(1), **line_terms(Discount.FRACTION)}
     sums = (F.sum(F.when(is_added, term).otherwise(-term)).alias(name) for name, term in terms.items())
     changes = lines.groupBy(*_GRAIN).agg(*sums).join(products.selectExpr("id AS product_id"), "product_id")
-    merge_into(draft, RUNNING_SALES, changes, _added_up)
+    merge_into(draft, RUNNING_SALES, changes, _GRAIN, _added_up)
 
 
 def stored_sales(stored: Snapshot) -> DataFrame:
@@ -72,7 +72,7 @@ def _book_delivery(draft: Draft, before: Snapshot, headers: DataFrame, lines: Da
     the headers add or move follow it. That is also how a line that came ahead of its header is booked in the end.
     """
     month = year_and_month("order_date")
-    known = narrow_to(before.read(CURRENT_ORDERS), lines.select("order_id").distinct(), "order_id")
+    known = read_current(before, CURRENT_ORDERS, lines.select("order_id").distinct())
     months_so_far = known.select("order_id", *month, F.lit(1).alias("sign"))
     booked = lookup(lines, months_so_far, "order_id", "inner", origin=lines)
     with spooled(draft.spark, order_moves(before, headers, *month), "moves") as moves:

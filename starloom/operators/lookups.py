@@ -63,14 +63,18 @@ def null_if_unknown(rows: DataFrame, column: str, members: DataFrame, member_id:
     return lookup(rows, found, column).drop(column).withColumnRenamed("_known", column)
 
 
-def within_range_of(history: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
-    """The rows of a large table from the lowest to the highest ``key`` of a delivery.
+def key_range(delivered: DataFrame, key: str) -> Column:
+    """Whether ``key`` lies from the lowest to the highest of a delivery.
 
-    The range is pushed into the scan. Where keys are handed out in rising order, that skips most of the history
-    by the statistics of its files.
+    Such a filter is pushed into the scan. Where keys are handed out in rising order, that skips most of a large
+    table by the statistics of its files.
     """
-    lowest, highest = delivered.agg(F.min(key), F.max(key)).first()
-    return history.where(F.col(key).between(lowest, highest))
+    return F.col(key).between(*delivered.agg(F.min(key), F.max(key)).first())
+
+
+def within_range_of(history: DataFrame, delivered: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table within the :func:`key_range` of a delivery."""
+    return history.where(key_range(delivered, key))
 
 
 def narrow_to(history: DataFrame, delivered: DataFrame, key: str) -> DataFrame:

@@ -1,42 +1,101 @@
-"""Merging changes into a stored table, rewriting only the slices that they touch."""
+"""Merging changes into stored tables, at a cost that follows the size of the change.
+
+In both merges, ``combine`` is a grouping that folds the rows of one key into one. It is applied to the changes alone
+first, so that a hot key meets the stored rows as a single row, and then to just the stored rows with those keys.
+
+A summary is merged in place. A fact is too large for that: its changed rows are appended to a small table beside it,
+where they hide their stored versions, and are folded into the fact now and then.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.operators.frames import union_all
-from starloom.operators.lookups import narrow_to
+from starloom.operators.lookups import keep_known, key_range, narrow_to
 from starloom.runtime.scratch import spooled
-from starloom.sources.store import Draft
+from starloom.runtime.sizes import estimated_bytes
+from starloom.sources.store import Draft, Snapshot
 from starloom.sources.table import Table
 
+Combine = Callable[[DataFrame], DataFrame]
+
+# Changed rows are folded into their fact when they reach this share of its size, or after this many upserts.
+FOLD_AT_SHARE = 0.1
+FOLD_AFTER_UPSERTS = 100
+
+
+def _slice_names(table: Table, *frames: DataFrame) -> list[str]:
+    return [name for (name,) in union_all(frames).select(table.slice_name()).distinct().collect()]
 
-def merge_into(
-    draft: Draft,
-    table: Table,
-    changes: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
-    find_by: str | None = None,
-) -> None:
-    """Replace the slices that the changes touch by ``combine`` of their rows and the changes.
 
-    ``combine`` is a grouping that folds the rows of one key into one, or into none where they cancel out. It is
-    applied to the changes alone first, so that a hot key meets the stored rows as a single row.
+def merge_into(draft: Draft, table: Table, changes: DataFrame, keys: Sequence[str], combine: Combine) -> None:
+    """Merge changes into a summary whose slices follow from its ``keys``, which may be null.
 
-    A change normally falls in the slice of the row that it affects. Where it need not, as when a payment does
-    not tell its rental's month, ``find_by`` names the key by which the stored rows are found. The combined row
-    must then fall in the slice of one of its parts.
+    Only the slices that the changes touch are written anew, and their other rows pass through as they are.
+    ``combine`` may drop a key whose rows cancel out.
     """
     if not draft.slices(table):
         draft.replace_slices(table, [], combine(changes))
         return
+    with spooled(draft.spark, combine(changes), "changes") as combined:
+        if touched := _slice_names(table, combined):
+            stored = draft.read(table, touched)
+            same_key = [stored[key].eqNullSafe(combined[key]) for key in keys]
+            changed, unchanged = (stored.join(combined, same_key, how) for how in ("left_semi", "left_anti"))
+            draft.replace_slices(table, touched, combine(union_all([changed, combined])), unchanged)
+
+
+def changes_table(fact: Table) -> Table:
+    """The table of the rows that were upserted since the fact was last folded."""
+    return Table(f"{fact.name}_changes", f"{fact.ddl}, upsert_no int NOT NULL")
+
 
+def _latest(fact: Table, changed: DataFrame) -> DataFrame:
+    return changed.groupBy(fact.key).agg(*(F.max_by(name, "upsert_no").alias(name) for name in fact.columns[1:]))
+
+
+def read_current(stored: Snapshot, table: Table, keys: DataFrame | None = None) -> DataFrame:
+    """A table with all its upserts. With ``keys``, which has one row per key, only the rows that have those."""
+    settled, changed = stored.read(table), stored.read(changes_table(table))
+    if keys is not None:
+        in_range = key_range(keys, table.key)
+        settled, changed = (keep_known(rows.where(in_range), table.key, keys, table.key) for rows in (settled, changed))
+    if not stored.slices(changes_table(table)):
+        return settled
+    return settled.join(changed, table.key, "left_anti").unionByName(_latest(table, changed))
+
+
+def current_tables(stored: Snapshot) -> dict[str, DataFrame]:
+    """Every table by its name, as :func:`read_current` gives it."""
+    tables = list(map(stored.table, stored.table_names()))
+    beside = {changes_table(table).name for table in tables}
+    return {table.name: read_current(stored, table) for table in tables if table.name not in beside}
+
+
+def fold_changes(draft: Draft, fact: Table) -> None:
+    """Move the upserted rows into the slices of the fact."""
+    with spooled(draft.spark, _latest(fact, draft.read(changes_table(fact))), "changes") as latest:
+        touched = _slice_names(fact, latest, narrow_to(draft.read(fact), latest, fact.key))
+        draft.replace_slices(fact, touched, latest, draft.read(fact, touched).join(latest, fact.key, "left_anti"))
+    draft.clear(changes_table(fact))
+
+
+def upsert(draft: Draft, fact: Table, changes: DataFrame, combine: Combine) -> None:
+    """Merge changes into a fact by its key. A change need not tell in which slice its row lies, and may move it."""
+    if not draft.slices(fact):
+        draft.replace_slices(fact, [], combine(changes))
+        return
+    recent = changes_table(fact)
+    number = len(draft.slices(recent)) + 1
     with spooled(draft.spark, combine(changes), "changes") as combined:
-        affected = [combined]
-        if find_by:
-            affected.append(narrow_to(draft.read(table), combined, find_by))
-        touched = [name for (name,) in union_all(affected).select(table.slice_name()).distinct().collect()]
-        if touched:
-            draft.replace_slices(table, touched, combine(union_all([draft.read(table, touched), combined])))
+        if combined.isEmpty():
+            return
+        rows = combine(union_all([read_current(draft, fact, combined), combined]))
+        draft.replace_slice(recent, str(number), rows.withColumn("upsert_no", F.lit(number)))
+    is_large = estimated_bytes(draft.read(recent)) >= FOLD_AT_SHARE * estimated_bytes(draft.read(fact))
+    if is_large or number >= FOLD_AFTER_UPSERTS:
+        fold_changes(draft, fact)

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import DataFrame
 
 from starloom.functions.columns import quoted
+from starloom.operators.merge import current_tables, read_current
 from starloom.runtime.concurrency import for_each
 from starloom.sources.store import Snapshot
 
@@ -30,6 +31,6 @@ def jdbc_sink(options: Mapping[str, str], schema: str, connections: int = 8) ->
 
 def export_tables(snapshot: Snapshot, sink: Sink, names: Iterable[str] = ()) -> list[str]:
     """Write the named tables, or else all, to the sink, every one as of the same snapshot. Returns their names."""
-    tables = [snapshot.table(name) for name in list(names) or snapshot.table_names()]
-    for_each(snapshot.spark, lambda table: sink(table.name, snapshot.read(table)), tables)
+    tables = [snapshot.table(name) for name in list(names) or current_tables(snapshot)]
+    for_each(snapshot.spark, lambda table: sink(table.name, read_current(snapshot, table)), tables)
     return [table.name for table in tables]

@@ -112,11 +112,18 @@ class Draft(Snapshot):
         self._list(table, {name: folder}, dropping)
         return self.read(table, [name])
 
-    def replace_slices(self, table: Table, names: Iterable[str], rows: DataFrame) -> None:
-        """Replace some slices of a table that has ``slice_by``. Those that get no rows disappear."""
+    def replace_slices(
+        self, table: Table, names: Iterable[str], rows: DataFrame, unchanged: DataFrame | None = None
+    ) -> None:
+        """Replace some slices of a table that has ``slice_by``. Those that get no rows disappear.
+
+        The ``unchanged`` rows come from those very slices, and go from file to file without a shuffle.
+        """
         names, folder = set(names), self._new_folder(table)
         # Rebalancing gathers a slice into few files, yet spreads one that is too large for a task.
         sliced = table.conform(rows).withColumn("slice", table.slice_name()).hint("rebalance", "slice")
+        if unchanged is not None:
+            sliced = sliced.unionByName(unchanged.withColumn("slice", table.slice_name()))
         self._writer(sliced).partitionBy("slice").save(f"{self.store.root}/{folder}")
         found = self.store.files.names(f"{folder}/slice=*")
         written = {name.removeprefix("slice="): f"{folder}/{name}" for name in found}

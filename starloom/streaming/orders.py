@@ -35,6 +35,7 @@ DAILY_LINE_QUALITY = Table(
     slice_by="year(load_day)",
 )
 
+_COUNTED_BY = ("employee_id", "year", "month")
 _LINE_RULES = ("no_header", "no_product", "negative_value")
 
 
@@ -55,7 +56,7 @@ def stream_sales_mart(inbox: Inbox, store: TableStore, orders: Source) -> Stream
 
 
 def _per_employee_and_month(orders: DataFrame) -> DataFrame:
-    return orders.groupBy("employee_id", "year", "month").agg(*sums_of("order_count")).where("order_count <> 0")
+    return orders.groupBy(*_COUNTED_BY).agg(*sums_of("order_count")).where("order_count <> 0")
 
 
 def stream_order_counts(inbox: Inbox, store: TableStore) -> StreamingQuery:
@@ -66,7 +67,7 @@ def stream_order_counts(inbox: Inbox, store: TableStore) -> StreamingQuery:
         changes = moves.withColumnRenamed("sign", "order_count")
         together(
             store.spark,
-            lambda: merge_into(draft, ORDER_COUNTS, changes, _per_employee_and_month),
+            lambda: merge_into(draft, ORDER_COUNTS, changes, _COUNTED_BY, _per_employee_and_month),
             lambda: merge_headers(draft, headers),
         )
 
@@ -103,7 +104,7 @@ def stream_rule_monitor(inbox: Inbox, store: TableStore, orders: Source) -> Stre
                 store.spark,
                 lambda: draft.append(CLEAN_LINES, checked.where("passed")),
                 lambda: draft.append(QUARANTINED_LINES, failed),
-                lambda: merge_into(draft, DAILY_LINE_QUALITY, figures, _per_load_day),
+                lambda: merge_into(draft, DAILY_LINE_QUALITY, figures, ["load_day"], _per_load_day),
             )
 
     return inbox.maintain(store, DAILY_LINE_QUALITY.name, inbox.stream("order_detail"), apply)

@@ -41,7 +41,7 @@ def stream_store_revenue(inbox: Inbox, store: TableStore, shop: Source) -> Strea
         rejected = TILL_PAYMENTS.rejected(resolved).withColumn("fact", F.lit(DAILY_STORE_REVENUE.name))
         together(
             store.spark,
-            lambda: merge_into(draft, DAILY_STORE_REVENUE, takings, _per_store_and_day),
+            lambda: merge_into(draft, DAILY_STORE_REVENUE, takings, ["store_id", "date_key"], _per_store_and_day),
             lambda: draft.append(QUARANTINE, rejected),
         )
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from starloom.incremental.orders import CURRENT_ORDERS, merge_deliveries, merge_headers, order_moves
+from starloom.incremental.orders import merge_deliveries, merge_headers, order_moves, stored_orders
 from starloom.incremental.rentals import book_entries, new_payment_entries, rental_entries, stored_rentals
 from starloom.incremental.sales import RUNNING_SALES, apply_delivery, stored_sales
 from starloom.marts.sales import sales_mart_fraction_discount
@@ -21,7 +21,7 @@ def test_current_orders_do_not_depend_on_the_deliveries(spark, awkward, store):
     headers, at_once = Extracts(spark, awkward).orders["order_header"], TableStore(spark)
     merge_deliveries(at_once, {1: headers})
     merge_deliveries(store, dict(enumerate(_in_three(headers))))
-    assert bag(store.read(CURRENT_ORDERS)) == bag(at_once.read(CURRENT_ORDERS))
+    assert bag(stored_orders(store.snapshot())) == bag(stored_orders(at_once.snapshot()))
 
 
 def test_a_resumed_merge_skips_finished_deliveries_and_completes_the_last_one(spark, extracts, store):
@@ -31,7 +31,7 @@ def test_a_resumed_merge_skips_finished_deliveries_and_completes_the_last_one(sp
 
     merge_deliveries(store, {1: delivery(1), 2: delivery(2)})
     merge_deliveries(store, {1: delivery(404), 2: delivery(2, 3), 3: delivery(4)})
-    assert_rows(store.read(CURRENT_ORDERS).select("order_id"), [(1,), (2,), (3,), (4,)])
+    assert_rows(stored_orders(store.snapshot()).select("order_id"), [(1,), (2,), (3,), (4,)])
 
 
 def test_only_newer_versions_in_another_group_move_an_order(spark, extracts, store):

@@ -14,9 +14,7 @@ from starloom.operators.frames import row_counts
 from starloom.operators.hierarchy import Hierarchy
 from starloom.operators.intervals import greatest_covering, with_covered_until, without_overlaps
 from starloom.operators.lookups import key_usage
-from starloom.operators.merge import merge_into
 from starloom.operators.quantiles import with_middle
-from starloom.sources.table import Table
 from tests.support.compare import assert_rows, rows_in_order
 
 
@@ -55,23 +53,6 @@ def test_key_usage_tells_null_dangling_repeated_and_unused_keys(spark):
     assert_rows(key_usage(facts, parents), expected)
 
 
-def test_a_merge_rewrites_only_the_slices_that_it_touches(spark, store):
-    counts = Table("counts", "month int, amount bigint", slice_by="month")
-
-    def added_up(rows):
-        return rows.groupBy("month").agg(F.sum("amount").alias("amount")).where("amount <> 0")
-
-    def merge(*changes):
-        with store.draft() as draft:
-            merge_into(draft, counts, spark.createDataFrame(changes, counts.ddl), added_up)
-        return draft.slices(counts)
-
-    before = merge((1, 5), (2, 5), (3, 5), (None, 5))
-    after = merge((2, 1), (2, 1), (3, -5), (4, 1), (None, 1))
-    assert_rows(store.read(counts), [(1, 5), (2, 7), (4, 1), (None, 6)])
-    assert after["1"] == before["1"] and after["2"] != before["2"] and "3" not in after
-
-
 def test_medians_are_exact(spark):
     dice = random.Random(0)
     groups = {group: dice.choices([None, -2, 0, 1, 5, 8], k=dice.randrange(1, 9)) for group in range(60)}

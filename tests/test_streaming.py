@@ -20,7 +20,8 @@ from starloom.streaming import orders, rentals
 from starloom.streaming.feeds import Inbox, first_arrivals
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_rows, bag
-from tests.support.extracts import payment, write_file
+from tests.support.extracts import at, header, payment, write_file
+from tests.support.work import rows_handled
 
 ROWS = awkward_tables(seed=1)
 
@@ -106,6 +107,30 @@ def test_rule_monitor(spark, awkward, streamed):
     assert bag(clean) + bag(quarantined.drop("broken_rules")) == bag(source["order_detail"])
 
 
+@pytest.mark.parametrize("job", [rentals.stream_rental_fact, orders.stream_order_counts])
+def test_a_small_batch_does_not_rewrite_a_large_month(spark, store, tmp_path, job):
+    def take(file: str, ids: range, **rows_of) -> None:
+        for table in ("rental", "payment", "order_header"):
+            rows = list(map(rows_of[table], ids)) if table in rows_of else []
+            write_file(tmp_path / "inbox" / table / file, table, rows)
+        job(Inbox(spark, str(tmp_path / "inbox")), store).awaitTermination()
+
+    take(
+        "month.parquet",
+        range(30_000),
+        rental=lambda number: {"rental_id": number, "rental_date": at("2024-01-09")},
+        order_header=lambda number: header(number, number, "2024-01-09"),
+    )
+    with rows_handled(spark) as rows:
+        take(
+            "few.parquet",
+            range(0, 30_000, 3000),
+            payment=lambda number: payment(number, "1.00", rental_id=number),
+            order_header=lambda number: header(number + 30_000, number, "2024-02-09"),
+        )
+    assert 0 < rows["written"] < 200 and rows["shuffled"] < 500
+
+
 @pytest.mark.parametrize("published", [False, True], ids=["before publishing", "after publishing"])
 def test_a_crash_in_a_batch_loses_and_doubles_nothing(inbox, store, tmp_path, monkeypatch, published):
     seen, publish = Table("seen", "payment_id bigint"), Draft._publish

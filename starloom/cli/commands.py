@@ -17,6 +17,7 @@ from starloom.functions.money import Discount
 from starloom.governance.metrics import store_events
 from starloom.governance.runs import FAILED, Run, RunLog
 from starloom.governance.validation import check_warehouse, governed_refresh, governed_refresh_from_extracts
+from starloom.incremental import sales as running_sales
 from starloom.landing.copy import CopyOutcome, copy_system, copy_tables
 from starloom.marts import refresh
 from starloom.operators.merge import current_tables
@@ -165,6 +166,16 @@ def run_all(spark: SparkSession, args: Namespace) -> None:
     _show_runs(EndToEndRun(Extracts(spark, args.source), args.target).proceed(args.stop_after))
 
 
+def apply_delivery(spark: SparkSession, args: Namespace) -> None:
+    """Merge one numbered delivery of order headers and lines into the running sales mart, exactly once."""
+    delivered, store = Extracts(spark, args.delivery).orders, TableStore(spark, args.target)
+    products, before = Extracts(spark, args.source).orders["product"], store.snapshot()
+    if running_sales.apply_delivery(store, args.number, delivered["order_header"], delivered["order_detail"], products):
+        _show(running_sales.revenue_changes(before, store.snapshot()).groupBy("change").count().orderBy("change"), args)
+    else:
+        print(f"delivery {args.number} was applied before")
+
+
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep a table current from the files that arrive in an inbox."""
     inbox = Inbox(spark, args.inbox, args.files_per_batch, args.every)

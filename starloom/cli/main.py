@@ -77,6 +77,10 @@ def _add_loading_commands(add: AddCommand) -> None:
     add(commands.run_all, _source, _target).add_argument("--stop-after", choices=STAGES)
     _job_name(add(commands.build, _source, _target, _result), BUILDS)
 
+    delivery = add(commands.apply_delivery, _source, _target, _result)
+    delivery.add_argument("number", type=int, help="the delivery's own number; they may come in any order")
+    delivery.add_argument("--delivery", required=True, help="folder with just this delivery's headers and lines")
+
     stream = add(commands.stream, _source, _target)
     stream.add_argument("job", choices=commands.STREAMS)
     stream.add_argument("--inbox", required=True, help="folder in which files arrive, with a subfolder per table")

@@ -1,4 +1,4 @@
-"""Keeping stored tables current delivery by delivery, rewriting only the months that a delivery touches.
+"""Keeping stored tables current delivery by delivery, writing only what a delivery changes.
 
 The streaming jobs apply these same merges to each of their batches.
 """

@@ -1,46 +1,64 @@
-"""Deliveries: the rows that arrived in some stretch of time, told by their ``loaded_at``."""
+"""Telling what a store has already taken in, so that every row takes effect exactly once.
+
+A delivery with a number of its own, such as a stream's batch, is known by that number. A growing extract has none,
+and is known by what it holds for each day of ``loaded_at``. Either record is published with the tables it changed.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import midnight
+from starloom.operators.frames import literal_rows
 from starloom.sources.store import Draft, Snapshot
+from starloom.sources.table import Table
 
-# The day from which the jobs that show the effect of late data count a row as late, unless told otherwise.
-LATE_FROM = date(2024, 7, 1)
+TAKEN_DAYS = Table("taken_days", "load_day date NOT NULL, digest string NOT NULL")
 
+# For each day, a digest of the rows that were loaded on it.
+Digests = dict[date, str]
 
-def split_at(rows: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
-    """The rows delivered before ``day``, and the others."""
-    is_early = F.col("loaded_at") < midnight(day)
-    return rows.where(is_early), rows.where(~is_early)
 
+def claim(draft: Draft, feed: str, number: int) -> bool:
+    """Note that delivery ``number`` of a feed is being applied, unless it already was. The order does not matter."""
+    applied = draft.marks.get(f"deliveries/{feed}", [])
+    if any(first <= number <= last for first, last in applied):
+        return False
+    runs: list[list[int]] = []
+    for first, last in sorted([*applied, [number, number]]):
+        if runs and runs[-1][1] + 1 == first:
+            runs[-1][1] = last
+        else:
+            runs.append([first, last])
+    draft.marks[f"deliveries/{feed}"] = runs
+    return True
 
-def by_year(rows: DataFrame) -> dict[int, DataFrame]:
-    """The rows delivered in each calendar year, in rising order."""
-    years = sorted(year for (year,) in rows.select(F.year("loaded_at")).distinct().collect())
-    deliveries = {}
-    for year in reversed(years):
-        rows, deliveries[year] = split_at(rows, date(year, 1, 1))
-    return dict(sorted(deliveries.items()))
 
+def _taken_days(stored: Snapshot, feed: str) -> Digests:
+    return dict(stored.read(TAKEN_DAYS, [feed]).collect())
 
-def last_applied(stored: Snapshot, feed: str) -> int | None:
-    """The number of the feed's last delivery that was applied, if any was."""
-    return stored.marks.get(f"last_delivery/{feed}")
 
+def changed_days(stored: Snapshot, feed: str, extract: DataFrame) -> Digests:
+    """The days for which the extract holds other rows than the store has taken in. This shuffles no rows."""
+    digest = F.concat_ws("/", F.count("*"), F.sum(F.xxhash64(*extract.columns).cast("decimal(20,0)")))
+    offered, taken = extract.groupBy(F.col("loaded_at").cast("date")).agg(digest), _taken_days(stored, feed)
+    return {day: digest for day, digest in offered.collect() if taken.get(day) != digest}
 
-def claim(draft: Draft, feed: str, number: int) -> bool:
-    """Note that delivery ``number`` of a feed is being applied, unless it or a later one already was.
 
-    The note is published with the draft's tables, so a delivery takes effect exactly once.
-    """
-    last = last_applied(draft, feed)
-    if last is not None and number <= last:
-        return False
-    draft.marks[f"last_delivery/{feed}"] = number
-    return True
+def note_days(draft: Draft, feed: str, days: Digests) -> None:
+    """Record that these :func:`changed_days` are being taken in."""
+    records = [{"load_day": day, "digest": digest} for day, digest in (_taken_days(draft, feed) | days).items()]
+    draft.replace_slice(TAKEN_DAYS, feed, literal_rows(draft.spark, records, TAKEN_DAYS.ddl))
+
+
+def loaded_on(rows: DataFrame, days: Collection[date]) -> DataFrame:
+    """The rows that were loaded on one of the days. The span of the days is pushed into the scan."""
+    if not days:
+        return rows.where("false")
+    span = F.col("loaded_at").between(midnight(min(days)), midnight(max(days)) + F.expr("INTERVAL 1 DAY"))
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return rows.where(span).where(f"date(loaded_at) IN ({listed})")

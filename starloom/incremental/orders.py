@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import ColumnOrName
-from starloom.incremental.deliveries import by_year, claim, last_applied
+from starloom.incremental.deliveries import changed_days, loaded_on, note_days
 from starloom.operators.merge import read_current, upsert
 from starloom.sources.extracts import Extracts
 from starloom.sources.store import Draft, Snapshot, TableStore
@@ -61,27 +59,24 @@ def order_moves(stored: Snapshot, headers: DataFrame, *grouping: ColumnOrName) -
     )
 
 
-def merge_deliveries(store: TableStore, deliveries: Mapping[int, DataFrame]) -> None:
-    """Merge numbered deliveries of headers in rising order, publishing each, and skip those of an earlier run.
-
-    The last delivery that the earlier run saw may have grown since, so that one is merged again. What the table
-    already has of it changes nothing.
-    """
-    resume_from = last_applied(store.snapshot(), CURRENT_ORDERS.name)
-    for number in sorted(deliveries):
-        if resume_from is None or number >= resume_from:
-            with store.draft() as draft:
-                claim(draft, CURRENT_ORDERS.name, number)
-                merge_headers(draft, deliveries[number])
-
-
-def order_header_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Merge the headers into the current orders, one year's deliveries at a time, and return the table.
+def catch_up_orders(store: TableStore, headers: DataFrame) -> list[int]:
+    """Merge what is new in an extract of headers, publishing year by year of ``loaded_at``. Returns those years.
 
-    The oldest year is merged in a sitting of its own. The second sitting resumes from what that one has stored.
+    So a run that was stopped resumes where it was, and one over an extract that has not changed does nothing.
     """
+    store.reserve_for("current orders")
+    changed = changed_days(store.snapshot(), CURRENT_ORDERS.name, headers)
+    years = sorted({day.year for day in changed})
+    for year in years:
+        days = {day: digest for day, digest in changed.items() if day.year == year}
+        with store.draft() as draft:
+            merge_headers(draft, loaded_on(headers, days))
+            note_days(draft, CURRENT_ORDERS.name, days)
+    return years
+
+
+def update_current_orders(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Merge the headers that the target has not seen into its current orders, and return those."""
     store = TableStore(spark, target)
-    deliveries = by_year(Extracts(spark, folder).orders["order_header"])
-    merge_deliveries(store, {year: deliveries[year] for year in sorted(deliveries)[:1]})
-    merge_deliveries(store, deliveries)
+    catch_up_orders(store, Extracts(spark, folder).orders["order_header"])
     return stored_orders(store.snapshot())

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import total
 from starloom.functions.dates import date_key
 from starloom.functions.money import cents
-from starloom.incremental.deliveries import LATE_FROM, split_at
 from starloom.operators.frames import union_all
 from starloom.operators.lookups import narrow_to
 from starloom.operators.merge import read_current, upsert
@@ -19,11 +16,13 @@ from starloom.sources.store import Draft, Snapshot, TableStore
 from starloom.sources.table import Table
 from starloom.sources.views import payments_once
 
-# Payments whose rental has not arrived wait, summed up, in a slice of their own.
+# Payments whose rental has not arrived wait, summed up, in a slice of their own. ``amount_before`` is what the
+# fact's first load held, and ``merged_payments`` counts those that have been merged into it since.
 RUNNING_RENTALS = Table(
     "running_rentals",
     """rental_id bigint NOT NULL, rental_date_key int, return_date_key int, payments bigint NOT NULL,
-    amount decimal(18,2) NOT NULL, has_arrived boolean NOT NULL""",
+    amount decimal(18,2) NOT NULL, amount_before decimal(18,2) NOT NULL, merged_payments bigint NOT NULL,
+    has_arrived boolean NOT NULL""",
     slice_by="IF(has_arrived, string(rental_date_key div 100), 'waiting')",
 )
 MERGED_PAYMENTS = Table("merged_payments", "payment_id bigint NOT NULL, rental_id bigint, amount decimal(10,2)")
@@ -35,17 +34,18 @@ def rental_entries(rentals: DataFrame) -> DataFrame:
     return rentals.select("rental_id", *keys, F.lit(True).alias("has_arrived"))
 
 
-def payment_entries(payments: DataFrame) -> DataFrame:
+def payment_entries(payments: DataFrame, first_load: bool = False) -> DataFrame:
     """Payments as entries for :func:`book_entries`. Each must be booked only once."""
-    return payments.select("rental_id", F.lit(1).alias("payments"), "amount")
+    origin = "amount AS amount_before" if first_load else "1 AS merged_payments"
+    return payments.selectExpr("rental_id", "1 AS payments", "amount", origin)
 
 
 def _added_up(entries: DataFrame) -> DataFrame:
     return entries.groupBy("rental_id").agg(
         F.max("rental_date_key").alias("rental_date_key"),
         F.max("return_date_key").alias("return_date_key"),
-        total("payments").alias("payments"),
-        cents(F.sum("amount")).alias("amount"),
+        *(total(name).alias(name) for name in ("payments", "merged_payments")),
+        *(cents(F.sum(name)).alias(name) for name in ("amount", "amount_before")),
         (F.count_if("has_arrived") > 0).alias("has_arrived"),
     )
 
@@ -60,28 +60,37 @@ def new_payment_entries(draft: Draft, payments: DataFrame) -> DataFrame:
     """Add the payments that were never merged to the ledger, and return them as entries for :func:`book_entries`."""
     delivered = payments_once(payments.where("rental_id IS NOT NULL"), "rental_id", "amount")
     seen = narrow_to(draft.read(MERGED_PAYMENTS), delivered, "payment_id")
-    return payment_entries(draft.append(MERGED_PAYMENTS, delivered.join(seen, "payment_id", "left_anti")))
+    unseen = draft.append(MERGED_PAYMENTS, delivered.join(seen, "payment_id", "left_anti"))
+    return payment_entries(unseen, first_load=not draft.slices(RUNNING_RENTALS))
+
+
+def _arrived(stored: Snapshot) -> DataFrame:
+    return read_current(stored, RUNNING_RENTALS).where("has_arrived")
 
 
 def stored_rentals(stored: Snapshot) -> DataFrame:
     """The fact: every rental that has arrived, with the number and the sum of its payments so far."""
-    return read_current(stored, RUNNING_RENTALS).where("has_arrived").drop("has_arrived")
+    return _arrived(stored).select("rental_id", "rental_date_key", "return_date_key", "payments", "amount")
 
 
-def fact_rental_late_payment_merge(
-    spark: SparkSession, folder: str, target: str | None = None, late_from: date = LATE_FROM
-) -> DataFrame:
-    """Store the fact with the payments delivered before ``late_from``, merge the rest, and show both amounts.
+def merged_amounts(stored: Snapshot) -> DataFrame:
+    """Every rental's amount at the fact's first load and now, and the number of payments merged in between."""
+    return _arrived(stored).select("rental_id", "amount_before", "amount", "merged_payments")
 
-    The late payments are offered twice, as a scheduler's retry would, and count once.
-    """
-    shop, store = Extracts(spark, folder).rental, TableStore(spark, target)
-    early, late = split_at(shop["payment"], late_from)
+
+def merge_payments(store: TableStore, payments: DataFrame, rentals: DataFrame | None = None) -> None:
+    """Add the payments, and any rentals and returns, that the fact does not have yet. Others change nothing."""
     with store.draft() as draft:
-        book_entries(draft, rental_entries(shop["rental"]), new_payment_entries(draft, early))
-    before = stored_rentals(draft).selectExpr("rental_id", "amount AS amount_before", "payments AS payments_before")
-    for _ in range(2):
-        with store.draft() as draft:
-            book_entries(draft, new_payment_entries(draft, late))
-    merged = "payments - payments_before AS merged_payments"
-    return before.join(stored_rentals(draft), "rental_id").selectExpr("rental_id", "amount_before", "amount", merged)
+        draft.reserve_for("merged rental fact")
+        entries = [new_payment_entries(draft, payments)]
+        if rentals is not None:
+            offered = rental_entries(rentals)
+            entries.append(offered.subtract(_arrived(draft).select(offered.columns)))
+        book_entries(draft, *entries)
+
+
+def update_rental_fact(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Merge the rentals and payments that the target has not seen into its rental fact, and show the amounts."""
+    shop, store = Extracts(spark, folder).rental, TableStore(spark, target)
+    merge_payments(store, shop["payment"], shop["rental"])
+    return merged_amounts(store.snapshot())

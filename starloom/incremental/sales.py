@@ -6,15 +6,13 @@ taken away. So it always equals a full rebuild, as long as the product catalogue
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import any_of, sums_of
 from starloom.functions.dates import year_and_month
 from starloom.functions.money import Discount
-from starloom.incremental.deliveries import LATE_FROM, claim, split_at
+from starloom.incremental.deliveries import changed_days, claim, loaded_on, note_days
 from starloom.incremental.orders import CURRENT_ORDERS, merge_headers, order_moves
 from starloom.marts.sales import line_terms, sales_measures
 from starloom.operators.frames import union_all
@@ -24,6 +22,7 @@ from starloom.runtime.concurrency import together
 from starloom.runtime.scratch import spooled
 from starloom.sources.extracts import Extracts
 from starloom.sources.store import Draft, Snapshot, TableStore
+from starloom.sources.systems import FILES
 from starloom.sources.table import Table
 
 RUNNING_SALES = Table(
@@ -34,11 +33,9 @@ RUNNING_SALES = Table(
     discounts decimal(28,6)""",
     slice_by="year * 100 + month",
 )
-DELIVERED_LINES = Table(
-    "delivered_lines",
-    "order_id bigint, product_id bigint, unit_price decimal(10,2), quantity int, discount decimal(6,4)",
-)
+DELIVERED_LINES = Table("delivered_lines", FILES["order_detail"].ddl)
 
+_PURPOSE = "running sales mart"
 _GRAIN = ["product_id", "year", "month"]
 _SUMS = ["lines", "revenue", "units", "prices", "priced_lines", "discounts"]
 
@@ -81,34 +78,55 @@ def _book_delivery(draft: Draft, before: Snapshot, headers: DataFrame, lines: Da
         book_lines(draft, union_all([booked, moved]).where("year IS NOT NULL"), products)
 
 
+def _take_in(draft: Draft, headers: DataFrame, lines: DataFrame, products: DataFrame) -> None:
+    before = draft.store.snapshot()
+    together(
+        draft.spark,
+        lambda: _book_delivery(draft, before, headers, draft.append(DELIVERED_LINES, lines), products),
+        lambda: merge_headers(draft, headers),
+    )
+
+
 def apply_delivery(store: TableStore, number: int, headers: DataFrame, lines: DataFrame, products: DataFrame) -> bool:
     """Bring the mart up to date with one numbered delivery, unless it was applied before. Tells whether it was new."""
     with store.draft() as draft:
-        if not claim(draft, RUNNING_SALES.name, number):
+        draft.reserve_for(_PURPOSE)
+        if is_new := claim(draft, RUNNING_SALES.name, number):
+            _take_in(draft, headers, lines, products)
+    return is_new
+
+
+def catch_up_sales(store: TableStore, headers: DataFrame, lines: DataFrame, products: DataFrame) -> bool:
+    """Bring the mart up to date with what is new in growing extracts. Tells whether anything was.
+
+    Lines have no key, so an extract must hold all the lines of each day of ``loaded_at`` of which it holds any.
+    """
+    with store.draft() as draft:
+        draft.reserve_for(_PURPOSE)
+        header_days, line_days = together(
+            store.spark,
+            lambda: changed_days(draft, CURRENT_ORDERS.name, headers),
+            lambda: changed_days(draft, DELIVERED_LINES.name, lines),
+        )
+        if not header_days and not line_days:
             return False
+        new_lines = loaded_on(lines, line_days).select(DELIVERED_LINES.columns)
+        booked = loaded_on(draft.read(DELIVERED_LINES), line_days)
+        if not booked.isEmpty():
+            new_lines = new_lines.exceptAll(booked)
         together(
             store.spark,
-            lambda: _book_delivery(draft, store.snapshot(), headers, lines, products),
-            lambda: merge_headers(draft, headers),
-            lambda: draft.append(DELIVERED_LINES, lines),
+            lambda: _take_in(draft, loaded_on(headers, header_days), new_lines, products),
+            lambda: note_days(draft, CURRENT_ORDERS.name, header_days),
+            lambda: note_days(draft, DELIVERED_LINES.name, line_days),
         )
     return True
 
 
-def sales_mart_incremental_refresh(
-    spark: SparkSession, folder: str, target: str | None = None, late_from: date = LATE_FROM
-) -> DataFrame:
-    """Build the mart as it stood before ``late_from``, apply all later rows, and show each revenue's change.
-
-    The later delivery is offered twice, as a scheduler's retry would, and is applied once.
-    """
-    orders, store = Extracts(spark, folder).orders, TableStore(spark, target)
-    early, late = zip(split_at(orders["order_header"], late_from), split_at(orders["order_detail"], late_from))
-    apply_delivery(store, 1, *early, orders["product"])
-    old = store.read(RUNNING_SALES).selectExpr(*_GRAIN, "total_revenue AS old_revenue")
-    for _ in range(2):
-        apply_delivery(store, 2, *late, orders["product"])
-    new = store.read(RUNNING_SALES).selectExpr(*_GRAIN, "total_revenue AS new_revenue")
+def revenue_changes(before: Snapshot, after: Snapshot) -> DataFrame:
+    """Each product's monthly revenue in two states of the mart, and what kind of ``change`` lies between them."""
+    old = before.read(RUNNING_SALES).selectExpr(*_GRAIN, "total_revenue AS old_revenue")
+    new = after.read(RUNNING_SALES).selectExpr(*_GRAIN, "total_revenue AS new_revenue")
     change = (
         F.when(F.isnull("old_revenue"), "inserted")
         .when(F.isnull("new_revenue"), "deleted")
@@ -116,3 +134,10 @@ def sales_mart_incremental_refresh(
         .otherwise("unchanged")
     )
     return old.join(new, _GRAIN, "full").withColumn("change", change)
+
+
+def update_sales_mart(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Merge the headers and lines that the target has not seen into its sales mart, and return the mart."""
+    orders, store = Extracts(spark, folder).orders, TableStore(spark, target)
+    catch_up_sales(store, orders["order_header"], orders["order_detail"], orders["product"])
+    return stored_sales(store.snapshot())

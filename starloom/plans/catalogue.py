@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 
 from starloom.governance import gate, metrics, validation
 from starloom.incremental.lateness import delivery_lateness
-from starloom.incremental.orders import order_header_upsert
-from starloom.incremental.rentals import fact_rental_late_payment_merge
-from starloom.incremental.sales import sales_mart_incremental_refresh
+from starloom.incremental.orders import update_current_orders
+from starloom.incremental.rentals import update_rental_fact
+from starloom.incremental.sales import update_sales_mart
 from starloom.landing import copy, fields, verification
 from starloom.marts import audits, finance, refresh
 from starloom.marts.sales import sales_mart_amount_discount, sales_mart_fraction_discount
@@ -117,9 +117,9 @@ BUILDS = _by_name(
     finance.finance_mart_calendar,
     refresh.mart_refresh_with_preview,
     refresh.gross_mart_refresh,
-    order_header_upsert,
-    sales_mart_incremental_refresh,
-    fact_rental_late_payment_merge,
+    update_current_orders,
+    update_sales_mart,
+    update_rental_fact,
     validation.stored_rule_runner,
     validation.warehouse_rule_suite,
     validation.governed_mart_run,

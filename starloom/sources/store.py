@@ -197,6 +197,12 @@ class TableStore:
         yield draft
         draft._publish()
 
+    def reserve_for(self, purpose: str) -> None:
+        """:meth:`Draft.reserve_for` ahead of any work, for jobs that publish many times."""
+        if self.snapshot().marks.get("purpose") != purpose:
+            with self.draft() as draft:
+                draft.reserve_for(purpose)
+
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace and publish a single table, and return it as stored."""
         with self.draft() as draft:

@@ -83,6 +83,12 @@ def test_a_stream_takes_what_has_arrived(starloom, tmp_path):
     assert "|7.00|" in starloom("query --target TMP/live 'SELECT total_revenue FROM running_sales_monthly'")
 
 
+def test_a_delivery_is_applied_once(starloom):
+    command = "apply-delivery 7 --delivery SOURCE --source SOURCE --target TMP/mart"
+    assert "|inserted|1|" in starloom(command)
+    assert "appliedbefore" in starloom(command)
+
+
 def test_a_live_database_is_extracted(spark, starloom):
     spark.sql("CREATE DATABASE tills")
     spark.range(2).write.saveAsTable("tills.drawer")

@@ -1,13 +1,21 @@
 """However the rows are cut into deliveries, the stored tables end up as a full rebuild would leave them."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from starloom.incremental.orders import merge_deliveries, merge_headers, order_moves, stored_orders
-from starloom.incremental.rentals import book_entries, new_payment_entries, rental_entries, stored_rentals
-from starloom.incremental.sales import RUNNING_SALES, apply_delivery, stored_sales
+from starloom.incremental.deliveries import claim
+from starloom.incremental.orders import (
+    catch_up_orders,
+    merge_headers,
+    order_moves,
+    stored_orders,
+    update_current_orders,
+)
+from starloom.incremental.rentals import merge_payments, merged_amounts, stored_rentals, update_rental_fact
+from starloom.incremental.sales import RUNNING_SALES, apply_delivery, stored_sales, update_sales_mart
 from starloom.marts.sales import sales_mart_fraction_discount
 from starloom.sources.extracts import Extracts
-from starloom.sources.store import TableStore
+from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_rows, bag
 from tests.support.extracts import at, header, line, member, money, payment
 
@@ -18,22 +26,40 @@ def _in_three(rows) -> list:
 
 
 def test_current_orders_do_not_depend_on_the_deliveries(spark, awkward, store):
-    headers, at_once = Extracts(spark, awkward).orders["order_header"], TableStore(spark)
-    merge_deliveries(at_once, {1: headers})
-    merge_deliveries(store, dict(enumerate(_in_three(headers))))
-    assert bag(stored_orders(store.snapshot())) == bag(stored_orders(at_once.snapshot()))
+    for delivery in _in_three(Extracts(spark, awkward).orders["order_header"]):
+        catch_up_orders(store, delivery)
+    assert bag(stored_orders(store.snapshot())) == bag(update_current_orders(spark, awkward))
 
 
-def test_a_resumed_merge_skips_finished_deliveries_and_completes_the_last_one(spark, extracts, store):
-    def delivery(*orders: int):
-        rows = [header(order, order, None) for order in orders]
-        return Extracts(spark, extracts(order_header=rows)).file("order_header")
+def test_a_resumed_merge_skips_finished_years_and_takes_up_those_that_have_grown(spark, extracts, store):
+    def offer(*years_and_orders: tuple) -> list[int]:
+        rows = [header(order, order, None, loaded_at=f"{year}-12-31 23:59") for year, order in years_and_orders]
+        return catch_up_orders(store, Extracts(spark, extracts(order_header=rows)).file("order_header"))
 
-    merge_deliveries(store, {1: delivery(1), 2: delivery(2)})
-    merge_deliveries(store, {1: delivery(404), 2: delivery(2, 3), 3: delivery(4)})
+    assert offer((2021, 1), (2022, 2)) == [2021, 2022]
+    assert offer((2021, 1), (2021, 3), (2022, 2), (2023, 4)) == [2021, 2023]
     assert_rows(stored_orders(store.snapshot()).select("order_id"), [(1,), (2,), (3,), (4,)])
 
 
+@pytest.mark.parametrize("job", [update_sales_mart, update_rental_fact])
+def test_a_rerun_on_grown_extracts_equals_a_rebuild_and_one_on_equal_extracts_changes_nothing(
+    spark, awkward, extracts, store, job
+):
+    tables = awkward_tables(seed=1)
+    halves = {name: tables[name][::2] for name in ("order_header", "order_detail", "rental", "payment")}
+    job(spark, extracts(**tables | halves), store.root)
+    grown = job(spark, awkward, store.root)
+    history = "amount_before", "merged_payments"
+    assert bag(grown.drop(*history)) == bag(job(spark, awkward).drop(*history))
+    assert bag(job(spark, awkward, store.root)) == bag(grown)
+
+
+def test_each_delivery_is_claimed_once_in_any_order(store):
+    with store.draft() as draft:
+        assert [number for number in (3, 1, 3, 5, 2, 1, 4, 2, 0) if claim(draft, "feed", number)] == [3, 1, 5, 2, 4, 0]
+    assert store.snapshot().marks == {"deliveries/feed": [[0, 5]]}
+
+
 def test_only_newer_versions_in_another_group_move_an_order(spark, extracts, store):
     def headers(*versions: tuple):
         rows = [header(doc, order, None, employee_id=employee) for doc, order, employee in versions]
@@ -47,7 +73,7 @@ def test_only_newer_versions_in_another_group_move_an_order(spark, extracts, sto
 
 def test_the_running_sales_mart_equals_a_rebuild(spark, awkward, store):
     orders = Extracts(spark, awkward).orders
-    for number, delivery in enumerate(zip(_in_three(orders["order_header"]), _in_three(orders["order_detail"]))):
+    for number, *delivery in zip((3, 1, 2), _in_three(orders["order_header"]), _in_three(orders["order_detail"])):
         assert apply_delivery(store, number, *delivery, orders["product"])
         assert not apply_delivery(store, number, *delivery, orders["product"])
     running = stored_sales(store.snapshot())
@@ -70,12 +96,12 @@ def test_a_corrected_order_takes_its_lines_along_and_other_months_stay_as_stored
 def test_payments_wait_for_their_rental_and_count_once(spark, extracts, store):
     def deliver(rentals: list, payments: list):
         shop = Extracts(spark, extracts(rental=rentals, payment=payments)).rental
-        with store.draft() as draft:
-            book_entries(draft, rental_entries(shop["rental"]), new_payment_entries(draft, shop["payment"]))
-        return stored_rentals(draft)
+        merge_payments(store, shop["payment"], shop["rental"])
+        return stored_rentals(store.snapshot())
 
     fee = payment(1, "2.50", rental_id=7)
     assert_rows(deliver([], [fee, fee]), [])
     assert_rows(deliver([{"rental_id": 7, "rental_date": at("2024-01-09")}], [fee]), [(7, 20240109, None, 1, 2.5)])
     refunded = deliver([], [fee, payment(2, "-1.00", rental_id=7), payment(3, None, rental_id=7)])
     assert_rows(refunded, [(7, 20240109, None, 3, 1.5)])
+    assert_rows(merged_amounts(store.snapshot()), [(7, 2.5, 1.5, 2)])

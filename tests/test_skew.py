@@ -85,7 +85,7 @@ def test_salting_never_changes_a_join(session, how):
         "order_warehouse_load",
         "payroll_warehouse_load",
         "sales_mart_fraction_discount",
-        "sales_mart_incremental_refresh",
+        "update_sales_mart",
         "source_to_mart_reconciliation",
         "sales_drilldown_totals",
         "failing_sales_rows",

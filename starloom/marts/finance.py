@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.columns import total
 from starloom.functions.dates import date_key, month_name, year_and_month_of_key
 from starloom.functions.money import Discount, cents, line_revenue
-from starloom.marts.tables import SURROGATE_KEYS, finance_table
+from starloom.marts.tables import STANDALONE_MARTS, SURROGATE_KEYS, finance_table
 from starloom.operators.frames import union_all
 from starloom.sources.extracts import Extracts
 from starloom.sources.store import TableStore
@@ -46,7 +46,9 @@ def finance_mart_from_extracts(spark: SparkSession, folder: str, target: str | N
     sales = orders.select(date_key("order_date").alias("date_key"), "revenue")
     calendars = [rental_days(extracts.rental), payroll_days(extracts.payroll)] if discount is Discount.IGNORED else []
     rows = finance_mart(sales, dated_salaries(extracts.payroll), *calendars)
-    return TableStore(spark, target).replace(finance_table(discount), rows).drop(*SURROGATE_KEYS)
+    with TableStore(spark, target).draft() as draft:
+        draft.reserve_for(STANDALONE_MARTS)
+        return draft.replace(finance_table(discount), rows).drop(*SURROGATE_KEYS)
 
 
 def finance_mart_fraction_discount(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

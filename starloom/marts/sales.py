@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.columns import named
 from starloom.functions.dates import month_name
 from starloom.functions.money import Discount, cents_or_null, line_discount, line_revenue
-from starloom.marts.tables import SURROGATE_KEYS, sales_table
+from starloom.marts.tables import STANDALONE_MARTS, SURROGATE_KEYS, sales_table
 from starloom.operators.keys import with_row_ids
 from starloom.sources.extracts import Extracts
 from starloom.sources.store import TableStore
@@ -66,7 +66,7 @@ def sales_mart_from_extracts(spark: SparkSession, folder: str, target: str | Non
     lines = dated_lines(orders).withColumnRenamed("product_id", "product_key")
     products = catalogue(orders).selectExpr("*", "product_id AS product_key", "category_id AS category_key")
     with TableStore(spark, target).draft() as draft:
-        draft.reserve_for("standalone marts")
+        draft.reserve_for(STANDALONE_MARTS)
         return draft.replace(sales_table(discount), sales_mart(lines, products, discount)).drop(*SURROGATE_KEYS)
 
 

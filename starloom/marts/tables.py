@@ -27,6 +27,9 @@ FINANCE_MONTHLY = _finance("finance_monthly")
 GROSS_SALES_MONTHLY = _sales("gross_sales_monthly", required="")
 GROSS_FINANCE_MONTHLY = _finance("gross_finance_monthly")
 
+# The purpose of a store whose marts are built straight from extracts, and must not replace those of a warehouse.
+STANDALONE_MARTS = "standalone marts"
+
 # The surrogate keys in the marts. Reports leave them out, and show the source's ids.
 SURROGATE_KEYS = ("sales_monthly_key", "finance_monthly_key", "product_key", "category_key")
 

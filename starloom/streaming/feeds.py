@@ -43,13 +43,14 @@ class Inbox:
     ) -> StreamingQuery:
         """Start a query that calls ``apply`` on each batch of ``rows`` and publishes what it writes.
 
-        Progress is saved in the store. After a stop, Spark offers its last batch again unless it knows that the
-        batch was finished; the batch number published with the tables tells whether it was applied.
+        Progress is saved in the store, which must serve no other job. After a stop, Spark offers its last batch
+        again unless it knows that it was finished; the numbers published with the tables tell whether it was applied.
 
         A ``stateful`` query's batch is written out first, even if it was applied before: Spark saves the state
         only when the whole batch is computed. The copy is read by the store's session, as the query's own has
         adaptive execution off, and with it the splitting of hot keys.
         """
+        store.reserve_for(f"stream of {job}")
 
         def apply_once(batch: DataFrame, number: int) -> None:
             computed = spooled(store.spark, batch, "batch") if stateful else nullcontext(batch)

@@ -115,7 +115,7 @@ def load_warehouse(spark: SparkSession, args: Namespace) -> None:
     """Replace the given systems' rows in the conformed warehouse."""
     systems = [SYSTEMS[label] for label in args.systems]
     warehouse = loads.load_warehouse(TableStore(spark, args.target), _sources(spark, args, systems))
-    _show(loads.warehouse_sizes(warehouse, systems).orderBy("source_system", "table_name"), args)
+    _show(warehouse.read(loads.LOAD_REPORT).orderBy("source_system", "table_name"), args)
 
 
 def refresh_marts(spark: SparkSession, args: Namespace) -> None:

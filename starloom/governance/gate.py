@@ -16,10 +16,11 @@ from starloom.sources.store import TableStore
 from starloom.sources.systems import Source
 from starloom.sources.table import Table
 
+# ``published_by_run`` counts the runs of one job from 1, and ``run_id`` finds that run in the log of the store.
 VALIDATED_SALES = Table(
     "validated_sales_monthly",
     """product_id bigint NOT NULL, year int NOT NULL, month int NOT NULL, line_count bigint NOT NULL,
-    total_revenue decimal(18,2) NOT NULL, published_by_run int NOT NULL""",
+    total_revenue decimal(18,2) NOT NULL, published_by_run int NOT NULL, run_id bigint NOT NULL""",
 )
 SALES_QUARANTINE = Table(
     "sales_quarantine",
@@ -34,14 +35,14 @@ def checked_sales(orders: Source) -> DataFrame:
     return materialize(lines, "checked-sales")
 
 
-def _publish(store: TableStore, lines: DataFrame, run_id: int) -> None:
+def _publish(store: TableStore, lines: DataFrame, run_id: int, attempt: int) -> None:
     broken_rules = labels_where(broken_sales_rules())
     bad = lines.where("is_bad").withColumns({"run_id": F.lit(run_id), "broken_rules": broken_rules})
     mart = (
         lines.where("NOT is_bad")
         .groupBy("product_id", "year", "month")
         .agg(F.count("*").alias("line_count"), cents(F.sum(line_revenue())).alias("total_revenue"))
-        .withColumn("published_by_run", F.lit(run_id))
+        .withColumns({"published_by_run": F.lit(attempt), "run_id": F.lit(run_id)})
     )
     with store.draft() as draft:
         together(
@@ -51,7 +52,7 @@ def _publish(store: TableStore, lines: DataFrame, run_id: int) -> None:
         )
 
 
-def publish_if_valid(store: TableStore, lines: DataFrame, quarantine: bool) -> Run:
+def publish_if_valid(store: TableStore, lines: DataFrame, quarantine: bool, attempt: int = 1) -> Run:
     """Publish the mart of :func:`checked_sales` in a logged run.
 
     With ``quarantine``, bad lines are set aside and the rest is published. Without it, a single bad line fails the
@@ -62,7 +63,7 @@ def publish_if_valid(store: TableStore, lines: DataFrame, quarantine: bool) -> R
         if run.records_rejected and not quarantine:
             run.abort(f"Nothing was published: {run.records_rejected} lines break critical rules.")
         else:
-            _publish(store, lines, run.run_id)
+            _publish(store, lines, run.run_id, attempt)
             run.records_processed = checked - run.records_rejected
     return run
 
@@ -71,5 +72,5 @@ def gated_mart_publish(spark: SparkSession, folder: str, target: str | None = No
     """Publish the mart of the good lines, then try for one of all lines. Returns whichever is published."""
     store, lines = TableStore(spark, target), checked_sales(Extracts(spark, folder).orders)
     publish_if_valid(store, lines, quarantine=True)
-    publish_if_valid(store, lines, quarantine=False)
-    return store.read(VALIDATED_SALES)
+    publish_if_valid(store, lines, quarantine=False, attempt=2)
+    return store.read(VALIDATED_SALES).drop("run_id")

@@ -13,8 +13,8 @@ from starloom.quality.registry import VALIDATION_RULES, register_standard_rules
 from starloom.quality.runner import record_results, run_rules
 from starloom.sources.extracts import Extracts
 from starloom.sources.store import Draft, TableStore
-from starloom.sources.systems import ORDERS, PAYROLL, SYSTEMS, Source, System
-from starloom.warehouse.loads import load_extracts, load_warehouse
+from starloom.sources.systems import ORDERS, PAYROLL, SYSTEMS
+from starloom.warehouse.loads import load_extracts
 from starloom.warehouse.tables import ALL_TABLES, DIM_DATE
 
 # The name under which governed runs are logged, and the notes with which validated runs close.
@@ -22,6 +22,9 @@ GOVERNED_JOB = "DataMart_ETL_With_Governance"
 PASSED_NOTE = "ETL and validations completed successfully."
 FAILED_NOTE = "ETL completed but {} critical validation failures were detected."
 
+# A registry of rules, with the tables that they read.
+Rules = tuple[DataFrame, Mapping[str, DataFrame]]
+
 
 def validate(run: Run, draft: Draft, registry: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Execute the registry, store and return its results, and fail the run if a critical rule finds failures.
@@ -51,33 +54,35 @@ def check_warehouse(store: TableStore) -> tuple[Run, DataFrame]:
         return run, validate_warehouse(run, draft)
 
 
-def governed_refresh(
-    store: TableStore,
-    sources: Mapping[System, Source] | None = None,
-    rules: tuple[DataFrame, Mapping[str, DataFrame]] | None = None,
-    progress: Progress | None = None,
-) -> Run:
-    """In one logged run: load any ``sources``, refresh both marts with discounts as amounts, and validate.
+def _refresh_and_validate(run: Run, store: TableStore, rules: Rules | None, progress: Progress | None = None) -> None:
+    run.records_processed = sum(mart.rows_loaded for mart in refresh_marts(store, Discount.AMOUNT, progress))
+    with store.draft() as draft:
+        if rules:
+            validate(run, draft, *rules)
+        else:
+            validate_warehouse(run, draft)
+
 
-    ``rules`` is a registry with the tables that it reads; without it, the store's own registry checks the store.
-    The marts are published before the rules run, and stay published whatever these find.
+def governed_refresh(store: TableStore, rules: Rules | None = None, progress: Progress | None = None) -> Run:
+    """In one logged run: refresh both marts with discounts as amounts, and validate.
+
+    Without ``rules``, the store's own registry checks the store. The marts are published before the rules run, and
+    stay published whatever these find.
     """
     with RunLog(store).run(GOVERNED_JOB) as run:
-        if sources:
-            load_warehouse(store, sources)
-        run.records_processed = sum(mart.rows_loaded for mart in refresh_marts(store, Discount.AMOUNT, progress))
-        with store.draft() as draft:
-            if rules:
-                validate(run, draft, *rules)
-            else:
-                validate_warehouse(run, draft)
+        _refresh_and_validate(run, store, rules, progress)
     return run
 
 
 def governed_refresh_from_extracts(extracts: Extracts, store: TableStore) -> Run:
-    """A governed refresh that loads orders and payroll first, and checks the extracts by their own rules."""
-    sources = {ORDERS: extracts.orders, PAYROLL: extracts.payroll}
-    return governed_refresh(store, sources, (extracts.rules(), extracts.all_files()))
+    """A governed refresh that loads orders and payroll first, and checks the extracts by their own rules.
+
+    The run is opened before any input is, so a missing file leaves a failed run too.
+    """
+    with RunLog(store).run(GOVERNED_JOB) as run:
+        load_extracts(extracts, store, ORDERS, PAYROLL)
+        _refresh_and_validate(run, store, (extracts.rules(), extracts.all_files()))
+    return run
 
 
 def governed_mart_run(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

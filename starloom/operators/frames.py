@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -26,6 +26,13 @@ def literal_rows(spark: SparkSession, records: list[dict], ddl: str) -> DataFram
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(document, f"array<struct<{ddl}>>")))
 
 
+def write_counted(rows: DataFrame, write: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, int]:
+    """What ``write`` returns for the rows, and how many they were. They are counted on their way, at no further scan."""
+    counter = Observation()
+    stored = write(rows.observe(counter, F.count("*").alias("rows")))
+    return stored, counter.get["rows"]
+
+
 def row_counts(column: str, frames: Mapping[str, DataFrame], *aggregates: Column) -> DataFrame:
     """Each frame's label as ``column`` and its ``row_count``, empty frames included, from a single grouping.
 

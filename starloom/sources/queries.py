@@ -14,25 +14,49 @@ from starloom.functions.columns import quoted
 # Turns the text of a query into its result.
 Query = Callable[[str], DataFrame]
 
-_FINAL_SEMICOLON = re.compile(r";[;\s]*(?:--[^\n'\"]*\s*)?\Z")
+# One piece of SQL text: a raw string, a string, a quoted name, a line comment, a comment's start, or a character.
+_PIECE = re.compile(
+    r"""\b[rR](?:'[^']*'|"[^"]*")|'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|`[^`]*`|--[^\r\n]*|/\*|.""", re.DOTALL
+)
+_COMMENT_BRACKET = re.compile(r"/\*|\*/")
 
 # The inner WITH accepts nothing but a query, where plain parentheses would also accept a table's name.
 _AS_SUBQUERY = "SELECT * FROM (WITH answer AS (\n{text}\n) TABLE answer)"
 
 
+def _comment_end(text: str, start: int) -> int:
+    """Where the bracketed comment that opens at ``start`` closes. Such comments nest."""
+    depth = 0
+    for bracket in _COMMENT_BRACKET.finditer(text, start):
+        depth += 1 if bracket[0] == "/*" else -1
+        if not depth:
+            return bracket.end()
+    raise ValueError("a comment is never closed")
+
+
+def _without_ending(text: str) -> str:
+    """The text up to its last piece that is no semicolon, comment or white space."""
+    place = end = 0
+    while piece := _PIECE.match(text, place):
+        place = _comment_end(text, place) if piece[0] == "/*" else piece.end()
+        if not (piece[0].isspace() or piece[0].startswith((";", "--", "/*"))):
+            end = place
+    return text[:end]
+
+
 @contextmanager
 def querying(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Iterator[Query]:
     """A function that runs SQL text over the tables by their names, leaving the session's own views alone.
 
-    The text may end in a semicolon. It runs as a subquery, so a statement that would change anything fails to
-    parse and never executes. The frames that it gives stay valid after the block.
+    The text may end in a semicolon and comments. It runs as a subquery, so a statement that would change anything
+    fails to parse and never executes. The frames that it gives stay valid after the block.
     """
     views = {name: f"starloom_{uuid.uuid4().hex}" for name in tables}
     aliases = ", ".join(f"{quoted(name)} AS (TABLE {view})" for name, view in views.items())
     scope = f"WITH {aliases} " if views else ""
 
     def query(text: str) -> DataFrame:
-        return spark.sql(scope + _AS_SUBQUERY.format(text=_FINAL_SEMICOLON.sub("", text)))
+        return spark.sql(scope + _AS_SUBQUERY.format(text=_without_ending(text)))
 
     try:
         for name, view in views.items():

@@ -12,11 +12,12 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.frames import row_counts, union_all, union_labelled
+from starloom.operators.frames import literal_rows, row_counts, union_all, union_labelled
 from starloom.runtime.concurrency import for_each, together
 from starloom.sources.extracts import Extracts
 from starloom.sources.store import Snapshot, TableStore
 from starloom.sources.systems import ORDERS, PAYROLL, RENTAL, Source, System
+from starloom.sources.table import Table
 from starloom.sources.views import LINE_MEASURES
 from starloom.warehouse import dimensions, facts, tables
 from starloom.warehouse.calendar import add_days, keys_in
@@ -24,6 +25,9 @@ from starloom.warehouse.writer import WAREHOUSE, Load, loading, with_attributes
 
 log = logging.getLogger(__name__)
 
+# The rows that the latest load wrote to each table.
+LOAD_REPORT = Table("load_report", "load_no int, table_name string, source_system string, rows_loaded bigint")
+
 
 def _load_rental(load: Load, shop: Source) -> DataFrame:
     addresses, films = together(
@@ -61,14 +65,21 @@ def _load_payroll(load: Load, payroll: Source) -> DataFrame:
 _LOADERS = {RENTAL: _load_rental, ORDERS: _load_orders, PAYROLL: _load_payroll}
 
 
+def _report(load: Load) -> None:
+    records = [
+        {"load_no": load.number, "table_name": table.name, "source_system": system.label, "rows_loaded": rows}
+        for (table, system), rows in load.rows_loaded.items()
+    ]
+    load.draft.replace(LOAD_REPORT, literal_rows(load.spark, records, LOAD_REPORT.ddl))
+    for record in records:
+        log.info("%(table_name)s: %(rows_loaded)d rows of %(source_system)s loaded", record)
+
+
 def load_warehouse(store: TableStore, sources: Mapping[System, Source], purpose: str = WAREHOUSE) -> Snapshot:
-    """Load the given systems side by side, and return the warehouse as published."""
+    """Load the given systems side by side, and return the warehouse as published, with its ``load_report``."""
     with loading(store, purpose) as load:
         days = for_each(store.spark, lambda system: _LOADERS[system](load, sources[system]), sources)
-        add_days(load.draft, dict(zip(sources, days)))
-    if log.isEnabledFor(logging.INFO):
-        for size in warehouse_sizes(load.draft, sources).collect():
-            log.info("%s holds %d rows of %s", size.table_name, size.row_count, size.source_system)
+        together(store.spark, lambda: add_days(load.draft, dict(zip(sources, days))), lambda: _report(load))
     return load.draft
 
 

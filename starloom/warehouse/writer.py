@@ -5,10 +5,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.frames import write_counted
 from starloom.operators.keys import with_sequence
 from starloom.operators.lookups import lookup
 from starloom.sources.store import Draft, TableStore
@@ -29,6 +31,7 @@ class Load:
         self.spark = draft.spark
         self.draft = draft
         self.number = draft.marks["load_no"] = draft.marks.get("load_no", 0) + 1
+        self.rows_loaded: dict[tuple[Table, System], int] = {}
 
     def keyed(self, dimension: Table, system: System, members: DataFrame, member_id: str = "id") -> DataFrame:
         """The members with the dimension's key, the stored one or else the next by id, and their ``source_id``."""
@@ -52,18 +55,18 @@ class Load:
 
     def replace(self, table: Table, system: System, rows: DataFrame) -> DataFrame:
         """Replace the system's rows, also by none, and return them as stored."""
-        earlier = self._slices(table, system)
-        return self.draft.replace_slice(table, self._new_slice(system), self._stamped(rows, system), earlier)
+        return self._write(table, system, rows, dropping=self._slices(table, system))
 
     def add(self, table: Table, system: System, rows: DataFrame) -> DataFrame:
         """Add to the system's rows, and return the new ones as stored."""
-        return self.draft.replace_slice(table, self._new_slice(system), self._stamped(rows, system))
-
-    def _stamped(self, rows: DataFrame, system: System) -> DataFrame:
-        return rows.withColumns({"source_system": F.lit(system.label), "load_no": F.lit(self.number)})
-
-    def _new_slice(self, system: System) -> str:
-        return f"{system.label}/{self.number}/{uuid.uuid4().hex}"
+        return self._write(table, system, rows, dropping=[])
+
+    def _write(self, table: Table, system: System, rows: DataFrame, dropping: list[str]) -> DataFrame:
+        name = f"{system.label}/{self.number}/{uuid.uuid4().hex}"
+        stamped = rows.withColumns({"source_system": F.lit(system.label), "load_no": F.lit(self.number)})
+        write = partial(self.draft.replace_slice, table, name, dropping=dropping)
+        stored, self.rows_loaded[table, system] = write_counted(stamped, write)
+        return stored
 
     def _slices(self, table: Table, system: System) -> list[str]:
         return [name for name in self.draft.slices(table) if name.startswith(f"{system.label}/")]

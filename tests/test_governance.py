@@ -1,8 +1,15 @@
 import duckdb
 import pytest
+from pyspark.errors import AnalysisException
 
 from starloom.governance import metrics
-from starloom.governance.gate import SALES_QUARANTINE, VALIDATED_SALES, checked_sales, publish_if_valid
+from starloom.governance.gate import (
+    SALES_QUARANTINE,
+    VALIDATED_SALES,
+    checked_sales,
+    gated_mart_publish,
+    publish_if_valid,
+)
 from starloom.governance.runs import FAILED, RUNNING, SUCCESS, RunLog
 from starloom.governance.validation import PASSED_NOTE, governed_mart_run, governed_refresh, stored_rule_runner
 from starloom.marts.finance import finance_mart_amount_discount
@@ -116,11 +123,24 @@ def test_the_gate_quarantines_or_refuses_bad_lines(spark, extracts, store):
 
     assert publish_if_valid(store, checked, quarantine=True).status == SUCCESS
     assert publish_if_valid(store, checked, quarantine=False).status == FAILED
-    assert_rows(store.read(VALIDATED_SALES), [(1, 2024, 1, 1, 10, 1)])
+    assert_rows(store.read(VALIDATED_SALES), [(1, 2024, 1, 1, 10, 1, 1)])
     assert_rows(
         store.read(SALES_QUARANTINE).select("product_id", "broken_rules"),
         [(1, ("FactSales_Positive_Values",)), (404, ("FactSales_Dimension_Integrity", "FactSales_Positive_Values"))],
     )
 
     assert publish_if_valid(store, checked.where("NOT is_bad"), quarantine=False).status == SUCCESS
-    assert_rows(store.read(VALIDATED_SALES).select("published_by_run"), [(3,)])
+    assert_rows(store.read(VALIDATED_SALES).select("run_id"), [(3,)])
+
+
+@pytest.mark.parametrize(("quantity", "publisher"), [(1, 2), (-1, 1)])
+def test_the_gated_job_counts_its_own_runs_also_on_a_used_target(spark, extracts, store, quantity, publisher):
+    folder = extracts(order_master=MEMBERS, order_header=[HEADER], order_detail=[line(1, 1), line(1, 1, "1", quantity)])
+    for _ in range(2):
+        assert_rows(gated_mart_publish(spark, folder, store.root).select("published_by_run"), [(publisher,)])
+
+
+def test_a_missing_input_leaves_one_failed_run(spark, store, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        governed_mart_run(spark, str(tmp_path / "nowhere"), store.root)
+    assert_rows(RunLog(store).runs().select("run_id", "status"), [(1, FAILED)])

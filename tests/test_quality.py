@@ -73,6 +73,11 @@ def test_what_counts_as_a_rules_answer(spark):
     answers = {
         "SELECT count(*) FROM numbers ;\n": 3,
         "SELECT id, 'more' FROM numbers ORDER BY id DESC": 2,
+        "SELECT count(*) FROM numbers; -- don't allow": 3,
+        "SELECT count(*) FROM numbers; /* it's; /* nested */ ; */;": 3,
+        r"SELECT length('\'; --') + length(r'\') AS `;` /* ; */;": 6,
+        "SELECT 1; SELECT 2": NOT_EXECUTED,
+        "SELECT 1; /* open": NOT_EXECUTED,
         "SELECT 4.00": 4,
         "SELECT 5D -- a double": 5,
         "SELECT sum(id) FROM numbers WHERE false": 0,

@@ -13,7 +13,7 @@ from starloom.warehouse.calendar import add_days
 from starloom.warehouse.history import employee_history_versions
 from starloom.warehouse.identity import resolve_identities
 from starloom.warehouse.integrity import key_integrity
-from starloom.warehouse.loads import load_extracts, load_warehouse
+from starloom.warehouse.loads import LOAD_REPORT, load_extracts, load_warehouse
 from starloom.warehouse.trial import payroll_trial_load
 from starloom.warehouse.writer import loading
 from tests.support.compare import assert_rows, bag, rows_in_order
@@ -34,6 +34,13 @@ def test_loading_twice_leaves_the_same_rows_and_keys(spark, awkward, store):
         assert len(set(keys)) == len(keys) > 0
 
 
+@pytest.mark.parametrize("data", ["awkward", "empty"])
+def test_every_load_reports_its_rows_per_table(spark, request, store, data):
+    warehouse = load_extracts(Extracts(spark, request.getfixturevalue(data)), store, PAYROLL)
+    sizes = [(1, table.name, PAYROLL.label, warehouse.read(table).count()) for table in tables.TABLES_OF[PAYROLL]]
+    assert_rows(warehouse.read(LOAD_REPORT), sizes)
+
+
 def test_a_failed_load_leaves_the_earlier_warehouse_and_can_be_rerun(spark, extracts, store):
     def orders(product: int) -> dict:
         order = {"order_header": [header(1, 1, "2024-01-05")], "order_detail": [line(1, product)]}

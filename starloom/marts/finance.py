@@ -44,8 +44,10 @@ def finance_mart_from_extracts(spark: SparkSession, folder: str, target: str | N
     extracts = Extracts(spark, folder)
     orders = dated_order_totals(extracts.orders, F.sum(line_revenue(discount)).alias("revenue"))
     sales = orders.select(date_key("order_date").alias("date_key"), "revenue")
-    calendars = [rental_days(extracts.rental), payroll_days(extracts.payroll)] if discount is Discount.IGNORED else []
-    rows = finance_mart(sales, dated_salaries(extracts.payroll), *calendars)
+    if discount is Discount.IGNORED:
+        rows = finance_mart(sales, payroll_days(extracts), rental_days(extracts.rental))
+    else:
+        rows = finance_mart(sales, dated_salaries(extracts.payroll))
     with TableStore(spark, target).draft() as draft:
         draft.reserve_for(STANDALONE_MARTS)
         return draft.replace(finance_table(discount), rows).drop(*SURROGATE_KEYS)

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import year_and_month_of_key
-from starloom.functions.money import Discount, line_revenue
+from starloom.functions.money import Discount
 from starloom.marts.finance import finance_mart
-from starloom.marts.sales import sales_mart
+from starloom.marts.sales import monthly_sums, sales_mart
 from starloom.marts.tables import GROSS_SALES_MONTHLY, SURROGATE_KEYS, finance_table, sales_table
-from starloom.operators.frames import row_counts, union_labelled
+from starloom.operators.frames import union_labelled, write_counted
+from starloom.runtime.scratch import spooled
 from starloom.sources.extracts import Extracts
 from starloom.sources.store import Snapshot, TableStore
 from starloom.sources.systems import ORDERS, PAYROLL, RENTAL
@@ -41,38 +43,42 @@ class Refreshed(NamedTuple):
     rows_loaded: int
 
 
-def _sales_rows(warehouse: Snapshot, discount: Discount) -> DataFrame:
+def _monthly_sums(warehouse: Snapshot, discount: Discount) -> DataFrame:
+    lines = warehouse.read(tables.FACT_SALES).where("order_date_key IS NOT NULL")
+    return monthly_sums(lines.select("product_key", *year_and_month_of_key("order_date_key"), *LINE_MEASURES), discount)
+
+
+def _sales_rows(warehouse: Snapshot, sums: DataFrame, discount: Discount) -> DataFrame:
     products = warehouse.read(tables.DIM_PRODUCT).selectExpr("product_key", "source_id AS product_id", "category_key")
-    return (
-        warehouse.read(tables.FACT_SALES)
-        .where("order_date_key IS NOT NULL")
-        .select("product_key", *year_and_month_of_key("order_date_key"), *LINE_MEASURES)
-        .transform(sales_mart, products, discount)
-        .transform(with_attributes, warehouse.read(tables.DIM_CATEGORY), category_id="source_id")
-    )
-
-
-def _finance_rows(warehouse: Snapshot, discount: Discount) -> DataFrame:
-    lines = warehouse.read(tables.FACT_SALES)
-    sales = lines.select(F.col("order_date_key").alias("date_key"), line_revenue(discount).alias("revenue"))
+    mart = sales_mart(sums, products, discount)
+    return with_attributes(mart, warehouse.read(tables.DIM_CATEGORY), category_id="source_id")
+
+
+def _finance_rows(warehouse: Snapshot, sums: DataFrame, discount: Discount) -> DataFrame:
+    sales = sums.selectExpr("year * 10000 + month * 100 + 1 AS date_key", "revenue")
     salaries = warehouse.read(tables.FACT_SALARY).selectExpr("valid_from_key AS date_key", "amount")
     calendars = [warehouse.read(tables.DIM_DATE).select("date_key")] if discount is Discount.IGNORED else []
     return finance_mart(sales, salaries, *calendars)
 
 
+def discount_of(warehouse: Snapshot, mart: Table) -> Discount:
+    """How the last refresh of a mart read the discounts."""
+    return Discount(warehouse.marks[f"discount/{mart.name}"])
+
+
 def refresh_marts(store: TableStore, discount: Discount, progress: Progress | None = None) -> list[Refreshed]:
-    """Rebuild the sales and the finance mart from the warehouse in ``store``, and publish them there together."""
+    """Rebuild the sales and the finance mart from one scan of the sales in ``store``, and publish them together."""
     builders = {sales_table(discount): _sales_rows, finance_table(discount): _finance_rows}
-    counted = {}
+    refreshed = []
     with store.draft() as draft:
         draft.require(tables.FACT_SALES)
-        for table, build in builders.items():
-            counted[f"old {table.name}"] = draft.read(table)
-            counted[table.name] = draft.replace(table, build(draft, discount))
-            if progress:
-                progress(table)
-        sizes = dict(row_counts("mart", counted).collect())
-    refreshed = [Refreshed(table, sizes[f"old {table.name}"], sizes[table.name]) for table in builders]
+        with spooled(store.spark, _monthly_sums(draft, discount), "monthly-sums") as sums:
+            for table, build in builders.items():
+                _, loaded = write_counted(build(draft, sums, discount), partial(draft.replace, table))
+                refreshed.append(Refreshed(table, draft.marks.get(f"rows/{table.name}", 0), loaded))
+                draft.marks |= {f"rows/{table.name}": loaded, f"discount/{table.name}": discount.value}
+                if progress:
+                    progress(table)
     for table, removed, loaded in refreshed:
         log.info("%s: %d rows removed, %d loaded", table.name, removed, loaded)
     return refreshed

@@ -9,7 +9,6 @@ from starloom.functions.columns import named
 from starloom.functions.dates import month_name
 from starloom.functions.money import Discount, cents_or_null, line_discount, line_revenue
 from starloom.marts.tables import STANDALONE_MARTS, SURROGATE_KEYS, sales_table
-from starloom.operators.keys import with_row_ids
 from starloom.sources.extracts import Extracts
 from starloom.sources.store import TableStore
 from starloom.sources.views import catalogue, dated_lines
@@ -41,19 +40,24 @@ def sales_measures(discount: Discount) -> list[Column]:
     return named(**measures)
 
 
-def sales_mart(lines: DataFrame, products: DataFrame, discount: Discount) -> DataFrame:
-    """The mart of ``lines``, which have a ``year``, a ``month`` and the ``product_key`` of one of the ``products``.
+def monthly_sums(lines: DataFrame, discount: Discount) -> DataFrame:
+    """The sums of :func:`line_terms` for each ``year``, ``month`` and ``product_key``, also a null one."""
+    sums = (F.sum(term).alias(name) for name, term in line_terms(discount).items())
+    return lines.groupBy("year", "month", "product_key").agg(*sums)
 
-    Lines are summed before they meet the products, so a best seller brings one row per month to that join.
+
+def sales_mart(sums: DataFrame, products: DataFrame, discount: Discount) -> DataFrame:
+    """The mart of those :func:`monthly_sums` that belong to one of the ``products``.
+
+    Lines are summed before they meet the products, so a best seller brings one row per month to that join. A row's
+    key is its product's followed by the digits YYYYMM, and so is the same in every refresh.
     """
-    grain = ["year", "month", "product_key"]
-    mart = (
-        lines.groupBy(*grain)
-        .agg(*(F.sum(term).alias(name) for name, term in line_terms(discount).items()))
-        .select(*grain, *sales_measures(discount))
+    key = F.col("product_key").cast("decimal(19,0)") * 10**6 + (F.col("year") * 100 + F.col("month"))
+    return (
+        sums.select("year", "month", "product_key", *sales_measures(discount))
         .join(products, "product_key")
+        .withColumns({"sales_monthly_key": key, "month_name": month_name("month")})
     )
-    return with_row_ids(mart, "sales_monthly_key", grain).withColumn("month_name", month_name("month"))
 
 
 def sales_mart_from_extracts(spark: SparkSession, folder: str, target: str | None, discount: Discount) -> DataFrame:
@@ -63,11 +67,11 @@ def sales_mart_from_extracts(spark: SparkSession, folder: str, target: str | Non
     are left out; ``source_to_mart_reconciliation`` accounts for them.
     """
     orders = Extracts(spark, folder).orders
-    lines = dated_lines(orders).withColumnRenamed("product_id", "product_key")
+    sums = monthly_sums(dated_lines(orders).withColumnRenamed("product_id", "product_key"), discount)
     products = catalogue(orders).selectExpr("*", "product_id AS product_key", "category_id AS category_key")
     with TableStore(spark, target).draft() as draft:
         draft.reserve_for(STANDALONE_MARTS)
-        return draft.replace(sales_table(discount), sales_mart(lines, products, discount)).drop(*SURROGATE_KEYS)
+        return draft.replace(sales_table(discount), sales_mart(sums, products, discount)).drop(*SURROGATE_KEYS)
 
 
 def sales_mart_fraction_discount(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

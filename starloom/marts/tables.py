@@ -7,7 +7,7 @@ from starloom.sources.table import Table
 def _sales(name: str, required: str) -> Table:
     return Table(
         name,
-        f"""sales_monthly_key bigint NOT NULL, product_key bigint NOT NULL, category_key bigint,
+        f"""sales_monthly_key decimal(25,0) NOT NULL, product_key bigint NOT NULL, category_key bigint,
         product_id bigint NOT NULL, category_id bigint, year int NOT NULL, month int NOT NULL,
         month_name string NOT NULL, total_revenue decimal(18,2){required}, total_units_sold bigint{required},
         avg_price decimal(18,2){required}, total_discount_amount decimal(18,2){required}""",

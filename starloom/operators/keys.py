@@ -75,11 +75,3 @@ def with_sequence(rows: DataFrame, key: str, order_by: list[str], first: int = 1
         .sortWithinPartitions(*order_by)
         .select((F.monotonically_increasing_id() + own_offset).alias(key), *rows.columns)
     )
-
-
-def with_row_ids(rows: DataFrame, key: str, order_by: list[str]) -> DataFrame:
-    """Give the rows unique positive keys, with gaps, at no shuffle.
-
-    Sorting each partition first makes a task that is run again hand out the same keys.
-    """
-    return rows.sortWithinPartitions(*order_by).select((F.monotonically_increasing_id() + 1).alias(key), "*")

@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import ColumnOrName, quotient, sums_of
+from starloom.functions.dates import year_and_month
 from starloom.functions.money import Discount, line_revenue
 from starloom.functions.text import folded
-from starloom.governance.metrics import rule_scorecard, run_summary
+from starloom.governance.metrics import quality_trend, rule_scorecard, run_summary
 from starloom.governance.runs import SUCCESS
-from starloom.marts.refresh import refresh_marts
+from starloom.marts.refresh import discount_of, refresh_marts
 from starloom.marts.tables import FINANCE_MONTHLY, SALES_MONTHLY
 from starloom.operators.frames import union_labelled
 from starloom.runtime.concurrency import for_each
@@ -39,8 +40,8 @@ def _periods(rows: DataFrame) -> Column:
     if "year" in rows.columns:
         periods.append(F.when(F.isnull("year"), "undated").otherwise(F.format_string("%04d", "year")))
     if "month" in rows.columns:
-        periods.append(F.format_string("%04d-%02d", "year", "month"))
-    return F.array(*periods)
+        periods.append(F.when(F.isnotnull("month"), F.format_string("%04d-%02d", "year", "month")))
+    return F.array_compact(F.array(*periods))
 
 
 def _panel(rows: DataFrame, member: ColumnOrName, **measures: Column) -> DataFrame:
@@ -97,10 +98,11 @@ def _product_panels(warehouse: Snapshot) -> dict[str, DataFrame]:
 
 
 def _seller_panel(warehouse: Snapshot) -> DataFrame:
+    revenue = line_revenue(discount_of(warehouse, SALES_MONTHLY))
     sellers = (
         warehouse.read(tables.FACT_SALES)
         .groupBy("employee_key", quotient("order_date_key", 10000).alias("year"))
-        .agg(F.sum(line_revenue()).alias("revenue"), F.count("*").alias("lines"))
+        .agg(F.sum(revenue).alias("revenue"), F.count("*").alias("lines"))
         .transform(with_attributes, warehouse.read(tables.DIM_EMPLOYEE), title="title")
     )
     return _panel(sellers, folded("title"), revenue=F.sum("revenue"), lines=F.sum("lines"))
@@ -128,9 +130,9 @@ def analytical_measures(warehouse: Snapshot) -> DataFrame:
 
 
 def governance_measures(events: DataFrame, rules: DataFrame) -> DataFrame:
-    """Success, duration and rejections of each job, and the failures that each rule has found."""
+    """Over time, each job's success, duration and rejections, and the findings by kind of rule; and each rule's."""
     jobs = _panel(
-        run_summary(events, rules),
+        run_summary(events, rules).select("*", *year_and_month("started_at")),
         "job_name",
         runs=F.count("*"),
         success_rate=F.count_if(F.col("status") == SUCCESS) / F.count("*"),
@@ -139,12 +141,15 @@ def governance_measures(events: DataFrame, rules: DataFrame) -> DataFrame:
     )
     totals = {name: F.sum(name) for name in ("executions", "failed_executions", "errors", "total_failed")}
     panels = {"job": jobs, "rule": _panel(rule_scorecard(events, rules), "rule_name", **totals)}
+    findings = {name: totals[name] for name in ("executions", "errors", "total_failed")}
+    panels |= {kind: _panel(quality_trend(events, rules), kind, **findings) for kind in ("rule_category", "severity")}
     return union_labelled("dimension", panels)
 
 
 def publish_dashboards(store: TableStore, events: DataFrame, rules: DataFrame) -> DataFrame:
     """Replace and return the measures over the store's warehouse and marts, and over a log of runs."""
     with store.draft() as draft:
+        draft.require(tables.FACT_SALES)
         draft.require(SALES_MONTHLY)
         dashboards = {
             "executive": lambda: executive_measures(draft),

@@ -114,3 +114,12 @@ def dated_salaries(payroll: Source) -> DataFrame:
     """The salaries of known employees that have a start, as ``date_key`` and ``amount``."""
     salaries = staffed_periods(payroll, "salary").where("from_date IS NOT NULL")
     return salaries.select(date_key("from_date").alias("date_key"), "amount")
+
+
+def loaded_periods(periods: DataFrame, payroll: Source) -> DataFrame:
+    """The :func:`staffed_periods` of all four collections, from one scan of the file of ``periods`` that they share."""
+    departments = code_owners(payroll["department"], "department_id")
+    placed = lookup_code(periods, "dept_no", departments).where(
+        "collection IN ('salary', 'title') OR collection IN ('dept_emp', 'dept_manager') AND department_id IS NOT NULL"
+    )
+    return keep_known(placed, "emp_no", payroll["employee"], "emp_no", origin=periods)

@@ -13,8 +13,8 @@ from starloom.operators.frames import union_all
 from starloom.sources.extracts import Extracts
 from starloom.sources.store import Draft, TableStore
 from starloom.sources.systems import ORDERS, PAYROLL, RENTAL, Source, System
-from starloom.sources.views import dated_order_totals, staffed_periods
-from starloom.warehouse.tables import DIM_DATE, PERIOD_FACTS
+from starloom.sources.views import dated_order_totals, loaded_periods
+from starloom.warehouse.tables import DIM_DATE
 from starloom.warehouse.writer import loading
 
 _SATURDAY = 5
@@ -65,11 +65,16 @@ def order_days(orders: Source) -> DataFrame:
     return days_in(dated_order_totals(orders, F.count("*")), "order_date")
 
 
-def payroll_days(payroll: Source) -> DataFrame:
-    """The days that loading the payroll source adds: hire dates, and both ends of the periods that are loaded."""
-    hires = payroll["employee"].select(read_date_text("hire_date").alias("hired"))
-    periods = (days_in(staffed_periods(payroll, name), "from_date", "to_date") for name in PERIOD_FACTS)
-    return union_all([days_in(hires, "hired"), *periods])
+def payroll_days(extracts: Extracts) -> DataFrame:
+    """The days that loading the payroll source adds: hire dates, and both ends of the periods that are loaded.
+
+    The day on which a salary starts carries its ``amount``.
+    """
+    hires = extracts.payroll["employee"].select(read_date_text("hire_date").alias("hired"))
+    salary = F.when(F.col("collection") == "salary", F.col("amount"))
+    ends = F.stack(F.lit(2), date_key("from_date"), salary, date_key("to_date")).alias("date_key", "amount")
+    periods = loaded_periods(extracts.file("employee_period"), extracts.payroll)
+    return union_all([days_in(hires, "hired"), periods.select(ends)])
 
 
 def dim_date_calendar(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -78,7 +83,7 @@ def dim_date_calendar(spark: SparkSession, folder: str, target: str | None = Non
     offers = {
         RENTAL: rental_days(extracts.rental),
         ORDERS: order_days(extracts.orders),
-        PAYROLL: payroll_days(extracts.payroll),
+        PAYROLL: payroll_days(extracts),
     }
     with loading(TableStore(spark, target)) as load:
         add_days(load.draft, offers)

@@ -56,7 +56,7 @@ def test_rules_decide_the_exit_status_and_reach_the_dashboards(starloom):
     assert "2recordsprocessed,1rejected" in starloom("governed-run --target TMP/dw")
 
     assert "|2|DataMart_ETL_With_Governance|" in starloom("runs --target TMP/dw")
-    assert "|governance|job|8|" in starloom("dashboards --target TMP/dw")
+    assert "|governance|job|24|" in starloom("dashboards --target TMP/dw")
     assert "/sales_monthly/" in starloom("unlisted --target TMP/dw")
 
 

@@ -6,13 +6,15 @@ from starloom.marts.finance import finance_mart_from_extracts
 from starloom.marts.refresh import refresh_marts
 from starloom.marts.sales import sales_mart_from_extracts
 from starloom.marts.tables import FINANCE_MONTHLY, SALES_MONTHLY, SURROGATE_KEYS, finance_table, sales_table
+from starloom.reports.dashboards import publish_dashboards
 from starloom.runtime.errors import NotFound
 from starloom.sources.extracts import Extracts
 from starloom.sources.store import TableStore
-from starloom.sources.systems import SYSTEMS
+from starloom.sources.systems import ORDERS, SYSTEMS
 from starloom.warehouse.loads import load_extracts
 from tests.support.compare import assert_rows, bag
 from tests.support.extracts import header, line, member, money, period
+from tests.support.work import rows_handled
 
 
 @pytest.fixture(scope="module")
@@ -72,6 +74,43 @@ def test_a_refresh_reports_the_rows_that_it_replaces(warehouse):
     assert [mart.rows_loaded for mart in second] == sizes
 
 
+def test_the_stored_marts_and_their_keys_do_not_depend_on_the_partitioning(spark, warehouse):
+    def stored(partitions: int) -> list:
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        refreshed = refresh_marts(TableStore(session, warehouse.root), Discount.FRACTION)
+        return [bag(warehouse.read(mart.table)) for mart in refreshed]
+
+    assert stored(4) == stored(8)
+
+
+def test_a_refresh_scans_the_sales_once(spark, extracts, store):
+    sales = {"order_header": [header(1, 1, "2024-01-05")], "order_detail": [line(1, 1)] * 5000}
+    load_extracts(Extracts(spark, extracts(order_master=[member("product", 1)], **sales)), store, ORDERS)
+    with rows_handled(spark) as rows:
+        refresh_marts(store, Discount.FRACTION)
+    assert 5000 <= rows["read"] < 5100
+
+
+def test_the_calendar_mart_scans_the_periods_once(spark, extracts):
+    periods = [period(name, 1, "2024-01-01", None) for name in ("salary", "title", "dept_emp", "dept_manager")] * 1000
+    folder = extracts(employee=[{"emp_no": 1}], employee_period=periods)
+    with rows_handled(spark) as rows:
+        finance_mart_from_extracts(spark, folder, None, Discount.IGNORED)
+    assert 4000 <= rows["read"] < 4100
+
+
+def test_the_dashboards_read_discounts_as_the_marts_do(spark, awkward, warehouse):
+    refresh_marts(warehouse, Discount.AMOUNT)
+    source = Extracts(spark, awkward)
+    measures = publish_dashboards(warehouse, source.file("run_log"), source.rules())
+    yearly = measures.where("measure = 'revenue' AND period RLIKE '^[0-9]{4}$'").groupBy("period")
+    years = yearly.pivot("dimension", ["company", "employee_title"]).sum("value").fillna(0).collect()
+    assert any(year.company for year in years)
+    assert all(abs(year.company - year.employee_title) <= 0.06 for year in years)
+
+
 def test_a_refresh_refuses_a_folder_without_a_warehouse(store):
     with pytest.raises(NotFound, match="fact_sales"):
         refresh_marts(store, Discount.FRACTION)

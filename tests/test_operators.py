@@ -37,11 +37,6 @@ def test_keys_keep_apart_ids_that_are_the_same_as_doubles(spark):
     assert right == size and last_task > 0
 
 
-def test_row_ids_are_unique_and_positive(spark):
-    ids = rows_in_order(keys.with_row_ids(spark.range(1000).repartition(5), "key", ["id"]), "key")
-    assert len(set(ids)) == 1000 and min(ids) == (1,)
-
-
 def test_empty_frames_are_counted_too(spark):
     assert_rows(row_counts("name", {"some": spark.range(3), "none": spark.range(0)}), [("some", 3), ("none", 0)])
 

@@ -128,3 +128,9 @@ def test_every_breakdown_on_the_dashboards_adds_up(spark, request, data):
     rentals, runs = duckdb_answer(folder, sizes).column(0)[0].as_py()
     assert added_up("store", "rentals") == added_up("film_rating", "rentals", lambda period: period != "all") == rentals
     assert added_up("job", "runs") == runs
+    assert added_up("job", "runs", lambda period: "-" in period or period == "undated") == runs
+
+    results = "SELECT count(DISTINCT event_id) FROM run_log WHERE event_type = 'result'"
+    executions = duckdb_answer(folder, results).column(0)[0].as_py()
+    assert added_up("severity", "executions", lambda period: "-" in period) == executions
+    assert added_up("rule_category", "executions", str.isdigit) == executions

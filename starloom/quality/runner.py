@@ -19,6 +19,7 @@ from starloom.quality.rules import count_failures
 from starloom.quality.standard import CRITICAL, STANDARD_RULES
 from starloom.runtime.concurrency import together
 from starloom.runtime.errors import describe
+from starloom.runtime.session import session_for_keys
 from starloom.sources.queries import Query, querying
 from starloom.sources.store import Draft
 from starloom.sources.table import Table
@@ -88,7 +89,8 @@ def run_rules(registry: DataFrame, tables: Mapping[str, DataFrame]) -> list[Rule
     """Execute every rule of the registry that is not switched off, several at a time, on the named tables.
 
     Registered rules whose logic is that of a standard rule are evaluated together, in one pass per table. If
-    such a pass fails, its rules run one by one, so that a broken rule never affects another.
+    such a pass fails, its rules run one by one, so that a broken rule never affects another. Other rules mostly
+    join on a bare key, and run in a session that is tuned for that.
     """
     spark = registry.sparkSession
     passes, others = defaultdict(list), []
@@ -98,7 +100,7 @@ def run_rules(registry: DataFrame, tables: Mapping[str, DataFrame]) -> list[Rule
         else:
             others.append(rule)
 
-    with querying(spark, tables) as query:
+    with querying(session_for_keys(spark), tables) as query:
         results = together(
             spark,
             *(partial(_run_in_one_pass, query, tables, rules) for rules in passes.values()),

@@ -31,6 +31,13 @@ LOCAL_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
+KEY_ONLY_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+}
+
 # These can only be chosen when the application starts. A load runs a few hundred small plans, more than the
 # default cache of generated code holds, and noting the Python line behind each column slows down building them.
 APPLICATION_SETTINGS = {
@@ -62,6 +69,20 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def session_for_keys(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, but in which a partition of mere keys is soon found hot and split.
+
+    The copies of a hot key compress to almost nothing, so their partition is little larger than any other.
+    """
+    child = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if child.conf.isModifiable(key):
+            child.conf.set(key, value)
+    for key, value in KEY_ONLY_SETTINGS.items():
+        child.conf.set(key, value)
+    return child
+
+
 def open_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """The active session, or else a new one. On a cluster, master and resources come from ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name).config(map={**APPLICATION_SETTINGS, **(settings or {})})

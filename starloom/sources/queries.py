@@ -46,13 +46,14 @@ def _without_ending(text: str) -> str:
 
 @contextmanager
 def querying(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Iterator[Query]:
-    """A function that runs SQL text over the tables by their names, leaving the session's own views alone.
+    """A function that runs SQL text in a session, over tables of any session, leaving its own views alone.
 
     The text may end in a semicolon and comments. It runs as a subquery, so a statement that would change anything
     fails to parse and never executes. The frames that it gives stay valid after the block.
     """
     views = {name: f"starloom_{uuid.uuid4().hex}" for name in tables}
-    aliases = ", ".join(f"{quoted(name)} AS (TABLE {view})" for name, view in views.items())
+    shared = spark.conf.get("spark.sql.globalTempDatabase")
+    aliases = ", ".join(f"{quoted(name)} AS (TABLE {shared}.{view})" for name, view in views.items())
     scope = f"WITH {aliases} " if views else ""
 
     def query(text: str) -> DataFrame:
@@ -60,8 +61,8 @@ def querying(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Iterator[Q
 
     try:
         for name, view in views.items():
-            tables[name].createTempView(view)
+            tables[name].createGlobalTempView(view)
         yield query
     finally:
         for view in views.values():
-            spark.catalog.dropTempView(view)
+            spark.catalog.dropGlobalTempView(view)

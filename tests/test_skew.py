@@ -10,7 +10,10 @@ from starloom.operators import lookups
 from starloom.operators.lookups import lookup
 from starloom.operators.skew import hot_keys, salted_join
 from starloom.plans.catalogue import BUILDS, REPORTS
+from starloom.quality.registry import VALIDATION_RULES
+from starloom.quality.runner import run_rules
 from starloom.runtime.session import apply_defaults
+from starloom.sources.queries import querying
 from tests.support.awkward import awkward_tables
 from tests.support.compare import bag, differences
 from tests.support.extracts import line, payment, period, write_extracts
@@ -64,6 +67,24 @@ def test_copies_of_one_row_are_spread_although_they_weigh_next_to_nothing(sessio
     assert sum(salted) == size and max(salted) < size / 4
 
 
+def test_a_stored_rule_that_joins_on_a_hot_key_is_split(session):
+    size = 1_200_000
+    product = F.when(F.hash("id") % 3 == 0, 0).otherwise(F.pmod(F.xxhash64("id"), 30_000))
+    tables = {
+        "order_detail": session.range(size, numPartitions=16).select(product.alias("product_id")),
+        "order_master": session.range(30_000).withColumn("collection", F.lit("product")),
+    }
+    most_rows_in_a_task = """
+        SELECT max(joined) FROM (SELECT count(*) AS joined FROM (
+            SELECT spark_partition_id() AS task, m.id
+            FROM order_detail d LEFT JOIN order_master m ON m.collection = 'product' AND m.id = d.product_id
+        ) GROUP BY task)"""
+    registry = session.createDataFrame([{"id": 1, "rule_logic": most_rows_in_a_task}], VALIDATION_RULES.schema)
+    with querying(session, tables) as query:
+        assert query(most_rows_in_a_task).first()[0] > size / 3
+    assert 0 < run_rules(registry, tables)[0].records_failed < size / 3
+
+
 @pytest.mark.parametrize(
     ("key", "hot"),
     [("id", set()), ("7", {7}), ("CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id END", {None, -1})],

@@ -23,8 +23,10 @@ from starloom.marts import refresh
 from starloom.operators.merge import current_tables
 from starloom.plans.catalogue import BUILDS, REPORTS
 from starloom.plans.end_to_end import EndToEndRun
+from starloom.plans.serving import refresh_and_publish
 from starloom.quality import registry
 from starloom.reports.dashboards import publish_dashboards
+from starloom.sources.catalog import publish_views
 from starloom.sources.documents import CopiedSystem, document_store
 from starloom.sources.extracts import Extracts
 from starloom.sources.live import CatalogDatabase, JdbcDatabase
@@ -210,6 +212,16 @@ def runs(spark: SparkSession, args: Namespace) -> None:
     _show(RunLog(TableStore(spark, args.target)).runs().drop("error_text").orderBy(F.desc("run_id")), args)
 
 
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Give every table a name in the catalog without copying it, after a load and a refresh if given a source."""
+    store = TableStore(spark, args.target)
+    if args.source or args.documents:
+        names = refresh_and_publish(store, _sources(spark, args, SYSTEMS.values()), args.database)
+    else:
+        names = publish_views(store.snapshot(), args.database)
+    print(*names, sep="\n")
+
+
 def export(spark: SparkSession, args: Namespace) -> None:
     """Write published tables to a database that BI tools can read, replacing those of the same name."""
     if args.jdbc_options:

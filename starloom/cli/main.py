@@ -115,6 +115,10 @@ def _add_reading_commands(add: AddCommand) -> None:
     add(commands.query, _target, _result).add_argument("text")
     add(commands.export, _target, _database).add_argument("tables", nargs="*", help="default: all")
 
+    publish = add(commands.publish, _target)
+    _extracts_or_documents(publish, required=False)
+    publish.add_argument("--database", required=True, help="database in Spark's catalog that gets the names")
+
 
 def build_parser() -> ArgumentParser:
     parser = ArgumentParser(prog="starloom", description=starloom.__doc__)

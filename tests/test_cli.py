@@ -43,6 +43,9 @@ def test_from_extracts_through_documents_to_an_exported_mart(spark, starloom):
     assert [table.name for table in spark.catalog.listTables("serving")] == ["finance_monthly"]
     assert spark.table("serving.finance_monthly").first().profit == 29.5
 
+    assert "named.fact_sales" in starloom("publish --target TMP/dw --database named")
+    assert spark.table("named.finance_monthly").first().profit == 29.5
+
 
 def test_rules_decide_the_exit_status_and_reach_the_dashboards(starloom):
     starloom("refresh-marts --source SOURCE --target TMP/dw")

@@ -19,6 +19,7 @@ from starloom.governance.runs import FAILED, Run, RunLog
 from starloom.governance.validation import check_warehouse, governed_refresh, governed_refresh_from_extracts
 from starloom.incremental import sales as running_sales
 from starloom.landing.copy import CopyOutcome, copy_system, copy_tables
+from starloom.landing.increments import extract_new_rows
 from starloom.marts import refresh
 from starloom.operators.merge import current_tables
 from starloom.plans.catalogue import BUILDS, REPORTS
@@ -72,8 +73,8 @@ def _show_runs(runs: Iterable[Run]) -> None:
             print(f"  {run.notes}")
 
 
-def _show_copy(outcome: CopyOutcome, args: Namespace) -> None:
-    _show(outcome.report().orderBy("table_name"), args)
+def _show_copy(outcome: CopyOutcome, args: Namespace, figures: DataFrame | None = None) -> None:
+    _show((outcome.report() if figures is None else figures).orderBy("table_name"), args)
     if outcome.failed:
         raise CommandFailed("; ".join(f"{name}: {error}" for name, error in outcome.failed.items()))
 
@@ -95,12 +96,17 @@ def copy(spark: SparkSession, args: Namespace) -> None:
 
 
 def extract(spark: SparkSession, args: Namespace) -> None:
-    """Copy every base table of a live database into document collections in a landing zone."""
+    """Copy every base table of a live database, or only its new rows, into document collections."""
     if args.jdbc_options:
         database = JdbcDatabase(spark, _jdbc_options(args), args.database, args.connections)
     else:
         database = CatalogDatabase(spark, args.database)
-    _show_copy(copy_tables(database, document_store(spark, args.target, args.name or args.database)), args)
+    store = document_store(spark, args.target, args.name or args.database)
+    if args.new_by:
+        increment = extract_new_rows(database, store, args.new_by, cut_to_day=database if args.cut_to_day else ())
+        _show_copy(increment.outcome, args, increment.report())
+    else:
+        _show_copy(copy_tables(database, store, keep_time_of_day=not args.cut_to_day), args)
 
 
 def load_stars(spark: SparkSession, args: Namespace) -> None:

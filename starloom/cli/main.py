@@ -64,6 +64,8 @@ def _add_loading_commands(add: AddCommand) -> None:
 
     extract = add(commands.extract, _database, _target, _result)
     extract.add_argument("--name", help="the source's folder in the landing zone (default: the database's name)")
+    extract.add_argument("--new-by", metavar="COLUMN", help="append only rows that are new by this timestamp column")
+    extract.add_argument("--cut-to-day", action="store_true", help="set all timestamps to midnight of their day")
 
     stars = add(commands.load_stars, _extracts_or_documents, _target, _result)
     stars.add_argument("--strict", action="store_true", help="publish nothing if any row would be quarantined")

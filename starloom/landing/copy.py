@@ -15,7 +15,7 @@ from starloom.runtime.concurrency import for_each
 from starloom.runtime.errors import describe
 from starloom.sources.documents import CopiedSystem, as_documents, collection_for, document_store
 from starloom.sources.extracts import Extracts
-from starloom.sources.store import TableStore
+from starloom.sources.store import Draft, TableStore
 from starloom.sources.systems import ORDERS, PAYROLL, RENTAL, Source, System
 
 log = logging.getLogger(__name__)
@@ -23,6 +23,9 @@ log = logging.getLogger(__name__)
 # Tables that database tools leave behind, in lower case. They hold no business data.
 TOOL_TABLES = {"sysdiagrams"}
 
+# The name of the mark that tells how far a table has been extracted incrementally.
+EXTRACTED_UP_TO = "extracted_up_to/{}"
+
 
 @dataclass(frozen=True)
 class ControlTotal:
@@ -66,30 +69,42 @@ class CopyOutcome:
         return union_all(parts).groupBy("table_name").agg(status, *measured)
 
 
+def copy_each(draft: Draft, tables: Iterable[str], copy: Callable[[str], None]) -> CopyOutcome:
+    """Call ``copy`` for every business table, several at a time. One that fails is logged, and the others go on."""
+    names = [name for name in dict.fromkeys(tables) if name.lower() not in TOOL_TABLES]
+    failed = {}
+
+    def attempt(name: str) -> None:
+        try:
+            copy(name)
+        except Exception as error:
+            failed[name] = describe(error)
+            log.warning("table %s was not copied: %s", name, failed[name])
+
+    for_each(draft.spark, attempt, names)
+    return CopyOutcome(draft.store, [name for name in names if name not in failed], failed)
+
+
 def copy_tables(
     source: Source, store: TableStore, keep_time_of_day: bool = True, also_expected: Iterable[str] = ()
 ) -> CopyOutcome:
-    """Make the store's collections mirror the source's tables, several tables at a time.
+    """Make the store's collections mirror the source's tables.
 
-    A table that fails, such as one in ``also_expected`` that the source lacks, is logged and keeps its earlier
-    documents, while the others go on. A collection whose table is gone is emptied.
+    A table that fails, such as one in ``also_expected`` that the source lacks, keeps its earlier documents. A
+    collection whose table is gone is emptied. An incremental extract starts afresh after this.
     """
-    names = [name for name in dict.fromkeys([*source, *also_expected]) if name.lower() not in TOOL_TABLES]
-    failed = {}
     with store.draft() as draft:
 
         def copy(name: str) -> None:
-            try:
-                documents = as_documents(source[name], keep_time_of_day)
-                draft.replace(collection_for(name, documents), documents)
-            except Exception as error:
-                failed[name] = describe(error)
-                log.warning("table %s was not copied: %s", name, failed[name])
+            documents = as_documents(source[name], keep_time_of_day)
+            draft.replace(collection_for(name, documents), documents)
 
-        for_each(store.spark, copy, names)
-        for name in set(draft.table_names()) - set(names):
-            draft.clear(draft.table(name))
-    return CopyOutcome(store, [name for name in names if name not in failed], failed)
+        outcome = copy_each(draft, [*source, *also_expected], copy)
+        for name in set(draft.table_names()) - set(outcome.failed):
+            draft.marks.pop(EXTRACTED_UP_TO.format(name), None)
+            if name not in outcome.copied:
+                draft.clear(draft.table(name))
+    return outcome
 
 
 def copy_system(
@@ -114,7 +129,8 @@ def _money_total(name: str, table: str, column: str) -> ControlTotal:
     return ControlTotal(name, "decimal(18,2)", lambda terms: total(terms).cast("double"), {table: F.col(column)})
 
 
-def _times_of_day(*columns: str) -> Column:
+def times_of_day(*columns: str) -> Column:
+    """How many of a row's timestamps are set and not at midnight."""
     return sum((F.col(name) != F.col(name).cast("date")).eqNullSafe(True).cast("int") for name in columns)
 
 
@@ -124,8 +140,8 @@ def rental_source_copy(
     """Copy the rental source, keeping times of day, and report each table's outcome and control totals."""
     outcome = copy_system(Extracts(spark, folder), RENTAL, target, also_expected)
     times = {
-        "rental": _times_of_day("rental_date", "return_date"),
-        "payment": _times_of_day("payment_date", "loaded_at"),
+        "rental": times_of_day("rental_date", "return_date"),
+        "payment": times_of_day("payment_date", "loaded_at"),
     }
     controls = [
         _money_total("amount_sum", "payment", "amount"),

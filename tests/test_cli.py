@@ -6,6 +6,7 @@ import pytest
 from starloom.cli.commands import STREAMS
 from starloom.cli.main import main
 from starloom.plans.catalogue import BUILDS, REPORTS
+from starloom.sources.documents import document_store
 from tests.support.extracts import header, line, member, payment, write_file
 
 
@@ -92,10 +93,15 @@ def test_a_delivery_is_applied_once(starloom):
     assert "appliedbefore" in starloom(command)
 
 
-def test_a_live_database_is_extracted(spark, starloom):
+def test_a_live_database_is_extracted(spark, starloom, tmp_path):
     spark.sql("CREATE DATABASE tills")
-    spark.range(2).write.saveAsTable("tills.drawer")
-    assert "|drawer|copied|2|" in starloom("extract --database tills --target TMP/zone")
+    spark.range(2).selectExpr("id", "TIMESTAMP_NTZ '2024-01-05 09:30:00' AS opened").write.saveAsTable("tills.drawer")
+    assert "|drawer|copied|2|" in starloom("extract --database tills --target TMP/zone --cut-to-day")
+    assert document_store(spark, f"{tmp_path}/zone", "tills").snapshot().read_all()["drawer"].first().opened.hour == 0
+
+    increment = "extract --database tills --target TMP/zone --new-by opened"
+    assert "|drawer|2|2024-01-0509:30:00|" in starloom(increment)
+    assert "|drawer|0|2024-01-0509:30:00|" in starloom(increment)
 
 
 @pytest.mark.parametrize("command", ["export", "extract"])

@@ -39,7 +39,7 @@ from starloom.stars import checks
 from starloom.stars import load as stars
 from starloom.streaming import orders, rentals
 from starloom.streaming.feeds import Inbox
-from starloom.warehouse import loads
+from starloom.warehouse import loads, relink
 
 STREAMS = {
     "store-revenue": lambda inbox, store, extracts: rentals.stream_store_revenue(inbox, store, extracts.rental),
@@ -126,6 +126,12 @@ def load_warehouse(spark: SparkSession, args: Namespace) -> None:
     _show(warehouse.read(loads.LOAD_REPORT).orderBy("source_system", "table_name"), args)
 
 
+def relink_payroll(spark: SparkSession, args: Namespace) -> None:
+    """Repair the payroll facts' keys after a reload of the employees, quarantining the rows of those who are gone."""
+    links = relink.payroll_links(relink.relink_payroll(TableStore(spark, args.target)))
+    _show(links.groupBy("fact", "status").count().orderBy("fact", "status"), args)
+
+
 def refresh_marts(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the sales and the finance mart from the warehouse, loading that first if given a source."""
     store = TableStore(spark, args.target)

@@ -54,4 +54,5 @@ def period_fact(periods: DataFrame, employees: DataFrame, departments: DataFrame
     rows = with_key(periods, "emp_no", employees, how="inner", origin=periods)
     if "dept_no" in periods.columns:
         rows = lookup_code(rows, "dept_no", _keys_by_code(departments, "source_department_id"), "inner")
-    return rows.withColumns({"valid_from_key": date_key("from_date"), "valid_to_key": date_key("to_date")})
+    days = {"valid_from_key": date_key("from_date"), "valid_to_key": date_key("to_date")}
+    return rows.withColumns(days).withColumnRenamed("emp_no", "source_emp_no")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.columns import total
 from starloom.operators.frames import literal_rows, union_all, union_labelled
 from starloom.operators.lookups import key_usage
+from starloom.runtime.errors import LoadRefused
 from starloom.sources.extracts import Extracts
 from starloom.sources.store import Snapshot, TableStore
 from starloom.sources.systems import SYSTEMS
@@ -32,6 +33,13 @@ def foreign_keys(table: Table) -> dict[str, Table]:
     return {column: parents[column] for column in table.columns if column in parents}
 
 
+def require_sound_keys(warehouse: Snapshot, rows: DataFrame, *dimensions: Table) -> None:
+    """Refuse to go on unless each of the rows' keys into these dimensions is null or names exactly one member."""
+    usage = key_usage(rows, {dimension.key: warehouse.read(dimension) for dimension in dimensions})
+    if fault := usage.where("key IS NOT NULL AND rows > 0 AND members <> 1").first():
+        raise LoadRefused(f"{fault.key_column} {fault.key} of {fault.rows} rows names {fault.members} members")
+
+
 def key_integrity(warehouse: Snapshot) -> DataFrame:
     """For each foreign key: the rows where it is null, names no member or names several, and the members in use."""
     stored = {table: warehouse.read(table) for table in ALL_TABLES}

@@ -15,7 +15,9 @@ def _fact(name: str, columns: str) -> Table:
 
 
 def _period_fact(name: str, value: str) -> Table:
-    return _fact(name, f"employee_key bigint NOT NULL, {value}, valid_from_key int, valid_to_key int")
+    """A fact of the payroll. It keeps the source's employee number, so that its key can always be found again."""
+    employee = "employee_key bigint NOT NULL, source_emp_no bigint NOT NULL"
+    return _fact(name, f"{employee}, {value}, valid_from_key int, valid_to_key int")
 
 
 DIM_DATE = Table(

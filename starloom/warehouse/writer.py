@@ -33,6 +33,10 @@ class Load:
         self.number = draft.marks["load_no"] = draft.marks.get("load_no", 0) + 1
         self.rows_loaded: dict[tuple[Table, System], int] = {}
 
+    def stored(self, table: Table, system: System) -> DataFrame:
+        """The system's rows of a table, as this load has left them so far."""
+        return self.draft.read(table, self._slices(table, system))
+
     def keyed(self, dimension: Table, system: System, members: DataFrame, member_id: str = "id") -> DataFrame:
         """The members with the dimension's key, the stored one or else the next by id, and their ``source_id``."""
         members = members.withColumnRenamed(member_id, "source_id")
@@ -72,7 +76,7 @@ class Load:
         return [name for name in self.draft.slices(table) if name.startswith(f"{system.label}/")]
 
     def _stored_keys(self, dimension: Table, system: System) -> DataFrame:
-        return self.draft.read(dimension, self._slices(dimension, system)).select("source_id", dimension.key)
+        return self.stored(dimension, system).select("source_id", dimension.key)
 
 
 @contextmanager

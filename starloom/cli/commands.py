@@ -34,12 +34,12 @@ from starloom.sources.live import CatalogDatabase, JdbcDatabase
 from starloom.sources.queries import querying
 from starloom.sources.serving import catalog_sink, export_tables, jdbc_sink
 from starloom.sources.store import TableStore
-from starloom.sources.systems import RENTAL, SYSTEMS, Source, System
+from starloom.sources.systems import ORDERS, RENTAL, SYSTEMS, Source, System
 from starloom.stars import checks
 from starloom.stars import load as stars
 from starloom.streaming import orders, rentals
 from starloom.streaming.feeds import Inbox
-from starloom.warehouse import loads, relink
+from starloom.warehouse import loads, placeholders, relink
 
 STREAMS = {
     "store-revenue": lambda inbox, store, extracts: rentals.stream_store_revenue(inbox, store, extracts.rental),
@@ -126,6 +126,13 @@ def load_warehouse(spark: SparkSession, args: Namespace) -> None:
     _show(warehouse.read(loads.LOAD_REPORT).orderBy("source_system", "table_name"), args)
 
 
+def load_orders(spark: SparkSession, args: Namespace) -> None:
+    """Load the sales ahead of their master data, with placeholders for members, or the master data after them."""
+    load = placeholders.load_sales_first if args.part == "sales" else placeholders.load_master_data
+    warehouse = load(TableStore(spark, args.target), _sources(spark, args, [ORDERS])[ORDERS])
+    _show(placeholders.member_states(warehouse).groupBy("dimension", "state").count().sort("dimension", "state"), args)
+
+
 def relink_payroll(spark: SparkSession, args: Namespace) -> None:
     """Repair the payroll facts' keys after a reload of the employees, quarantining the rows of those who are gone."""
     links = relink.payroll_links(relink.relink_payroll(TableStore(spark, args.target)))

@@ -71,6 +71,8 @@ def _add_loading_commands(add: AddCommand) -> None:
     stars.add_argument("--strict", action="store_true", help="publish nothing if any row would be quarantined")
 
     add(commands.load_warehouse, _extracts_or_documents, _target, _result).add_argument("systems", nargs="+", **_SYSTEM)
+    parts = ("sales", "master-data")
+    add(commands.load_orders, _extracts_or_documents, _target, _result).add_argument("part", choices=parts)
     add(commands.relink_payroll, _target, _result)
 
     marts = add(commands.refresh_marts, _target, _result)

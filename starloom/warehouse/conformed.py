@@ -15,6 +15,8 @@ from starloom.sources.table import Table
 from starloom.warehouse import dimensions, tables
 from starloom.warehouse.writer import Load, loading, with_attributes
 
+_BOOKKEEPING = ("load_no", "member_state")
+
 
 def _resolve(rows: DataFrame, warehouse: Snapshot, parent: Table, **attributes: str) -> DataFrame:
     """Put the named attributes of the parent dimension in the place of its key."""
@@ -56,7 +58,7 @@ def dim_customer_conformed(spark: SparkSession, folder: str, target: str | None
             lambda: dimensions.load_shop_customers(load, shop, dimensions.load_addresses(load, shop)),
             lambda: dimensions.load_companies(load, extracts.orders),
         )
-    customers = load.draft.read(tables.DIM_CUSTOMER).drop("load_no")
+    customers = load.draft.read(tables.DIM_CUSTOMER).drop(*_BOOKKEEPING)
     return _resolve(customers, load.draft, tables.DIM_ADDRESS, address_id="source_id")
 
 
@@ -78,7 +80,7 @@ def dim_employee_conformed(spark: SparkSession, folder: str, target: str | None
     """
     with loading(TableStore(spark, target)) as load:
         load_all_employees(load, Extracts(spark, folder))
-    employees = load.draft.read(tables.DIM_EMPLOYEE).drop("source_id", "manager_key", "valid_to_key", "load_no")
+    employees = load.draft.read(tables.DIM_EMPLOYEE).drop("source_id", "manager_key", "valid_to_key", *_BOOKKEEPING)
     employees = _resolve(employees, load.draft, tables.DIM_ADDRESS, address_id="source_id")
     return _resolve(employees, load.draft, tables.DIM_STORE_DEPT, store_id="source_id")
 
@@ -93,6 +95,6 @@ def dim_product_conformed(spark: SparkSession, folder: str, target: str | None =
             lambda: dimensions.load_catalogue(load, extracts.orders),
         )
     stored = load.draft
-    products = stored.read(tables.DIM_PRODUCT).drop("source_id", "load_no")
+    products = stored.read(tables.DIM_PRODUCT).drop("source_id", *_BOOKKEEPING)
     products = _resolve(products, stored, tables.DIM_CATEGORY, category_id="source_id", category_name="category_name")
     return _resolve(products, stored, tables.DIM_SUPPLIER, supplier_id="source_id", supplier_name="company_name")

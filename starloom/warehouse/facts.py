@@ -18,9 +18,9 @@ from starloom.warehouse.writer import with_key
 
 
 def _keys_by_code(dimension: DataFrame, code: str) -> DataFrame:
-    """For each folded ``code``, the key of the member with the lowest source id that has it."""
+    """For each folded ``code``, the key of the member with the lowest source id that has it, or with none."""
     key = dimension.columns[0]
-    return dimension.groupBy(folded(code).alias("code")).agg(F.min_by(key, "source_id").alias(key))
+    return dimension.groupBy(folded(code).alias("code")).agg(F.min_by(key, F.struct("source_id")).alias(key))
 
 
 def rental_fact(shop: Source, customers: DataFrame, staff: DataFrame, stores: DataFrame, films: DataFrame) -> DataFrame:

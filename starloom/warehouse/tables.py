@@ -4,9 +4,13 @@ from starloom.sources.systems import ORDERS, PAYROLL, RENTAL
 from starloom.sources.table import Table
 
 
-def _dimension(member: str, attributes: str) -> Table:
-    """A shared dimension. System and id identify a member; ``load_no`` tells which load wrote its row."""
-    identity = f"{member}_key bigint NOT NULL, source_system string NOT NULL, source_id bigint NOT NULL"
+def _dimension(member: str, attributes: str, source_id: str = "bigint NOT NULL") -> Table:
+    """A shared dimension. System and id identify a member; ``load_no`` tells which load wrote its row.
+
+    Those that sales refer to have a ``member_state``, which is set where sales were loaded ahead of their members.
+    A customer who is so far known only by the code on an order has no id yet.
+    """
+    identity = f"{member}_key bigint NOT NULL, source_system string NOT NULL, source_id {source_id}"
     return Table(f"dim_{member}", f"{identity}, {attributes}, load_no int NOT NULL")
 
 
@@ -35,19 +39,20 @@ DIM_EMPLOYEE = _dimension(
     "employee",
     """source_employee_id string, first_name string, last_name string, title string, gender string, birth_date date,
     hire_date date, email string, phone string, address_key bigint, store_dept_key bigint, manager_key bigint,
-    valid_from_key int, valid_to_key int, is_current int""",
+    valid_from_key int, valid_to_key int, is_current int, member_state string""",
 )
 DIM_CUSTOMER = _dimension(
     "customer",
     """source_customer_id string, customer_type string, company_name string, first_name string, last_name string,
     contact_name string, contact_title string, address_key bigint, email string, phone string, is_active int,
-    is_current int""",
+    is_current int, member_state string""",
+    source_id="bigint",
 )
 DIM_PRODUCT = _dimension(
     "product",
     """source_product_id string, product_type string, film_title string, film_description string, release_year int,
     rating string, product_name string, category_key bigint, supplier_key bigint, unit_price decimal(18,4),
-    discontinued int""",
+    discontinued int, member_state string""",
 )
 DIM_CATEGORY = _dimension("category", "category_name string, description string")
 DIM_SUPPLIER = _dimension(

@@ -48,14 +48,18 @@ class Load:
     def newcomers(self, dimension: Table, system: System, members: DataFrame, member_id: str = "id") -> DataFrame:
         """Like :meth:`keyed`, for only the members that the dimension lacks."""
         members = members.withColumnRenamed(member_id, "source_id")
+        if self._slices(dimension, system):
+            members = members.join(self._stored_keys(dimension, system), "source_id", "left_anti")
+        return with_sequence(members, dimension.key, ["source_id"], first=self.next_key(dimension, system))
+
+    def next_key(self, dimension: Table, system: System) -> int:
+        """The lowest of the system's keys from which on none was ever given out."""
         mark = f"next_key/{dimension.name}/{system.label}"
         next_key = self.draft.marks.get(mark, system.first_key)
         if self._slices(dimension, system):
-            stored = self._stored_keys(dimension, system)
-            members = members.join(stored, "source_id", "left_anti")
-            (highest,) = stored.agg(F.max(dimension.key)).first()
+            (highest,) = self.stored(dimension, system).agg(F.max(dimension.key)).first()
             next_key = self.draft.marks[mark] = max(next_key, (highest or 0) + 1)
-        return with_sequence(members, dimension.key, ["source_id"], first=next_key)
+        return next_key
 
     def replace(self, table: Table, system: System, rows: DataFrame) -> DataFrame:
         """Replace the system's rows, also by none, and return them as stored."""

@@ -13,7 +13,7 @@ from starloom.incremental.orders import update_current_orders
 from starloom.incremental.rentals import update_rental_fact
 from starloom.incremental.sales import update_sales_mart
 from starloom.landing import copy, fields, verification
-from starloom.marts import audits, finance, refresh
+from starloom.marts import audits, finance, refresh, stock
 from starloom.marts.sales import sales_mart_amount_discount, sales_mart_fraction_discount
 from starloom.models import forecast, rental_length, segments
 from starloom.plans.end_to_end import warehouse_end_to_end_run
@@ -53,6 +53,7 @@ REPORTS = _by_name(
     sales.top_products_per_category,
     sales.approx_order_value_percentiles,
     customers.customer_revenue_all_sources,
+    customers.customer_cohort_retention,
     customers.approx_active_customers,
     workforce.payroll_by_department,
     workforce.department_headcount_monthly,
@@ -117,6 +118,7 @@ BUILDS = _by_name(
     finance.finance_mart_calendar,
     refresh.mart_refresh_with_preview,
     refresh.gross_mart_refresh,
+    stock.store_stock_daily_snapshot,
     update_current_orders,
     update_sales_mart,
     update_rental_fact,

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import year_and_month
+from starloom.functions.dates import month_number, year_and_month, year_and_month_of_number
 from starloom.functions.money import cents, line_revenue
 from starloom.functions.sketches import distinct_sketch, merge_lane
 from starloom.operators.frames import union_labelled
 from starloom.operators.lookups import keep_known
 from starloom.sources.extracts import Extracts
-from starloom.sources.systems import ORDERS, RENTAL
+from starloom.sources.systems import ORDERS, RENTAL, Source
 from starloom.sources.views import code_owners, current_orders, lookup_code, paid_per_rental
 
 
@@ -26,6 +26,17 @@ def _lifetime(customers: DataFrame, transactions: DataFrame, time: str) -> DataF
     return everyone.withColumns({"transactions": F.zeroifnull("transactions"), "revenue": cents("revenue")})
 
 
+def _placed_orders(orders: Source) -> DataFrame:
+    """The current orders that have lines and a known ``customer_id``, each with its ``amount``."""
+    return (
+        orders["order_detail"]
+        .groupBy("order_id")
+        .agg(F.sum(line_revenue()).alias("amount"))
+        .join(current_orders(orders["order_header"]), "order_id")
+        .transform(lookup_code, "customer_code", code_owners(orders["customer"], "customer_id"), "inner")
+    )
+
+
 def customer_revenue_all_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Every customer's number of rentals or orders, their revenue, and the first and last day of activity.
 
@@ -35,20 +46,47 @@ def customer_revenue_all_sources(spark: SparkSession, folder: str) -> DataFrame:
     extracts = Extracts(spark, folder)
     shop, orders = extracts.rental, extracts.orders
     rentals = shop["rental"].join(paid_per_rental(shop["payment"]), "rental_id", "left")
-    placed = (
-        orders["order_detail"]
-        .groupBy("order_id")
-        .agg(F.sum(line_revenue()).alias("amount"))
-        .join(current_orders(orders["order_header"]), "order_id")
-        .transform(lookup_code, "customer_code", code_owners(orders["customer"], "customer_id"), "inner")
-    )
     lifetimes = {
         RENTAL.label: _lifetime(shop["customer"], rentals, "rental_date"),
-        ORDERS.label: _lifetime(orders["customer"], placed, "order_date"),
+        ORDERS.label: _lifetime(orders["customer"], _placed_orders(orders), "order_date"),
     }
     return union_labelled("source_system", lifetimes)
 
 
+def _active_months(transactions: DataFrame, time: str) -> DataFrame:
+    month = month_number(F.year(time), F.month(time)).alias("month_no")
+    return transactions.where(F.isnotnull(time)).groupBy("customer_id", month).agg(F.count("*").alias("transactions"))
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of each month's new customers come back in each later month, for the shop and the order system.
+
+    A customer belongs to the month of their first dated rental or order. Transactions are counted by customer and
+    month first, so even the walk-in customer brings only one row per month to the windows.
+    """
+    extracts = Extracts(spark, folder)
+    shop = extracts.rental
+    activity = {
+        RENTAL.label: _active_months(shop["rental"], "rental_date").join(
+            shop["customer"].selectExpr("id AS customer_id"), "customer_id"
+        ),
+        ORDERS.label: _active_months(_placed_orders(extracts.orders), "order_date"),
+    }
+    customer, cohort = (Window.partitionBy("source_system", key) for key in ("customer_id", "cohort_month"))
+    return (
+        union_labelled("source_system", activity)
+        .withColumn("first_month", F.min("month_no").over(customer))
+        .groupBy(
+            "source_system",
+            F.make_date(*year_and_month_of_number("first_month"), F.lit(1)).alias("cohort_month"),
+            (F.col("month_no") - F.col("first_month")).alias("months_since"),
+        )
+        .agg(F.sum("transactions").alias("transactions"), F.count("*").alias("active_customers"))
+        .withColumn("cohort_size", F.max("active_customers").over(cohort))
+        .withColumn("retention", F.col("active_customers") / F.col("cohort_size"))
+    )
+
+
 def approx_active_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Rentals and estimated distinct renting customers per month, per year and overall.
 

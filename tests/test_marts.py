@@ -1,3 +1,5 @@
+from datetime import date
+
 import pytest
 
 from starloom.functions.money import Discount
@@ -5,6 +7,7 @@ from starloom.marts.audits import finance_mart_fanout_audit
 from starloom.marts.finance import finance_mart_from_extracts
 from starloom.marts.refresh import refresh_marts
 from starloom.marts.sales import sales_mart_from_extracts
+from starloom.marts.stock import STORE_STOCK, store_stock_daily_snapshot
 from starloom.marts.tables import FINANCE_MONTHLY, SALES_MONTHLY, SURROGATE_KEYS, finance_table, sales_table
 from starloom.reports.dashboards import publish_dashboards
 from starloom.runtime.errors import NotFound
@@ -13,7 +16,7 @@ from starloom.sources.store import TableStore
 from starloom.sources.systems import ORDERS, SYSTEMS
 from starloom.warehouse.loads import load_extracts
 from tests.support.compare import assert_rows, bag
-from tests.support.extracts import header, line, member, money, period
+from tests.support.extracts import at, header, line, member, money, period
 from tests.support.work import rows_handled
 
 
@@ -114,3 +117,22 @@ def test_the_dashboards_read_discounts_as_the_marts_do(spark, awkward, warehouse
 def test_a_refresh_refuses_a_folder_without_a_warehouse(store):
     with pytest.raises(NotFound, match="fact_sales"):
         refresh_marts(store, Discount.FRACTION)
+
+
+def test_the_stock_snapshot_counts_a_copy_once_and_replaces_only_its_days(spark, extracts, store):
+    def snapshot(first: int, last: int, *loans: tuple):
+        folder = extracts(
+            shop_master=[member("store", 1)],
+            film=[{"film_id": 1, "rental_duration": 2}],
+            inventory=[{"inventory_id": 1, "film_id": 1, "store_id": 1}],
+            rental=[
+                {"rental_id": number, "inventory_id": 1, "rental_date": at(began), "return_date": at(ended)}
+                for number, (began, ended) in enumerate(loans)
+            ],
+        )
+        store_stock_daily_snapshot(spark, folder, store.root, date(2024, 3, first), date(2024, 3, last))
+        return [row[3:] for row in sorted(bag(store.read(STORE_STOCK)).elements())]
+
+    days = snapshot(1, 4, ("2024-02-28", "2024-03-03"), ("2024-03-02 23:00", None), ("2024-03-02", "2024-03-01"))
+    assert days == [(0, 0, 1, 0), (1, 0, 1, 1), (0, 1, 1, 0), (0, 0, 1, 0)]
+    assert snapshot(2, 3) == [days[0], (0, 0, 0, 0), (0, 0, 0, 0), days[3]]

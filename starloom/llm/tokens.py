@@ -39,6 +39,9 @@ class Encoder:
         vocabulary = tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        # An added token ends the text before it, so the white space there stays together.
+        added = [token.content.encode()[0] for token in tokenizer.get_added_tokens_decoder().values()]
+        self._begins_word = _IS_NO_SPACE & ~np.isin(np.arange(256), added)
         self._known: dict[bytes, bytes] = {}
 
     def _learn(self, parts: list[bytes]) -> None:
@@ -58,7 +61,7 @@ class Encoder:
         data, bounds = bytes_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero(_IS_SPACE[data[:-1]])
-        is_cut[spaces] = _IS_NO_SPACE[data[spaces + 1]]
+        is_cut[spaces] = self._begins_word[data[spaces + 1]]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
 

@@ -49,7 +49,7 @@ def test_scores_agree_with_the_textbook(odd_docs, odd_rows, order, head_rows):
         return doc.doc_id, len(seen), sum(count > 0 for count in seen), base, textbook.score(doc.text)
 
     def in_order(rows) -> list:
-        return [value for row in sorted(rows, key=lambda row: str(row[:3])) for value in row]
+        return [value or 0 for row in sorted(rows, key=lambda row: str(row[:3])) for value in row]
 
     model = train_language_model(odd_docs.where("doc_id % 3 = 0"), order, head_rows)
     assert (model.train_tokens, model.vocabulary) == (counts.total(), len(counts))

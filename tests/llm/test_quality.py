@@ -45,7 +45,7 @@ def test_estimates_are_per_group_and_resist_a_cluster_of_outliers(spark):
     planted = random.normal([2, -2], 0.1, (1000, 2))
     points = np.vstack([whitened @ shape, planted, 100 + 5 * whitened])
     groups = ["dirty"] * 5000 + [None] * 4000
-    rows = spark.createDataFrame(pa.table({"id": np.arange(9000), "kind": groups, "a": points[:, 0], "b": points[:, 1]}))
+    rows = spark.createDataFrame(pa.table([np.arange(9000), groups, *points.T], ["id", "kind", "a", "b"]))
     features = [Feature(F.col(name), floor=0.01) for name in "ab"]
     distances = with_robust_distance(rows, ["kind"], features, F.lit(True)).toPandas().sort_values("id").distance.values
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
@@ -16,37 +15,25 @@ from starloom.runtime.sizes import estimated_bytes
 # Ranges are not made smaller than this, and an input that Spark knows to be this small is not even measured.
 MIN_ROWS_PER_RANGE = 25_000
 UNMEASURED_BYTES = 2**20
+_SAMPLES_PER_RANGE = 50
 
 # ``monotonically_increasing_id`` starts each partition's rows this far after those of the partition before.
 _IDS_PER_PARTITION = 2**33
 
 
-@dataclass
-class _Range:
-    start: float
-    size: int
+def _cuts(rows: DataFrame, position: str) -> list[float]:
+    """Where to cut the rows into ranges of about equal size, at most one per shuffle partition.
 
-
-def _ranges(rows: DataFrame, position: str) -> list[_Range]:
-    """Consecutive ranges of about equal size, at most one per shuffle partition. Only the positions are shuffled.
-
-    They are compared as doubles, as ``Bucketizer`` will, so ids that differ only beyond that stay together.
+    Cuts affect only the balance, so a sample will do. Positions are compared as doubles, as ``Bucketizer`` will, so
+    ids that differ only beyond that stay together.
     """
-    if estimated_bytes(rows) <= UNMEASURED_BYTES:
+    size = rows.count() if estimated_bytes(rows) > UNMEASURED_BYTES else 0
+    ranges = min(shuffle_width(rows.sparkSession), size // MIN_ROWS_PER_RANGE)
+    if ranges < 2:
         return []
-    partitions = (
-        rows.select(F.col(position).cast("double").alias("position"))
-        .repartitionByRange(shuffle_width(rows.sparkSession), "position")
-        .groupBy(F.spark_partition_id())
-        .agg(F.min("position").alias("start"), F.count("*").alias("size"))
-    )
-    ranges: list[_Range] = []
-    for start, size in sorted(partitions.select("start", "size").collect()):
-        if ranges and ranges[-1].size < MIN_ROWS_PER_RANGE:
-            ranges[-1].size += size
-        else:
-            ranges.append(_Range(start, size))
-    return ranges
+    sample = rows.select(F.col(position).cast("double")).sample(ranges * _SAMPLES_PER_RANGE / size, seed=0)
+    drawn = sorted(value for (value,) in sample.collect())
+    return sorted({drawn[len(drawn) * number // ranges] for number in range(1, ranges)})
 
 
 def with_sequence(rows: DataFrame, key: str, order_by: list[str], first: int = 1) -> DataFrame:
@@ -56,16 +43,16 @@ def with_sequence(rows: DataFrame, key: str, order_by: list[str], first: int = 1
     each range is sorted and numbered by one task, starting after the rows of the ranges before it. The cuts and
     offsets are constants in the plan, so a task or stage that is run again hands out the same keys.
 
-    ``rows`` is evaluated up to three times, twice for that one column only; materialize it if it is costly.
+    ``rows`` is counted, and evaluated twice more for that one column; materialize it if it is costly.
     """
-    ranges = _ranges(rows, order_by[0])
-    if len(ranges) > 1:
-        cuts = [-math.inf, *(later.start for later in ranges[1:]), math.inf]
-        ranged = Bucketizer(splits=cuts, inputCol=order_by[0], outputCol="_range").transform(rows)
+    if cuts := _cuts(rows, order_by[0]):
+        splits = [-math.inf, *cuts, math.inf]
+        ranged = Bucketizer(splits=splits, inputCol=order_by[0], outputCol="_range").transform(rows)
+        sizes = dict(ranged.groupBy("_range").count().collect())
     else:
-        ranged = rows.withColumn("_range", F.lit(0))
+        ranged, sizes = rows.withColumn("_range", F.lit(0)), {}
 
-    first_keys = accumulate((earlier.size for earlier in ranges[:-1]), initial=first)
+    first_keys = accumulate((sizes.get(index, 0) for index in range(len(cuts))), initial=first)
     offsets = [first_key - index * _IDS_PER_PARTITION for index, first_key in enumerate(first_keys)]
     own_range = F.col("_range").cast("int")
     # As one text, thousands of offsets reach the JVM in a single call.

@@ -31,6 +31,7 @@ ETL_RUNS = Table(
     """run_id bigint, job_name string, started_at timestamp_ntz, status string, duration_seconds int,
     records_processed bigint, records_rejected bigint, notes string, error_text string""",
 )
+_OPENED, _CLOSED = "etl_runs/{:012d}-1-opened.json", "etl_runs/{:012d}-2-closed.json"
 
 
 def utc_now() -> datetime:
@@ -76,7 +77,7 @@ class RunLog:
         """
         latest = self.latest()
         run, clock = Run(latest["run_id"] + 1 if latest else 1, job_name, utc_now()), time.monotonic()
-        self._record(run, "1-opened")
+        self._record(run, _OPENED)
         try:
             yield run
         except BaseException as error:
@@ -85,12 +86,13 @@ class RunLog:
         finally:
             run.status = SUCCESS if run.status == RUNNING else run.status
             run.duration_seconds = int(time.monotonic() - clock)
-            self._record(run, "2-closed")
+            self._record(run, _CLOSED)
 
     def latest(self) -> dict | None:
         """The stored record of the run that was opened last."""
-        name = self.files.last_name(f"{ETL_RUNS.name}/*.json")
-        return json.loads(self.files.read_text(f"{ETL_RUNS.name}/{name}")) if name else None
+        run_id = self.files.last_number(_OPENED)
+        record = _CLOSED if self.files.exists(_CLOSED.format(run_id)) else _OPENED
+        return json.loads(self.files.read_text(record.format(run_id))) if run_id else None
 
     def latest_row(self) -> DataFrame:
         """:meth:`latest` as a frame."""
@@ -105,6 +107,6 @@ class RunLog:
         closed_or_else_opened = F.max_by(F.struct(*ETL_RUNS.columns), F.col("status") != RUNNING)
         return records.groupBy("run_id").agg(closed_or_else_opened.alias("record")).select("record.*")
 
-    def _record(self, run: Run, step: str) -> None:
-        self.files.create_text(f"{ETL_RUNS.name}/{run.run_id:012d}-{step}.json", json.dumps(asdict(run), default=str))
+    def _record(self, run: Run, record: str) -> None:
+        self.files.create_text(record.format(run.run_id), json.dumps(asdict(run), default=str))
         log.info("run %d of %s: %s", run.run_id, run.job_name, run.notes or run.status)

@@ -31,10 +31,18 @@ class Files:
         """The base names that match a glob pattern, in ascending order."""
         return [status.getPath().getName() for status in self._system.globStatus(self._path(pattern)) or []]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest base name that matches a glob pattern, without fetching the others."""
-        matches = self._system.globStatus(self._path(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def last_number(self, template: str) -> int:
+        """The highest of the numbers from 1, without gaps, for which the template names a file; 0 if none does.
+
+        It is found by doubling and halving, so a folder with years of such files is never listed.
+        """
+        present, absent = 0, 1
+        while self.exists(template.format(absent)):
+            present, absent = absent, 2 * absent
+        while absent - present > 1:
+            middle = (present + absent) // 2
+            present, absent = (middle, absent) if self.exists(template.format(middle)) else (present, middle)
+        return present
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._path(name))

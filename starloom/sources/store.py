@@ -35,7 +35,7 @@ APPENDS_BEFORE_GATHERING = 100
 
 _WHOLE = "all"
 _APPENDED = "appended/"
-_LISTINGS = "_listings"
+_LISTING = "_listings/{:012d}.json"
 _WRITE_PATTERN = "[0-9a-f]" * 32
 
 
@@ -48,9 +48,8 @@ class Snapshot:
     def __init__(self, store: TableStore):
         self.spark = store.spark
         self.store = store
-        name = store.files.last_name(f"{_LISTINGS}/*.json")
-        listing = json.loads(store.files.read_text(f"{_LISTINGS}/{name}")) if name else {}
-        self.version: int = listing.get("version", 0)
+        self.version = store.files.last_number(_LISTING)
+        listing = json.loads(store.files.read_text(_LISTING.format(self.version))) if self.version else {}
         self.marks: dict[str, Any] = listing.get("marks", {})
         self._tables: dict[str, dict] = listing.get("tables", {})
 
@@ -159,7 +158,7 @@ class Draft(Snapshot):
     def _publish(self) -> None:
         listing = {"version": self.version + 1, "marks": self.marks, "tables": self._tables}
         try:
-            self.store.files.create_text(f"{_LISTINGS}/{self.version + 1:012d}.json", json.dumps(listing))
+            self.store.files.create_text(_LISTING.format(self.version + 1), json.dumps(listing))
         except FileExistsError as error:
             raise ConcurrentChange(f"another job published to {self.store.root} in the meantime") from error
 

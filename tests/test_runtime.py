@@ -5,6 +5,7 @@ from urllib.parse import urlparse
 import pytest
 
 from starloom.runtime.concurrency import for_each, together
+from starloom.runtime.files import Files
 from starloom.runtime.scratch import materialize, scratch_folder, spooled
 from starloom.runtime.session import apply_defaults
 
@@ -33,6 +34,13 @@ def test_a_spooled_copy_removes_its_own_folder_and_no_other(spark):
     assert not folder.exists() and kept.count() == 3
 
 
+def test_the_last_of_numbered_files_is_found(spark, tmp_path):
+    files = Files(spark, str(tmp_path))
+    for count in range(10):
+        assert files.last_number("{}.txt") == count
+        files.create_text(f"{count + 1}.txt", "")
+
+
 def test_defaults_leave_the_callers_settings_alone(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1g")

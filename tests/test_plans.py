@@ -1,17 +1,17 @@
 """Properties of the physical plans that decide whether a job still works on a thousand times the data."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starloom.operators.lookups import narrow_to
 from starloom.operators.skew import salted_join
-from starloom.plans.catalogue import REPORTS
+from starloom.plans.catalogue import BUILDS, REPORTS
 from starloom.reports.rental import actor_film_counts
 from starloom.reports.sales import top_products_per_category
 from starloom.sources.extracts import Extracts
+from tests.support.awkward import awkward_tables
 
 UNSCALABLE_STEP = re.compile(
     r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|windowspecdefinition\((specifiedwindowframe|\S+ (ASC|DESC) )"
@@ -19,9 +19,7 @@ UNSCALABLE_STEP = re.compile(
 
 
 def _plan(frame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        frame.explain("formatted")
-    return text.getvalue()
+    return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
 @pytest.mark.parametrize("name", REPORTS)
@@ -29,6 +27,31 @@ def test_reports_use_no_cross_join_no_python_and_no_window_over_all_rows(spark,
     assert not UNSCALABLE_STEP.search(_plan(REPORTS[name](spark, empty)))
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "star_schema_load",
+        "dashboard_measures",
+        "store_stock_daily_snapshot",
+        "update_current_orders",
+        "update_rental_fact",
+        "update_sales_mart",
+    ],
+)
+def test_loads_and_merges_write_nothing_through_an_unscalable_step(spark, extracts, store, monkeypatch, name):
+    tables, plans, start_writing = awkward_tables(seed=1), [], DataFrameWriter.__init__
+    if name.startswith("update_"):
+        BUILDS[name](spark, extracts(**{table: rows[::2] for table, rows in tables.items()}), store.root)
+
+    def note_plan(writer, frame):
+        plans.append(_plan(frame))
+        start_writing(writer, frame)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_plan)
+    BUILDS[name](spark, extracts(**tables), store.root)
+    assert plans and not any(map(UNSCALABLE_STEP.search, plans))
+
+
 @pytest.mark.parametrize(
     "statement",
     [

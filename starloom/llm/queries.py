@@ -85,16 +85,15 @@ def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     return nearest_neighbours(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
 
 
-def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The place of each piece of these documents in the training sequences, with a checksum of its ids."""
+def checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token pieces of these documents, each with a checksum of its ids."""
     tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = packing.token_pieces(docs, tokenizer, END_ID, SEQUENCE_TOKENS)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return packing.token_pieces(docs, tokenizer, END_ID, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def sequence_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All documents, packed into sequences of 1024 tokens."""
-    return packed_pieces(read_table(spark, sf_dir, "documents"))
+    """The place of every piece of every document in sequences of 1024 tokens."""
+    return packing.pack(checked_pieces(read_table(spark, sf_dir, "documents")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def likelihood_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

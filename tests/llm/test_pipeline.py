@@ -51,4 +51,4 @@ def test_every_stage_takes_effect_and_copes_with_odd_rows(spark, odd_rows, folde
 def test_an_empty_corpus_stays_empty(spark, folder):
     packed = corpus_pipeline.run(spark, folder([], []))
     assert packed.collect() == []
-    assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    assert packed.columns == ["doc_id", "piece", "start", "length", "ids", "ids_crc32", "sequence_id", "offset"]

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import mixing, queries, secrets, simhash, toxicity
+from starloom.llm import mixing, packing, queries, secrets, simhash, toxicity
 from starloom.runtime.scratch import materialize
 
 
@@ -37,8 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every piece in the sequences. A document that the mix repeats is packed each time."""
-    return queries.packed_pieces(docs)
+    """Every piece with its token ids and its place, ready for ``packing.assemble``. Repeats are packed each time."""
+    return packing.pack(queries.checked_pieces(docs), queries.SEQUENCE_TOKENS)
 
 
 STAGES = [

@@ -18,7 +18,7 @@ from pyspark.sql.types import TimestampType
 
 from starloom.functions.columns import total
 from starloom.landing.copy import EXTRACTED_UP_TO, CopyOutcome, copy_each, times_of_day
-from starloom.operators.frames import literal_rows, write_counted
+from starloom.operators.frames import literal_rows, union_labelled, write_counted
 from starloom.sources.documents import as_documents, collection_for
 from starloom.sources.store import Draft, TableStore
 from starloom.sources.systems import Source

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import DateType, IntegralType
 
 from starloom.functions.columns import quoted
 
+log = logging.getLogger(__name__)
+
 
 class _BaseTables(Mapping):
     """A source that lists its base tables, leaving out views, and reads each of them whole."""
@@ -46,7 +49,7 @@ class JdbcDatabase(_BaseTables):
     """One schema of a database that has the standard ``INFORMATION_SCHEMA``.
 
     ``options`` are Spark's JDBC options: the URL, credentials and so on. A table is read over up to
-    ``connections`` connections, each taking a range of its first integer column, which is usually the key.
+    ``connections`` connections, each taking a range of its first integer or date column that varies.
     ``split_columns`` names a better column for tables where that one is lopsided.
     """
 
@@ -80,14 +83,13 @@ class JdbcDatabase(_BaseTables):
     def __getitem__(self, name: str) -> DataFrame:
         table = f"{self._identifier(self.schema)}.{self._identifier(name)}"
         whole = self._load(table)
-        integers = (field.name for field in whole.schema if isinstance(field.dataType, IntegralType))
-        column = self.split_columns.get(name) or next(integers, None)
-        if column is None:
-            return whole
-        split = self._identifier(column)
-        low, high = self._load(f"(SELECT MIN({split}) AS low, MAX({split}) AS high FROM {table}) bounds").first()
-        if low == high:
-            return whole
-        return self._load(
-            table, partitionColumn=column, lowerBound=low, upperBound=high, numPartitions=self.connections
-        )
+        ordered = [field.name for field in whole.schema if isinstance(field.dataType, (IntegralType, DateType))]
+        for column in [self.split_columns[name]] if name in self.split_columns else ordered:
+            split = self._identifier(column)
+            low, high = self._load(f"(SELECT MIN({split}) AS low, MAX({split}) AS high FROM {table}) bounds").first()
+            if low != high:
+                return self._load(
+                    table, partitionColumn=column, lowerBound=low, upperBound=high, numPartitions=self.connections
+                )
+        log.warning("%s has no integer or date column that varies, and is read over one connection", table)
+        return whole

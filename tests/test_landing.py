@@ -138,8 +138,8 @@ class _ScriptedDatabase(JdbcDatabase):
             tables = [("sales", "Order Details", "BASE TABLE"), ("sales", "sums", "VIEW"), ("hr", "pay", "BASE TABLE")]
             return self.spark.createDataFrame(tables, ["TABLE_SCHEMA", "TABLE_NAME", "TABLE_TYPE"])
         if table.endswith("bounds"):
-            return self.spark.sql("SELECT 5, 900")
-        return self.spark.sql("SELECT 'a' AS note, 5 AS shop_id, 5 AS line_id")
+            return self.spark.sql("SELECT 1, 1" if "tenant" in table else "SELECT 5, 900")
+        return self.spark.sql("SELECT 'a' AS note, 1 AS tenant, 5 AS shop_id, 5 AS line_id")
 
 
 @pytest.mark.parametrize(("split_columns", "column"), [({}, "shop_id"), ({"Order Details": "line_id"}, "line_id")])

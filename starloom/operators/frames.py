@@ -27,7 +27,7 @@ def literal_rows(spark: SparkSession, records: list[dict], ddl: str) -> DataFram
 
 
 def write_counted(rows: DataFrame, write: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, int]:
-    """What ``write`` returns for the rows, and how many they were. They are counted on their way, at no further scan."""
+    """What ``write`` returns for the rows, and how many they were. They are counted on their way."""
     counter = Observation()
     stored = write(rows.observe(counter, F.count("*").alias("rows")))
     return stored, counter.get["rows"]

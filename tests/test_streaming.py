@@ -134,6 +134,7 @@ def test_a_small_batch_does_not_rewrite_a_large_month(spark, store, tmp_path, jo
 @pytest.mark.parametrize("published", [False, True], ids=["before publishing", "after publishing"])
 def test_a_crash_in_a_batch_loses_and_doubles_nothing(inbox, store, tmp_path, monkeypatch, published):
     seen, publish = Table("seen", "payment_id bigint"), Draft._publish
+    store.reserve_for("stream of seen")
 
     def crash(draft):
         if published:

@@ -14,20 +14,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.llm.groups import group_key, with_group_figures
 from starloom.llm.words import words_of
 from starloom.operators.frames import union_all
 from starloom.operators.keys import with_sequence
-from starloom.operators.lookups import lookup
 from starloom.runtime.scratch import materialize
 from starloom.runtime.session import apply_defaults
 
 _DRAW_BITS, _BITS_PER_PASS = 60, 12
-_BUDGET = ["origin", "share"]
-
-
-def _origin() -> Column:
-    """The source as a join key under which null is a source like any other."""
-    return F.struct("source").alias("origin")
+_BUDGET = ["group", "share"]
 
 
 def _draw(seed: int) -> Column:
@@ -65,7 +60,7 @@ def _targets(sources: DataFrame, share: float, max_epochs: int) -> DataFrame:
 def _boundary_buckets(sized: DataFrame, searches: DataFrame, shift: int) -> DataFrame:
     """Narrow each search from its ``bucket`` to the part of it in which the words that it still ``needs`` run out."""
     histogram = (
-        lookup(sized.where("size > 0"), searches, "origin", "inner")
+        with_group_figures(sized.where("size > 0"), searches, "inner")
         .where(F.shiftright("draw", shift + _BITS_PER_PASS) == F.col("bucket"))
         .groupBy(*_BUDGET, "needs", F.shiftright("draw", shift).alias("bucket"))
         .agg(F.sum("size").alias("words"), F.min("draw").alias("lowest"), F.max("draw").alias("highest"))
@@ -96,9 +91,9 @@ def _survey(
     """The size and draw of each document, and the threshold of each source and share."""
     apply_defaults(docs.sparkSession)
     size = F.size(words_of("text")).cast("long").alias("size")
-    sized = materialize(docs.select("doc_id", _origin(), size, _draw(seed)), "document-sizes")
-    weighted = weights.groupBy(_origin()).agg(F.sum("weight").alias("weight"))
-    sources = sized.groupBy("origin").agg(F.sum("size").alias("source_size")).join(weighted, "origin", "left")
+    sized = materialize(docs.select("doc_id", "source", group_key("source"), size, _draw(seed)), "document-sizes")
+    weighted = weights.groupBy(group_key("source")).agg(F.sum("weight").alias("weight"))
+    sources = sized.groupBy("group").agg(F.sum("size").alias("source_size")).join(weighted, "group", "left")
     sources = materialize(sources.withColumn("weight", F.greatest("weight", F.lit(0.0))), "source-sizes")
     targets = union_all(_targets(sources, share, max_epochs) for share in sorted(set(shares)))
     return sized, materialize(_thresholds(sized, targets), "mix-thresholds")
@@ -120,8 +115,8 @@ def plan_mix(
     """
     sized, thresholds = _survey(docs, weights, shares, max_epochs, seed)
     return (
-        lookup(sized, thresholds, "origin")
-        .select("doc_id", "origin.source", "share", "size", "source_size", "target", _copies())
+        with_group_figures(sized, thresholds)
+        .select("doc_id", "source", "share", "size", "source_size", "target", _copies())
         .withColumn("taken", F.col("size") * F.col("copies"))
     )
 
@@ -129,5 +124,5 @@ def plan_mix(
 def mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs: int = 3, seed: int = 0) -> DataFrame:
     """The mix that ``plan_mix`` describes: each row, with all its columns, as often as it is taken."""
     _, thresholds = _survey(docs, weights, [share], max_epochs, seed)
-    drawn = lookup(docs.select(F.struct("*").alias("row"), _origin(), _draw(seed)), thresholds, "origin")
+    drawn = with_group_figures(docs.select(F.struct("*").alias("row"), group_key("source"), _draw(seed)), thresholds)
     return drawn.select("row", F.explode(F.array_repeat(F.lit(0), _copies()))).select("row.*")

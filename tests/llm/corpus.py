@@ -15,8 +15,8 @@ SYLLABLES = {
 
 # Names that the operators use for their own results and intermediate columns.
 CLASHING = (
-    "row score size share weight draw origin copies threshold fingerprint identity component hashes spans length "
-    "offset words lines kept distance cohort digest bytes toxic count key col"
+    "row score size share weight draw group copies threshold fingerprint identity component hashes spans length "
+    "offset words lines kept distance fit digest bytes toxic count key col"
 ).split()
 
 

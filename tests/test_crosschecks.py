@@ -1,11 +1,11 @@
 """Every job against the plain SQL statement of its result, on ordinary, awkward and empty extracts."""
 
+import inspect
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
-import starloom
 from starloom.crosscheck import sql_beside
 from starloom.plans.catalogue import BUILDS, REPORTS
 from tests.support.compare import differences
@@ -35,5 +35,5 @@ def test_job_agrees_with_its_statement(comparisons, name, data):
 
 
 def test_every_statement_belongs_to_a_listed_job():
-    statements = {path.stem for path in Path(starloom.__file__).parent.glob("*/sql/*.sql")}
-    assert statements == {*STATED, "source_views"}
+    packages = {Path(inspect.getfile(job)).parent for job in JOBS.values()}
+    assert {path.stem for package in packages for path in package.glob("sql/*.sql")} == set(STATED)

@@ -88,12 +88,13 @@ def _features() -> list[Feature]:
 
 
 def assess_quality(
-    docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50, false_alarms: float = 1e-5
+    docs: DataFrame, min_words: int = 50, max_repeat_percent: int = 50, false_alarms: float = 1e-9
 ) -> DataFrame:
     """The ``text_statistics`` of each row, with ``base_failed``, its robust ``distance`` and the verdict ``kept``.
 
     A document fails the base rules if it is too short or too repetitive. The others are compared with those of the
     same ``lang`` and ``source``, and rejected beyond the distance that ``false_alarms`` of normal data would exceed.
+    The statistics of good texts have heavier tails than that, hence the small default.
 
     A null or empty text has no words and fails. A null language or source is a group like any other. A document
     that is alone in its group, or equal to all others there, is kept; the distance is null where all have failed.

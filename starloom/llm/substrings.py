@@ -21,12 +21,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.llm.blocks import BLOCKS, Entries, Exchange
 from starloom.llm.ragged import as_lists, as_structs, bounds_of, factorize, owners_of
 from starloom.llm.words import Words, rolling_hashes
 from starloom.llm.workers import map_pieces, prepare, text_function
 from starloom.operators.lookups import lookup
 from starloom.runtime.scratch import materialize
-from starloom.runtime.session import shuffle_width
 
 # A bucket gets the windows of about so many bytes of text.
 BUCKET_BYTES = 2**23
@@ -34,7 +34,6 @@ BUCKET_BYTES = 2**23
 # Arbitrary odd multipliers: the bases of the two hashes, and one that scatters document ids.
 _IDENTITY_BASE, _BUCKET_BASE, _SCATTER = 0x9E3779B97F4A7C15, 0xD1342543DE82EF95, np.uint64(0xBF58476D1CE4E5B9)
 
-_BLOCKS = "bucket int, settled boolean, hashes array<long>, doc_ids array<long>"
 _CUT = "n_words long, n_removed long, removed array<struct<start: long, end: long>>, text string"
 _CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -50,40 +49,39 @@ def _earliest(hashes: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.n
     return earliest, np.flatnonzero(is_later)
 
 
-def _window_blocks(docs: pa.RecordBatch, width: int, buckets: int) -> pa.RecordBatch:
+def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    return ((hashes >> 32) % buckets).view(np.int64)
+
+
+def _repeats(hashes: np.ndarray, doc_ids: np.ndarray, buckets: int) -> Entries:
+    """Windows that are known to be repeats, once per document, bound for that document's bucket.
+
+    The documents' buckets are numbered after the windows' own.
+    """
+    scattered = doc_ids.view(np.uint64) * _SCATTER
+    once = np.sort(np.unique(hashes.view(np.uint64) + scattered, return_index=True)[1])
+    return Entries(buckets + _bucket_of(scattered[once], buckets), hashes[once], doc_ids[once])
+
+
+def _windows_of(docs: pa.RecordBatch, width: int, buckets: int) -> Entries:
     words = Words.split(docs["text"])
     word_hashes, (starts, bounds) = words.hashes(), words.windows(width)
     hashes = rolling_hashes(word_hashes, starts, width, _IDENTITY_BASE).view(np.int64)
     doc_ids = np.repeat(docs["doc_id"].to_numpy(), np.diff(bounds))
-
     earliest, later = _earliest(hashes, doc_ids)
-    by_window = rolling_hashes(word_hashes, starts[earliest], width, _BUCKET_BASE)
-    by_document = doc_ids[later].view(np.uint64) * _SCATTER
-    blocks = ((np.concatenate([by_window, by_document]) >> 32) % buckets * 2).astype(np.min_scalar_type(2 * buckets))
-    blocks[len(earliest) :] += 1
-    sent = np.concatenate([earliest, later])[np.argsort(blocks, kind="stable")]
-    names, sizes = np.unique(blocks, return_counts=True)
-    return pa.record_batch(
-        {
-            "bucket": (names // 2).astype(np.int32),
-            "settled": names % 2 == 1,
-            "hashes": as_lists(hashes[sent], bounds_of(sizes)),
-            "doc_ids": as_lists(doc_ids[sent], bounds_of(sizes)),
-        }
-    )
+    own_buckets = _bucket_of(rolling_hashes(word_hashes, starts[earliest], width, _BUCKET_BASE), buckets)
+    unsettled = Entries(own_buckets, hashes[earliest], doc_ids[earliest])
+    return Entries(*map(np.append, unsettled, _repeats(hashes[later], doc_ids[later], buckets)))
+
 
+def _repeats_in(bucket: Entries, buckets: int) -> Entries:
+    later = slice(None) if bucket.buckets[0] >= buckets else _earliest(bucket.hashes, bucket.doc_ids)[1]
+    return _repeats(bucket.hashes[later], bucket.doc_ids[later], buckets)
 
-def _repeats_in_bucket(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    received = list(blocks)
-    if not received:
-        return
-    bucket = pa.Table.from_batches(received)
-    hashes, doc_ids = (pc.list_flatten(bucket[name]).to_numpy() for name in ("hashes", "doc_ids"))
-    repeated = np.repeat(bucket["settled"].to_numpy(), pc.list_value_length(bucket["hashes"]).to_numpy())
-    repeated[_earliest(hashes, doc_ids)[1]] = True
-    repeats = pa.table({"doc_id": doc_ids[repeated], "hash": hashes[repeated]})
-    per_document = repeats.group_by("doc_id", use_threads=False).aggregate([("hash", "distinct")])
-    yield from per_document.rename_columns({"hash_distinct": "hashes"}).to_batches()
+
+def _per_document(blocks: pa.Table) -> pa.Table:
+    repeats = pa.table(Entries.unpack(blocks)._asdict()).group_by("doc_ids", use_threads=False)
+    return repeats.aggregate([("hashes", "list")]).rename_columns({"doc_ids": "doc_id", "hashes_list": "hashes"})
 
 
 @contextmanager
@@ -101,18 +99,20 @@ def _repeated_windows(docs: DataFrame, width: int) -> DataFrame:
     """Per ``doc_id``, the ``hashes`` of its windows that a smaller id also holds."""
     spark, numbered = docs.sparkSession, docs.where(F.isnotnull("doc_id"))
     text_bytes = numbered.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(shuffle_width(spark), math.ceil(text_bytes / BUCKET_BYTES))
-    repeats = (
-        map_pieces(numbered, partial(_window_blocks, width=width, buckets=buckets), _BLOCKS, 2**22, 2**14)
-        .repartitionById(buckets, "bucket")
-        .mapInArrow(_repeats_in_bucket, "doc_id long, hashes array<long>")
-        # A bucket has one row per document, so there is nothing to combine before the shuffle.
-        .repartition("doc_id")
-        .groupBy("doc_id")
-        .agg(F.flatten(F.collect_list("hashes")).alias("hashes"))
-    )
+    buckets = max(spark.sparkContext.defaultParallelism, math.ceil(text_bytes / BUCKET_BYTES))
+    exchange = Exchange(2 * buckets)
+
+    def windows(piece: pa.RecordBatch) -> pa.RecordBatch:
+        return exchange.send(_windows_of(piece, width, buckets))
+
+    def repeats(blocks: pa.Table) -> pa.Table:
+        return pa.table(exchange.send(_repeats_in(Entries.unpack(blocks), buckets)))
+
+    by_window = exchange.receive(map_pieces(numbered, windows, BLOCKS, 2**22, 2**14))
+    by_document = exchange.receive(by_window.applyInArrow(repeats, BLOCKS))
+    per_document = by_document.applyInArrow(_per_document, "doc_id long, hashes array<long>")
     with _shuffles_released(spark):
-        return materialize(repeats, "repeated-windows")
+        return materialize(per_document, "repeated-windows")
 
 
 def _cut(texts: pa.Array, repeats: pa.ListArray, width: int) -> pa.StructArray:

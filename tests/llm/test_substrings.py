@@ -4,6 +4,7 @@ from itertools import groupby
 import pytest
 
 from starloom.crosscheck import sql_beside
+from starloom.llm import blocks
 from starloom.llm.queries import repeated_passages
 from starloom.llm.substrings import remove_repeated_passages
 from tests.llm.corpus import Doc, words
@@ -30,8 +31,9 @@ def _brute_force(docs: list[Doc], width: int):
         yield doc.doc_id, len(own), sum(gone), tuple((run[0], run[-1] + 1) for run in runs), kept
 
 
-@pytest.mark.parametrize("width", [2, 50])
-def test_removal_agrees_with_brute_force(odd_docs, odd_rows, width):
+@pytest.mark.parametrize(("width", "fan_out"), [(2, blocks.FAN_OUT), (50, blocks.FAN_OUT), (50, 4)])
+def test_removal_agrees_with_brute_force(odd_docs, odd_rows, monkeypatch, width, fan_out):
+    monkeypatch.setattr(blocks, "FAN_OUT", fan_out)
     rows = remove_repeated_passages(odd_docs, width).collect()
     found = Counter((*row[:3], tuple(map(tuple, row.removed)), row.text) for row in rows)
     assert found == Counter(_brute_force(odd_rows, width))

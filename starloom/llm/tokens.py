@@ -8,17 +8,22 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from starloom.llm.ragged import as_binary, bounds_of, bytes_of, factorize
 
 ID = np.dtype("<u4")
-MAX_REMEMBERED_PARTS = 600_000
+
+# Frequent words tend to be met early, so a full memory is kept. It is renewed now and then, as the texts may change.
+MAX_REMEMBERED_BYTES = 2**25
+_FORGET_AFTER_PARTS = 10**7
+_NOTHING_KNOWN = pa.table(dict.fromkeys(["part", "ids"], pa.array([], pa.binary())))
 _PARTS_PER_CALL = 64
 
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
@@ -42,22 +47,33 @@ class Encoder:
         # An added token ends the text before it, so the white space there stays together.
         added = [token.content.encode()[0] for token in tokenizer.get_added_tokens_decoder().values()]
         self._begins_word = _IS_NO_SPACE & ~np.isin(np.arange(256), added)
-        self._known: dict[bytes, bytes] = {}
+        self._known = _NOTHING_KNOWN
+        self._learned = 0
 
-    def _learn(self, parts: list[bytes]) -> None:
-        texts = [part.decode() for part in parts]
+    def _learn(self, parts: pa.Array) -> pa.Array:
+        texts = parts.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
         calls = ([texts[start : start + _PARTS_PER_CALL]] for start in range(0, len(texts), _PARTS_PER_CALL))
         encode = self._tokenizer.encode_batch_fast
         encoded = (encode(call, is_pretokenized=True, add_special_tokens=False)[0].ids for call in calls)
         ids = np.fromiter(chain.from_iterable(encoded), ID)
-        bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds_of(list(map(len, parts))))
-        self._known.update(zip(parts, as_binary(ids, bounds).to_numpy(zero_copy_only=False)))
+        learned = as_binary(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bytes_of(parts)[1]))
+
+        self._learned += len(parts)
+        if self._learned > _FORGET_AFTER_PARTS:
+            self._known, self._learned = _NOTHING_KNOWN, 0
+        if self._known.nbytes < MAX_REMEMBERED_BYTES:
+            self._known = pa.concat_tables([self._known, pa.table({"part": parts, "ids": learned})])
+        return learned
+
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        met = pc.index_in(self._known["part"], distinct)
+        remembered = met.drop_null().to_numpy()
+        new = np.delete(np.arange(len(distinct)), remembered)
+        ids = pa.concat_arrays([*self._known["ids"].filter(met.is_valid()).chunks, self._learn(distinct.take(new))])
+        return ids.take(np.argsort(np.append(remembered, new)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text's."""
-        if len(self._known) > MAX_REMEMBERED_PARTS:
-            # Frequent words tend to be met early.
-            self._known = dict(islice(self._known.items(), MAX_REMEMBERED_PARTS * 2 // 3))
         data, bounds = bytes_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero(_IS_SPACE[data[:-1]])
@@ -66,9 +82,7 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
 
         distinct, places = factorize(as_binary(data, cuts))
-        parts = distinct.to_numpy(zero_copy_only=False).tolist()
-        self._learn([part for part in parts if part not in self._known])
-        ids, part_bounds = bytes_of(pa.array(list(map(self._known.get, parts)), pa.large_binary()).take(places))
+        ids, part_bounds = bytes_of(self._ids_of(distinct).take(places))
         return ids.view(ID), part_bounds[np.searchsorted(cuts, bounds)] // ID.itemsize
 
 

@@ -74,7 +74,10 @@ def text_function(
 
     def over_batch(*columns: pa.Array) -> pa.Array:
         runs = pieces(columns[0], max_bytes, max_rows)
-        return pa.concat_arrays([compute(*(column[run] for column in columns)) for run in runs])
+        results = pa.concat_arrays([compute(*(column[run] for column in columns)) for run in runs])
+        # Arrow would keep the freed memory, where numpy and the worker's next task cannot use it.
+        pa.default_memory_pool().release_unused()
+        return results
 
     function = F.arrow_udf(over_batch, returns)
     return lambda text, *others: function(clean_text(text), *others)

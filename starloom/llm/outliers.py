@@ -18,7 +18,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.lookups import lookup
+from starloom.llm.groups import group_key, with_group_figures
 from starloom.runtime.scratch import materialize
 
 MAX_STEPS = 20
@@ -67,7 +67,7 @@ def _factored(moments: DataFrame, size: int) -> DataFrame:
         cells.append(f"{value} AS l{i}_{j}")
     log_determinant = " + ".join(f"2 * ln(l{i}_{i})" for i in range(size))
     means = (f"m{i}" for i in range(size))
-    return materialize(moments.selectExpr("cohort", *means, *cells, f"{log_determinant} AS log_det"), "scatter")
+    return materialize(moments.selectExpr("group", *means, *cells, f"{log_determinant} AS log_det"), "scatter")
 
 
 def _starting_moments(points: DataFrame, size: int) -> DataFrame:
@@ -75,10 +75,10 @@ def _starting_moments(points: DataFrame, size: int) -> DataFrame:
     quartiles = (F.expr(f"percentile(rint(10 * x{i}) / 10, array(0.25, 0.5, 0.75)) AS q{i}") for i in range(size))
     variance = "pow((q{0}[2] - q{0}[0]) / {1}D, 2)"
     return (
-        points.groupBy("cohort")
+        points.groupBy("group")
         .agg(F.count("*").alias("n"), *quartiles)
         .selectExpr(
-            "cohort",
+            "group",
             "n",
             *(f"q{i}[1] AS m{i}" for i in range(size)),
             *(f"{variance.format(i, _NORMAL_QUARTILE_RANGE) if i == j else 0} AS c{i}_{j}" for i, j in _pairs(size)),
@@ -93,25 +93,25 @@ def _with_distance(points: DataFrame, estimates: DataFrame, size: int) -> DataFr
         explained = "".join(f" - l{i}_{k} * {earlier}" for k, earlier in enumerate(whitened))
         whitened.append(f"((x{i} - m{i}{explained}) / l{i}_{i})")
     squared = " + ".join(f"pow({part}, 2)" for part in whitened)
-    return lookup(points, estimates, "cohort").withColumn("squared", F.expr(squared))
+    return with_group_figures(points, estimates).withColumn("squared", F.expr(squared))
 
 
 def _concentrated_moments(measured: DataFrame, size: int, support: float) -> DataFrame:
     """The moments of the innermost ``support`` of each group, scaled to be those of all of it if it were normal."""
     products = {f"s{i}": f"x{i}" for i in range(size)} | {f"s{i}_{j}": f"x{i} * x{j}" for i, j in _pairs(size)}
-    shells = measured.groupBy("cohort", F.floor(_SHELLS_PER_DOUBLING * F.log2(F.col("squared") + 0.01)).alias("shell"))
+    shells = measured.groupBy("group", F.floor(_SHELLS_PER_DOUBLING * F.log2(F.col("squared") + 0.01)).alias("shell"))
     shells = shells.agg(F.count("*").alias("k"), *(F.expr(f"sum({term}) AS {name}") for name, term in products.items()))
 
-    group = Window.partitionBy("cohort")
+    group = Window.partitionBy("group")
     still_wanted = F.ceil(support * F.sum("k").over(group)) - F.sum("k").over(group.orderBy("shell")) + F.col("k")
     part = F.least(F.greatest(still_wanted / F.col("k"), F.lit(0.0)), F.lit(1.0))
     consistency = support / chi_square_cdf(chi_square_quantile(support, size), size + 2)
     return (
         shells.withColumn("part", part)
-        .groupBy("cohort")
+        .groupBy("group")
         .agg(F.sum("k").alias("n"), *(F.expr(f"sum(part * {name}) / sum(part * k) AS {name}") for name in products))
         .selectExpr(
-            "cohort",
+            "group",
             "n",
             *(f"s{i} AS m{i}" for i in range(size)),
             *(f"{consistency}D * (s{i}_{j} - s{i} * s{j}) AS c{i}_{j}" for i, j in _pairs(size)),
@@ -120,7 +120,7 @@ def _concentrated_moments(measured: DataFrame, size: int, support: float) -> Dat
 
 
 def _has_settled(before: DataFrame, after: DataFrame) -> bool:
-    compared = after.join(before.selectExpr("cohort", "log_det AS earlier"), "cohort")
+    compared = after.join(before.selectExpr("group", "log_det AS earlier"), "group")
     return compared.where(F.abs(F.col("log_det") - F.col("earlier")) > _SETTLED_LOG_DETERMINANT).isEmpty()
 
 
@@ -134,7 +134,7 @@ def with_robust_distance(
     """
     size = len(features)
     scaled = ((feature.value / feature.floor).alias(f"x{i}") for i, feature in enumerate(features))
-    points = rows.select(F.struct("*").alias("row"), F.struct(*groups).alias("cohort"), fit_on.alias("fit"), *scaled)
+    points = rows.select(F.struct("*").alias("row"), group_key(*groups), fit_on.alias("fit"), *scaled)
     fitted = points.where("fit")
     estimates = _factored(_starting_moments(fitted, size), size)
     for _ in range(MAX_STEPS):

@@ -85,7 +85,7 @@ def _thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
     return targets.join(union_all(found), _BUDGET, "left").fillna({"threshold": 0})
 
 
-def _survey(
+def _sizes_and_thresholds(
     docs: DataFrame, weights: DataFrame, shares: Sequence[float], max_epochs: int, seed: int
 ) -> tuple[DataFrame, DataFrame]:
     """The size and draw of each document, and the threshold of each source and share."""
@@ -113,7 +113,7 @@ def plan_mix(
     text, and a null or empty text has size 0. A source without words or without a positive weight is not taken.
     No rows give no rows, and other columns are ignored.
     """
-    sized, thresholds = _survey(docs, weights, shares, max_epochs, seed)
+    sized, thresholds = _sizes_and_thresholds(docs, weights, shares, max_epochs, seed)
     return (
         with_group_figures(sized, thresholds)
         .select("doc_id", "source", "share", "size", "source_size", "target", _copies())
@@ -123,6 +123,6 @@ def plan_mix(
 
 def mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs: int = 3, seed: int = 0) -> DataFrame:
     """The mix that ``plan_mix`` describes: each row, with all its columns, as often as it is taken."""
-    _, thresholds = _survey(docs, weights, [share], max_epochs, seed)
+    _, thresholds = _sizes_and_thresholds(docs, weights, [share], max_epochs, seed)
     drawn = with_group_figures(docs.select(F.struct("*").alias("row"), group_key("source"), _draw(seed)), thresholds)
     return drawn.select("row", F.explode(F.array_repeat(F.lit(0), _copies()))).select("row.*")

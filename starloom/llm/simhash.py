@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.columns import named
 from starloom.llm.pigeonring import spanning_links
 from starloom.llm.ragged import owners_of
 from starloom.llm.words import Words, hash_strings
@@ -81,8 +82,9 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 3, max_distance: int =
     rows with equal ids and texts any one stays.
     """
     prepare(docs.sparkSession)
-    identity = F.struct(F.isnull("doc_id").alias("unnumbered"), "doc_id", F.xxhash64("text").alias("content"))
-    marked = materialize(docs.select(identity.alias("identity"), _fingerprint(shingle)), "fingerprints")
-    keepers = _classes(marked, "identity", max_distance).groupBy("component").agg(F.min("least").alias("identity"))
-    distinct = docs.select(identity.alias("identity"), F.struct("*").alias("row")).dropDuplicates(["identity"])
-    return distinct.join(keepers, "identity").select("row.*")
+    identity = {"unnumbered": F.isnull("doc_id"), "number": F.zeroifnull("doc_id"), "content": F.xxhash64("text")}
+    marked = docs.select(F.struct(*named(**identity)).alias("identity"), _fingerprint(shingle))
+    classes = _classes(materialize(marked, "fingerprints"), "identity", max_distance)
+    keepers = classes.groupBy("component").agg(F.min("least").alias("keeper")).select("keeper.*")
+    distinct = docs.select(*named(**identity), F.struct("*").alias("row")).dropDuplicates(list(identity))
+    return distinct.join(keepers, list(identity)).select("row.*")

@@ -36,13 +36,13 @@ class Search:
 
     ``slack`` is how many standard deviations the collision threshold lies below the count expected at the radius;
     more gives better recall and more vectors to verify. A shard has about ``shard_cells`` numbers in its vectors
-    and arrays, and a block about ``block_rows`` queries.
+    and arrays, and a block up to about ``block_rows`` queries.
     """
 
     projections: int = 64
     slack: float = 1.0
     shard_cells: int = 2**21
-    block_rows: int = 256
+    block_rows: int = 8192
     seed: int = 0
 
     @property
@@ -141,10 +141,12 @@ def nearest_neighbours(queries: DataFrame, vectors: DataFrame, k: int = 5, searc
     Vectors meet only those of the same length. Rows that share an id count once, by the nearest of them. No queries
     or no vectors give no rows, and other columns are ignored.
     """
-    prepare(vectors.sparkSession)
+    spark = prepare(vectors.sparkSession)
     queries, vectors = _usable(queries), _usable(vectors)
     cells = vectors.agg(F.sum(F.size("embedding") + search.projections)).first()[0] or 1
-    shards, blocks = math.ceil(cells / search.shard_cells), math.ceil(max(1, queries.count()) / search.block_rows)
+    shards = math.ceil(cells / search.shard_cells)
+    # Each block needs its own copy of every shard, so there are no more than memory asks for or the cores can use.
+    blocks = math.ceil(max(queries.count() / search.block_rows, 2 * spark.sparkContext.defaultParallelism / shards))
 
     def search_shard(block: pa.Table, members: pa.Table) -> pa.Table:
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]

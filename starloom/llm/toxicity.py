@@ -23,13 +23,17 @@ from starloom.llm.workers import prepare, text_function
 from starloom.operators.lookups import lookup
 from starloom.runtime.scratch import materialize
 
-WINDOW, STRIDE = 96, 72
+WINDOW, STRIDE = 256, 192
 INPUTS, HIDDEN = 8, 8
 
 _WINDOWS_AT_ONCE = 256
 _EXAMPLES_PER_STEP = (96, 32)
 _STEPS_PER_SEARCH = 40
-_LEARNING_RATE, _EMBEDDING_DECAY = 0.03, 0.002
+_LEARNING_RATE = 0.03
+
+# A feature's vector starts at this multiple of its lean, and decays towards that start. Decaying to zero would erase
+# every insult that the examples show only beside others, and a text with that one alone would pass.
+_LEAN_SCALE, _EMBEDDING_DECAY = 0.2, 0.002
 
 # The share of harmless-looking texts that are taken to be labelled toxic all the same. Such labels teach little.
 _LABEL_NOISE = 0.01
@@ -95,7 +99,7 @@ def _gradients(
 
     by_vector = np.column_stack([np.bincount(windows.T.ravel(), part.ravel()) for part in by_input.swapaxes(0, 1)])
     by_sum = (by_vector * (1 - vectors * vectors)).astype(np.float32)
-    gradients["embedding"] = _EMBEDDING_DECAY * parameters["embedding"]
+    gradients["embedding"] = np.zeros_like(parameters["embedding"])
     np.add.at(gradients["embedding"], spellings.features, by_sum[owners_of(spellings.bounds)])
     return gradients
 
@@ -105,7 +109,8 @@ def fit_network(texts: pa.Array, labels: np.ndarray, toxic_share: float, steps:
     random, words = np.random.default_rng(seed), plain_words(texts)
     vocabulary, lean = choose_vocabulary(words, labels)
     parameters = gru.initial_parameters(INPUTS, HIDDEN, random)
-    parameters["embedding"] = np.outer(lean, np.full(INPUTS, 0.1)).astype(np.float32)
+    prior = np.outer(lean, np.full(INPUTS, _LEAN_SCALE)).astype(np.float32)
+    parameters["embedding"] = prior.copy()
     parameters["output_bias"] += math.log(toxic_share / (1 - toxic_share))
     classes = [np.flatnonzero(labels == label) for label in (0, 1)]
     if not all(map(len, classes)):
@@ -121,6 +126,7 @@ def fit_network(texts: pa.Array, labels: np.ndarray, toxic_share: float, steps:
             worst = reading.highest(_window_logits(parameters, reading))
         drawn = np.concatenate(list(map(random.choice, classes, _EXAMPLES_PER_STEP)))
         gradients = _gradients(parameters, reading.spellings, worst[drawn], labels[drawn], weights)
+        gradients["embedding"] += _EMBEDDING_DECAY * (parameters["embedding"] - prior)
         optimiser.step(gradients, rate=_LEARNING_RATE * min(1.0, 2 * (1 - step / steps)))
     return ToxicityModel(vocabulary, parameters)
 

@@ -47,6 +47,13 @@ def test_held_out_accuracy(spark, sample):
     assert outcomes[1, 1] >= 5 * outcomes[1, 0] and outcomes[0, 0] >= 25 * outcomes[0, 1]
 
 
+def test_held_out_errors_stay_near_the_noise_of_the_labels(spark, samples):
+    folder = str(samples / "sf0.1")
+    scored = toxicity_scores(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
+    outcomes = bag(scored, "toxic", "predicted")
+    assert outcomes[1, 0] + outcomes[0, 1] <= 0.015 * outcomes.total()
+
+
 def test_insults_are_found_at_the_end_of_a_long_text_and_in_new_forms(spark, model):
     random = Random(1)
     clean = prose(random, 40_000)

@@ -1,23 +1,51 @@
-"""Giving each row the figures of its group, where one group may hold most rows."""
+"""Giving each row the figures of its group, or its number there, where one group may hold most rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.lookups import lookup
+from starloom.runtime.scratch import materialize
 
 # Up to so many numbers are broadcast, at eight bytes each.
 MAX_BROADCAST_NUMBERS = 2**21
 
+# The rows of one group that one task has written. ``monotonically_increasing_id`` has the task above this bit.
+_RUN, _TASK_SHIFT = ["group", "task"], 33
+
 
 def group_key(*columns: str) -> Column:
     """One ``group`` number for each combination of values. Null is a value like any other."""
     return F.xxhash64(*map(F.isnull, columns), *columns).alias("group")
 
 
+def _is_small(figures: DataFrame) -> bool:
+    return figures.count() * len(figures.columns) <= MAX_BROADCAST_NUMBERS
+
+
 def with_group_figures(rows: DataFrame, figures: DataFrame, how: str = "left") -> DataFrame:
     """Join a stored table of numbers on ``group``: broadcast if a count finds it small, else with hot groups salted."""
-    if figures.count() * len(figures.columns) <= MAX_BROADCAST_NUMBERS:
+    if _is_small(figures):
         return rows.join(F.broadcast(figures), "group", how)
     return lookup(rows, figures, "group", how, origin=rows)
+
+
+def number_within(rows: DataFrame, group: Column) -> tuple[DataFrame, DataFrame]:
+    """Each ``row`` with its ``number`` in its group, from 0 without gaps; and each ``group`` with its ``count``.
+
+    ``group`` is an integer and never null. Every task numbers its own run of each group and stores it, so a lost task
+    changes no number. Only the runs' sizes are added up. The rows stay where they are while a count finds the runs
+    few enough to broadcast; beyond that they are joined by run, which is never more than one task's rows.
+    """
+    ordered = rows.select(F.struct("*").alias("row"), group.alias("group")).sortWithinPartitions("group")
+    stored = materialize(ordered.withColumn("serial", F.monotonically_increasing_id()), "numbered-rows")
+    stored = stored.withColumn("task", F.shiftright("serial", _TASK_SHIFT))
+
+    runs = stored.groupBy(_RUN).agg(F.count("*").alias("count"), F.min("serial").alias("first"))
+    earlier = F.sum("count").over(Window.partitionBy("group").orderBy("task")) - F.col("count")
+    runs = materialize(runs.select(*_RUN, "count", (earlier - F.col("first")).alias("shift")), "numbered-runs")
+    shifts = runs.drop("count")
+    shifted = stored.join(F.broadcast(shifts), _RUN) if _is_small(shifts) else lookup(stored, shifts, _RUN, "inner")
+    sizes = runs.groupBy("group").agg(F.sum("count").alias("count"))
+    return shifted.selectExpr("row", "serial + shift AS number"), sizes

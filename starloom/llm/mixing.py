@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.groups import group_key, with_group_figures
+from starloom.llm.groups import group_key, number_within, with_group_figures
 from starloom.llm.words import words_of
 from starloom.operators.frames import union_all
 from starloom.operators.keys import with_sequence
@@ -29,8 +29,15 @@ def _draw(seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text", "doc_id"), 64 - _DRAW_BITS).alias("draw")
 
 
-def _copies() -> Column:
-    return (F.col("epochs") + (F.col("draw") < F.col("threshold")).cast("int")).alias("copies")
+def _with_copies(drawn: DataFrame, thresholds: DataFrame) -> DataFrame:
+    """The rows with their source's figures and their ``copies``. Equal rows on a threshold are counted off."""
+    rows = with_group_figures(drawn, thresholds).withColumn("copies", F.expr("epochs + int(draw < threshold)"))
+    if thresholds.where("tied > 0").isEmpty():
+        return rows
+    is_tied = F.expr("draw = threshold AND tied > 0")
+    numbered, _ = number_within(rows.where(is_tied), group_key(*_BUDGET))
+    counted_off = numbered.select("row.*", "number").withColumn("copies", F.expr("epochs + int(number < tied)"))
+    return rows.where(~is_tied).unionByName(counted_off.drop("number"))
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -63,26 +70,35 @@ def _boundary_buckets(sized: DataFrame, searches: DataFrame, shift: int) -> Data
         with_group_figures(sized.where("size > 0"), searches, "inner")
         .where(F.shiftright("draw", shift + _BITS_PER_PASS) == F.col("bucket"))
         .groupBy(*_BUDGET, "needs", F.shiftright("draw", shift).alias("bucket"))
-        .agg(F.sum("size").alias("words"), F.min("draw").alias("lowest"), F.max("draw").alias("highest"))
+        .agg(
+            F.sum("size").alias("words"),
+            F.count("*").alias("documents"),
+            F.min("draw").alias("lowest"),
+            F.max("draw").alias("highest"),
+        )
     )
     before = F.sum("words").over(Window.partitionBy(_BUDGET).orderBy("bucket")) - F.col("words")
     return histogram.withColumn("needs", F.col("needs") - before).where("needs > 0 AND needs <= words")
 
 
 def _thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
-    """The targets with their whole ``epochs`` and the ``threshold`` that comes nearest to the rest."""
+    """The targets with their whole ``epochs`` and the ``threshold`` that comes nearest to the rest.
+
+    Where the rest runs out among rows with one draw, that draw is the threshold, and ``tied`` of those rows are taken.
+    """
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     targets = targets.withColumn("epochs", epochs.cast("int"))
     searches = targets.selectExpr(*_BUDGET, "target - epochs * source_size AS needs", "0L AS bucket")
     found = []
     for shift in reversed(range(0, _DRAW_BITS, _BITS_PER_PASS)):
         buckets = materialize(_boundary_buckets(sized, searches, shift), "boundary-buckets")
-        single = buckets.where("lowest = highest")
-        found.append(single.selectExpr(*_BUDGET, "lowest + int(2 * needs >= words) AS threshold"))
+        last = buckets.where("lowest = highest").withColumn("taken", F.expr("floor(documents * needs / words + 0.5)"))
+        threshold = "lowest + int(taken = documents) AS threshold"
+        found.append(last.selectExpr(*_BUDGET, threshold, "taken % documents AS tied"))
         searches = buckets.where("lowest < highest").select(*_BUDGET, "needs", "bucket")
         if searches.isEmpty():
             break
-    return targets.join(union_all(found), _BUDGET, "left").fillna({"threshold": 0})
+    return targets.join(union_all(found), _BUDGET, "left").fillna({"threshold": 0, "tied": 0})
 
 
 def _sizes_and_thresholds(
@@ -109,14 +125,14 @@ def plan_mix(
     ``share``, ``size`` in words, the source's ``source_size`` and ``target``, ``copies`` and the words ``taken``.
 
     Documents are taken whole, however long, so a source misses its target by at most half a document. Rows equal
-    in id and text tie, and are taken alike as if they were one. A null source is a source, a null id draws by its
-    text, and a null or empty text has size 0. A source without words or without a positive weight is not taken.
+    in id and text tie, and as many of them are taken as the target needs. A null source is a source, a null id draws
+    by its text, and a null or empty text has size 0. A source without words or a positive weight is not taken.
     No rows give no rows, and other columns are ignored.
     """
     sized, thresholds = _sizes_and_thresholds(docs, weights, shares, max_epochs, seed)
     return (
-        with_group_figures(sized, thresholds)
-        .select("doc_id", "source", "share", "size", "source_size", "target", _copies())
+        _with_copies(sized, thresholds)
+        .select("doc_id", "source", "share", "size", "source_size", "target", "copies")
         .withColumn("taken", F.col("size") * F.col("copies"))
     )
 
@@ -124,5 +140,5 @@ def plan_mix(
 def mix(docs: DataFrame, weights: DataFrame, share: float = 1.0, max_epochs: int = 3, seed: int = 0) -> DataFrame:
     """The mix that ``plan_mix`` describes: each row, with all its columns, as often as it is taken."""
     _, thresholds = _sizes_and_thresholds(docs, weights, [share], max_epochs, seed)
-    drawn = with_group_figures(docs.select(F.struct("*").alias("row"), group_key("source"), _draw(seed)), thresholds)
-    return drawn.select("row", F.explode(F.array_repeat(F.lit(0), _copies()))).select("row.*")
+    drawn = _with_copies(docs.select(F.struct("*").alias("row"), group_key("source"), _draw(seed)), thresholds)
+    return drawn.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")

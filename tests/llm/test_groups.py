@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.llm import groups
-from starloom.llm.groups import group_key, with_group_figures
+from starloom.llm.groups import group_key, number_within, with_group_figures
 from tests.support.compare import bag
 
 
@@ -21,3 +21,19 @@ def test_a_group_with_half_of_all_rows_is_never_gathered_in_one_task(spark, monk
     joined = with_group_figures(rows, session.range(1000).selectExpr("id AS group", "-id AS figure"))
     per_task = bag(joined.where("figure = -group").select(F.spark_partition_id()))
     assert per_task.total() == 8000 and max(per_task.values()) < 3000
+
+
+@pytest.mark.parametrize("limit", [0, 10_000], ids=["joined", "broadcast"])
+def test_rows_are_numbered_without_gaps_and_a_hot_group_stays_spread(spark, monkeypatch, limit):
+    monkeypatch.setattr(groups, "MAX_BROADCAST_NUMBERS", limit)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(8000, numPartitions=16).selectExpr("id % 2 * (id % 100) AS group", "'own' AS number")
+    sizes = dict(rows.groupBy("group").count().collect())
+
+    numbered, counts = number_within(rows, F.col("group"))
+    assert dict(counts.collect()) == sizes
+    expected = {(group, "own", number): 1 for group, size in sizes.items() for number in range(size)}
+    assert bag(numbered.selectExpr("row.group", "row.number AS own", "number")) == expected
+    assert max(bag(numbered.select(F.spark_partition_id())).values()) < 3000

@@ -53,5 +53,19 @@ def test_budgets_are_nested_exact_to_a_document_and_independent_of_partitioning(
     assert again.sort_index().tolist() == copies[0.7].tolist()
 
 
+def test_a_target_that_falls_among_repeats_of_one_row_takes_only_some_of_them(spark):
+    is_repeat = F.col("id") % 3 == 0
+    docs = spark.range(3000, numPartitions=7).select(
+        F.when(~is_repeat, F.col("id")).alias("doc_id"),
+        F.when(is_repeat, "repeats").otherwise("varied").alias("source"),
+        F.lit("a b").alias("text"),
+    )
+    weights = cyclic_weights(docs, [1])
+    plan = plan_mix(docs, weights, shares=(0.2, 1.0))
+    assert plan.count() == 6000
+    assert all(taken == 3000 * share for share, _, taken in plan.groupBy("share", "source").sum("taken").collect())
+    assert dict(mix(docs, weights).groupBy("source").count().collect()) == {"repeats": 1500, "varied": 1500}
+
+
 def test_no_documents_give_no_rows(no_docs):
     assert plan_mix(no_docs, cyclic_weights(no_docs, (1, 2, 3))).collect() == []

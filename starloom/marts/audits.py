@@ -10,6 +10,7 @@ from starloom.functions.dates import date_key, year_and_month_of_key
 from starloom.functions.money import Discount, cents, line_revenue
 from starloom.operators.frames import union_all
 from starloom.operators.lookups import flag_unknown, lookup
+from starloom.operators.skew import Origin
 from starloom.sources.extracts import Extracts
 from starloom.sources.views import LINE_MEASURES, current_orders, dated_order_totals, dated_salaries
 
@@ -28,7 +29,7 @@ def source_to_mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame
     """
     orders = Extracts(spark, folder).orders
     headers = current_orders(orders["order_header"]).selectExpr("order_id", "year(order_date) AS year", "true AS found")
-    lines = orders["order_detail"]
+    lines = Origin(orders["order_detail"], "order_id", "product_id")
     outcome = (
         F.when(F.isnull("found"), "no_header")
         .when(F.isnull("year"), "no_date")
@@ -37,7 +38,7 @@ def source_to_mart_reconciliation(spark: SparkSession, folder: str) -> DataFrame
         .otherwise("complete")
     )
     return (
-        flag_unknown(lines, "no_product", "product_id", orders["product"], origin=lines)
+        flag_unknown(lines.rows, "no_product", "product_id", orders["product"], origin=lines)
         .transform(lookup, headers, "order_id", origin=lines)
         .groupBy("year", outcome.alias("outcome"))
         .agg(

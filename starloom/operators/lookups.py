@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import union_all, union_labelled
-from starloom.operators.skew import hot_keys, salted_join
+from starloom.operators.skew import Origin, hot_keys, salted_join
 from starloom.runtime.sizes import fits_broadcast
 
+Stored = DataFrame | Origin
+
 
 def lookup(
-    rows: DataFrame, members: DataFrame, key: str | list[str], how: str = "left", origin: DataFrame | None = None
+    rows: DataFrame, members: DataFrame, key: str | list[str], how: str = "left", origin: Stored | None = None
 ) -> DataFrame:
     """Join ``rows``, where one key may hold most rows, to ``members``, which have few rows per key.
 
@@ -24,8 +26,10 @@ def lookup(
 
     That is not enough for rows that may be equal in all columns that are used. For those, name the stored table
     that they come from as ``origin``: its hot values of the single ``key`` are then found from a sample, and salted.
+    Lookups by several keys of one table share an :class:`Origin`, so that it is sampled only once.
     """
-    if origin is not None and not fits_broadcast(origin) and not fits_broadcast(members):
+    stored = origin.rows if isinstance(origin, Origin) else origin
+    if stored is not None and not fits_broadcast(stored) and not fits_broadcast(members):
         if hot := hot_keys(origin, key):
             return salted_join(rows, members, key, how, hot)
     keys = [key] if isinstance(key, str) else key
@@ -38,7 +42,7 @@ def _ids(members: DataFrame, member_id: str, column: str) -> DataFrame:
 
 
 def keep_known(
-    rows: DataFrame, column: str, members: DataFrame, member_id: str = "id", origin: DataFrame | None = None
+    rows: DataFrame, column: str, members: DataFrame, member_id: str = "id", origin: Stored | None = None
 ) -> DataFrame:
     """The rows whose ``column`` names one of the members. Null names none."""
     return lookup(rows, _ids(members, member_id, column), column, "left_semi", origin)
@@ -50,7 +54,7 @@ def keep_unknown(rows: DataFrame, column: str, members: DataFrame, member_id: st
 
 
 def flag_unknown(
-    rows: DataFrame, flag: str, column: str, members: DataFrame, member_id: str = "id", origin: DataFrame | None = None
+    rows: DataFrame, flag: str, column: str, members: DataFrame, member_id: str = "id", origin: Stored | None = None
 ) -> DataFrame:
     """All rows, with ``flag`` true where ``column`` is null or names no member. Member ids must be unique."""
     found = _ids(members, member_id, column).withColumn(flag, F.lit(False))

@@ -6,6 +6,8 @@ a partition that is full of them. Here rows are counted instead.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,19 +18,33 @@ from starloom.runtime.sizes import estimated_bytes
 SAMPLE_BYTES = 2**19
 MIN_OCCURRENCES = 20
 
-# Keys beyond the hottest so many are joined like all others, and left to adaptive execution.
+# Values beyond the hottest so many per key are joined like all others, and left to adaptive execution.
 MAX_HOT_KEYS = 100
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of ``key``, null included, that have more rows than an average shuffle partition."""
-    sample = rows.select(key).sample(min(1.0, SAMPLE_BYTES / max(1, estimated_bytes(rows))), seed=0)
-    counts = sample.rollup(key).agg(F.count("*").alias("rows"), F.grouping(key).alias("is_total"))
-    top = counts.orderBy(F.desc("is_total"), F.desc("rows")).take(1 + MAX_HOT_KEYS)
-    if not top:
-        return []
-    threshold = max(MIN_OCCURRENCES, top[0].rows / shuffle_width(rows.sparkSession))
-    return [candidate[key] for candidate in top[1:] if candidate.rows >= threshold]
+class Origin:
+    """A stored table whose rows are joined on these ``keys``. One scan, on first need, finds the hot values of all."""
+
+    def __init__(self, rows: DataFrame, *keys: str):
+        self.rows, self._keys = rows, list(dict.fromkeys(keys))
+
+    @cached_property
+    def hot(self) -> dict[str, list]:
+        """For each key its values, null included, that have more rows than an average shuffle partition."""
+        share = min(1.0, SAMPLE_BYTES / max(1, estimated_bytes(self.rows)))
+        sample = self.rows.select(self._keys).sample(share, seed=0)
+        grouped_by = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in self._keys)).alias("_key")
+        groups = sample.groupingSets([[], *([key] for key in self._keys)], *self._keys)
+        counts = groups.agg(F.count("*").alias("_rows"), grouped_by)
+        top = counts.orderBy(F.isnotnull("_key"), F.desc("_rows")).take(1 + MAX_HOT_KEYS * len(self._keys))
+        threshold = max(MIN_OCCURRENCES, top[0]["_rows"] / shuffle_width(self.rows.sparkSession) if top else 0)
+        frequent = [row for row in top if row["_rows"] >= threshold]
+        return {key: [row[key] for row in frequent if row["_key"] == key] for key in self._keys}
+
+
+def hot_keys(rows: DataFrame | Origin, key: str) -> list:
+    """The hot values of one key. A plain frame is scanned for that key alone."""
+    return (rows if isinstance(rows, Origin) else Origin(rows, key)).hot[key]
 
 
 def salted_join(rows: DataFrame, members: DataFrame, key: str, how: str, hot: list) -> DataFrame:

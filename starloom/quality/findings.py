@@ -11,6 +11,7 @@ from starloom.functions.text import EMAIL_SHAPE, folded
 from starloom.operators.frames import union_labelled
 from starloom.operators.intervals import with_covered_until
 from starloom.operators.lookups import flag_unknown, keep_unknown, lookup
+from starloom.operators.skew import Origin
 from starloom.quality.standard import SALES_MEMBERS_EXIST, SALES_NOT_NEGATIVE
 from starloom.sources.extracts import Extracts
 from starloom.sources.systems import ORDERS, PAYROLL, RENTAL, Source
@@ -88,9 +89,9 @@ def flagged_sales(orders: Source) -> DataFrame:
         .transform(lookup_code, "customer_code", code_owners(orders["customer"], "customer_id"))
         .select("order_id", *year_and_month("order_date"), "no_employee", F.isnull("customer_id").alias("no_customer"))
     )
-    lines = orders["order_detail"]
+    lines = Origin(orders["order_detail"], "order_id", "product_id")
     return (
-        lookup(lines, headers, "order_id", "inner", origin=lines)
+        lookup(lines.rows, headers, "order_id", "inner", origin=lines)
         .transform(flag_unknown, "no_product", "product_id", orders["product"], origin=lines)
         .withColumns({"no_date": F.isnull("year"), "negative_value": has_negative_value()})
         .select("order_id", "product_id", *LINE_MEASURES, *_MISSING_MEMBER_FLAGS, "negative_value", "year", "month")

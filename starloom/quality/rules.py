@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.lookups import key_usage, lookup
+from starloom.operators.skew import Origin
 from starloom.runtime.scratch import materialize
 from starloom.runtime.sizes import fits_broadcast
 from starloom.sources.table import Table
@@ -89,15 +90,15 @@ class Rule:
         return f"SELECT count(*) FROM {source} WHERE {self.fails_when}"
 
 
-def _with_large_parents(rows: DataFrame, parents: Sequence[Parent], tables: Mapping[str, DataFrame]) -> DataFrame:
+def _with_large_parents(stored: Origin, parents: Sequence[Parent], tables: Mapping[str, DataFrame]) -> DataFrame:
     """The rows with the ``found`` flags of parents that are too large to broadcast.
 
     The keys that name no member are found by one grouping. In a sound warehouse they are few, so joining those in
     place of each whole parent spares the rows one shuffle per parent.
     """
     keys = {parent.key: tables[parent.dimension.name].select(parent.dimension.key) for parent in parents}
+    rows = stored.rows
     dangling = materialize(key_usage(rows, keys).where("members = 0"), "dangling-keys")
-    stored = rows
     for parent in parents:
         own = dangling.where(F.col("key_column") == parent.key).selectExpr(f"key AS {parent.key}", "true AS dangles")
         is_found = F.when(F.isnotnull(parent.key) & F.isnull("dangles"), True)
@@ -107,10 +108,11 @@ def _with_large_parents(rows: DataFrame, parents: Sequence[Parent], tables: Mapp
 
 def count_failures(rules: Sequence[Rule], tables: Mapping[str, DataFrame]) -> tuple[int, list[int]]:
     """The number of rows checked and each rule's failures, in one pass. The rules must check the same rows."""
-    rows = stored = rules[0].rows.read(tables)
+    rows = rules[0].rows.read(tables)
     members = {parent: parent.read(tables) for rule in rules for parent in rule.parents}
+    stored = Origin(rows, *(parent.key for parent in members))
     if large := [parent for parent in members if not parent.attributes and not fits_broadcast(members[parent])]:
-        rows = _with_large_parents(rows, large, tables)
+        rows = _with_large_parents(stored, large, tables)
     for parent in (parent for parent in members if parent not in large):
         rows = lookup(rows, members[parent], parent.key, origin=stored)
     checked, *failed = rows.agg(F.count("*"), *(F.count_if(F.expr(rule.fails_when)) for rule in rules)).first()

@@ -12,6 +12,7 @@ from starloom.functions.dates import date_key
 from starloom.operators.frames import literal_rows
 from starloom.operators.keys import with_sequence
 from starloom.operators.lookups import lookup
+from starloom.operators.skew import Origin
 from starloom.runtime.scratch import materialize
 from starloom.runtime.session import shuffle_width
 from starloom.sources.systems import Source
@@ -26,7 +27,7 @@ REPEATS_PER_ROW = 10_000
 
 
 def _with_key(
-    rows: DataFrame, dimensions: Dimensions, dimension: Table, how: str = "left", origin: DataFrame | None = None
+    rows: DataFrame, dimensions: Dimensions, dimension: Table, how: str = "left", origin: Origin | None = None
 ) -> DataFrame:
     column = member_id(dimension)
     return lookup(rows, dimensions[dimension].select(column, dimension.key), column, how, origin)
@@ -63,8 +64,9 @@ def film_links(shop: Source, dimensions: Dimensions) -> tuple[DataFrame, DataFra
     """The links from films to actors and to categories, with the keys of both ends; null if unknown."""
 
     def keyed(links: DataFrame, other_end: Table) -> DataFrame:
-        linked = _with_key(links, dimensions, other_end, origin=links)
-        return _with_key(linked, dimensions, tables.DIM_FILM_ACTOR, origin=links)
+        origin = Origin(links, member_id(other_end), member_id(tables.DIM_FILM_ACTOR))
+        linked = _with_key(links, dimensions, other_end, origin=origin)
+        return _with_key(linked, dimensions, tables.DIM_FILM_ACTOR, origin=origin)
 
     return keyed(shop["film_actor"], tables.DIM_ACTOR), keyed(shop["film_category"], tables.DIM_CATEGORY)
 

@@ -12,6 +12,7 @@ from starloom.incremental.orders import merge_headers, order_moves
 from starloom.incremental.sales import RUNNING_SALES, book_lines
 from starloom.operators.lookups import flag_unknown, lookup, within_range_of
 from starloom.operators.merge import merge_into
+from starloom.operators.skew import Origin
 from starloom.quality.findings import has_negative_value
 from starloom.runtime.concurrency import together
 from starloom.runtime.scratch import spooled
@@ -77,9 +78,10 @@ def stream_order_counts(inbox: Inbox, store: TableStore) -> StreamingQuery:
 def checked_lines(lines: DataFrame, orders: Source) -> DataFrame:
     """The lines with a flag for each rule that they break, and with whether they ``passed`` all of them."""
     ordered = _headers_of(lines, orders).select("order_id").distinct()
+    origin = Origin(lines, "order_id", "product_id")
     return (
-        lines.transform(flag_unknown, "no_header", "order_id", ordered, "order_id", origin=lines)
-        .transform(flag_unknown, "no_product", "product_id", orders["product"], origin=lines)
+        lines.transform(flag_unknown, "no_header", "order_id", ordered, "order_id", origin=origin)
+        .transform(flag_unknown, "no_product", "product_id", orders["product"], origin=origin)
         .withColumn("negative_value", has_negative_value())
         .withColumn("passed", ~any_of(_LINE_RULES))
     )

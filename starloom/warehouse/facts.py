@@ -2,6 +2,9 @@
 
 Keys are looked up at the coarsest grain that has them, such as the order or the copy of a film, so that the
 largest table goes through as few joins as possible.
+
+Each task stores its rentals and sales in the order of their days. That takes no shuffle, and lets any reader of the
+files skip the pages outside a range of dates.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import date_key
 from starloom.functions.text import folded
 from starloom.operators.lookups import lookup
+from starloom.operators.skew import Origin
 from starloom.sources.systems import Source
 from starloom.sources.views import current_orders, lookup_code, paid_per_rental
 from starloom.warehouse.writer import with_key
@@ -34,6 +38,7 @@ def rental_fact(shop: Source, customers: DataFrame, staff: DataFrame, stores: Da
         .transform(lookup, copies, "inventory_id")
         .transform(with_key, "customer_id", customers)
         .transform(with_key, "staff_id", staff)
+        .sortWithinPartitions("rental_date_key", "rental_id")
     )
 
 
@@ -45,8 +50,9 @@ def sales_fact(orders: Source, customers: DataFrame, employees: DataFrame, produ
         .transform(lookup_code, "customer_code", _keys_by_code(customers, "source_customer_id"))
         .select("order_id", date_key("order_date").alias("order_date_key"), "customer_key", "employee_key")
     )
-    lines = orders["order_detail"]
-    return with_key(lookup(lines, headers, "order_id", "inner", origin=lines), "product_id", products, origin=lines)
+    lines = Origin(orders["order_detail"], "order_id", "product_id")
+    dated = lookup(lines.rows, headers, "order_id", "inner", origin=lines)
+    return with_key(dated, "product_id", products, origin=lines).sortWithinPartitions("order_date_key", "order_id")
 
 
 def period_fact(periods: DataFrame, employees: DataFrame, departments: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import literal_rows, row_counts, union_all, union_labelled
+from starloom.operators.skew import Origin
 from starloom.runtime.concurrency import for_each, together
 from starloom.sources.extracts import Extracts
 from starloom.sources.store import Snapshot, TableStore
@@ -123,8 +124,8 @@ def order_warehouse_load(spark: SparkSession, folder: str, target: str | None =
     header are dropped.
     """
     warehouse = load_extracts(Extracts(spark, folder), TableStore(spark, target), ORDERS)
-    rows = fact = warehouse.read(tables.FACT_SALES)
-    rows = with_attributes(rows, warehouse.read(tables.DIM_CUSTOMER), origin=fact, customer_id="source_id")
+    fact = Origin(warehouse.read(tables.FACT_SALES), "customer_key", "employee_key", "product_key")
+    rows = with_attributes(fact.rows, warehouse.read(tables.DIM_CUSTOMER), origin=fact, customer_id="source_id")
     rows = with_attributes(rows, warehouse.read(tables.DIM_EMPLOYEE), origin=fact, employee_id="source_id")
     rows = with_attributes(rows, warehouse.read(tables.DIM_PRODUCT), origin=fact, product_id="source_id")
     return rows.select("order_id", "order_date_key", "customer_id", "employee_id", "product_id", *LINE_MEASURES)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.frames import write_counted
 from starloom.operators.keys import with_sequence
-from starloom.operators.lookups import lookup
+from starloom.operators.lookups import Stored, lookup
 from starloom.sources.store import Draft, TableStore
 from starloom.sources.systems import System
 from starloom.sources.table import Table
@@ -97,7 +97,7 @@ def with_key(
     dimension: DataFrame,
     *attributes: str,
     how: str = "left",
-    origin: DataFrame | None = None,
+    origin: Stored | None = None,
 ) -> DataFrame:
     """Look up the key of the member that ``member_id`` names, among one system's rows of a dimension."""
     columns = [dimension.columns[0], *attributes]
@@ -105,7 +105,7 @@ def with_key(
 
 
 def with_attributes(
-    rows: DataFrame, dimension: DataFrame, origin: DataFrame | None = None, **attributes: str
+    rows: DataFrame, dimension: DataFrame, origin: Stored | None = None, **attributes: str
 ) -> DataFrame:
     """Follow the rows' key into a dimension, and add its given columns under the keywords' names."""
     key = dimension.columns[0]

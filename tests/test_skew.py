@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.crosscheck import sql_beside
 from starloom.operators import lookups
 from starloom.operators.lookups import lookup
-from starloom.operators.skew import hot_keys, salted_join
+from starloom.operators.skew import Origin, hot_keys, salted_join
 from starloom.plans.catalogue import BUILDS, REPORTS
 from starloom.quality.registry import VALIDATION_RULES
 from starloom.quality.runner import run_rules
@@ -17,6 +17,7 @@ from starloom.sources.queries import querying
 from tests.support.awkward import awkward_tables
 from tests.support.compare import bag, differences
 from tests.support.extracts import line, payment, period, write_extracts
+from tests.support.work import rows_handled
 
 
 @pytest.fixture
@@ -93,6 +94,18 @@ def test_hot_keys_are_found_from_a_sample(session, key, hot):
     assert set(hot_keys(session.range(500_000).select(F.expr(key).alias("key")), "key")) == hot
 
 
+def test_the_hot_values_of_several_keys_are_found_in_one_scan(session, tmp_path):
+    keys = ["IF(id % 3 = 0, 7, id) AS product", "IF(id % 2 = 0, NULL, string(id)) AS code", "id AS line"]
+    session.range(90_000).selectExpr(*keys).write.parquet(str(tmp_path / "lines"))
+    lines = Origin(session.read.parquet(str(tmp_path / "lines")), "product", "code", "line")
+    with rows_handled(session) as rows:
+        for key in lines.rows.columns:
+            lookup(lines.rows, lines.rows.select(key).distinct(), key, origin=lines)
+    assert rows["read"] == 90_000
+    assert lines.hot == {"product": [7], "code": [None], "line": []}
+    assert Origin(lines.rows.where("line < 0"), "product", "code").hot == {"product": [], "code": []}
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salting_never_changes_a_join(session, how):
     rows = session.range(40, numPartitions=5).selectExpr("nullif(id % 5, 0) AS key", "id")

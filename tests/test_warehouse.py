@@ -18,6 +18,7 @@ from starloom.warehouse.trial import payroll_trial_load
 from starloom.warehouse.writer import loading
 from tests.support.compare import assert_rows, bag, rows_in_order
 from tests.support.extracts import header, line, member, money, period
+from tests.support.work import rows_handled
 
 
 def _contents(store) -> dict:
@@ -181,3 +182,22 @@ def test_identities_chain_through_addresses_and_numbers(spark):
         resolve_identities(frame).select("source_system", "customer_id", "master_source", "master_id", "group_size"),
         [(*record[:2], *master) for record, master in zip(records, masters)],
     )
+
+
+@pytest.mark.parametrize(
+    ("system", "rows", "fact", "day"),
+    [
+        (RENTAL, "rental", tables.FACT_RENTAL, "rental_date_key"),
+        (ORDERS, "order_detail", tables.FACT_SALES, "order_date_key"),
+    ],
+    ids=["rentals", "sales"],
+)
+def test_reading_one_day_skips_most_of_a_fact_delivered_in_no_order(spark, sample, store, system, rows, fact, day):
+    source = dict(Extracts(spark, sample).source(system))
+    repeated = source[rows].withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(200_000 // source[rows].count()))))
+    source[rows] = repeated.coalesce(1).sortWithinPartitions(F.xxhash64(*repeated.columns)).drop("copy")
+    stored = load_warehouse(store, {system: source}).read(fact)
+    (middle,) = stored.agg(F.percentile_approx(day, 0.5)).first()
+    with rows_handled(spark) as handled:
+        assert stored.where(F.col(day) == middle).count() > 0
+    assert handled["read"] < stored.count() / 4

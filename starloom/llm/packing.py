@@ -11,20 +11,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.groups import number_within
 from starloom.llm.layouts import Layout, plan_layouts
 from starloom.llm.ragged import as_binary, as_lists, as_structs, bounds_of, owners_of, ranges
 from starloom.llm.tokens import Encoder, worker_encoder
 from starloom.llm.workers import prepare, text_function
-from starloom.runtime.scratch import materialize
 
 _PIECES = "array<struct<piece: int, start: long, length: long, ids: binary>>"
 
-# The pieces of one length that one task has written. ``monotonically_increasing_id`` has the task above this bit.
-_BATCH, _TASK_SHIFT = ["length", "task"], 33
-
 
 def _cut(texts: pa.Array, encoder: Encoder, end_id: int, capacity: int) -> pa.ListArray:
     ids, bounds = encoder.encode(texts)
@@ -92,21 +89,13 @@ def pack(pieces: DataFrame, capacity: int = 1024, groups: int = 256, small_share
     and columns named like the two new ones are replaced. A length that is null or out of range is an error.
     """
     prepare(pieces.sparkSession)
-    pieces = pieces.drop("sequence_id", "offset")
-    rows = pieces.select(F.struct("*").alias("row"), "length", F.monotonically_increasing_id().alias("serial"))
-    stored = materialize(rows, "pieces").withColumn("task", F.shiftright("serial", _TASK_SHIFT))
-    batches = materialize(stored.groupBy(_BATCH).count(), "piece-counts")
-
-    valid_length = F.when(F.col("length").between(1, capacity), F.col("length"))
-    histogram = dict(batches.groupBy(valid_length).agg(F.sum("count")).collect())
-    if None in histogram:
-        raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
-    layouts = plan_layouts(histogram, capacity, groups, small_share)
-
-    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("task")) - F.col("count")
-    number = F.col("earlier") + F.row_number().over(Window.partitionBy(_BATCH).orderBy("serial")) - 1
-    numbered = stored.join(batches.select(*_BATCH, earlier.alias("earlier")), _BATCH).withColumn("number", number)
-    return numbered.withColumn("slot", _slot(layouts, F.col("length"), F.col("number"))).select("row.*", "slot.*")
+    valid_length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
+    numbered, counts = number_within(pieces.drop("sequence_id", "offset"), valid_length)
+    histogram = dict(counts.collect())
+    if 0 in histogram:
+        raise ValueError(f"{histogram[0]} pieces have no length from 1 to {capacity}")
+    slot = _slot(plan_layouts(histogram, capacity, groups, small_share), F.col("row.length"), F.col("number"))
+    return numbered.withColumn("slot", slot).select("row.*", "slot.*")
 
 
 def assemble(packed: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 from starloom.llm.layouts import linear_groups, plan_layouts
 from starloom.llm.packing import assemble, pack, token_pieces
 from starloom.llm.tokens import ID, Encoder
+from tests.support.work import rows_handled
 
 TOKENIZER_FILE = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 FRAGMENTS = [*" \n\t\r\x0b\x1c\x85  　", "  ", "'s", "'", "the", "É", "42", "?!", "🙂", "<|endoftext|>"]
@@ -78,6 +79,14 @@ def test_documents_can_be_read_back_from_the_sequences(odd_docs, odd_rows, token
     assert max(filled.values()) == 256 and len(filled) <= 1.02 * math.ceil(sum(filled.values()) / 256)
 
 
+def test_pieces_get_their_slots_without_being_shuffled(spark):
+    pieces = spark.range(60_000, numPartitions=4).select(F.expr("IF(id % 3 = 0, 1024, 1 + id % 50) AS length"))
+    with rows_handled(spark) as rows:
+        packed = pack(pieces).toArrow()
+    assert len(packed.group_by(["sequence_id", "offset"]).aggregate([])) == 60_000
+    assert rows["shuffled"] < 1000
+
+
 def test_pieces_that_cannot_fit_are_refused(spark):
     with pytest.raises(ValueError, match="3 pieces"):
         pack(spark.sql("SELECT explode(array(5, 0, NULL, 2000)) AS length"))

@@ -49,7 +49,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | os.PathLike, end_id: int
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = prepare(docs.sparkSession).sparkContext.broadcast(file.read())
-    cut = text_function(lambda texts: _cut(texts, worker_encoder(definition.value), end_id, capacity), _PIECES, 2**22)
+    cut = text_function(lambda texts: _cut(texts, worker_encoder(definition.value), end_id, capacity), _PIECES, 2**20)
     # The outer form keeps the optimizer from tokenizing once more, in a filter for empty lists.
     return docs.select("doc_id", F.inline_outer(cut("text")))
 

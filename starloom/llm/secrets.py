@@ -143,7 +143,7 @@ def _redacted(text: str, spans: list[Span], mark: str) -> str:
 
 def _from_spans(docs: DataFrame, field: crf.Field, returns: str, result: Callable[..., pa.Array]) -> Column:
     shared = prepare(docs.sparkSession).sparkContext.broadcast(field)
-    return text_function(lambda texts: result(texts, find_spans(texts, shared.value)), returns)("text")
+    return text_function(lambda texts: result(texts, find_spans(texts, shared.value)), returns, 2**20)("text")
 
 
 def scan_secrets(docs: DataFrame, field: crf.Field) -> DataFrame:

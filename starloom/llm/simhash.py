@@ -46,7 +46,7 @@ def _fingerprints(texts: pa.Array, shingle: int) -> pa.Array:
 
 
 def _fingerprint(shingle: int) -> Column:
-    return text_function(partial(_fingerprints, shingle=shingle), "long")("text").alias("fingerprint")
+    return text_function(partial(_fingerprints, shingle=shingle), "long", 2**19)("text").alias("fingerprint")
 
 
 def _classes(marked: DataFrame, member: str, max_distance: int) -> DataFrame:

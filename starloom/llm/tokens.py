@@ -21,7 +21,7 @@ from starloom.llm.ragged import as_binary, bounds_of, bytes_of, factorize
 ID = np.dtype("<u4")
 
 # Frequent words tend to be met early, so a full memory is kept. It is renewed now and then, as the texts may change.
-MAX_REMEMBERED_BYTES = 2**25
+MAX_REMEMBERED_BYTES = 2**23
 _FORGET_AFTER_PARTS = 10**7
 _NOTHING_KNOWN = pa.table(dict.fromkeys(["part", "ids"], pa.array([], pa.binary())))
 _PARTS_PER_CALL = 64

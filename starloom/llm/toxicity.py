@@ -154,7 +154,7 @@ def train_toxicity(
 
 def _score(docs: DataFrame, model: ToxicityModel) -> Column:
     shared = prepare(docs.sparkSession).sparkContext.broadcast(model)
-    return text_function(lambda texts: _scores(texts, shared.value), "double")("text")
+    return text_function(lambda texts: _scores(texts, shared.value), "double", 2**19)("text")
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -9,6 +9,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+# Stores rows, and returns them as stored.
+Write = Callable[[DataFrame], DataFrame]
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; a column that a frame lacks is null."""
@@ -26,11 +29,17 @@ def literal_rows(spark: SparkSession, records: list[dict], ddl: str) -> DataFram
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(document, f"array<struct<{ddl}>>")))
 
 
-def write_counted(rows: DataFrame, write: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, int]:
-    """What ``write`` returns for the rows, and how many they were. They are counted on their way."""
-    counter = Observation()
-    stored = write(rows.observe(counter, F.count("*").alias("rows")))
-    return stored, counter.get["rows"]
+def write_measured(rows: DataFrame, write: Write, *aggregates: Column) -> tuple:
+    """What ``write`` returns for the rows, and then the value of each aggregate. They are measured on their way."""
+    meter, names = Observation(), [f"measure_{number}" for number in range(len(aggregates))]
+    stored = write(rows.observe(meter, *(aggregate.alias(name) for aggregate, name in zip(aggregates, names))))
+    values = meter.get
+    return stored, *(values[name] for name in names)
+
+
+def write_counted(rows: DataFrame, write: Write) -> tuple[DataFrame, int]:
+    """What ``write`` returns for the rows, and how many they were."""
+    return write_measured(rows, write, F.count("*"))
 
 
 def row_counts(column: str, frames: Mapping[str, DataFrame], *aggregates: Column) -> DataFrame:

@@ -21,13 +21,14 @@ _SAMPLES_PER_RANGE = 50
 _IDS_PER_PARTITION = 2**33
 
 
-def _cuts(rows: DataFrame, position: str) -> list[float]:
+def _cuts(rows: DataFrame, position: str, size: int | None) -> list[float]:
     """Where to cut the rows into ranges of about equal size, at most one per shuffle partition.
 
     Cuts affect only the balance, so a sample will do. Positions are compared as doubles, as ``Bucketizer`` will, so
     ids that differ only beyond that stay together.
     """
-    size = rows.count() if estimated_bytes(rows) > UNMEASURED_BYTES else 0
+    if size is None:
+        size = rows.count() if estimated_bytes(rows) > UNMEASURED_BYTES else 0
     ranges = min(shuffle_width(rows.sparkSession), size // MIN_ROWS_PER_RANGE)
     if ranges < 2:
         return []
@@ -36,16 +37,17 @@ def _cuts(rows: DataFrame, position: str) -> list[float]:
     return sorted({drawn[len(drawn) * number // ranges] for number in range(1, ranges)})
 
 
-def with_sequence(rows: DataFrame, key: str, order_by: list[str], first: int = 1) -> DataFrame:
+def with_sequence(rows: DataFrame, key: str, order_by: list[str], first: int = 1, size: int | None = None) -> DataFrame:
     """Number the rows from ``first``, without gaps, in the order of the columns ``order_by``.
 
     The first of these columns must be a number, never null and close to unique. It cuts the rows into ranges;
     each range is sorted and numbered by one task, starting after the rows of the ranges before it. The cuts and
     offsets are constants in the plan, so a task or stage that is run again hands out the same keys.
 
-    ``rows`` is counted, and evaluated twice more for that one column; materialize it if it is costly.
+    ``rows`` is counted unless its ``size`` is given, and evaluated twice more for that one column; materialize it if
+    it is costly. The size affects only the balance of the ranges, never the keys.
     """
-    if cuts := _cuts(rows, order_by[0]):
+    if cuts := _cuts(rows, order_by[0], size):
         splits = [-math.inf, *cuts, math.inf]
         ranged = Bucketizer(splits=splits, inputCol=order_by[0], outputCol="_range").transform(rows)
         sizes = dict(ranged.groupBy("_range").count().collect())

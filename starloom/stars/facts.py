@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_key
-from starloom.operators.frames import literal_rows
+from starloom.operators.frames import write_counted, write_measured
 from starloom.operators.keys import with_sequence
 from starloom.operators.lookups import lookup
 from starloom.operators.skew import Origin
@@ -21,6 +22,7 @@ from starloom.sources.views import payments_once
 from starloom.stars import tables
 from starloom.stars.dimensions import Dimensions, member_id
 from starloom.stars.rejections import ACTOR_LINKS, CATEGORY_LINKS, FILM_PAYMENTS, TILL_PAYMENTS, Screening
+from starloom.warehouse.calendar import listed_days
 
 # The most fact rows that one row expands to. More repeats than that are split, and spread across tasks.
 REPEATS_PER_ROW = 10_000
@@ -81,10 +83,11 @@ class Resolved:
 
 
 def _resolved_payments(payments: DataFrame, fact: Table, screening: Screening) -> Resolved:
-    payments = materialize(payments, fact.name)
-    loaded = screening.passed(payments)
-    numbered = with_sequence(loaded, fact.key, ["payment_id"])
-    return Resolved(numbered, loaded.select("date_key"), screening.rejected(payments))
+    is_loaded = ~screening.is_rejected()
+    measures = F.count_if(is_loaded), F.collect_set(F.when(is_loaded, F.col("date_key")))
+    payments, size, days = write_measured(payments, partial(materialize, purpose=fact.name), *measures)
+    numbered = with_sequence(screening.passed(payments), fact.key, ["payment_id"], size=size)
+    return Resolved(numbered, listed_days(payments.sparkSession, days), screening.rejected(payments))
 
 
 def _store_revenue(shop: Source, dimensions: Dimensions) -> Resolved:
@@ -117,11 +120,12 @@ def _actor_category(shop: Source, dimensions: Dimensions) -> Resolved:
     grain = ["film_key", "actor_key", "category_key"]
     counted = lookup(cast, genres, "film_key", "inner").selectExpr(*grain, "roles * listings AS repeats")
     # Numbering in the order of a hash keeps the rows of a film with a huge cast from falling in one range.
-    castings = materialize(_repeated(counted).select(F.xxhash64(*grain, "repeat").alias("place"), *grain), "castings")
-    numbered = with_sequence(castings, tables.FACT_ACTOR_CATEGORY.key, ["place", *grain])
+    placed = _repeated(counted).select(F.xxhash64(*grain, "repeat").alias("place"), *grain)
+    castings, size = write_counted(placed, partial(materialize, purpose="castings"))
+    numbered = with_sequence(castings, tables.FACT_ACTOR_CATEGORY.key, ["place", *grain], size=size)
     return Resolved(
         numbered.withColumn("date_key", F.lit(tables.CASTING_DATE_KEY)),
-        literal_rows(castings.sparkSession, [{"date_key": tables.CASTING_DATE_KEY}], "date_key int"),
+        listed_days(castings.sparkSession, [tables.CASTING_DATE_KEY]),
         ACTOR_LINKS.rejected(actors).union(CATEGORY_LINKS.rejected(categories)),
     )
 

@@ -47,18 +47,19 @@ class Screening(NamedTuple):
 
     def passed(self, rows: DataFrame) -> DataFrame:
         """The rows to which none of the reasons applies."""
-        return rows.where(~self._is_rejected())
+        return rows.where(~self.is_rejected())
 
     def rejected(self, rows: DataFrame) -> DataFrame:
         """``collection``, ``source_id``, ``reason`` and ``missing_id`` for every reason that applies to a row."""
         findings = F.inline(F.array(*(reason.finding() for reason in self.reasons)))
         return (
-            rows.where(self._is_rejected())
+            rows.where(self.is_rejected())
             .select(F.lit(self.collection).alias("collection"), F.col(self.source_id).alias("source_id"), findings)
             .where("reason IS NOT NULL")
         )
 
-    def _is_rejected(self) -> Column:
+    def is_rejected(self) -> Column:
+        """Whether any of the reasons applies to a row."""
         return any_of(F.expr(reason.condition) for reason in self.reasons)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import ColumnOrName
 from starloom.functions.dates import date_key, day_name, day_of_key, month_name, read_date_text, sunday_week
-from starloom.operators.frames import union_all
+from starloom.operators.frames import Write, literal_rows, union_all, write_measured
 from starloom.sources.extracts import Extracts
 from starloom.sources.store import Draft, TableStore
 from starloom.sources.systems import ORDERS, PAYROLL, RENTAL, Source, System
@@ -47,6 +47,20 @@ def days_in(rows: DataFrame, *days: ColumnOrName) -> DataFrame:
     return keys_in(rows, *map(date_key, days))
 
 
+def listed_days(spark: SparkSession, *key_lists: list[int]) -> DataFrame:
+    """The distinct date keys of several lists as one column ``date_key``."""
+    return literal_rows(spark, [{"date_key": key} for key in sorted(set().union(*key_lists))], "date_key int")
+
+
+def days_written(rows: DataFrame, write: Write, *keys: str) -> DataFrame:
+    """Write the rows, and return the days in their date ``keys`` as one column ``date_key``, without a second scan.
+
+    Each task reports its distinct days, so their number is bounded by the calendar and not by the rows.
+    """
+    _, *key_lists = write_measured(rows, write, *map(F.collect_set, keys))
+    return listed_days(rows.sparkSession, *key_lists)
+
+
 def add_days(draft: Draft, offers: Mapping[System, DataFrame]) -> None:
     """Append the offered ``date_key`` values that the calendar lacks, crediting the first system to offer each."""
     offered = union_all(days.withColumn("turn", F.lit(turn)) for turn, days in enumerate(offers.values()))

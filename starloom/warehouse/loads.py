@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from starloom.sources.systems import ORDERS, PAYROLL, RENTAL, Source, System
 from starloom.sources.table import Table
 from starloom.sources.views import LINE_MEASURES
 from starloom.warehouse import dimensions, facts, tables
-from starloom.warehouse.calendar import add_days, keys_in
+from starloom.warehouse.calendar import add_days, days_written, keys_in
 from starloom.warehouse.writer import WAREHOUSE, Load, loading, with_attributes
 
 log = logging.getLogger(__name__)
@@ -40,26 +41,26 @@ def _load_rental(load: Load, shop: Source) -> DataFrame:
         lambda: dimensions.load_staff(load, shop, addresses),
     )
     rows = facts.rental_fact(shop, customers, staff, load.draft.read(tables.DIM_STORE_DEPT), films)
-    return keys_in(load.replace(tables.FACT_RENTAL, RENTAL, rows), "rental_date_key", "return_date_key")
+    return days_written(rows, partial(load.replace, tables.FACT_RENTAL, RENTAL), "rental_date_key", "return_date_key")
 
 
 def _load_orders(load: Load, orders: Source) -> DataFrame:
     loaders = (dimensions.load_companies, dimensions.load_sales_employees, dimensions.load_catalogue)
     customers, employees, products = for_each(load.spark, lambda loader: loader(load, orders), loaders)
     rows = facts.sales_fact(orders, customers, employees, products)
-    return keys_in(load.replace(tables.FACT_SALES, ORDERS, rows), "order_date_key")
+    return days_written(rows, partial(load.replace, tables.FACT_SALES, ORDERS), "order_date_key")
 
 
 def _load_payroll(load: Load, payroll: Source) -> DataFrame:
     loaders = (dimensions.load_payroll_employees, dimensions.load_departments)
     employees, departments = for_each(load.spark, lambda loader: loader(load, payroll), loaders)
+    ends = "valid_from_key", "valid_to_key"
 
     def load_periods(collection: str) -> DataFrame:
         rows = facts.period_fact(payroll[collection], employees, departments)
-        return load.replace(tables.PERIOD_FACTS[collection], PAYROLL, rows)
+        return days_written(rows, partial(load.replace, tables.PERIOD_FACTS[collection], PAYROLL), *ends)
 
-    dated = [employees, *for_each(load.spark, load_periods, tables.PERIOD_FACTS)]
-    return union_all(keys_in(rows, "valid_from_key", "valid_to_key") for rows in dated)
+    return union_all([keys_in(employees, *ends), *for_each(load.spark, load_periods, tables.PERIOD_FACTS)])
 
 
 # Each writes a system's dimensions and facts, and returns the date keys that they use.

@@ -20,7 +20,7 @@ from starloom.sources.systems import ORDERS, Source, System
 from starloom.sources.table import Table
 from starloom.sources.views import code_owners, current_orders, lookup_code
 from starloom.warehouse import dimensions, facts
-from starloom.warehouse.calendar import add_days, keys_in
+from starloom.warehouse.calendar import add_days, days_written
 from starloom.warehouse.integrity import require_sound_keys
 from starloom.warehouse.tables import DIM_CUSTOMER, DIM_EMPLOYEE, DIM_PRODUCT, FACT_SALES
 from starloom.warehouse.writer import WAREHOUSE, Load, loading
@@ -55,11 +55,12 @@ def load_sales_first(store: TableStore, orders: Source) -> Snapshot:
             lambda: _add_placeholders(load, DIM_PRODUCT, used.select("product_id"), "source_id"),
         )
         members = (load.stored(dimension, ORDERS) for dimension in (DIM_CUSTOMER, DIM_EMPLOYEE, DIM_PRODUCT))
-        fact = load.replace(FACT_SALES, ORDERS, facts.sales_fact(orders, *members))
+        sales = facts.sales_fact(orders, *members)
+        days = days_written(sales, lambda rows: load.replace(FACT_SALES, ORDERS, rows), "order_date_key")
         together(
             store.spark,
-            lambda: add_days(load.draft, {ORDERS: keys_in(fact, "order_date_key")}),
-            lambda: require_sound_keys(load.draft, fact, *_NAMED_BY),
+            lambda: add_days(load.draft, {ORDERS: days}),
+            lambda: require_sound_keys(load.draft, load.stored(FACT_SALES, ORDERS), *_NAMED_BY),
         )
     return load.draft
 

@@ -18,6 +18,12 @@ SHOP = [member("store", 30), member("store", 20), member("customer", 5), member(
 SOUND_PAYMENT = payment(1, "2.50", "2024-05-06 23:59", customer_id=5, staff_id=1)
 
 
+def test_the_day_of_a_rejected_payment_stays_out_of_the_calendar(spark, extracts, store):
+    payments = [SOUND_PAYMENT, payment(2, "1.00", "2024-05-07 10:00", customer_id=6, staff_id=1)]
+    stored = load_stars(Extracts(spark, extracts(shop_master=SHOP, payment=payments)).rental, store, [STORE_REVENUE])
+    assert_rows(stored.read(tables.DIM_DATE).select("date_key"), [(20240506,)])
+
+
 def test_payments_are_loaded_once_or_quarantined_with_every_reason(spark, extracts, store):
     payments = [
         SOUND_PAYMENT,

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import OPEN_END
 from starloom.runtime.errors import LoadRefused
+from starloom.runtime.scratch import materialize
 from starloom.sources.extracts import Extracts
 from starloom.sources.systems import ORDERS, PAYROLL, RENTAL, SYSTEMS
 from starloom.stars.load import star_schema_load
 from starloom.warehouse import dimensions, tables
-from starloom.warehouse.calendar import add_days
+from starloom.warehouse.calendar import add_days, days_written
 from starloom.warehouse.history import employee_history_versions
 from starloom.warehouse.identity import resolve_identities
 from starloom.warehouse.integrity import key_integrity
@@ -42,6 +43,18 @@ def test_every_load_reports_its_rows_per_table(spark, request, store, data):
     assert_rows(warehouse.read(LOAD_REPORT), sizes)
 
 
+@pytest.mark.parametrize(
+    ("periods", "days"),
+    [([(20240105, None), (20240107, 20240105)] * 2, [20240105, 20240107]), ([(None, None)], []), ([], [])],
+    ids=["repeated", "null", "empty"],
+)
+def test_the_days_of_written_rows_are_known_without_reading_them(spark, periods, days):
+    rows = spark.createDataFrame(periods, "first_key int, last_key int")
+    written = days_written(rows, lambda rows: materialize(rows, "periods"), "first_key", "last_key")
+    assert written.inputFiles() == []
+    assert_rows(written, [(day,) for day in days])
+
+
 def test_a_failed_load_leaves_the_earlier_warehouse_and_can_be_rerun(spark, extracts, store):
     def orders(product: int) -> dict:
         order = {"order_header": [header(1, 1, "2024-01-05")], "order_detail": [line(1, product)]}

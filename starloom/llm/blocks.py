@@ -15,14 +15,19 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from starloom.llm.ragged import as_binary, bounds_of, bytes_of
+from starloom.runtime.session import shuffle_width
 
 BLOCKS = "route long, buckets binary, hashes binary, doc_ids binary"
 
 # A batch of entries is cut into about so many rows at most.
 FAN_OUT = 4096
 
+# Adaptive execution never splits the partition of a grouping, so the tasks have to grow with the buckets.
+MAX_BUCKETS_PER_TASK = 8
+
 
 class Entries(NamedTuple):
     """Hashes that occur in documents, each with the bucket that it is bound for. All are 64-bit integers."""
@@ -52,6 +57,7 @@ class Exchange:
     """The way of entries into so many ``buckets``, through ever narrower ranges of them."""
 
     def __init__(self, buckets: int):
+        self._fewest_tasks = math.ceil(buckets / MAX_BUCKETS_PER_TASK)
         self._spans = [math.ceil(buckets / FAN_OUT)]
         while self._spans[-1] > 1:
             self._spans.append(math.ceil(self._spans[-1] / FAN_OUT))
@@ -61,8 +67,9 @@ class Exchange:
         return entries.pack(self._spans[0])
 
     def receive(self, blocks: DataFrame) -> GroupedData:
-        """The blocks that were sent, grouped by bucket."""
+        """The blocks that were sent, grouped by bucket. The buckets are dealt to the tasks in turn."""
         for span in self._spans[1:]:
             by_range = blocks.hint("rebalance", "route").sortWithinPartitions("route")
             blocks = by_range.mapInArrow(partial(_cut_finer, span=span), BLOCKS)
-        return blocks.groupBy("route")
+        tasks = max(self._fewest_tasks, shuffle_width(blocks.sparkSession))
+        return blocks.withColumn("route", F.col("route").cast("int")).repartitionById(tasks, "route").groupBy("route")

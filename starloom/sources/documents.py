@@ -23,6 +23,12 @@ _WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+# JSON repeats every field name in every document, so even the fastest gzip saves most of the space. One task must
+# read a compressed file whole, hence the bound on its documents.
+DOCUMENTS_PER_FILE = 250_000
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+_COMPRESS_SETTING = "mapreduce.output.fileoutputformat.compress"
+
 # By default Spark would turn a damaged document into a row of nulls.
 _READ_OPTIONS = {"mode": "FAILFAST"}
 
@@ -32,10 +38,15 @@ _STORED_AS = {"binary": "string", "date": "timestamp_ntz"}
 
 
 def document_store(spark: SparkSession, landing_zone: str | None, source_name: str) -> TableStore:
-    """One source's collections, one JSON object per line, in its folder of a landing zone or of a scratch folder."""
+    """One source's collections, one JSON object per line, in its folder of a landing zone or of a scratch folder.
+
+    All but small collections are gzipped, unless the session has its own setting on compressing output.
+    """
     landing_zone = landing_zone or scratch_folder(spark, "documents")
     folder = f"{landing_zone.rstrip('/')}/{source_name.lower()}"
-    return TableStore(spark, folder, "json", _WRITE_OPTIONS, _READ_OPTIONS)
+    is_chosen = any(spark.conf.get(prefix + _COMPRESS_SETTING, None) for prefix in ("", "spark.hadoop."))
+    bulk_options = {"maxRecordsPerFile": str(DOCUMENTS_PER_FILE), **({} if is_chosen else _GZIP)}
+    return TableStore(spark, folder, "json", _WRITE_OPTIONS, _READ_OPTIONS, bulk_options)
 
 
 def _converted(name: str, kind: DataType, keep_time_of_day: bool) -> Column | None:

@@ -28,11 +28,15 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from starloom.runtime.errors import ConcurrentChange, LoadRefused, NotFound
 from starloom.runtime.files import Files
 from starloom.runtime.scratch import NO_SUCCESS_MARKER, scratch_folder
+from starloom.runtime.sizes import estimated_bytes
 from starloom.sources.table import Table
 
 # After this many appends to a table, their small files are gathered into one slice.
 APPENDS_BEFORE_GATHERING = 100
 
+# A write that Spark expects to be larger than this, or whose size it cannot tell, takes the store's bulk options.
+BULK_BYTES = 2**18
+
 _WHOLE = "all"
 _APPENDED = "appended/"
 _LISTING = "_listings/{:012d}.json"
@@ -147,7 +151,9 @@ class Draft(Snapshot):
         return f"{plain_name}/{uuid.uuid4().hex}"
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format(self.store.file_format).options(**self.store.write_options)
+        writer = rows.write.format(self.store.file_format).options(**self.store.write_options)
+        is_bulk = self.store.bulk_options and estimated_bytes(rows) > BULK_BYTES
+        return writer.options(**self.store.bulk_options) if is_bulk else writer
 
     def _list(self, table: Table, written: Mapping[str, str], dropped: Iterable[str]) -> None:
         dropped = set(dropped)
@@ -173,6 +179,7 @@ class TableStore:
         file_format: str = "parquet",
         write_options: Mapping[str, str] | None = None,
         read_options: Mapping[str, str] | None = None,
+        bulk_options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
         self.files = Files(spark, root or scratch_folder(spark, "tables"))
@@ -181,6 +188,7 @@ class TableStore:
         # The listing tells which folders are complete, so they need no marker file.
         self.write_options = {**NO_SUCCESS_MARKER, **(write_options or {})}
         self.read_options = dict(read_options or {})
+        self.bulk_options = dict(bulk_options or {})
 
     def snapshot(self) -> Snapshot:
         return Snapshot(self)

@@ -8,8 +8,11 @@ from starloom.marts.tables import SALES_MONTHLY, SURROGATE_KEYS
 from starloom.plans.end_to_end import STAGES, EndToEndRun
 from starloom.quality.runner import VALIDATION_RESULTS
 from starloom.runtime.errors import LoadRefused
+from starloom.sources.documents import CopiedSystem
 from starloom.sources.extracts import Extracts
+from starloom.sources.systems import ORDERS
 from tests.support.compare import bag, rows_in_order
+from tests.support.extracts import line
 
 
 def _stages(runs) -> list[str]:
@@ -42,3 +45,14 @@ def test_nothing_is_loaded_from_an_incomplete_copy(spark, extracts, tmp_path):
     with pytest.raises(LoadRefused, match="film"):
         run.proceed()
     assert run.store.snapshot().table_names() == []
+
+
+def test_the_landing_zone_takes_little_more_space_than_the_extracts(spark, extracts, tmp_path):
+    folder = extracts(order_detail=[line(number, number) for number in range(40_000)])
+    run = EndToEndRun(Extracts(spark, folder), str(tmp_path / "target"))
+    run.proceed(stop_after="copy")
+
+    copied = CopiedSystem.in_landing_zone(spark, run.landing_zone, ORDERS)
+    assert bag(copied["order_detail"]) == bag(run.extracts.orders["order_detail"])
+    size = sum(file.stat().st_size for file in Path(run.landing_zone).rglob("part-*"))
+    assert size < 2 * Path(folder, "order_detail.parquet").stat().st_size

@@ -8,14 +8,14 @@ from pathlib import Path
 import pytest
 
 from starloom.landing.copy import copy_system, copy_tables, extract_databases, rental_source_copy
-from starloom.landing.verification import copy_differences
+from starloom.landing.verification import copy_differences, source_copy_verification
 from starloom.runtime.errors import NotFound
 from starloom.sources.documents import CopiedSystem, document_store
 from starloom.sources.extracts import Extracts
 from starloom.sources.live import CatalogDatabase, JdbcDatabase
 from starloom.sources.systems import PAYROLL, RENTAL
 from tests.support.compare import assert_rows, bag
-from tests.support.extracts import member, payment
+from tests.support.extracts import line, member, payment
 
 
 @pytest.fixture
@@ -117,6 +117,14 @@ def test_verification_finds_lost_copies_and_changed_rows(spark, documents):
     assert_rows(copy_differences(source, documents.snapshot(), True), [*expected, ("empty", 0, 0, 0)])
 
 
+def test_a_large_table_is_verified_against_a_compressed_copy(spark, extracts, tmp_path):
+    folder = extracts(order_detail=[line(number, number) for number in range(40_000)] + [line(1, 1)])
+    report = source_copy_verification(spark, folder, str(tmp_path / "zone"))
+    assert_rows(report.where("table_name = 'order_detail'"), [("ORDERS", "order_detail", 40_001, 0, 0)])
+    size = sum(file.stat().st_size for file in (tmp_path / "zone").rglob("part-*"))
+    assert size < 2 * Path(folder, "order_detail.parquet").stat().st_size
+
+
 def test_only_the_base_tables_of_a_catalog_database_are_extracted(spark, tmp_path):
     spark.sql("CREATE DATABASE live_shop")
     spark.range(4).write.saveAsTable("live_shop.tills")

@@ -15,7 +15,12 @@ Stored = DataFrame | Origin
 
 
 def lookup(
-    rows: DataFrame, members: DataFrame, key: str | list[str], how: str = "left", origin: Stored | None = None
+    rows: DataFrame,
+    members: DataFrame,
+    key: str | list[str],
+    how: str = "left",
+    origin: Stored | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """Join ``rows``, where one key may hold most rows, to ``members``, which have few rows per key.
 
@@ -27,9 +32,12 @@ def lookup(
     That is not enough for rows that may be equal in all columns that are used. For those, name the stored table
     that they come from as ``origin``: its hot values of the single ``key`` are then found from a sample, and salted.
     Lookups by several keys of one table share an :class:`Origin`, so that it is sampled only once.
+
+    Without ``may_broadcast`` the members never pass through the driver, however small Spark believes them to be.
     """
+    members = members if may_broadcast else members.hint("merge")
     stored = origin.rows if isinstance(origin, Origin) else origin
-    if stored is not None and not fits_broadcast(stored) and not fits_broadcast(members):
+    if stored is not None and not fits_broadcast(stored) and not (may_broadcast and fits_broadcast(members)):
         if hot := hot_keys(origin, key):
             return salted_join(rows, members, key, how, hot)
     keys = [key] if isinstance(key, str) else key

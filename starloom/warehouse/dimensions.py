@@ -28,6 +28,10 @@ def _with_dates_read(employees: DataFrame) -> DataFrame:
     return employees.withColumns({column: read_date_text(column) for column in ("birth_date", "hire_date")})
 
 
+def _with_address(members: DataFrame, addresses: DataFrame, *attributes: str) -> DataFrame:
+    return with_key(members, "address_id", addresses, *attributes, few_per_member=True)
+
+
 def load_addresses(load: Load, shop: Source) -> DataFrame:
     """The shop's addresses, with the names of their cities and countries."""
     addresses = lookup(load.keyed(tables.DIM_ADDRESS, RENTAL, shop["address"]), places(shop), "city_id")
@@ -39,7 +43,7 @@ def load_addresses(load: Load, shop: Source) -> DataFrame:
 
 def load_stores(load: Load, shop: Source, addresses: DataFrame) -> DataFrame:
     """The shop's stores, as organisational units."""
-    stores = with_key(load.keyed(tables.DIM_STORE_DEPT, RENTAL, shop["store"]), "address_id", addresses)
+    stores = _with_address(load.keyed(tables.DIM_STORE_DEPT, RENTAL, shop["store"]), addresses)
     rows = stores.withColumns(
         {"source_org_id": _id_text(), "org_type": F.lit("STORE"), "org_name": prefixed("Store ", "source_id")}
     )
@@ -50,7 +54,7 @@ def load_staff(load: Load, shop: Source, addresses: DataFrame) -> DataFrame:
     """The stores, then the staff who work in them."""
     stores = load_stores(load, shop, addresses)
     staff = load.keyed(tables.DIM_EMPLOYEE, RENTAL, shop["staff"])
-    rows = with_key(with_key(staff, "address_id", addresses), "store_id", stores).withColumns(
+    rows = with_key(_with_address(staff, addresses), "store_id", stores).withColumns(
         {"source_employee_id": prefixed("STAFF:", "source_id"), "is_current": F.lit(1)}
     )
     return load.replace(tables.DIM_EMPLOYEE, RENTAL, rows)
@@ -67,7 +71,7 @@ def load_films(load: Load, shop: Source) -> DataFrame:
 
 
 def _private_customers(keyed: DataFrame, addresses: DataFrame) -> DataFrame:
-    return with_key(keyed, "address_id", addresses, "phone").withColumns(
+    return _with_address(keyed, addresses, "phone").withColumns(
         {
             "source_customer_id": prefixed("CUST:", "source_id"),
             "customer_type": F.lit("B2C"),

@@ -29,7 +29,7 @@ def _keys_by_code(dimension: DataFrame, code: str) -> DataFrame:
 
 def rental_fact(shop: Source, customers: DataFrame, staff: DataFrame, stores: DataFrame, films: DataFrame) -> DataFrame:
     """One row per rental, with the sum of its payments. Film and store are those of the rented copy."""
-    copies = with_key(with_key(shop["inventory"], "store_id", stores), "film_id", films)
+    copies = with_key(with_key(shop["inventory"], "store_id", stores), "film_id", films, few_per_member=True)
     return (
         shop["rental"]
         .withColumns({"rental_date_key": date_key("rental_date"), "return_date_key": date_key("return_date")})
@@ -57,7 +57,7 @@ def sales_fact(orders: Source, customers: DataFrame, employees: DataFrame, produ
 
 def period_fact(periods: DataFrame, employees: DataFrame, departments: DataFrame) -> DataFrame:
     """One row per period of a known employee and, where periods name one, a known department."""
-    rows = with_key(periods, "emp_no", employees, how="inner", origin=periods)
+    rows = with_key(periods, "emp_no", employees, how="inner", origin=periods, few_per_member=True)
     if "dept_no" in periods.columns:
         rows = lookup_code(rows, "dept_no", _keys_by_code(departments, "source_department_id"), "inner")
     days = {"valid_from_key": date_key("from_date"), "valid_to_key": date_key("to_date")}

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starloom.operators.frames import write_counted
 from starloom.operators.keys import with_sequence
 from starloom.operators.lookups import Stored, lookup
+from starloom.runtime.sizes import fits_broadcast
 from starloom.sources.store import Draft, TableStore
 from starloom.sources.systems import System
 from starloom.sources.table import Table
@@ -43,13 +44,13 @@ class Load:
         newcomers = self.newcomers(dimension, system, members)
         if not self._slices(dimension, system):
             return newcomers
-        return newcomers.unionByName(members.join(self._stored_keys(dimension, system), "source_id"))
+        return newcomers.unionByName(self._join_stored(dimension, system, members, "inner"))
 
     def newcomers(self, dimension: Table, system: System, members: DataFrame, member_id: str = "id") -> DataFrame:
         """Like :meth:`keyed`, for only the members that the dimension lacks."""
         members = members.withColumnRenamed(member_id, "source_id")
         if self._slices(dimension, system):
-            members = members.join(self._stored_keys(dimension, system), "source_id", "left_anti")
+            members = self._join_stored(dimension, system, members, "left_anti")
         return with_sequence(members, dimension.key, ["source_id"], first=self.next_key(dimension, system))
 
     def next_key(self, dimension: Table, system: System) -> int:
@@ -79,6 +80,11 @@ class Load:
     def _slices(self, table: Table, system: System) -> list[str]:
         return [name for name in self.draft.slices(table) if name.startswith(f"{system.label}/")]
 
+    def _join_stored(self, dimension: Table, system: System, members: DataFrame, how: str) -> DataFrame:
+        """Join members to their stored keys. As in :func:`with_key`, only a wholly small dimension is broadcast."""
+        keys, is_small = self._stored_keys(dimension, system), fits_broadcast(self.stored(dimension, system))
+        return members.join(keys if is_small else keys.hint("merge"), "source_id", how)
+
     def _stored_keys(self, dimension: Table, system: System) -> DataFrame:
         return self.stored(dimension, system).select("source_id", dimension.key)
 
@@ -98,10 +104,17 @@ def with_key(
     *attributes: str,
     how: str = "left",
     origin: Stored | None = None,
+    few_per_member: bool = False,
 ) -> DataFrame:
-    """Look up the key of the member that ``member_id`` names, among one system's rows of a dimension."""
+    """Look up the key of the member that ``member_id`` names, among one system's rows of a dimension.
+
+    Spark takes the keys of a wide dimension for a tenth of its files, and so broadcasts them far beyond its limit.
+    That pays where it spares a large fact a shuffle. For rows that are ``few_per_member`` it does not, so there the
+    dimension must be within the limit as a whole.
+    """
     columns = [dimension.columns[0], *attributes]
-    return lookup(rows, dimension.select("source_id", *columns).toDF(member_id, *columns), member_id, how, origin)
+    members = dimension.select("source_id", *columns).toDF(member_id, *columns)
+    return lookup(rows, members, member_id, how, origin, may_broadcast=not few_per_member or fits_broadcast(dimension))
 
 
 def with_attributes(

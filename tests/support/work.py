@@ -1,8 +1,9 @@
 """How much work Spark did for a block of code, from the task metrics that the session keeps in memory."""
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import takewhile
 
 from pyspark.sql import SparkSession
 
@@ -25,3 +26,10 @@ def rows_handled(spark: SparkSession) -> Iterator[Counter]:
         if stage.stageId() <= last:
             break
         rows.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+
+
+def bytes_to_driver(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The size of all task results of the action, which include the rows that it broadcasts."""
+    last = next((stage.stageId() for stage in _stages(spark)), -1)
+    action()
+    return sum(stage.resultSize() for stage in takewhile(lambda stage: stage.stageId() > last, _stages(spark)))

@@ -7,10 +7,13 @@ from starloom.plans import serving
 from starloom.sources.catalog import publish_views
 from starloom.sources.extracts import Extracts
 from starloom.sources.store import TableStore
-from starloom.sources.systems import ORDERS
+from starloom.sources.systems import ORDERS, PAYROLL, RENTAL
 from starloom.sources.table import Table
+from starloom.warehouse.loads import load_extracts
+from starloom.warehouse.tables import DIM_CUSTOMER, FACT_SALARY
 from tests.support.compare import assert_rows
-from tests.support.extracts import header, line, member
+from tests.support.extracts import header, line, member, period
+from tests.support.work import bytes_to_driver
 
 
 def test_views_show_the_current_slices_with_the_declared_types_and_copy_nothing(spark, tmp_path):
@@ -45,3 +48,19 @@ def test_the_names_follow_a_refresh_but_not_a_failed_one(spark, extracts, store,
     assert_rows(shown(), [(1, 1)])
     refresh(3)
     assert_rows(shown(), [(3, 3)])
+
+
+def test_dimensions_beyond_the_broadcast_limit_are_not_broadcast_to_their_peers(spark, extracts, store):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1m")
+    ids = range(150_000)
+    folder = extracts(
+        shop_master=[member("address", number, phone=str(number)) for number in ids]
+        + [member(collection, 1, address_id=7) for collection in ("store", "staff", "customer")],
+        employee=[{"emp_no": number} for number in ids],
+        employee_period=[period("salary", number, "2024-01-01", None) for number in ids],
+    )
+    own = TableStore(session, store.root)
+    assert bytes_to_driver(spark, lambda: load_extracts(Extracts(session, folder), own, RENTAL, PAYROLL)) < 2**20
+    assert_rows(own.read(DIM_CUSTOMER).select("address_key", "phone"), [(8, "7")])
+    assert own.read(FACT_SALARY).count() == len(ids)

@@ -42,10 +42,15 @@ def rental_fact(shop: Source, customers: DataFrame, staff: DataFrame, stores: Da
     )
 
 
-def sales_fact(orders: Source, customers: DataFrame, employees: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per line of an order that has a header. An unknown member leaves its key null."""
+def sales_fact(
+    orders: Source, customers: DataFrame, employees: DataFrame, products: DataFrame, placed: DataFrame | None = None
+) -> DataFrame:
+    """One row per line of an order that has a header. An unknown member leaves its key null.
+
+    A caller that has already stored the current orders of these lines passes them as ``placed``.
+    """
     headers = (
-        current_orders(orders["order_header"])
+        (current_orders(orders["order_header"]) if placed is None else placed)
         .transform(with_key, "employee_id", employees)
         .transform(lookup_code, "customer_code", _keys_by_code(customers, "source_customer_id"))
         .select("order_id", date_key("order_date").alias("order_date_key"), "customer_key", "employee_key")

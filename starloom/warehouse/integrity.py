@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import total
-from starloom.operators.frames import literal_rows, union_all, union_labelled
+from starloom.operators.frames import literal_rows, row_counts, union_all, union_labelled
 from starloom.operators.lookups import key_usage
 from starloom.runtime.errors import LoadRefused
 from starloom.sources.extracts import Extracts
@@ -33,9 +35,27 @@ def foreign_keys(table: Table) -> dict[str, Table]:
     return {column: parents[column] for column in table.columns if column in parents}
 
 
+def _in_doubt(rows: DataFrame, parents: Mapping[str, DataFrame]) -> list[str]:
+    """The key columns in which some number, from the rows' lowest to their highest, names no member or several."""
+    bounds = rows.agg(*(F.struct(F.min(key), F.max(key)).alias(key) for key in parents)).first().asDict()
+    ranges = {key: (low, high) for key, (low, high) in bounds.items() if low is not None}
+    if not ranges:
+        return []
+    members = {key: parents[key].where(F.col(key).between(*ranges[key])).groupBy(key).count() for key in ranges}
+    single = dict(row_counts("key_column", {key: members[key].where("count = 1") for key in ranges}).collect())
+    return [key for key, (low, high) in ranges.items() if single[key] != high - low + 1]
+
+
 def require_sound_keys(warehouse: Snapshot, rows: DataFrame, *dimensions: Table) -> None:
-    """Refuse to go on unless each of the rows' keys into these dimensions is null or names exactly one member."""
-    usage = key_usage(rows, {dimension.key: warehouse.read(dimension) for dimension in dimensions})
+    """Refuse to go on unless each of the rows' keys into these dimensions is null or names exactly one member.
+
+    Where that holds for every number in the range of a column, it holds for its rows. Only the other columns, such as
+    those with retired keys in their range, are grouped key by key.
+    """
+    parents = {dimension.key: warehouse.read(dimension) for dimension in dimensions}
+    if not (doubtful := _in_doubt(rows, parents)):
+        return
+    usage = key_usage(rows, {key: parents[key] for key in doubtful})
     if fault := usage.where("key IS NOT NULL AND rows > 0 AND members <> 1").first():
         raise LoadRefused(f"{fault.key_column} {fault.key} of {fault.rows} rows names {fault.members} members")
 

@@ -42,20 +42,32 @@ def _add_placeholders(load: Load, dimension: Table, references: DataFrame, colum
     load.add(dimension, ORDERS, keyed.withColumn("member_state", F.lit(PLACEHOLDER)))
 
 
+def _orders_and_products(orders: Source) -> tuple[DataFrame, DataFrame]:
+    """The current orders that have lines, and the ``product_id`` of each of their lines.
+
+    Lines meet the headers as one id per order. To tell which lines count, they are then held against the orders that
+    lack a header, so they are not shuffled while those are few.
+    """
+    lines = orders["order_detail"].where("order_id IS NOT NULL")
+    headers = current_orders(orders["order_header"]).withColumn("has_header", F.lit(True))
+    named = materialize(lines.select("order_id").distinct().join(headers, "order_id", "left"), "references")
+    headless = materialize(named.where("has_header IS NULL").select("order_id"), "references")
+    products = lookup(lines, headless, "order_id", "left_anti", origin=lines).select("product_id")
+    return named.where("has_header").drop("has_header"), products
+
+
 def load_sales_first(store: TableStore, orders: Source) -> Snapshot:
     """Replace the sales fact from headers and lines alone. Only a null reference leaves a null key."""
-    placed, lines = current_orders(orders["order_header"]), orders["order_detail"]
-    products = lines.select("order_id", "product_id").distinct()
-    used = materialize(lookup(products, placed, "order_id", "inner").drop("order_id", "order_date"), "references")
+    placed, products = _orders_and_products(orders)
     with loading(store) as load:
         together(
             store.spark,
-            lambda: _add_placeholders(load, DIM_CUSTOMER, used.select("customer_code"), "source_customer_id"),
-            lambda: _add_placeholders(load, DIM_EMPLOYEE, used.select("employee_id"), "source_id"),
-            lambda: _add_placeholders(load, DIM_PRODUCT, used.select("product_id"), "source_id"),
+            lambda: _add_placeholders(load, DIM_CUSTOMER, placed.select("customer_code"), "source_customer_id"),
+            lambda: _add_placeholders(load, DIM_EMPLOYEE, placed.select("employee_id"), "source_id"),
+            lambda: _add_placeholders(load, DIM_PRODUCT, products, "source_id"),
         )
         members = (load.stored(dimension, ORDERS) for dimension in (DIM_CUSTOMER, DIM_EMPLOYEE, DIM_PRODUCT))
-        sales = facts.sales_fact(orders, *members)
+        sales = facts.sales_fact(orders, *members, placed=placed)
         days = days_written(sales, lambda rows: load.replace(FACT_SALES, ORDERS, rows), "order_date_key")
         together(
             store.spark,
@@ -114,7 +126,7 @@ def member_states(warehouse: Snapshot) -> DataFrame:
 
     roles = {dimension.name.removeprefix("dim_"): dimension for dimension in _NAMED_BY}
     keys = warehouse.read(FACT_SALES).select([dimension.key for dimension in roles.values()]).toDF(*roles)
-    lines = keys.unpivot([], list(roles), "dimension", "member_key").groupBy("dimension", "member_key").count()
+    lines = union_labelled("dimension", {role: keys.groupBy(F.col(role).alias("member_key")).count() for role in roles})
     return (
         union_labelled("dimension", {role: members(table, _NAMED_BY[table]) for role, table in roles.items()})
         .join(lines.withColumnRenamed("count", "line_count"), ["dimension", "member_key"], "left")

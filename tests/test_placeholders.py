@@ -1,11 +1,17 @@
 """Sales that come before their master data."""
 
+import pytest
+
 from starloom.cli.main import main
+from starloom.runtime.errors import LoadRefused
 from starloom.sources.extracts import Extracts
+from starloom.sources.table import Table
+from starloom.warehouse.integrity import require_sound_keys
 from starloom.warehouse.placeholders import ADDED, COMPLETED, PLACEHOLDER, load_sales_first, member_states
 from starloom.warehouse.tables import DIM_PRODUCT, DIM_SUPPLIER, FACT_SALES
 from tests.support.compare import assert_rows, bag
 from tests.support.extracts import header, line, member
+from tests.support.work import rows_handled
 
 
 def test_members_take_over_their_placeholders_and_the_fact_stays_untouched(spark, extracts, store):
@@ -51,3 +57,36 @@ def test_members_take_over_their_placeholders_and_the_fact_stays_untouched(spark
         assert main(["load-orders", part, "--source", source, "--target", store.root]) == 0
     assert bag(member_states(store.snapshot())) == bag(member_states(after))
     assert bag(store.read(FACT_SALES)) == bag(before.read(FACT_SALES))
+
+
+def test_finding_the_references_neither_shuffles_nor_stores_the_lines(spark, extracts, store):
+    lines = [line(order, product) for order in range(100) for product in range(100)]
+    headers = [header(order, order, "2024-01-05") for order in range(100)]
+    folder = extracts(order_header=headers, order_detail=[*lines, line(404, 404), line(None, 405)])
+    with rows_handled(spark) as rows:
+        warehouse = load_sales_first(store, Extracts(spark, folder).orders)
+    assert bag(member_states(warehouse), "state", "line_count") == {(PLACEHOLDER, 100): 100}
+    assert rows["written"] < 1.1 * len(lines) and rows["shuffled"] < len(lines) / 2
+
+
+@pytest.mark.parametrize(
+    ("members", "held", "fault"),
+    [
+        ([1, 2, 3], [1, 3, None], None),
+        ([1, 3], [1, 3], None),
+        ([1, 2, 2, 3], [1, 3], None),
+        ([], [None], None),
+        ([1, 3, 4], [1, 2, 3], "till_key 2 of 1 rows names 0"),
+        ([1, 1, 3], [1, 3], "till_key 1 of 1 rows names 2"),
+        ([], [5, 5], "till_key 5 of 2 rows names 0"),
+    ],
+)
+def test_keys_are_sound_only_if_each_names_one_member(spark, store, members, held, fault):
+    tills = Table("dim_till", "till_key bigint")
+    store.replace(tills, spark.createDataFrame([(key,) for key in members], tills.ddl))
+    rows = spark.createDataFrame([(key,) for key in held], tills.ddl)
+    if fault:
+        with pytest.raises(LoadRefused, match=fault):
+            require_sound_keys(store.snapshot(), rows, tills)
+    else:
+        require_sound_keys(store.snapshot(), rows, tills)

@@ -2,6 +2,7 @@
 
 No rental is spread over the days that it lasts. It becomes a step up on its first day and a step down after its last,
 and the steps are summed by store and day before they are accumulated, so a store's work is bounded by the calendar.
+The days without a step are filled in last, on the way out, so no task ever holds them.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from starloom.operators.frames import union_all
 from starloom.operators.intervals import without_overlaps
 from starloom.operators.lookups import keep_known, lookup
 from starloom.runtime.scratch import materialize
+from starloom.runtime.session import shuffle_width
+from starloom.runtime.sizes import estimated_bytes
 from starloom.sources.extracts import Extracts
 from starloom.sources.store import TableStore
 from starloom.sources.systems import Source
@@ -30,6 +33,9 @@ STORE_STOCK = Table(
 )
 FIRST_DAY, LAST_DAY = date(2022, 1, 1), date(2024, 12, 31)
 
+# A task sorts the spans or steps of about this much of the stored loans, however few shuffle partitions there are.
+LOAN_BYTES_PER_TASK = 2**22
+
 _FLOWS, _LEVELS = ("rented", "returned"), ("copies_owned", "copies_out", "copies_overdue")
 
 
@@ -46,12 +52,12 @@ def _loans(shop: Source, copies: DataFrame) -> DataFrame:
     return lookup(rentals, terms, "inventory_id", "inner").selectExpr("store_id", "inventory_id", *days, overdue)
 
 
-def _steps(loans: DataFrame, first: Column, last: Column) -> DataFrame:
+def _steps(loans: DataFrame, first: Column, last: Column, tasks: int) -> DataFrame:
     """The ``step`` that a ``measure`` of a store takes on a ``day``. Rentals of one copy that overlap count once."""
     starts = "stack(2, 'copies_out', began, 'copies_overdue', overdue) AS (measure, start)"
     spans = loans.withColumn("stop", F.least("ended", last + 1)).selectExpr("store_id", "inventory_id", "stop", starts)
     within = spans.dropna(subset="start").withColumn("start", F.greatest("start", first))
-    levels = without_overlaps(within, ["inventory_id", "store_id", "measure"])
+    levels = without_overlaps(within, ["inventory_id", "store_id", "measure"], tasks)
     flows = "stack(2, 'rented', began, 'returned', ended) AS (measure, day)"
     return union_all(
         [
@@ -61,6 +67,19 @@ def _steps(loans: DataFrame, first: Column, last: Column) -> DataFrame:
     )
 
 
+def _every_day(changes: DataFrame, last: Column) -> DataFrame:
+    """Accumulate each store's changes, and repeat its levels, without flows, up to its next change or ``last``."""
+    by_day = Window.partitionBy("store_id").orderBy("day")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    until = F.coalesce(F.lead("day").over(by_day) - 1, last)
+    return (
+        changes.withColumns({"until": until, **{name: F.sum(name).over(so_far) for name in _LEVELS}})
+        .withColumnRenamed("day", "changed")
+        .withColumn("day", F.explode(F.sequence("changed", "until")))
+        .withColumns({name: F.expr(f"IF(day = changed, {name}, 0)") for name in _FLOWS})
+    )
+
+
 def daily_stock(shop: Source, first_day: date, last_day: date) -> DataFrame:
     """A row for every store and day of the period, also where nothing happened.
 
@@ -72,16 +91,16 @@ def daily_stock(shop: Source, first_day: date, last_day: date) -> DataFrame:
     first, last = _day_number(F.lit(first_day)), _day_number(F.lit(last_day))
     copies = keep_known(shop["inventory"], "store_id", shop["store"])
     owned = copies.selectExpr("store_id", "'copies_owned' AS measure", "1 AS step").withColumn("day", first)
-    every_day = shop["store"].select(F.col("id").alias("store_id"), F.explode(F.sequence(first, last)).alias("day"))
-    steps = _steps(materialize(_loans(shop, copies), "loans"), first, last)
-
-    so_far = Window.partitionBy("store_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opened = shop["store"].select(F.col("id").alias("store_id"), first.alias("day"))
+    loans = materialize(_loans(shop, copies), "loans")
+    tasks = max(shuffle_width(loans.sparkSession), estimated_bytes(loans) // LOAN_BYTES_PER_TASK)
     return (
-        union_all([steps, owned, every_day])
+        union_all([_steps(loans, first, last, tasks), owned, opened])
         .where(F.col("day").between(first, last))
         .groupBy("store_id", "day")
         .agg(*(total(F.when(F.col("measure") == name, F.col("step"))).alias(name) for name in _FLOWS + _LEVELS))
-        .withColumns({name: F.sum(name).over(so_far) for name in _LEVELS})
+        .repartition(tasks, "store_id")
+        .transform(_every_day, last)
         .withColumn("date_key", date_key(F.date_from_unix_date(F.col("day").cast("int"))))
         .select(STORE_STOCK.columns)
     )

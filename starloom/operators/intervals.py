@@ -90,8 +90,12 @@ def with_covered_until(periods: DataFrame, owner: list[str]) -> DataFrame:
     )
 
 
-def without_overlaps(spans: DataFrame, owner: list[str]) -> DataFrame:
-    """Spans from ``start`` up to ``stop``, trimmed so that those of one owner cover each position only once."""
+def without_overlaps(spans: DataFrame, owner: list[str], tasks: int | None = None) -> DataFrame:
+    """Spans from ``start`` up to ``stop``, trimmed so that those of one owner cover each position only once.
+
+    The owners are spread over ``tasks`` tasks, or else over the session's shuffle partitions.
+    """
     longest = spans.where("start < stop").groupBy(*owner, "start").agg(F.max("stop").alias("stop"))
+    longest = longest.repartition(tasks, *owner) if tasks else longest
     covered = F.max("stop").over(_earlier_rows(owner, "start"))
     return longest.withColumn("start", F.greatest("start", covered)).where("start < stop")

@@ -7,7 +7,7 @@ from starloom.marts.audits import finance_mart_fanout_audit
 from starloom.marts.finance import finance_mart_from_extracts
 from starloom.marts.refresh import refresh_marts
 from starloom.marts.sales import sales_mart_from_extracts
-from starloom.marts.stock import STORE_STOCK, store_stock_daily_snapshot
+from starloom.marts.stock import FIRST_DAY, LAST_DAY, STORE_STOCK, daily_stock, store_stock_daily_snapshot
 from starloom.marts.tables import FINANCE_MONTHLY, SALES_MONTHLY, SURROGATE_KEYS, finance_table, sales_table
 from starloom.reports.dashboards import publish_dashboards
 from starloom.runtime.errors import NotFound
@@ -136,3 +136,15 @@ def test_the_stock_snapshot_counts_a_copy_once_and_replaces_only_its_days(spark,
     days = snapshot(1, 4, ("2024-02-28", "2024-03-03"), ("2024-03-02 23:00", None), ("2024-03-02", "2024-03-01"))
     assert days == [(0, 0, 1, 0), (1, 0, 1, 1), (0, 1, 1, 0), (0, 0, 1, 0)]
     assert snapshot(2, 3) == [days[0], (0, 0, 0, 0), (0, 0, 0, 0), days[3]]
+
+
+def test_quiet_days_of_the_stock_are_filled_in_without_being_grouped_or_sorted(spark, extracts):
+    folder = extracts(
+        shop_master=[member("store", number) for number in range(5)],
+        inventory=[{"inventory_id": 1, "store_id": 1}],
+        rental=[{"rental_id": 1, "inventory_id": 1, "rental_date": at("2024-12-22")}],
+    )
+    with rows_handled(spark) as rows:
+        days = bag(daily_stock(Extracts(spark, folder).rental, FIRST_DAY, LAST_DAY).drop("store_id", "date_key"))
+    assert days == {(0, 0, 0, 0, 0): 4 * 1096, (1, 0, 0, 0, 0): 1086, (1, 1, 0, 1, 0): 1, (1, 0, 0, 1, 0): 9}
+    assert rows["shuffled"] < 100

@@ -14,29 +14,53 @@ from starloom.sources.extracts import Extracts
 from starloom.sources.store import Snapshot
 from starloom.sources.systems import SYSTEMS, Source, System
 
+# Rows are dealt into buckets by their hashes. A task shuffles one tally per bucket, however many rows it reads.
+BUCKETS = 1024
 
-def _fingerprints(rows: DataFrame, side: str) -> DataFrame:
+
+def _fingerprints(rows: DataFrame, sign: int) -> DataFrame:
     """A 64-bit hash of each row. It is taken of the row's JSON text, as hashing the values would skip nulls."""
     document = F.to_json(F.struct(*map(quoted, rows.columns)), {"timestampNTZFormat": "yyyyMMddHHmmssSSSSSS"})
-    return rows.select(F.xxhash64(document).alias("fingerprint"), F.lit(1).alias(side))
+    hashed = rows.select(F.xxhash64(document).alias("fingerprint"), F.lit(sign).alias("sign"))
+    return hashed.withColumn("bucket", F.pmod("fingerprint", F.lit(BUCKETS)))
+
+
+def _tallies(fingerprints: DataFrame) -> DataFrame:
+    """For each table: its ``rows`` in the source, and the ``differing`` buckets, whose hashes do not cancel out."""
+    sign = F.col("sign")
+    balance = F.sum(F.col("fingerprint").cast("decimal(19,0)") * sign)
+    return (
+        fingerprints.groupBy("table_name", "bucket")
+        .agg(F.count_if(sign > 0).alias("rows"), ((F.sum(sign) != 0) | (balance != 0)).alias("differs"))
+        .groupBy("table_name")
+        .agg(total("rows").alias("rows"), F.collect_list(F.when(F.col("differs"), F.col("bucket"))).alias("differing"))
+    )
 
 
 def copy_differences(source: Source, copy: Snapshot, keep_time_of_day: bool) -> DataFrame:
     """For each collection: its ``source_rows``, those ``missing`` from it, and its ``unexpected`` documents.
 
-    Repeated rows must be repeated equally often. A changed row counts as missing and as unexpected. Only hashes
-    are shuffled, and the copies of a row are counted before that.
+    Repeated rows must be repeated equally often. A changed row counts as missing and as unexpected.
+
+    The call hashes every row of both sides, and within a bucket a document cancels its source row. A table in which
+    something is left over is read a second time, and the hashes of the differing buckets are matched one by one.
     """
     both_sides = {}
     for name, documents in copy.read_all().items():
         expected = as_documents(source[name], keep_time_of_day) if name in source else documents.limit(0)
-        both_sides[name] = union_all([_fingerprints(expected, "in_source"), _fingerprints(documents, "in_copy")])
+        both_sides[name] = union_all([_fingerprints(expected, 1), _fingerprints(documents, -1)])
+    tallies = _tallies(union_labelled("table_name", both_sides)).collect()
+    rows = {tally.table_name: tally.rows for tally in tallies}
+    differing = {tally.table_name: tally.differing for tally in tallies}
+
+    suspects = {name: sides.where(sides.bucket.isin(differing.get(name, []))) for name, sides in both_sides.items()}
     counted = (
-        union_labelled("table_name", both_sides)
+        union_labelled("table_name", suspects)
         .groupBy("table_name", "fingerprint")
-        .agg(F.count("in_source").alias("rows"), (F.count("in_source") - F.count("in_copy")).alias("shortfall"))
+        .agg(F.sum("sign").alias("shortfall"))
     )
-    every_table = literal_rows(copy.spark, [{"table_name": name} for name in both_sides], "table_name string")
+    sizes = [{"table_name": name, "rows": rows.get(name, 0)} for name in both_sides]
+    every_table = literal_rows(copy.spark, sizes, "table_name string, rows bigint")
     shortfall = F.col("shortfall")
     return (
         union_all([counted, every_table])

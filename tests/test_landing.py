@@ -16,6 +16,7 @@ from starloom.sources.live import CatalogDatabase, JdbcDatabase
 from starloom.sources.systems import PAYROLL, RENTAL
 from tests.support.compare import assert_rows, bag
 from tests.support.extracts import line, member, payment
+from tests.support.work import rows_handled
 
 
 @pytest.fixture
@@ -117,6 +118,30 @@ def test_verification_finds_lost_copies_and_changed_rows(spark, documents):
     assert_rows(copy_differences(source, documents.snapshot(), True), [*expected, ("empty", 0, 0, 0)])
 
 
+def test_a_sound_copy_is_verified_in_one_pass_that_shuffles_little(spark, documents):
+    source = {"tills": spark.range(100_000, numPartitions=2)}
+    copy_tables(source, documents)
+    with rows_handled(spark) as rows:
+        report = copy_differences(source, documents.snapshot(), True).collect()
+    assert report == [("tills", 100_000, 0, 0)]
+    assert 200_000 <= rows["read"] < 200_010
+    assert rows["shuffled"] < 10_000
+
+
+def test_a_few_faults_are_counted_without_shuffling_every_row(spark, documents):
+    copy_tables({"tills": spark.range(3, 100_002, numPartitions=2).union(spark.range(7, 8))}, documents)
+    with rows_handled(spark) as rows:
+        report = copy_differences({"tills": spark.range(0, 100_000, 1, 2)}, documents.snapshot(), True).collect()
+    assert report == [("tills", 100_000, 3, 3)]
+    assert rows["shuffled"] < 10_000
+
+
+def test_faults_in_every_bucket_are_all_counted(spark, documents):
+    copy_tables({"tills": spark.range(20_000, 45_000)}, documents)
+    report = copy_differences({"tills": spark.range(30_000)}, documents.snapshot(), True)
+    assert_rows(report, [("tills", 30_000, 20_000, 15_000)])
+
+
 def test_a_large_table_is_verified_against_a_compressed_copy(spark, extracts, tmp_path):
     folder = extracts(order_detail=[line(number, number) for number in range(40_000)] + [line(1, 1)])
     report = source_copy_verification(spark, folder, str(tmp_path / "zone"))

@@ -10,16 +10,21 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.frames import write_counted
+from starloom.operators.frames import write_counted, write_measured
 from starloom.operators.keys import with_sequence
 from starloom.operators.lookups import Stored, lookup
+from starloom.runtime.scratch import materialize
 from starloom.runtime.sizes import fits_broadcast
 from starloom.sources.store import Draft, TableStore
 from starloom.sources.systems import System
 from starloom.sources.table import Table
+from starloom.warehouse.tables import DIMENSIONS
 
 WAREHOUSE = "warehouse"
 
+# The name of the mark that tells from which key on a system has given out none in a dimension.
+_UNUSED_FROM = "keys_unused_from/{}/{}"
+
 
 class Load:
     """One numbered load of the warehouse.
@@ -39,12 +44,19 @@ class Load:
         return self.draft.read(table, self._slices(table, system))
 
     def keyed(self, dimension: Table, system: System, members: DataFrame, member_id: str = "id") -> DataFrame:
-        """The members with the dimension's key, the stored one or else the next by id, and their ``source_id``."""
+        """The members with the dimension's key, the stored one or else the next by id, and their ``source_id``.
+
+        They are matched to the stored keys only once; numbering those without a key works on a copy of the result.
+        """
         members = members.withColumnRenamed(member_id, "source_id")
-        newcomers = self.newcomers(dimension, system, members)
         if not self._slices(dimension, system):
-            return newcomers
-        return newcomers.unionByName(self._join_stored(dimension, system, members, "inner"))
+            return self.newcomers(dimension, system, members)
+        matched, is_new = self._join_stored(dimension, system, members, "left"), F.isnull(dimension.key)
+        matched, new_count = write_measured(matched, partial(materialize, purpose="matched"), F.count_if(is_new))
+        if not new_count:
+            return matched
+        new, first = matched.where(is_new).drop(dimension.key), self.next_key(dimension, system)
+        return with_sequence(new, dimension.key, ["source_id"], first, new_count).unionByName(matched.where(~is_new))
 
     def newcomers(self, dimension: Table, system: System, members: DataFrame, member_id: str = "id") -> DataFrame:
         """Like :meth:`keyed`, for only the members that the dimension lacks."""
@@ -54,12 +66,17 @@ class Load:
         return with_sequence(members, dimension.key, ["source_id"], first=self.next_key(dimension, system))
 
     def next_key(self, dimension: Table, system: System) -> int:
-        """The lowest of the system's keys from which on none was ever given out."""
-        mark = f"next_key/{dimension.name}/{system.label}"
-        next_key = self.draft.marks.get(mark, system.first_key)
+        """The lowest of the system's keys from which on none was ever given out.
+
+        Every write of the dimension notes it. An older warehouse has a mark that covers only the retired keys, so
+        there the stored ones are read.
+        """
+        if noted := self.draft.marks.get(_UNUSED_FROM.format(dimension.name, system.label)):
+            return noted
+        next_key = self.draft.marks.get(f"next_key/{dimension.name}/{system.label}", system.first_key)
         if self._slices(dimension, system):
             (highest,) = self.stored(dimension, system).agg(F.max(dimension.key)).first()
-            next_key = self.draft.marks[mark] = max(next_key, (highest or 0) + 1)
+            next_key = max(next_key, (highest or 0) + 1)
         return next_key
 
     def replace(self, table: Table, system: System, rows: DataFrame) -> DataFrame:
@@ -74,7 +91,13 @@ class Load:
         name = f"{system.label}/{self.number}/{uuid.uuid4().hex}"
         stamped = rows.withColumns({"source_system": F.lit(system.label), "load_no": F.lit(self.number)})
         write = partial(self.draft.replace_slice, table, name, dropping=dropping)
-        stored, self.rows_loaded[table, system] = write_counted(stamped, write)
+        if table in DIMENSIONS:
+            next_key = self.next_key(table, system)
+            stored, size, highest = write_measured(stamped, write, F.count("*"), F.max(table.key))
+            self.draft.marks[_UNUSED_FROM.format(table.name, system.label)] = max(next_key, (highest or 0) + 1)
+        else:
+            stored, size = write_counted(stamped, write)
+        self.rows_loaded[table, system] = size
         return stored
 
     def _slices(self, table: Table, system: System) -> list[str]:

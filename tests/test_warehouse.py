@@ -85,6 +85,44 @@ def test_members_keep_their_keys_and_retired_keys_are_not_reused(spark, extracts
     assert load_films(1) == {1: 5}
 
 
+def _load_companies(store, folder: str):
+    with loading(store) as load:
+        return dimensions.load_companies(load, Extracts(store.spark, folder).orders)
+
+
+def _places(companies):
+    return companies.select("source_id", F.col("customer_key") - ORDERS.first_key)
+
+
+@pytest.mark.parametrize(("new_ids", "passes"), [([], 3), ([-5, 5000], 4)], ids=["same members", "new members"])
+def test_a_reload_matches_the_members_to_their_keys_only_once(spark, extracts, store, new_ids, passes):
+    ids = [*range(1000), *new_ids]
+    _load_companies(store, extracts(order_master=[member("customer", number) for number in range(1000)]))
+    with rows_handled(spark) as rows:
+        stored = _load_companies(store, extracts(order_master=[member("customer", number) for number in ids]))
+    assert rows["read"] <= passes * len(ids)
+    assert_rows(_places(stored), [(number, place) for place, number in enumerate(ids)])
+
+
+def test_reloading_null_and_repeated_ids(extracts, store):
+    def places_after(*ids: int | None):
+        return _places(_load_companies(store, extracts(order_master=[member("customer", number) for number in ids])))
+
+    assert_rows(places_after(), [])
+    assert_rows(places_after(None, 7, 7), [(None, 0), (7, 1), (7, 2)])
+    assert_rows(places_after(None, 7, 3, 3), [(7, 1), (7, 2), (None, 3), (3, 4), (3, 5)])
+    assert_rows(places_after(3, 3), [(3, 4), (3, 5)] * 2)
+
+
+@pytest.mark.parametrize(("retired_below", "place"), [(1, 2), (9, 9)])
+def test_an_older_warehouse_reuses_neither_stored_nor_retired_keys(extracts, empty, store, retired_below, place):
+    _load_companies(store, extracts(order_master=[member("customer", 1), member("customer", 2)]))
+    with store.draft() as draft:
+        draft.marks = {"load_no": 1, "next_key/dim_customer/ORDERS": ORDERS.first_key + retired_below}
+    _load_companies(store, empty)
+    assert_rows(_places(_load_companies(store, extracts(order_master=[member("customer", 3)]))), [(3, place)])
+
+
 def test_replacing_one_system_does_not_touch_the_files_of_another(spark, extracts, empty, store):
     folder = extracts(order_master=[member("employee", 1)], employee=[{"emp_no": 1}])
     with loading(store) as load:

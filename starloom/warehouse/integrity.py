late_dimension_member_load: stop rereading the stored sales and orders

Symptom: Loading sales ahead of their master data read fourteen times as many rows as the input has.
Evidence: Each of four key checks scanned the whole fact for its key range, the line counts scanned it once per dimension, and the orders were scanned apart for customers and employees. On 0.05 GB of extracts: 71,471,098 rows read, 133 scans, 90 exchanges, 216 stages, 314 MB shuffled, 72 and 73 CPU seconds.
Fix: The key check takes the sound ranges from the dimensions and pushes a filter for other keys into the fact's scan. Lines are counted for all three dimensions in one scan. References are made distinct once, before they meet the known members, and a dimension that lacks none is not written to.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 986 -> 1003 s, shuffle 2.90 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 2.98 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 4434 -> 4166 s, shuffle 21.88 -> 20.57 GB, spill 0.00 -> 0.00 GB, read 28.09 -> 19.00 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 875 -> 386 MB; with hot keys, at 1 GB of input CPU 1059 -> 1066 s, shuffle 2.90 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 2.93 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.columns import total
+from starloom.functions.columns import quotient, total
 from starloom.operators.frames import literal_rows, row_counts, union_all, union_labelled
 from starloom.operators.lookups import key_usage
 from starloom.runtime.errors import LoadRefused
 from starloom.sources.extracts import Extracts
 from starloom.sources.store import Snapshot, TableStore
-from starloom.sources.systems import SYSTEMS
+from starloom.sources.systems import KEYS_PER_SYSTEM, SYSTEMS
 from starloom.sources.table import Table
 from starloom.warehouse.loads import load_extracts
 from starloom.warehouse.tables import ALL_TABLES, DIM_DATE, DIM_EMPLOYEE, DIMENSIONS
@@ -35,22 +37,33 @@ def foreign_keys(table: Table) -> dict[str, Table]:
     return {column: parents[column] for column in table.columns if column in parents}
 
 
+def _sound_ranges(parents: Mapping[str, DataFrame]) -> list[Row]:
+    """``key_column``, ``low`` and ``high`` of each system's block of keys in which every number names one member."""
+    keys = union_labelled("key_column", {key: members.select(key).toDF("key") for key, members in parents.items()})
+    single = keys.groupBy("key_column", "key").count().where("count = 1")
+    blocks = single.groupBy("key_column", quotient("key", KEYS_PER_SYSTEM)).agg(
+        F.min("key").alias("low"), F.max("key").alias("high"), F.count("*").alias("keys")
+    )
+    return blocks.where("keys = high - low + 1").select("key_column", "low", "high").collect()
+
+
 def _in_doubt(rows: DataFrame, parents: Mapping[str, DataFrame]) -> list[str]:
-    """The key columns in which some number, from the rows' lowest to their highest, names no member or several."""
-    bounds = rows.agg(*(F.struct(F.min(key), F.max(key)).alias(key) for key in parents)).first().asDict()
-    ranges = {key: (low, high) for key, (low, high) in bounds.items() if low is not None}
-    if not ranges:
-        return []
-    members = {key: parents[key].where(F.col(key).between(*ranges[key])).groupBy(key).count() for key in ranges}
-    single = dict(row_counts("key_column", {key: members[key].where("count = 1") for key in ranges}).collect())
-    return [key for key, (low, high) in ranges.items() if single[key] != high - low + 1]
+    """The key columns in which some row holds a key outside the :func:`_sound_ranges`.
+
+    The filter is pushed into the scan, which skips the stored rows whose statistics lie within a range.
+    """
+    strays = {key: F.isnotnull(key) for key in parents}
+    for key, low, high in _sound_ranges(parents):
+        strays[key] &= ~F.col(key).between(low, high)
+    counts = rows.where(reduce(operator.or_, strays.values())).agg(*map(F.count_if, strays.values())).first()
+    return [key for key, count in zip(strays, counts) if count]
 
 
 def require_sound_keys(warehouse: Snapshot, rows: DataFrame, *dimensions: Table) -> None:
     """Refuse to go on unless each of the rows' keys into these dimensions is null or names exactly one member.
 
-    Where that holds for every number in the range of a column, it holds for its rows. Only the other columns, such as
-    those with retired keys in their range, are grouped key by key.
+    Where that holds for every number in a range, it holds for the rows within it. Only the columns with other keys,
+    such as those of a system that has retired some, are grouped key by key.
     """
     parents = {dimension.key: warehouse.read(dimension) for dimension in dimensions}
     if not (doubtful := _in_doubt(rows, parents)):

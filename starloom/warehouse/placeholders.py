@@ -6,11 +6,13 @@ master data comes, each member takes over its placeholder's key, so the stored f
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.text import folded
-from starloom.operators.frames import union_all, union_labelled
+from starloom.operators.frames import union_all, union_labelled, write_counted
 from starloom.operators.keys import with_sequence
 from starloom.operators.lookups import lookup
 from starloom.runtime.concurrency import for_each, together
@@ -37,9 +39,11 @@ def _add_placeholders(load: Load, dimension: Table, references: DataFrame, colum
     value = (F.col(column) if is_id else folded(column)).alias(column)
     known = load.stored(dimension, ORDERS).select(value).distinct()
     unknown = references.toDF(column).select(value).dropna().distinct().join(known, column, "left_anti")
-    spread = materialize(unknown.withColumn("place", F.col(column) if is_id else F.xxhash64(column)), "references")
-    keyed = with_sequence(spread, dimension.key, ["place", column], first=load.next_key(dimension, ORDERS))
-    load.add(dimension, ORDERS, keyed.withColumn("member_state", F.lit(PLACEHOLDER)))
+    spread = unknown.withColumn("place", F.col(column) if is_id else F.xxhash64(column))
+    spread, size = write_counted(spread, partial(materialize, purpose="references"))
+    if size or dimension.name not in load.draft.table_names():
+        keyed = with_sequence(spread, dimension.key, ["place", column], load.next_key(dimension, ORDERS), size)
+        load.add(dimension, ORDERS, keyed.withColumn("member_state", F.lit(PLACEHOLDER)))
 
 
 def _orders_and_products(orders: Source) -> tuple[DataFrame, DataFrame]:
@@ -56,15 +60,22 @@ def _orders_and_products(orders: Source) -> tuple[DataFrame, DataFrame]:
     return named.where("has_header").drop("has_header"), products
 
 
+def _distinct_references(placed: DataFrame, products: DataFrame) -> DataFrame:
+    """Each ``customer_code``, ``employee_id`` and ``product_id`` in a row of its own, from one scan of each frame."""
+    parties = placed.groupingSets([["customer_code"], ["employee_id"]], "customer_code", "employee_id").count()
+    return materialize(union_all([parties.drop("count"), products.distinct()]), "references")
+
+
 def load_sales_first(store: TableStore, orders: Source) -> Snapshot:
     """Replace the sales fact from headers and lines alone. Only a null reference leaves a null key."""
     placed, products = _orders_and_products(orders)
+    named = _distinct_references(placed, products)
     with loading(store) as load:
         together(
             store.spark,
-            lambda: _add_placeholders(load, DIM_CUSTOMER, placed.select("customer_code"), "source_customer_id"),
-            lambda: _add_placeholders(load, DIM_EMPLOYEE, placed.select("employee_id"), "source_id"),
-            lambda: _add_placeholders(load, DIM_PRODUCT, products, "source_id"),
+            lambda: _add_placeholders(load, DIM_CUSTOMER, named.select("customer_code"), "source_customer_id"),
+            lambda: _add_placeholders(load, DIM_EMPLOYEE, named.select("employee_id"), "source_id"),
+            lambda: _add_placeholders(load, DIM_PRODUCT, named.select("product_id"), "source_id"),
         )
         members = (load.stored(dimension, ORDERS) for dimension in (DIM_CUSTOMER, DIM_EMPLOYEE, DIM_PRODUCT))
         sales = facts.sales_fact(orders, *members, placed=placed)
@@ -125,8 +136,9 @@ def member_states(warehouse: Snapshot) -> DataFrame:
         return shown.toDF("member_key", "source_id", "code", "state", "name")
 
     roles = {dimension.name.removeprefix("dim_"): dimension for dimension in _NAMED_BY}
-    keys = warehouse.read(FACT_SALES).select([dimension.key for dimension in roles.values()]).toDF(*roles)
-    lines = union_labelled("dimension", {role: keys.groupBy(F.col(role).alias("member_key")).count() for role in roles})
+    keys = F.posexplode(F.array(*(dimension.key for dimension in roles.values()))).alias("role", "member_key")
+    counts = warehouse.read(FACT_SALES).select(keys).groupBy("role", "member_key").count()
+    lines = counts.withColumn("dimension", F.get(F.lit(list(roles)), "role")).drop("role")
     return (
         union_labelled("dimension", {role: members(table, _NAMED_BY[table]) for role, table in roles.items()})
         .join(lines.withColumnRenamed("count", "line_count"), ["dimension", "member_key"], "left")

@@ -5,9 +5,18 @@ import pytest
 from starloom.cli.main import main
 from starloom.runtime.errors import LoadRefused
 from starloom.sources.extracts import Extracts
+from starloom.sources.store import TableStore
+from starloom.sources.systems import KEYS_PER_SYSTEM
 from starloom.sources.table import Table
 from starloom.warehouse.integrity import require_sound_keys
-from starloom.warehouse.placeholders import ADDED, COMPLETED, PLACEHOLDER, load_sales_first, member_states
+from starloom.warehouse.placeholders import (
+    ADDED,
+    COMPLETED,
+    PLACEHOLDER,
+    load_master_data,
+    load_sales_first,
+    member_states,
+)
 from starloom.warehouse.tables import DIM_PRODUCT, DIM_SUPPLIER, FACT_SALES
 from tests.support.compare import assert_rows, bag
 from tests.support.extracts import header, line, member
@@ -69,6 +78,57 @@ def test_finding_the_references_neither_shuffles_nor_stores_the_lines(spark, ext
     assert rows["written"] < 1.1 * len(lines) and rows["shuffled"] < len(lines) / 2
 
 
+def test_the_stored_lines_are_read_only_once_and_only_to_count_them(spark, extracts, store):
+    lines = [line(order, product) for order in range(100) for product in range(100)]
+    headers = [header(order, order, "2024-01-05", customer_code="ab", employee_id=5) for order in range(100)]
+    orders = Extracts(spark, extracts(order_header=headers, order_detail=lines)).orders
+    with rows_handled(spark) as loads:
+        load_sales_first(store, orders)
+        warehouse = load_master_data(store, orders)
+    with rows_handled(spark) as report:
+        counts = bag(member_states(warehouse), "dimension", "line_count")
+    assert counts == {("product", 100): 100, ("customer", len(lines)): 1, ("employee", len(lines)): 1}
+    assert loads["read"] < 3.5 * len(lines) and report["read"] < 1.5 * len(lines)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_null_repeated_and_hot_references_get_their_placeholders_once(spark, extracts, store, broadcast_limit):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    headers = [
+        header(1, 1, None, customer_code="AB ", employee_id=7),
+        header(2, 2, None, customer_code="ab"),
+        header(3, 3, None),
+    ]
+    lines = [line(1, 7), line(2, None), line(404, 8)] * 50 + [line(3, 9), line(None, 10)]
+    orders = Extracts(session, extracts(order_header=headers * 2, order_detail=lines)).orders
+    first, second = (load_sales_first(TableStore(session, store.root), orders) for _ in range(2))
+    assert_rows(
+        member_states(second).select("dimension", "source_id", "code", "line_count"),
+        [("customer", None, "ab", 100), ("employee", 7, None, 50), ("product", 7, None, 50), ("product", 9, None, 1)],
+    )
+    assert second.slices(DIM_PRODUCT) == first.slices(DIM_PRODUCT)
+
+
+def test_a_load_without_lines_leaves_its_tables_empty(spark, empty, store):
+    warehouse = load_sales_first(store, Extracts(spark, empty).orders)
+    assert warehouse.table_names() == ["dim_customer", "dim_date", "dim_employee", "dim_product", "fact_sales"]
+    assert_rows(member_states(warehouse), [])
+
+
+def test_the_key_check_skips_stored_rows_whose_keys_lie_in_a_sound_range(spark, store):
+    tills, sales = Table("dim_till", "till_key bigint"), Table("fact_till", "till_key bigint")
+    store.replace(tills, spark.range(1, 11).union(spark.range(KEYS_PER_SYSTEM, KEYS_PER_SYSTEM + 10)).toDF("till_key"))
+    stored = store.replace(sales, spark.range(10_000).selectExpr("nullif(id % 11, 0) AS till_key"))
+    with rows_handled(spark) as rows:
+        require_sound_keys(store.snapshot(), stored, tills)
+    assert rows["read"] == 20
+
+    stored = store.replace(sales, stored.union(spark.range(11, 12)).coalesce(1))
+    with pytest.raises(LoadRefused, match="till_key 11 of 1 rows names 0"):
+        require_sound_keys(store.snapshot(), stored, tills)
+
+
 @pytest.mark.parametrize(
     ("members", "held", "fault"),
     [
@@ -76,6 +136,8 @@ def test_finding_the_references_neither_shuffles_nor_stores_the_lines(spark, ext
         ([1, 3], [1, 3], None),
         ([1, 2, 2, 3], [1, 3], None),
         ([], [None], None),
+        ([1, 2, None], [2, None], None),
+        ([1, 2, 3, 3], [3], "till_key 3 of 1 rows names 2"),
         ([1, 3, 4], [1, 2, 3], "till_key 2 of 1 rows names 0"),
         ([1, 1, 3], [1, 3], "till_key 1 of 1 rows names 2"),
         ([], [5, 5], "till_key 5 of 2 rows names 0"),

@@ -19,7 +19,7 @@ from starloom.sources.documents import CopiedSystem
 from starloom.sources.extracts import Extracts
 from starloom.sources.store import TableStore
 from starloom.sources.systems import SYSTEMS, System
-from starloom.warehouse.loads import load_warehouse, warehouse_sizes
+from starloom.warehouse.loads import LOAD_REPORT, load_warehouse, warehouse_sizes
 
 STAGES = ("copy", "load_rental", "load_orders", "load_payroll", "marts", "rules")
 
@@ -68,7 +68,8 @@ class EndToEndRun:
     def _load(self, system: System, run: Run) -> None:
         documents = CopiedSystem.in_landing_zone(self.spark, self.landing_zone, system)
         warehouse = load_warehouse(self.store, {system: documents})
-        run.records_processed = sum(table.row_count for table in warehouse_sizes(warehouse, [system]).collect())
+        sizes = warehouse_sizes(warehouse, [system], counted=warehouse.read(LOAD_REPORT).collect())
+        run.records_processed = sum(table.row_count for table in sizes.collect())
 
     def _marts(self, run: Run) -> None:
         run.records_processed = sum(mart.rows_loaded for mart in refresh_marts(self.store, Discount.FRACTION))

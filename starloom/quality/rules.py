@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,8 @@ from starloom.operators.skew import Origin
 from starloom.runtime.scratch import materialize
 from starloom.runtime.sizes import fits_broadcast
 from starloom.sources.table import Table
+from starloom.warehouse.integrity import stray_keys
+from starloom.warehouse.tables import DIMENSIONS
 
 
 @dataclass(frozen=True)
@@ -90,15 +94,21 @@ class Rule:
         return f"SELECT count(*) FROM {source} WHERE {self.fails_when}"
 
 
-def _with_large_parents(stored: Origin, parents: Sequence[Parent], tables: Mapping[str, DataFrame]) -> DataFrame:
+def _with_large_parents(
+    table: Table, stored: Origin, parents: Sequence[Parent], tables: Mapping[str, DataFrame]
+) -> DataFrame:
     """The rows with the ``found`` flags of parents that are too large to broadcast.
 
     The keys that name no member are found by one grouping. In a sound warehouse they are few, so joining those in
-    place of each whole parent spares the rows one shuffle per parent.
+    place of each whole parent spares the rows one shuffle per parent. A fact far outnumbers its members, so there it
+    pays to look at their ranges first, and to group only the rows with :func:`stray_keys`.
     """
-    keys = {parent.key: tables[parent.dimension.name].select(parent.dimension.key) for parent in parents}
+    keys = {
+        parent.key: tables[parent.dimension.name].select(parent.dimension.key).toDF(parent.key) for parent in parents
+    }
     rows = stored.rows
-    dangling = materialize(key_usage(rows, keys).where("members = 0"), "dangling-keys")
+    doubtful = rows if table in DIMENSIONS else rows.where(reduce(operator.or_, stray_keys(keys).values()))
+    dangling = materialize(key_usage(doubtful, keys).where("members = 0"), "dangling-keys")
     for parent in parents:
         own = dangling.where(F.col("key_column") == parent.key).selectExpr(f"key AS {parent.key}", "true AS dangles")
         is_found = F.when(F.isnotnull(parent.key) & F.isnull("dangles"), True)
@@ -112,7 +122,7 @@ def count_failures(rules: Sequence[Rule], tables: Mapping[str, DataFrame]) -> tu
     members = {parent: parent.read(tables) for rule in rules for parent in rule.parents}
     stored = Origin(rows, *(parent.key for parent in members))
     if large := [parent for parent in members if not parent.attributes and not fits_broadcast(members[parent])]:
-        rows = _with_large_parents(stored, large, tables)
+        rows = _with_large_parents(rules[0].rows.table, stored, large, tables)
     for parent in (parent for parent in members if parent not in large):
         rows = lookup(rows, members[parent], parent.key, origin=stored)
     checked, *failed = rows.agg(F.count("*"), *(F.count_if(F.expr(rule.fails_when)) for rule in rules)).first()

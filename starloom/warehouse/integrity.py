@@ -47,14 +47,20 @@ def _sound_ranges(parents: Mapping[str, DataFrame]) -> list[Row]:
     return blocks.where("keys = high - low + 1").select("key_column", "low", "high").collect()
 
 
-def _in_doubt(rows: DataFrame, parents: Mapping[str, DataFrame]) -> list[str]:
-    """The key columns in which some row holds a key outside the :func:`_sound_ranges`.
+def stray_keys(parents: Mapping[str, DataFrame]) -> dict[str, Column]:
+    """For each key column, whether a row holds a key outside the ranges in which every number names one member.
 
-    The filter is pushed into the scan, which skips the stored rows whose statistics lie within a range.
+    A filter on these is pushed into the scan, which skips the stored rows whose statistics lie within a range.
     """
     strays = {key: F.isnotnull(key) for key in parents}
     for key, low, high in _sound_ranges(parents):
         strays[key] &= ~F.col(key).between(low, high)
+    return strays
+
+
+def _in_doubt(rows: DataFrame, parents: Mapping[str, DataFrame]) -> list[str]:
+    """The key columns that hold :func:`stray_keys`."""
+    strays = stray_keys(parents)
     counts = rows.where(reduce(operator.or_, strays.values())).agg(*map(F.count_if, strays.values())).first()
     return [key for key, count in zip(strays, counts) if count]
 

@@ -10,7 +10,7 @@ import logging
 from collections.abc import Iterable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import literal_rows, row_counts, union_all, union_labelled
@@ -90,14 +90,25 @@ def load_extracts(extracts: Extracts, store: TableStore, *systems: System) -> Sn
     return load_warehouse(store, {system: extracts.source(system) for system in systems})
 
 
-def warehouse_sizes(warehouse: Snapshot, systems: Iterable[System] = tuple(tables.TABLES_OF)) -> DataFrame:
-    """``table_name``, ``source_system`` and ``row_count`` of every table that the systems load."""
+def warehouse_sizes(
+    warehouse: Snapshot, systems: Iterable[System] = tuple(tables.TABLES_OF), counted: Iterable[Row] = ()
+) -> DataFrame:
+    """``table_name``, ``source_system`` and ``row_count`` of every table that the systems load.
+
+    Tables are read back, except those that a load has just ``counted``, given as the rows of its ``load_report``.
+    """
     shares = {
         f"{table.name} {system.label}": warehouse.read(table).where(F.col("source_system") == system.label)
         for system in systems
         for table in tables.TABLES_OF[system]
     }
-    return row_counts("share", shares).selectExpr(
+    known = {f"{row.table_name} {row.source_system}": row.rows_loaded for row in counted}
+    sizes = []
+    if records := [{"share": share, "row_count": known[share]} for share in shares if share in known]:
+        sizes.append(literal_rows(warehouse.spark, records, "share string, row_count bigint"))
+    if uncounted := {share: rows for share, rows in shares.items() if share not in known}:
+        sizes.append(row_counts("share", uncounted))
+    return union_all(sizes).selectExpr(
         "split_part(share, ' ', 1) AS table_name", "split_part(share, ' ', 2) AS source_system", "row_count"
     )
 

@@ -10,9 +10,11 @@ from starloom.quality.runner import VALIDATION_RESULTS
 from starloom.runtime.errors import LoadRefused
 from starloom.sources.documents import CopiedSystem
 from starloom.sources.extracts import Extracts
-from starloom.sources.systems import ORDERS
+from starloom.sources.systems import ORDERS, RENTAL
+from starloom.warehouse.loads import LOAD_REPORT, warehouse_sizes
 from tests.support.compare import bag, rows_in_order
 from tests.support.extracts import line
+from tests.support.work import rows_handled
 
 
 def _stages(runs) -> list[str]:
@@ -37,6 +39,20 @@ def test_a_crashed_run_resumes_at_the_stage_that_failed(spark, awkward, tmp_path
     assert _stages(new_sitting().proceed(stop_after=STAGES[0])) == [STAGES[0]]
 
 
+def test_a_load_stage_logs_its_rows_without_reading_them_back(spark, extracts, tmp_path):
+    rentals = [{"rental_id": number // 2} for number in range(5000)]
+    run = EndToEndRun(Extracts(spark, extracts(rental=rentals, film=[{"film_id": 1}])), str(tmp_path / "target"))
+    run.proceed(stop_after="copy")
+    with rows_handled(spark) as rows:
+        (stage,) = run.proceed(stop_after="load_rental")
+    assert stage.records_processed == len(rentals) + 1
+    assert rows["read"] < 1.5 * len(rentals)
+
+    warehouse, systems = run.store.snapshot(), [RENTAL, ORDERS]
+    report = warehouse.read(LOAD_REPORT).collect()
+    assert bag(warehouse_sizes(warehouse, systems, report)) == bag(warehouse_sizes(warehouse, systems))
+
+
 def test_nothing_is_loaded_from_an_incomplete_copy(spark, extracts, tmp_path):
     folder = extracts()
     # The damage to this file is made up for the test.

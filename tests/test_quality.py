@@ -1,10 +1,13 @@
 import pytest
 
 from starloom.quality.registry import VALIDATION_RULES, StoredRule, register_rules, register_standard_rules, switch_rule
+from starloom.quality.rules import count_failures
 from starloom.quality.runner import NOT_EXECUTED, run_rules
-from starloom.quality.standard import STANDARD_RULES
+from starloom.quality.standard import SALES_MEMBERS_EXIST, SALES_NOT_NEGATIVE, STANDARD_RULES
 from starloom.runtime.errors import NotFound
+from starloom.runtime.scratch import materialize
 from starloom.warehouse import tables
+from tests.support.work import rows_handled
 
 # A warehouse that breaks every standard rule, with the number of failures that each should find.
 BROKEN_WAREHOUSE = {
@@ -62,6 +65,38 @@ def test_the_standard_rules_count_the_same_in_shared_passes_and_as_stored_querie
     assert all(result.records_checked for result in shared) and not any(result.records_checked for result in alone)
 
 
+@pytest.mark.parametrize(
+    ("products", "retired", "lacking", "passes"),
+    [([1, 1, 2], 0, 0, 1), ([1, None, None], 0, 2, 1), ([1, None, -1], 0, 2, 2), ([1, 7, 8], 7, 1, 2), ([], 0, 0, 0)],
+    ids=["repeated", "null", "dangling", "retired", "empty"],
+)
+def test_sales_are_read_again_only_if_a_key_is_in_doubt(spark, products, retired, lacking, passes):
+    session, members, copies = spark.newSession(), 5000, 10_000
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "8k")
+    keys = session.range(members).where(f"id <> {retired}")
+    warehouse = {
+        **{table.name: materialize(keys.toDF(table.key), "keys") for table in (tables.DIM_PRODUCT, tables.DIM_DATE)},
+        **{table.name: session.range(2).toDF(table.key) for table in (tables.DIM_EMPLOYEE, tables.DIM_CUSTOMER)},
+    }
+    known = {"customer_key": 1, "employee_key": 1, "order_date_key": 1}
+    sales = [{**known, "product_key": key, "quantity": place - 1} for place, key in enumerate(products)] * copies
+    fact = session.createDataFrame(sales, tables.FACT_SALES.schema.toNullable())
+    warehouse[tables.FACT_SALES.name] = materialize(fact, "sales")
+
+    with rows_handled(spark) as rows:
+        counts = count_failures([SALES_MEMBERS_EXIST, SALES_NOT_NEGATIVE], warehouse)
+    assert counts == (len(sales), [lacking * copies, copies if sales else 0])
+    assert rows["read"] < passes * len(sales) + 5 * members
+
+
+def test_no_rule_fails_on_a_warehouse_that_was_never_loaded(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    warehouse = {table.name: table.empty(session) for table in tables.ALL_TABLES}
+    results = run_rules(_registry(session, {rule.name: rule.logic for rule in STANDARD_RULES}), warehouse)
+    assert [(result.records_checked, result.records_failed) for result in results] == [(0, 0)] * len(STANDARD_RULES)
+
+
 def test_a_missing_table_breaks_only_the_rules_that_need_it(spark, broken_warehouse):
     without_addresses = {name: rows for name, rows in broken_warehouse.items() if name != tables.DIM_ADDRESS.name}
     results = run_rules(_registry(spark, {rule.name: rule.logic for rule in STANDARD_RULES}), without_addresses)
